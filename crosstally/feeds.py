@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -51,12 +50,3 @@ class Feed:
     @property
     def required_columns(self) -> tuple[str, ...]:
         return (*self.keys, self.date_column)
-
-
-def parse_feeds(text: str) -> list[Feed]:
-    """Read a JSON list of objects with the fields of `Feed`. Its order is the routing order."""
-    feeds = [Feed(**entry) for entry in json.loads(text)]
-    names = [feed.name.lower() for feed in feeds]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Feed names must differ by more than case: {[feed.name for feed in feeds]}")
-    return feeds

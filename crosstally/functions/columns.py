@@ -1,4 +1,4 @@
-"""Referring to columns whose names come from spreadsheet headers."""
+"""Small building blocks for expressions, safe for columns whose names come from spreadsheet headers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -31,6 +32,24 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """A value for ``select`` or ``withColumn`` that later filters reuse.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, so each
+    filter would compute it again. It cannot do that with what comes out of a generator.
+    """
+    return F.explode(F.array(costly))
+
+
+def row_hash(schema: StructType, seed: int = 0) -> Column:
+    """A 64-bit hash of the columns of a schema, which unlike Spark's own tells where the nulls stand."""
+    parts = [F.lit(seed)]
+    for field in schema:
+        value = column(field.name)
+        parts += [value.isNull(), F.to_json(value) if "map<" in field.dataType.simpleString() else value]
+    return F.xxhash64(*parts)
+
+
 def total(values: Column | str) -> Column:
     """The sum of a group, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

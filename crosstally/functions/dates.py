@@ -1,7 +1,7 @@
 """Reading business dates.
 
 A value is read on its own, never in the light of other rows, and without regard to the session's
-time zone. What fits no form in full, or names no real day, becomes null.
+time zone. Outer white space is ignored. What fits no form in full, or names no real day, becomes null.
 """
 
 from __future__ import annotations
@@ -13,17 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from crosstally.functions.text import as_text, strip
+from crosstally.functions.text import as_text
 
 # The date forms that a feed can declare.
 YEAR_MONTH = "YYYYMM"
 DAY_FIRST = "DD-MM-YYYY"
 
-_YEAR = "(?!0000)[0-9]{4}"
-_TIME = "(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
-_ISO = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]{_TIME}\z"
-_YEAR_LAST = rf"\A([0-9][0-9]?)[-/.]([0-9][0-9]?)[-/.]({_YEAR})({_TIME})\z"
-_YEAR_AND_MONTH = rf"\A{_YEAR}(?:0[1-9]|1[0-2])\z"
+_YEAR = "((?!0000)[0-9]{4})"
+_TIME = "( (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)?"
+_YEAR_FIRST = f"{_YEAR}-([0-9][0-9])-([0-9][0-9])"
+_YEAR_LAST = f"([0-9][0-9]?)[-/.]([0-9][0-9]?)[-/.]{_YEAR}"
+_PADDING = r"\p{IsWhite_Space}*+"
 
 
 class Readings(NamedTuple):
@@ -35,25 +35,21 @@ class Readings(NamedTuple):
 
 
 def readings(text: Column) -> Readings:
-    bare = strip(text)
-
-    def rearranged(iso_order: str) -> Column:
-        return _timestamp(F.when(bare.rlike(_YEAR_LAST), F.regexp_replace(bare, _YEAR_LAST, iso_order)))
-
-    return Readings(_timestamp(F.when(bare.rlike(_ISO), bare)), rearranged("$3-$1-$2$4"), rearranged("$3-$2-$1$4"))
+    return Readings(
+        iso=_read(text, _YEAR_FIRST + _TIME, "$1-$2-$3$4"),
+        month_first=_read(text, _YEAR_LAST + _TIME, "$3-$1-$2$4"),
+        day_first=_read(text, _YEAR_LAST + _TIME, "$3-$2-$1$4"),
+    )
 
 
 def parse_year_month(text: Column) -> Column:
     """Exactly six digits, ``202305``, as the month's first midnight."""
-    bare = strip(text)
-    iso = F.concat(F.substring(bare, 1, 4), F.lit("-"), F.substring(bare, 5, 2))
-    return _timestamp(F.when(bare.rlike(_YEAR_AND_MONTH), iso))
+    return _read(text, _YEAR + "(0[1-9]|1[0-2])", "$1-$2")
 
 
 def parse_day_first(text: Column) -> Column:
     """``15-03-2026``, ``15/3/2026``, ``15.3.2026`` or ISO, each with an optional time."""
-    read = readings(text)
-    return F.coalesce(read.day_first, read.iso)
+    return _read(text, f"(?:{_YEAR_LAST}|{_YEAR_FIRST}){_TIME}", "$3$4-$2$5-$1$6$7")
 
 
 def parse_undeclared(text: Column) -> Column:
@@ -79,5 +75,7 @@ def moment(time: datetime) -> Column:
     return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _timestamp(iso_text: Column) -> Column:
-    return iso_text.try_cast("timestamp_ntz")
+def _read(text: Column, pattern: str, iso_order: str) -> Column:
+    """Rearrange a text into ISO in one pass and cast it. Text that does not fit leaves only dashes, so null."""
+    iso = F.regexp_replace(text, rf"(?s)\A(?:{_PADDING}{pattern}{_PADDING}\z|.*)", iso_order)
+    return iso.try_cast("timestamp_ntz")

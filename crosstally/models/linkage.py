@@ -154,15 +154,14 @@ def _meetings(records: DataFrame, entries: DataFrame, profile: PairProfile) -> D
         .withColumn("lookalikes", F.sum("invoices").over(Window.partitionBy("cell")) - 1)
     )
     invoice_cells = counts.where("invoices > 0")
-    typical = invoice_cells.groupBy("rule").agg(
-        ((F.sum(F.col("invoices") * F.col("lookalikes").cast("double")) + 1) / F.sum("invoices")).alias("typical")
-    )
+    # Good-Turing: the invoices in cells of two, against those alone, tell how often a lone one is met by chance.
+    alone, in_twos = (total(F.when(F.col("lookalikes") == n, F.col("invoices"))) + 1 for n in (0, 1))
+    coincidence = invoice_cells.groupBy("rule").agg((in_twos / alone).alias("coincidence"))
     monthly = records.where(~settled).groupBy("at").count()
     monthly = monthly.select("at", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("month_share"))
-    # How many invoices the cell would hold in this month by chance: its own lookalikes tempered by the rule's.
-    by_chance = (F.col("lookalikes") + F.col("typical")) / 2 * F.col("month_share")
+    by_chance = (F.col("lookalikes") + F.col("coincidence")) * F.col("month_share")
     offered = (
-        invoice_cells.join(F.broadcast(typical), "rule")
+        invoice_cells.join(F.broadcast(coincidence), "rule")
         .join(F.broadcast(monthly), "at")
         .select("cell", F.col("at").alias("invoiced_at"), "invoices", "waybill_no", by_chance.alias("by_chance"))
     )
@@ -171,7 +170,8 @@ def _meetings(records: DataFrame, entries: DataFrame, profile: PairProfile) -> D
     )
     delays = F.create_map(*(F.lit(part) for entry in profile.delays.items() for part in entry))
     delay_share = F.try_element_at(delays, F.col("invoiced_at") - F.col("settled_at"))
-    ratio = delay_share * _per_rule([profile.agreements[rule.attributes] for rule in profile.rules]) / F.col("by_chance")
+    agreement_share = _per_rule([profile.agreements[rule.attributes] for rule in profile.rules])
+    ratio = delay_share * agreement_share / F.col("by_chance")
     return wanted.join(offered, "cell").withColumn("ratio", ratio).dropna(subset="ratio")
 
 

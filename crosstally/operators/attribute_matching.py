@@ -51,7 +51,8 @@ def nearest_invoices(
         .agg(F.min("shipment_no").alias("waybill_no"), F.count("*").alias("invoices"))
         .withColumn("offer", F.when(F.col("cents").isNotNull(), F.struct("cents", "waybill_no")))
     )
-    by_amount = OrderedGroups.of(checkpoint(union_all([settlements, offers])), block, ["cents", "shipment_no"], slice_rows)
+    both_sides = checkpoint(union_all([settlements, offers]))
+    by_amount = OrderedGroups.of(both_sides, block, ["cents", "shipment_no"], slice_rows)
     placed = by_amount.annotate(
         below=previous("offer"),
         above=following("offer"),

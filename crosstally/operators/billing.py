@@ -52,9 +52,10 @@ def billed_repeatedly(history: DataFrame, feed: Feed, amount: str) -> DataFrame:
 
 def silent_stretches(history: DataFrame, feed: Feed, sender: str) -> DataFrame:
     """The unbroken stretches of months without any row from a sender, between two months that have some."""
-    present = history.where(column(sender).isNotNull()).groupBy(column(sender), month_number(column(feed.date)).alias("at"))
+    sent = history.where(column(sender).isNotNull())
+    present = sent.groupBy(column(sender), month_number(column(feed.date)).alias("at")).count()
     in_time = Window.partitionBy(column(sender)).orderBy("at")
-    neighbours = present.count().withColumn("last", F.lag(F.struct("at", "count")).over(in_time))
+    neighbours = present.withColumn("last", F.lag(F.struct("at", "count")).over(in_time))
     first_missing, last_missing = F.col("last.at") + 1, F.col("at") - 1
     return neighbours.where(first_missing <= last_missing).select(
         column(sender),

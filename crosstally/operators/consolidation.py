@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.functions.columns import all_of, column, columns, quoted
+from crosstally.functions.columns import all_of, columns, quoted
 from crosstally.functions.months import MONTH_COLUMNS
 
 
@@ -55,10 +55,8 @@ def not_outranked(
 ) -> DataFrame:
     """The incoming rows that beat their stored rival in ``order``, or have none.
 
-    Stored rows that lack the order columns, or hold null in them, always lose.
+    Stored rows that hold null in the order columns always lose.
     """
-    if not set(order) <= set(stored.columns):
-        return incoming
     # An anti join cannot broadcast its left side. The semi join can, which spares a large table the shuffle.
     rivals = stored.join(incoming.select(*columns(on)), list(on), "left_semi")
     rivals = rivals.select(*columns(on), F.struct(*columns(order)).alias("_rank")).alias("rival")
@@ -66,4 +64,4 @@ def not_outranked(
     same_key = all_of(F.col(f"challenger.{quoted(name)}") == F.col(f"rival.{quoted(name)}") for name in on)
     theirs, ours = F.col("rival._rank"), F.col("challenger._rank")
     beaten = theirs > ours if wins_ties else theirs >= ours
-    return challengers.join(rivals, same_key & beaten, "left_anti").drop(column("_rank"))
+    return challengers.join(rivals, same_key & beaten, "left_anti").drop("_rank")

@@ -53,15 +53,13 @@ def find_erased_values(
 ) -> DataFrame:
     """Each winner, once per stored value that it would blank, with ``column_name`` and ``lost_value``."""
     slot = [*feed.keys, *period]
-    losses = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(column(name).isNull(), as_text(F.col("_old")[name], history.schema[name].dataType)).alias("lost_value"),
-        )
-        for name in payload
-    ]
+
+    def loss(name: str) -> Column:
+        stored = as_text(F.col("_old")[name], history.schema[name].dataType)
+        return F.struct(F.lit(name).alias("column_name"), F.when(column(name).isNull(), stored).alias("lost_value"))
+
     paired = winners.join(history.select(*columns(slot), _packed(payload, "_old")), slot)
-    return paired.select(*columns(winners.columns), F.inline(F.array(*losses))).where(F.col("lost_value").isNotNull())
+    return paired.select(*columns(winners.columns), F.inline(F.array(*map(loss, payload)))).dropna(subset="lost_value")
 
 
 def master_changes(master: DataFrame, replacements: DataFrame, feed: Feed, payload: Sequence[str]) -> DataFrame:
@@ -83,7 +81,8 @@ def find_shadowed(
 ) -> DataFrame:
     """Each key's last loaded row, where a later date (``master_month``) keeps it out of the master."""
     identity = columns([*feed.keys, feed.date])
-    rows = union_all([valid.select(*identity, _packed([*load_order, feed.date, *shown], "_row")), history.select(*identity)])
+    incoming = valid.select(*identity, _packed([*load_order, feed.date, *shown], "_row"))
+    rows = union_all([incoming, history.select(*identity)])
     per_key = rows.groupBy(*columns(feed.keys)).agg(
         F.max("_row").alias("_last"), F.max(column(feed.date)).alias("master_month")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crosstally.functions.columns import column, columns, total
+from crosstally.functions.columns import column, columns, row_hash, total
 from crosstally.functions.dates import Readings, readings
 from crosstally.functions.months import month_label, month_number
 from crosstally.functions.text import strip
@@ -22,7 +22,8 @@ def header_changes(files: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     comparable = files.select("feed", "file_id", F.array_distinct(F.array_compact("headers")).alias("names")).where(
         F.col("feed").isNotNull() & (F.size("names") > 0)
     )
-    ordered = OrderedGroups.of(comparable.withColumn("this", F.struct("file_id", "names")), ["feed"], ["file_id"], slice_rows)
+    described = comparable.select("feed", "file_id", F.struct("file_id", "names").alias("this"))
+    ordered = OrderedGroups.of(described, ["feed"], ["file_id"], slice_rows)
     pairs = ordered.annotate(last=previous("this")).rows.where(F.col("last").isNotNull())
 
     def only_in(having: str, lacking: str, change: str) -> Column:
@@ -39,9 +40,7 @@ def file_fingerprints(rows: DataFrame) -> DataFrame:
     These must include the row number. Row hashes are combined by XOR, so a file of any size is
     summed up where its rows lie and nothing but fingerprints is shuffled.
     """
-    # The hash skips nulls, so each cell is preceded by whether it is one.
-    cells = [part for cell in columns(rows.drop("file_id").columns) for part in (cell.isNull(), cell)]
-    words = [F.bit_xor(F.xxhash64(F.lit(seed), *cells)) for seed in range(_FINGERPRINT_WORDS)]
+    words = [F.bit_xor(row_hash(rows.drop("file_id").schema, seed)) for seed in range(_FINGERPRINT_WORDS)]
     return rows.groupBy("file_id").agg(F.count("*").alias("n"), F.array(*words).alias("fingerprint"))
 
 
@@ -58,9 +57,8 @@ def arrival_triangle(valid: DataFrame, date: str, arrival: str) -> DataFrame:
     counts = valid.groupBy(own.alias("own"), (month_number(column(arrival)) - own).alias("months_late")).count()
     same_month = Window.partitionBy("own")
     share = F.sum("count").over(same_month.orderBy("months_late")) / F.sum("count").over(same_month)
-    return counts.select(
-        month_label(F.col("own")).alias("period"), "months_late", F.col("count").alias("n"), share.alias("share_arrived")
-    )
+    period = month_label(F.col("own")).alias("period")
+    return counts.select(period, "months_late", F.col("count").alias("n"), share.alias("share_arrived"))
 
 
 def profile_text(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ AGE_LIMITS = (30, 60, 90)
 
 def match_rates(ledger: DataFrame) -> DataFrame:
     """For each ledger's months: how many rows have a counterpart, and in which month it lies."""
-    pairs = ledger.groupBy(month_number("settled_on").alias("settlements"), month_number("invoiced_on").alias("invoices"))
+    pairs = ledger.groupBy(
+        month_number("settled_on").alias("settlements"), month_number("invoiced_on").alias("invoices")
+    )
     views = [
         F.struct(F.lit(feed).alias("feed"), F.col(feed).alias("own"), F.col(other).alias("other"))
         for feed, other in (("settlements", "invoices"), ("invoices", "settlements"))
@@ -85,9 +87,8 @@ def roll_backlog(settlements: FeedView, invoices: FeedView) -> DataFrame:
     keys = F.when(settled == invoiced, zero).otherwise(F.col("n"))
     events = [event(gap, first, keys, zero), event(gap, F.when(settled_first, invoiced).otherwise(settled), zero, keys)]
     # Empty events stretch both directions over the whole calendar.
-    events += [
-        event(F.lit(name), end, zero, zero) for name in (SETTLEMENT_ONLY, INVOICE_ONLY) for end in (first, F.col("last"))
-    ]
+    ends = (first, F.col("last"))
+    events += [event(F.lit(name), end, zero, zero) for name in (SETTLEMENT_ONLY, INVOICE_ONLY) for end in ends]
     monthly = (
         cohorts.select(F.inline(F.array(*events)))
         .where(F.col("month").isNotNull())

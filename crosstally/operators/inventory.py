@@ -1,12 +1,15 @@
-"""What a store holds."""
+"""Counting and checking the history and the master of a feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import total
-from crosstally.functions.months import MONTH_COLUMNS, period_label
+from crosstally.feeds import Feed
+from crosstally.functions.columns import column, columns, row_hash, total
+from crosstally.functions.months import MONTH_COLUMNS, month_number, period_label
+from crosstally.operators.consolidation import latest_per_key
+from crosstally.operators.schemas import union_all
 from crosstally.operators.views import HISTORY, MASTER
 
 
@@ -22,3 +25,37 @@ def layer_counts(history: DataFrame, master: DataFrame) -> DataFrame:
     )
     keys = master.agg(F.lit(MASTER).alias("layer"), F.lit("all").alias("period"), F.count("*").alias("n"))
     return stored.unionByName(keys.where("n > 0"))
+
+
+def check_layers(history: DataFrame, master: DataFrame, feed: Feed) -> DataFrame:
+    """Per month folder, its rows and how many of them break a rule of the store; ``sound`` if none does.
+
+    ``misfiled`` rows lie in another month than their date and ``repeated`` ones share a key within it.
+    ``missing_from_master`` counts latest rows that the master lacks, ``stray_in_master`` those it should not
+    have. Rows are compared by a hash of all their columns, so only keys and hashes are shuffled.
+    """
+    keys, date = columns(feed.keys), column(feed.date)
+    digest = row_hash(history.schema).alias("_digest")
+    misfiled = ~month_number(date).eqNullSafe(F.col("year") * 12 + F.col("month") - 1)
+    per_key = history.groupBy(*keys, *MONTH_COLUMNS).agg(
+        F.count("*").alias("history_rows"), F.count_if(misfiled).alias("misfiled"), (F.count("*") - 1).alias("repeated")
+    )
+    expected = latest_per_key(history.select(*keys, date, *MONTH_COLUMNS, digest), feed)
+    actual = union_all([master, history.limit(0)]).select(*MONTH_COLUMNS, digest, F.lit(1).alias("master_rows"))
+    surplus = F.count("master_rows") - F.count_if(F.col("master_rows").isNull())
+    per_row = (
+        union_all([expected.select(*MONTH_COLUMNS, "_digest"), actual])
+        .groupBy(*MONTH_COLUMNS, "_digest")
+        .agg(
+            F.count("master_rows").alias("master_rows"),
+            F.greatest(-surplus, F.lit(0)).alias("missing_from_master"),
+            F.greatest(surplus, F.lit(0)).alias("stray_in_master"),
+        )
+    )
+    faults = ["misfiled", "repeated", "missing_from_master", "stray_in_master"]
+    return (
+        union_all([per_key.drop(*keys), per_row])
+        .groupBy(period_label().alias("period"))
+        .agg(*(total(name).alias(name) for name in ["history_rows", "master_rows", *faults]))
+        .withColumn("sound", F.greatest(*faults) == 0)
+    )

@@ -5,7 +5,7 @@ Keys meet only through equi-joins whose every match is a result, so the work fol
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import column
@@ -27,8 +27,8 @@ _PAIRS_PER_TASK = 1_000_000
 def lone_keys(settlements: FeedView, invoices: FeedView) -> DataFrame:
     """Each ``key`` that only one of two histories has, once, and whether it is ``settled`` or invoiced."""
     sightings = union_all(
-        view.rows.select(view.key_text.alias("key"), F.lit(view is settlements).alias("settled"))
-        for view in (settlements, invoices)
+        view.rows.select(view.key_text.alias("key"), F.lit(settled).alias("settled"))
+        for settled, view in ((True, settlements), (False, invoices))
     )
     sides = sightings.groupBy("key").agg(F.max("settled").alias("settled"), F.min("settled").alias("only_settled"))
     return sides.where(F.col("settled") == F.col("only_settled")).select("key", "settled")
@@ -37,7 +37,9 @@ def lone_keys(settlements: FeedView, invoices: FeedView) -> DataFrame:
 def same_plain_key(lone: DataFrame, slice_rows: int = SLICE_ROWS, pairs_per_task: int = _PAIRS_PER_TASK) -> DataFrame:
     """The pairs of `lone_keys` that agree once spreadsheet damage is removed, and whether each is one to one."""
     settled = F.col("settled")
-    keys = lone.withColumns({"plain_key": plain_key(F.col("key")), "ours": settled.cast("int"), "theirs": (~settled).cast("int")})
+    keys = lone.withColumns(
+        {"plain_key": plain_key(F.col("key")), "ours": settled.cast("int"), "theirs": (~settled).cast("int")}
+    )
     groups = OrderedGroups.of(checkpoint(keys.where(F.col("plain_key") != "")), ["plain_key"], ["key"], slice_rows)
     sized = groups.annotate(settlements=overall(F.sum, "ours"), invoices=overall(F.sum, "theirs")).rows
     paired = sized.withColumn("pairs", F.col("settlements").cast("double") * F.col("invoices")).where("pairs > 0")
@@ -72,12 +74,8 @@ def _edit_signatures(keys: DataFrame, name: str, as_shorter: int, as_longer: int
     """Hashes of a key as the shorter, the longer and an equally long one of a pair; the last has its position."""
     key, at = F.col("key"), F.col("at")
     struck = F.overlay(key, F.lit(""), at, F.lit(1))
-
-    def signature(role: Column, text: Column) -> Column:
-        return F.xxhash64(role, text)
-
-    signatures = F.when(at == 0, F.array(signature(F.lit(as_shorter), key))).otherwise(
-        F.array(signature(F.lit(as_longer), struck), signature(at, struck))
+    signatures = F.when(at == 0, F.array(F.xxhash64(F.lit(as_shorter), key))).otherwise(
+        F.array(F.xxhash64(F.lit(as_longer), struck), F.xxhash64(at, struck))
     )
     positions = keys.select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("at"))
     return positions.select(key.alias(name), F.explode(signatures).alias("signature"))

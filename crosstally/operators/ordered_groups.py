@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import all_of, any_of, column, columns
+from crosstally.functions.columns import all_of, any_of, column, columns, evaluated_once
 
 SLICE_ROWS = 50_000
 
@@ -162,6 +162,4 @@ def _assign_slices(rows: DataFrame, place: Column, cut_rows: DataFrame, cut_coun
         further = passed + (1 << bit)
         rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed))
     beside_own_cut = any_of(F.get(cuts, at)["group"].eqNullSafe(F.col("_place.group")) for at in (passed - 1, passed))
-    # Out of a generator the slice is a plain column; as an alias, filters would inline the whole search.
-    found = F.inline(F.array(F.struct(passed.alias("_found"), beside_own_cut.alias("_hot"))))
-    return rows.select("*", found).drop("_place", "_slice").withColumnRenamed("_found", "_slice")
+    return rows.withColumn("_slice", evaluated_once(passed)).withColumn("_hot", beside_own_cut).drop("_place")

@@ -26,6 +26,11 @@ def feed_setting(feeds: Sequence[Feed], setting: Callable[[Feed], object], data_
     return F.coalesce(*choices, F.lit(None).cast(data_type))
 
 
+def with_feed(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the ``feed`` of each ``file_path``. Folder names never count."""
+    return files.withColumn("feed", feed_of(base_name(F.col("file_path")), feeds))
+
+
 def route(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add the ``base_name`` of ``file_path``, its ``feed``, and ``patterns_matched`` to expose ambiguous names."""
     name = base_name(F.col("file_path"))

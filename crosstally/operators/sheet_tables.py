@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,17 +41,18 @@ def _cells_and_headers(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
     return named.where(F.col("column_name").isNotNull())
 
 
+def _cell_counts() -> list[Column]:
+    kind = F.col("cell_type")
+    return [F.count(kind).alias("cells"), *(F.count_if(kind == name).alias(name) for name in _SPARK_TYPES)]
+
+
 def column_types_by_file(sheets: DataFrame) -> DataFrame:
     """The ``inferred_type`` of each column of each file, and the number of its non-null ``cells``."""
-    kind = F.col("cell_type")
+    is_whole = (F.col("cell_type") == "number") & ~F.col("cell_text").contains(".")
     seen = (
         _cells_and_headers(sheets, ["feed", "file_path"])
         .groupBy("feed", "file_path", "column_name")
-        .agg(
-            F.count(kind).alias("cells"),
-            *(F.count_if(kind == name).alias(name) for name in _SPARK_TYPES),
-            F.count_if((kind == "number") & ~F.col("cell_text").contains(".")).alias("whole"),
-        )
+        .agg(*_cell_counts(), F.count_if(is_whole).alias("whole"))
     )
     cells = F.col("cells")
     inferred = (
@@ -74,39 +75,40 @@ def column_type_census(sheets: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(sheets: DataFrame) -> dict[str, T.DataType]:
-    """Every header in the sound files, from left to right, with the type that holds all cells below it.
+def discover_columns(sheets: DataFrame) -> dict[str, dict[str, T.DataType]]:
+    """For each feed with sound files: every header, from left to right, and the type that holds its cells.
 
     Numbers are always doubles, so that a month of whole amounts cannot block a later fraction.
     """
-    found = (
-        _cells_and_headers(sheets, [])
-        .groupBy("column_name", "cell_type")
-        .agg(F.min("position").alias("position"))
-        .groupBy("column_name")
-        .agg(F.min("position").alias("position"), F.collect_set("cell_type").alias("kinds"))
+    headers = (
+        _cells_and_headers(sheets, ["feed"])
+        .groupBy("feed", "column_name")
+        .agg(F.min("position").alias("position"), *_cell_counts())
         .orderBy("position", "column_name")
         .take(MAX_HEADERS + 1)
     )
-    if len(found) > MAX_HEADERS:
+    if len(headers) > MAX_HEADERS:
         raise ValueError(f"The files have more than {MAX_HEADERS} distinct headers; is row 1 really the header?")
-    return {
-        name: _SPARK_TYPES.get(kinds[0], T.StringType()) if len(kinds) == 1 else T.StringType()
-        for name, _, kinds in found
-    }
+    found: dict[str, dict[str, T.DataType]] = {}
+    for header in headers:
+        fitting = (data_type for kind, data_type in _SPARK_TYPES.items() if 0 < header[kind] == header.cells)
+        found.setdefault(header.feed, {})[header.column_name] = next(fitting, T.StringType())
+    return found
 
 
-def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: T.StructType) -> T.StructType:
+def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: Sequence[T.StructField] = ()) -> T.StructType:
     """The column that each header loads into; the header is kept in the field's metadata.
 
     Keys and the date are read as text. Other columns keep their stored type, else take the declared
-    one, else the one found. Spark ignores case in names, so a header that clashes gets a number.
+    one, else the one found. Spark ignores case in names, so a header that clashes gets a number;
+    configured headers choose first.
     """
     known = {field.metadata.get("header", field.name): field for field in stored}
     reserved = {*MONTH_COLUMNS, *LINEAGE.values(), MISFITS}
-    taken = {name.lower() for name in (*reserved, *feed.required_columns, feed.date, *stored.names)}
-    fields = []
-    for header in dict.fromkeys([*found, *feed.required_columns, *feed.column_types]):
+    taken = {name.lower() for name in (*reserved, *feed.required_columns, feed.date)}
+    taken |= {field.name.lower() for field in stored}
+    fields = {}
+    for header in dict.fromkeys([*feed.required_columns, *feed.column_types, *found]):
         if header in feed.required_columns:
             name, data_type = header, T.StringType()
         elif header in known and known[header].name not in (*reserved, feed.date):
@@ -117,14 +119,12 @@ def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: T.StructTy
             taken.add(name.lower())
             declared = feed.column_types.get(header)
             data_type = T.DataType.fromDDL(declared) if declared else found[header]
-        fields.append(T.StructField(name, data_type, metadata={"header": header}))
-    return T.StructType(fields)
+        fields[header] = T.StructField(name, data_type, metadata={"header": header})
+    return T.StructType([fields[header] for header in dict.fromkeys([*found, *fields])])
 
 
-def feed_table(sheets: DataFrame, feed: Feed, stored: T.StructType | None = None) -> DataFrame:
-    """All data rows of a feed's sound files as one table: every column seen, `LINEAGE` and `MISFITS`."""
-    own = sheets.where(F.col("feed") == feed.name)
-    schema = table_schema(feed, discover_columns(own), stored or T.StructType())
+def feed_table(sheets: DataFrame, feed: Feed, schema: T.StructType) -> DataFrame:
+    """All data rows of a feed's sound files, in the columns of a `table_schema` plus `LINEAGE` and `MISFITS`."""
     values, misfits = [], {}
     for field in schema:
         header = field.metadata["header"]
@@ -134,7 +134,7 @@ def feed_table(sheets: DataFrame, feed: Feed, stored: T.StructType | None = None
             misfits[header] = F.when(value.isNull(), cell(header)["cell_text"])
     by_header = F.create_map(*(part for header, text in misfits.items() for part in (F.lit(header), text)))
     rescued = F.map_filter(by_header.cast("map<string,string>"), lambda _, text: text.isNotNull())
-    return own.where("row_no > 1").select(
+    return sheets.where((F.col("feed") == feed.name) & (F.col("row_no") > 1)).select(
         *values,
         *(F.col(name).alias(stored_name) for name, stored_name in LINEAGE.items()),
         F.when(any_of(text.isNotNull() for text in misfits.values()), rescued).alias(MISFITS),

@@ -63,7 +63,8 @@ def estimate_overlaps(key_sets: Mapping[str, DataFrame]) -> DataFrame:
             F.least(shared, *sizes).alias("shared_keys"),
         )
 
-    return in_one_row.select(F.inline(F.array(*itertools.starmap(compared, itertools.combinations(range(len(names)), 2)))))
+    pairs = [compared(left, right) for left, right in itertools.combinations(range(len(names)), 2)]
+    return in_one_row.select(F.inline(F.array(*pairs)))
 
 
 def heavy_keys(keys: DataFrame, share: float = 0.01) -> DataFrame:

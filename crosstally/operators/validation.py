@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.functions.columns import any_of, column, columns
+from crosstally.functions.columns import any_of, column, columns, evaluated_once
 from crosstally.functions.dates import parse_date
 from crosstally.functions.months import MONTH_COLUMNS, with_month
 from crosstally.functions.text import is_floating
@@ -46,38 +46,45 @@ def lacks_key(rows: DataFrame, feed: Feed) -> Column:
     return any_of([key.isNull() for key in columns(feed.keys)] + [F.isnan(key) for key in columns(numbers)])
 
 
-def rejection_reason(rows: DataFrame, feed: Feed) -> Column:
-    """Why a raw row cannot be stored, or null if it can. With both faults it counts as a null key."""
-    return F.when(lacks_key(rows, feed), NULL_KEY).when(business_date(rows, feed).isNull(), BAD_DATE)
+def first_fault(keyless: Column, date: Column) -> Column:
+    """Why a row cannot be stored, or null if it can. With both faults it counts once, as a null key."""
+    return F.when(keyless, NULL_KEY).when(date.isNull(), BAD_DATE)
+
+
+def with_rejection_reason(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add each raw row's `first_fault` as ``rejection_reason``."""
+    reason = first_fault(lacks_key(rows, feed), business_date(rows, feed))
+    return rows.withColumn("rejection_reason", evaluated_once(reason))
 
 
 def valid_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows with a whole key and a readable date: the date parsed, ``year`` and ``month`` added."""
-    parsed = rows.where(~lacks_key(rows, feed)).withColumn(feed.date_column, business_date(rows, feed))
+    parsed = rows.where(~lacks_key(rows, feed)).withColumn(feed.date_column, evaluated_once(business_date(rows, feed)))
     dated = parsed.withColumnRenamed(feed.date_column, feed.date).where(column(feed.date).isNotNull())
+    if reserved := [name for name in dated.columns if name.lower() in MONTH_COLUMNS]:
+        raise ValueError(f"Rename the columns {reserved} of feed {feed.name!r}: they are derived from the date")
     return with_month(dated, feed.date)
 
 
 def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows that `valid_rows` drops, untouched, with their ``rejection_reason``."""
-    judged = rows.withColumn("rejection_reason", rejection_reason(rows, feed))
-    return judged.where(F.col("rejection_reason").isNotNull())
+    return with_rejection_reason(rows, feed).dropna(subset="rejection_reason")
 
 
-def count_rejections(judged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of rows that have a ``rejection_reason`` column: read, dropped for each reason, and kept."""
+def rejection_counts() -> list[Column]:
+    """Aggregates over ``rejection_reason``: the rows read, dropped for each reason, and kept."""
     reason = F.col("rejection_reason")
-    return judged.groupBy(*by).agg(
+    return [
         F.count("*").alias("rows_read"),
         F.count_if(reason == NULL_KEY).alias("null_keys"),
         F.count_if(reason == BAD_DATE).alias("bad_dates"),
         F.count_if(reason.isNull()).alias("rows_kept"),
-    )
+    ]
 
 
 def rejection_audit(rows: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:
-    """`count_rejections` for the raw rows of one feed."""
-    return count_rejections(rows.select(*by, rejection_reason(rows, feed).alias("rejection_reason")), by)
+    """The `rejection_counts` of each group of raw rows, such as each file."""
+    return with_rejection_reason(rows, feed).groupBy(*by).agg(*rejection_counts())
 
 
 def batch_periods(valid: DataFrame, feed: Feed, by: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,8 @@ from crosstally.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+STATUS_COLUMN = "expense_status"
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -33,11 +35,11 @@ class Analysis:
     settlements: FeedView
     invoices: FeedView
     writer: ReportWriter
-    status_column: str = "expense_status"
+    status_column: str = STATUS_COLUMN
 
     @classmethod
     def of_store(
-        cls, store: Store, settlements: Feed, invoices: Feed, writer: ReportWriter, status_column: str = "expense_status"
+        cls, store: Store, settlements: Feed, invoices: Feed, writer: ReportWriter, status_column: str = STATUS_COLUMN
     ) -> Analysis:
         return cls(store.view_or_empty(settlements), store.view_or_empty(invoices), writer, status_column)
 
@@ -73,8 +75,10 @@ class Analysis:
         return gaps.groupBy("gap", *MONTH_COLUMNS).agg(F.count("*").alias("n"), F.count_if(listed).alias("n_listed"))
 
     def _needs_review(self, rows: DataFrame) -> Column:
-        """Extracts need not have the status column; every status is then unknown."""
-        return reconciliation.needs_review(column(self.status_column)) if self.status_column in rows.columns else F.lit(True)
+        if self.status_column not in rows.columns:
+            log.warning("The settlements have no column %r, so none is cleared by its status", self.status_column)
+            return F.lit(True)
+        return reconciliation.needs_review(column(self.status_column))
 
     # Gaps are kept once found, because a sort reads its input twice and several reports share them.
     @cached_property
@@ -90,9 +94,7 @@ def _kept(view: FeedView) -> FeedView:
     return replace(view, rows=checkpoint(view.rows))
 
 
-def run_sql(
-    store: Store, feeds: Sequence[Feed], sql: str, parameters: Mapping[str, Any] | None = None
-) -> DataFrame:
+def run_sql(store: Store, feeds: Sequence[Feed], sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run one Spark SQL statement over a view per feed. ``parameters`` fill its ``:name`` markers."""
 
     def report_size(view: FeedView) -> None:

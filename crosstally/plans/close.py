@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crosstally.feeds import Feed
 from crosstally.operators.validation import require_columns
-from crosstally.plans.analysis import Analysis
+from crosstally.plans.analysis import STATUS_COLUMN, Analysis
 from crosstally.plans.ingest_files import ingest_folder
 from crosstally.plans.ingest_rows import ingest_rows
 from crosstally.session import for_each, together
@@ -22,7 +22,7 @@ def close_month(
     invoices: tuple[Feed, DataFrame],
     load_order: Sequence[str],
     writer: ReportWriter,
-    status_column: str = "expense_status",
+    status_column: str = STATUS_COLUMN,
 ) -> DataFrame:
     """Load each feed's pending rows, and once both masters are replaced write the three reconciliation reports.
 

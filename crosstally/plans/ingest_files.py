@@ -15,27 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.operators.routing import route
-from crosstally.operators.schemas import union_all
-from crosstally.operators.sheet_tables import LINEAGE, feed_table
-from crosstally.operators.validation import rejection_audit
+from crosstally.operators.file_audit import SOUND, audit_files, file_outcomes
+from crosstally.operators.sheet_tables import LINEAGE, discover_columns, feed_table, table_schema
 from crosstally.plans.ingest_rows import Load, ingest_rows
 from crosstally.session import for_each, together
 from crosstally.sources.archive import WHOLE_FILE_ROWS
 from crosstally.sources.files import list_landing, list_named, spread
 from crosstally.sources.store import Store
-from crosstally.sources.workbooks import file_rows, read_feed_sheets
+from crosstally.sources.workbooks import read_feed_sheets, sound_files
 from crosstally.workspace import materialize, staged
 
 log = logging.getLogger(__name__)
 
-SOUND = "sound"
-FAULTY = "faulty"
-UNROUTED = "unrouted"
-
 _LISTED_ORDER = [LINEAGE[name] for name in ("file_seq", "row_no")]
 _ARRIVAL_ORDER = [LINEAGE[name] for name in ("modified_at", "file_path", "row_no")]
-_ROW_COUNTS = ["rows_read", "null_keys", "bad_dates", "rows_kept"]
 
 
 class FaultyWorkbookError(ValueError):
@@ -94,17 +87,16 @@ def ingest_listing(
             Otherwise faulty files are reported and set aside, as unrouted ones always are.
         by_arrival: Let the file modified last win, also against stored rows, instead of the one listed last.
     """
-    run_time = run_time or datetime.now()
     if files.isEmpty():
         log.warning("There are no new workbooks to ingest")
         return Ingest()
     with staged(read_feed_sheets(spread(files), feeds, keep_content=True), **WHOLE_FILE_ROWS) as sheets:
         stopper = None
         if stop_at_fault:
-            faulty = sheets.where(F.col("fault").isNotNull()).select("file_seq", "file_path", "fault")
+            faulty = sheets.dropna(subset="fault").select("file_seq", "file_path", "fault")
             if stopper := faulty.orderBy("file_seq").first():
                 sheets, files = (rows.where(F.col("file_seq") <= stopper.file_seq) for rows in (sheets, files))
-        done = _apply(store, feeds, files, sheets, run_time, by_arrival)
+        done = _apply(store, feeds, files, sheets, run_time or datetime.now(), by_arrival)
     if stopper:
         raise FaultyWorkbookError(stopper.file_path, stopper.fault)
     return done
@@ -119,49 +111,36 @@ def load_sheets(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def archive_files(store: Store, feeds: Sequence[Feed], files: DataFrame, run_time: datetime) -> None:
     """Archive the sound files of a listing without loading their rows, which marks them as done."""
-    sheets = read_feed_sheets(spread(files), feeds, keep_content=True)
-    store.archive.add(file_rows(sheets, feeds).where(F.col("fault").isNull()), run_time)
-
-
-def file_outcomes(files: DataFrame, sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each file's ``feed`` and ``outcome``, with its ``fault`` and its ``missing`` and ``available`` columns."""
-    outcome = F.when(F.col("fault").isNull(), SOUND).otherwise(FAULTY)
-    routed = file_rows(sheets, feeds).select("file_path", "feed", outcome.alias("outcome"), "fault", "missing", "available")
-    unrouted = route(files, feeds).where(F.col("feed").isNull()).select("file_path", F.lit(UNROUTED).alias("outcome"))
-    return union_all([routed, unrouted])
+    store.archive.add(sound_files(read_feed_sheets(spread(files), feeds, keep_content=True)), run_time)
 
 
 def _apply(
     store: Store, feeds: Sequence[Feed], files: DataFrame, sheets: DataFrame, run_time: datetime, by_arrival: bool
 ) -> Ingest:
-    spark, outcomes = store.spark, file_outcomes(files, sheets, feeds)
-    counts, fed = _report(outcomes)
-    touched = [feed for feed in feeds if feed.name in fed]
     load_order = _ARRIVAL_ORDER if by_arrival else _LISTED_ORDER
 
-    def load(feed: Feed) -> tuple[Load, DataFrame]:
-        rows = feed_table(sheets, feed, store.history(feed).schema())
-        audit = rejection_audit(rows, feed, [LINEAGE["file_path"]]).toDF("file_path", *_ROW_COUNTS)
-        return ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival), audit
-
-    loaded = for_each(spark, load, touched)
-    if loaded:
-        outcomes = outcomes.join(union_all(audit for _, audit in loaded), "file_path", "left")
-    together(
-        spark,
-        lambda: store.ingest_log.add(outcomes, run_time),
-        lambda: store.archive.add(file_rows(sheets, feeds).where(F.col("fault").isNull()), run_time),
-    )
-    return Ingest(counts, {feed.name: result for feed, (result, _) in zip(touched, loaded)})
-
-
-def _report(outcomes: DataFrame) -> tuple[dict[str, int], set[str]]:
-    """Log what became of the files. Returns their number by outcome, and the feeds that have sound ones."""
-    example = F.min(F.concat_ws(": ", "file_path", "fault")).alias("example")
-    groups = outcomes.groupBy("outcome", "feed").agg(F.count("*").alias("files"), example).collect()
-    counts: dict[str, int] = {}
-    for group in groups:
-        counts[group.outcome] = counts.get(group.outcome, 0) + group.files
-        level = logging.INFO if group.outcome == SOUND else logging.WARNING
-        log.log(level, "%d %s files of %s, such as %s", group.files, group.outcome, group.feed or "no feed", group.example)
-    return counts, {group.feed for group in groups if group.outcome == SOUND}
+    def load_feeds() -> dict[str, Load]:
+        found = discover_columns(sheets)
+
+        def load(feed: Feed) -> tuple[str, Load]:
+            rows = feed_table(sheets, feed, table_schema(feed, found[feed.name], store.history(feed).schema()))
+            return feed.name, ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival)
+
+        return dict(for_each(store.spark, load, [feed for feed in feeds if feed.name in found]))
+
+    def account() -> dict[str, int]:
+        return _report(store.ingest_log.add(audit_files(files, sheets, feeds), run_time))
+
+    outcomes, loads = together(store.spark, account, load_feeds)
+    if loads:
+        store.archive.add(sound_files(sheets), run_time)
+    return Ingest(outcomes, loads)
+
+
+def _report(outcomes: DataFrame) -> dict[str, int]:
+    """Log what became of the files, and return their number by outcome."""
+    example = F.min(F.concat_ws(": ", "file_path", "fault"))
+    groups = outcomes.groupBy("outcome").agg(F.count("*"), example).collect()
+    for outcome, files, first in groups:
+        log.log(logging.INFO if outcome == SOUND else logging.WARNING, "%d %s files, such as %s", files, outcome, first)
+    return {outcome: files for outcome, files, _ in groups}

@@ -6,26 +6,27 @@ Every step can be repeated. After a stop at any point, loading the same batch ag
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.functions.columns import columns
+from crosstally.functions.columns import columns, evaluated_once
 from crosstally.functions.dates import run_stamp
 from crosstally.functions.months import MONTH_COLUMNS, Month, with_month
 from crosstally.operators import validation
 from crosstally.operators.consolidation import batch_winners, latest_per_key, not_outranked
 from crosstally.operators.corrections import master_changes
-from crosstally.operators.schemas import conform
+from crosstally.operators.schemas import conform, union_all
 from crosstally.session import for_each, together
-from crosstally.sources.month_table import count_by_month
+from crosstally.sources.month_table import MonthTable, count_by_month
 from crosstally.sources.store import Store
-from crosstally.workspace import staged, write_table
+from crosstally.workspace import scratch_folder, staged, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,105 +57,77 @@ class Load:
     master_rows: int
 
 
-def tally_rows(rows: DataFrame, feed: Feed) -> Tally:
-    """Validate a batch in one scan of its key and date columns. Fails if one of them is absent."""
-    judged = rows.select(validation.lacks_key(rows, feed).alias("keyless"), validation.business_date(rows, feed).alias("date"))
-    groups = with_month(judged, "date").groupBy("keyless", *MONTH_COLUMNS).agg(F.count("*").alias("n")).collect()
-    tally = Tally(
-        null_keys=sum(group.n for group in groups if group.keyless),
-        bad_dates=sum(group.n for group in groups if not group.keyless and group.year is None),
-        months={(group.year, group.month): group.n for group in groups if not group.keyless and group.year},
-    )
-    level = logging.WARNING if tally.rows_kept < tally.rows_read else logging.INFO
-    message = "%s: %d rows read, %d dropped for a null key, %d for a bad date"
-    log.log(level, message, feed.name, tally.rows_read, tally.null_keys, tally.bad_dates)
-    return tally
+@dataclass(frozen=True)
+class _Batch:
+    """A validated batch: the last row of each key and month, and the months that they fall in."""
+
+    tally: Tally
+    winners: DataFrame
+    months: list[Month]
 
 
 def ingest_rows(
-    store: Store,
-    feed: Feed,
-    rows: DataFrame,
-    load_order: Sequence[str],
-    *,
-    in_sequence: bool = True,
-    before_write: Callable[[DataFrame], None] | None = None,
+    store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], *, in_sequence: bool = True
 ) -> Load:
     """Load raw rows into a feed's history and master.
 
     Per key and month, the valid row with the greatest ``load_order`` replaces the stored one, whole.
-    All columns are stored, so the order columns remain as lineage.
+    All columns are stored, so the order columns remain as lineage. A master that was current has only
+    its affected months rewritten; one that is missing, or that a stop left behind, is rebuilt.
 
     Args:
         in_sequence: Whether this batch comes after everything stored. If not, as in a stream that
             delivers out of order, a stored row is replaced only by one with a greater ``load_order``.
-        before_write: Called with the rows to be stored, while history and master are still unchanged.
     """
-    history = store.history(feed)
-    refreshable = store.master_is_current(feed) and store.master(feed).exists()
-    with _winners(store, feed, rows, load_order, in_sequence) as (tally, winners, months):
-        if before_write:
-            before_write(winners)
-        _store_winners(store, feed, winners, months)
-
-        def update_master() -> int:
-            if not refreshable:
-                return rebuild_master(store, feed) or 0
-            if months:
-                with staged(_master_replacements(store, feed, winners)) as replacements:
-                    store.master(feed).replace_keys(replacements.select(*columns(feed.keys)), replacements)
-            return _seal_master(store, feed)
-
-        month_rows, master_rows = together(
-            store.spark, lambda: count_by_month(history.read(months)) if months else {}, update_master
-        )
-    for month, count in month_rows.items():
-        log.info("%s: month %04d-%02d has %d rows", feed.name, *month, count)
-    return Load(tally, month_rows, master_rows)
+    in_step = store.master_is_current(feed) or not (store.history(feed).exists() or store.master(feed).exists())
+    with _prepare(store, feed, rows, load_order, in_sequence) as batch:
+        if in_step:
+            together(store.spark, partial(_upsert, store, feed, batch), partial(_refresh_master, store, feed, batch))
+        else:
+            _upsert(store, feed, batch)
+    return _finish(store, feed, batch, _seal_master if in_step else rebuild_master)
 
 
 def upsert_history(
     store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], *, in_sequence: bool = True
 ) -> Tally:
     """`ingest_rows` for the history alone. Only months that receive rows are read and rewritten."""
-    with _winners(store, feed, rows, load_order, in_sequence) as (tally, winners, months):
-        _store_winners(store, feed, winners, months)
-    return tally
+    with _prepare(store, feed, rows, load_order, in_sequence) as batch:
+        _upsert(store, feed, batch)
+    return batch.tally
 
 
 def ingest_with_changes(
     store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], payload: Sequence[str], run_time: datetime
 ) -> DataFrame:
-    """`ingest_rows`, publishing the master rows that it adds, moves or updates in ``<feed>/changes/``."""
+    """`ingest_rows`, first publishing in ``<feed>/changes/`` the master rows that it adds, moves or updates.
+
+    A row counts as updated if one of the ``payload`` columns differs. Returns the published table.
+    """
+    master = store.master(feed)
     if not store.master_is_current(feed):
         rebuild_master(store, feed)
-    master, published = store.master(feed), []
-
-    def publish(winners: DataFrame) -> None:
-        before = winners.limit(0)
-        if master.exists():
-            before = master.read().unionByName(before, allowMissingColumns=True)
-        changes = master_changes(before, _master_replacements(store, feed, winners), feed, payload)
-        published.append(write_table(changes, store.folder(feed.name, "changes", run_stamp(run_time))))
-
-    ingest_rows(store, feed, rows, load_order, before_write=publish)
-    return published[0]
+    with _prepare(store, feed, rows, load_order) as batch, staged(_reaching_master(master, feed, batch)) as newest:
+        before = union_all([newest.limit(0), master.read()]) if master.exists() else newest.limit(0)
+        changes = master_changes(before, union_all([newest, before.limit(0)]), feed, payload)
+        published = write_table(changes, store.folder(feed.name, "changes", run_stamp(run_time)))
+        if batch.months:
+            keys = newest.select(*columns(feed.keys))
+            together(store.spark, partial(_upsert, store, feed, batch), partial(master.replace_keys, keys, newest))
+    _finish(store, feed, batch, _seal_master)
+    return published
 
 
 def rebuild_master(store: Store, feed: Feed) -> int | None:
     """Replace a master with one derived from the whole history. Returns its rows, or None without a history."""
-    history = store.history(feed)
-    if not history.exists():
-        log.warning("%s has no history, so it gets no master", feed.name)
-        return None
-    store.master(feed).replace(latest_per_key(history.read(), feed))
+    if store.history(feed).exists():
+        store.master(feed).replace(latest_per_key(store.history(feed).read(), feed))
     return _seal_master(store, feed)
 
 
-def rebuild_masters(store: Store, feeds: Iterable[Feed]) -> dict[str, int]:
+def rebuild_masters(store: Store, feeds: Sequence[Feed]) -> dict[str, int]:
     """`rebuild_master` for each feed. Returns the rows of each master that was written."""
-    feeds = list(feeds)
-    counts = for_each(store.spark, lambda feed: rebuild_master(store, feed), feeds)
+    counts = for_each(store.spark, partial(rebuild_master, store), feeds)
     return {feed.name: count for feed, count in zip(feeds, counts) if count is not None}
 
 
@@ -163,48 +136,78 @@ def quarantine_rows(store: Store, feed: Feed, rows: DataFrame, run_time: datetim
     return write_table(validation.rejected_rows(rows, feed), store.folder(feed.name, "quarantine", run_stamp(run_time)))
 
 
+def tally_rows(rows: DataFrame, feed: Feed) -> Tally:
+    """Validate a batch in one scan of its key and date columns."""
+    date = evaluated_once(validation.business_date(rows, feed))
+    checked = with_month(rows.select(validation.lacks_key(rows, feed).alias("keyless"), date.alias("date")), "date")
+    groups = checked.groupBy("keyless", *MONTH_COLUMNS).agg(F.count("*").alias("n")).collect()
+    tally = Tally(
+        null_keys=sum(group.n for group in groups if group.keyless),
+        bad_dates=sum(group.n for group in groups if not group.keyless and group.year is None),
+        months={(group.year, group.month): group.n for group in groups if not group.keyless and group.year},
+    )
+    level = logging.WARNING if tally.rows_kept < tally.rows_read else logging.INFO
+    message = "%s: %d rows read, %d dropped for a null key, %d for a bad date"
+    log.log(level, message, feed.name, tally.rows_read, tally.null_keys, tally.bad_dates)
+    return tally
+
+
 @contextmanager
-def _winners(
-    store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], in_sequence: bool
-) -> Iterator[tuple[Tally, DataFrame, list[Month]]]:
-    """A batch's tally, the rows to store and their months.
+def _prepare(
+    store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], in_sequence: bool = True
+) -> Iterator[_Batch]:
+    """Validate and deduplicate a batch. Whatever is wrong with it fails here, before the store is touched.
 
-    Rows that will be joined to stored ones are staged. Spark then knows their size, and broadcasts the
-    keys of a small correction instead of shuffling the months that it corrects by key.
+    The winners are written out. Spark then knows their size, and broadcasts the keys of a small
+    correction instead of shuffling the months that it corrects by key.
     """
     if not load_order:
         raise ValueError("Name the columns that give the load order: a DataFrame's rows have none of their own")
-    if reserved := [name for name in rows.columns if name.lower() in MONTH_COLUMNS]:
-        raise ValueError(f"Rename the columns {reserved}: the store derives {MONTH_COLUMNS} from the date")
     history = store.history(feed)
-    tally = tally_rows(rows, feed)
-    winners = batch_winners(conform(validation.valid_rows(rows, feed), history.schema()), feed, load_order)
-    if not history.exists():
-        yield tally, winners, sorted(tally.months)
-        return
-    with staged(winners) as winners:
-        if in_sequence or not set(load_order) <= set(history.schema().names):
-            yield tally, winners, sorted(tally.months)
+    stored_schema = history.schema()
+    latest = batch_winners(conform(validation.valid_rows(rows, feed), stored_schema), feed, load_order)
+    with scratch_folder(store.spark) as folder:
+        tally, winners = together(store.spark, partial(tally_rows, rows, feed), partial(write_table, latest, folder))
+        if in_sequence or not set(load_order) <= set(stored_schema.names):
+            yield _Batch(tally, winners, sorted(tally.months))
             return
         slot = [*feed.keys, *MONTH_COLUMNS]
         with staged(not_outranked(winners, history.read(tally.months), slot, load_order, wins_ties=False)) as newer:
-            yield tally, newer, sorted(count_by_month(newer))
+            yield _Batch(tally, newer, sorted(count_by_month(newer)))
+
 
+def _upsert(store: Store, feed: Feed, batch: _Batch) -> None:
+    if batch.months:
+        slots = batch.winners.select(*columns([*feed.keys, *MONTH_COLUMNS]))
+        store.history(feed).rewrite(batch.months, slots, batch.winners)
 
-def _store_winners(store: Store, feed: Feed, winners: DataFrame, months: list[Month]) -> None:
-    if months:
-        store.history(feed).rewrite(months, winners.select(*columns([*feed.keys, *MONTH_COLUMNS])), winners)
 
+def _reaching_master(master: MonthTable, feed: Feed, batch: _Batch) -> DataFrame:
+    """Each key's latest winner, unless the master has the key in a later month."""
+    latest = latest_per_key(batch.winners, feed)
+    if not (batch.months and master.exists()):
+        return latest
+    later = master.read(month for month in master.months() if month > batch.months[0])
+    return not_outranked(latest, later, feed.keys, MONTH_COLUMNS, wins_ties=True)
 
-def _master_replacements(store: Store, feed: Feed, winners: DataFrame) -> DataFrame:
-    """The winners that reach the master: each key's latest, unless the master has it in a later month."""
-    master, latest = store.master(feed), latest_per_key(winners, feed)
-    return not_outranked(latest, master.read(), feed.keys, MONTH_COLUMNS, wins_ties=True) if master.exists() else latest
 
+def _refresh_master(store: Store, feed: Feed, batch: _Batch) -> None:
+    master = store.master(feed)
+    if not batch.months:
+        return
+    if not master.exists():
+        master.replace(_reaching_master(master, feed, batch))
+        return
+    with staged(_reaching_master(master, feed, batch)) as newest:
+        master.replace_keys(newest.select(*columns(feed.keys)), newest)
 
-def _seal_master(store: Store, feed: Feed) -> int:
-    """Record which state of the history the finished master reflects, and count its rows."""
+
+def _seal_master(store: Store, feed: Feed) -> int | None:
+    """Record that the finished master reflects the history as it is now, and count its rows."""
     history, master = store.history(feed), store.master(feed)
+    if not history.exists():
+        log.warning("%s has no history, so it gets no master", feed.name)
+        return None
     if revision := history.revision():
         master.set_revision(revision)
     else:
@@ -212,3 +215,13 @@ def _seal_master(store: Store, feed: Feed) -> int:
     count = master.read().count()
     log.info("%s: the master has %d rows", feed.name, count)
     return count
+
+
+def _finish(store: Store, feed: Feed, batch: _Batch, complete_master: Callable[[Store, Feed], int | None]) -> Load:
+    def count_rewritten() -> dict[Month, int]:
+        return count_by_month(store.history(feed).read(batch.months)) if batch.months else {}
+
+    month_rows, master_rows = together(store.spark, count_rewritten, partial(complete_master, store, feed))
+    for month, count in month_rows.items():
+        log.info("%s: month %04d-%02d has %d rows", feed.name, *month, count)
+    return Load(batch.tally, month_rows, master_rows or 0)

@@ -14,8 +14,9 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import column
 from crosstally.functions.dates import moment
 from crosstally.operators import sheet_tables
+from crosstally.operators.file_audit import FAULTY, UNROUTED
 from crosstally.operators.reconciliation import SETTLEMENT_ONLY, label_gaps
-from crosstally.operators.routing import route
+from crosstally.operators.routing import route, with_feed
 from crosstally.operators.schemas import union_all
 from crosstally.operators.sheet_tables import LINEAGE
 from crosstally.operators.views import FeedView
@@ -107,9 +108,10 @@ def union_drifted_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame
     snapshot = Snapshot(spark, snapshot_dir)
     feeds = snapshot.workbook_feeds(dict(SETTLEMENT_COLUMNS.values()))
     settlements = next(feed for feed in feeds if feed.name == SETTLEMENTS.name)
-    landing = route(list_landing(spark, snapshot.restore_drop_folder()), feeds)
+    landing = with_feed(list_landing(spark, snapshot.restore_drop_folder()), feeds)
     sheets = ingest.load_sheets(landing.where(F.col("feed") == settlements.name), feeds)
-    table = write_table(sheet_tables.feed_table(sheets, settlements), new_folder(spark, "settlements"))
+    schema = sheet_tables.table_schema(settlements, sheet_tables.discover_columns(sheets).get(settlements.name, {}))
+    table = write_table(sheet_tables.feed_table(sheets, settlements, schema), new_folder(spark, "settlements"))
     return table.select(
         *(F.col(LINEAGE[name]).alias(name) for name in ("file_path", "row_no")),
         *(column(header).alias(name) for name, (header, _) in SETTLEMENT_COLUMNS.items()),
@@ -155,13 +157,13 @@ def ingest_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFra
     archived = store.archive.read().select("file_path", (F.col("ingested_at") == moment(first_run)).alias("first"))
     in_master = _stored_rows(spark, feeds, store.master).groupBy("file_path").count()
     outcome = (
-        F.when(F.col("feed").isNull(), ingest.UNROUTED)
+        F.when(F.col("feed").isNull(), UNROUTED)
         .when(F.col("first"), "first_run")
         .when(~F.col("first"), "restart")
-        .otherwise(ingest.FAULTY)
+        .otherwise(FAULTY)
     )
     return (
-        route(list_landing(spark, folder), feeds)
+        with_feed(list_landing(spark, folder), feeds)
         .join(archived, "file_path", "left")
         .join(in_master, "file_path", "left")
         .select("file_path", "feed", outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("master_rows"))

@@ -12,6 +12,7 @@ from crosstally.operators.consolidation import counted_winners
 from crosstally.operators.inventory import layer_counts
 from crosstally.operators.schemas import union_labelled
 from crosstally.plans import ingest_rows as loads
+from crosstally.plans import inspection
 from crosstally.plans.close import close_month
 from crosstally.queries.definitions import with_terms
 from crosstally.queries.snapshot import (
@@ -164,6 +165,24 @@ STORE_COUNTS_SQL = with_terms("""
 """)
 
 
+def audit_store(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Load the pending invoices into a store with a master, then check its rules month by month."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    store = snapshot.restore_store(INVOICES)
+    loads.rebuild_master(store, INVOICES)
+    loads.ingest_rows(store, INVOICES, snapshot.pending(INVOICES), LOAD_ORDER)
+    return inspection.audit_store(store, [INVOICES])
+
+
+AUDIT_STORE_SQL = with_terms("""
+    SELECT *, repeated = 0 AS sound FROM (
+        SELECT 'invoices' AS feed, strftime(invoiced_on, '%Y-%m') AS period, count(*) AS history_rows,
+               count(m.year) AS master_rows, 0::BIGINT AS misfiled, count(*) - count(DISTINCT waybill_no) AS repeated,
+               0::BIGINT AS missing_from_master, 0::BIGINT AS stray_in_master
+        FROM invoices_after LEFT JOIN invoice_master_after m USING (waybill_no, invoiced_on) GROUP BY ALL)
+""")
+
+
 def one_month_statement(spark: SparkSession, snapshot_dir: str, year: int = 2025, month: int = 12) -> DataFrame:
     """Settled totals per seller and status for one stored month, from that month's files alone."""
     history = Snapshot(spark, snapshot_dir).restore_store(SETTLEMENTS).history(SETTLEMENTS)

@@ -57,7 +57,8 @@ HEADER_DRIFT_SQL = with_terms("""
 def resent_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The extracts that repeat an earlier file cell for cell, and so could undo newer corrections."""
     snapshot = Snapshot(spark, snapshot_dir)
-    prints = {feed.name: extract_quality.file_fingerprints(snapshot.pending(feed).drop("arrived_at")) for feed in LEDGERS}
+    contents = {feed.name: snapshot.pending(feed).drop("arrived_at") for feed in LEDGERS}
+    prints = {name: extract_quality.file_fingerprints(rows) for name, rows in contents.items()}
     return extract_quality.repeated_files(checkpoint(union_labelled("feed", prints)), ["feed"])
 
 
@@ -139,7 +140,7 @@ PARSE_UNDECLARED_DATES_SQL = with_terms("""
 
 
 def late_arrival_triangle(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """How long each business month keeps receiving rows, to judge when it can be closed."""
+    """How long each business month keeps receiving rows, to tell when it can be closed."""
     snapshot = Snapshot(spark, snapshot_dir)
     triangles = {
         feed.name: extract_quality.arrival_triangle(snapshot.valid(feed), feed.date, "arrived_at") for feed in LEDGERS

@@ -1,15 +1,17 @@
-"""The ingest log: what became of every file that a run looked at."""
+"""The ingest log: what a run found in every file that it looked at."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crosstally.functions.dates import moment
-from crosstally.workspace import read_table
+from crosstally.functions.dates import moment, run_stamp
+from crosstally.sources import paths
+from crosstally.workspace import read_table, write_table
 
 _SCHEMA = (
     "run_time timestamp_ntz, file_path string, feed string, outcome string, fault string, "
@@ -19,14 +21,16 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class IngestLog:
-    """An append-only table with one row per run and file."""
+    """An append-only table with a folder per run and a row per file."""
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.path, _SCHEMA)
+        return read_table(self.spark, self.path, f"{_SCHEMA}, run string")
 
-    def add(self, outcomes: DataFrame, run_time: datetime) -> None:
-        entries = outcomes.withColumn("run_time", moment(run_time)).to(StructType.fromDDL(_SCHEMA))
-        entries.fillna(0).hint("rebalance").write.mode("append").parquet(self.path)
+    def add(self, audit: DataFrame, run_time: datetime) -> DataFrame:
+        """Record one run, and return its entries."""
+        entries = audit.withColumn("run_time", moment(run_time)).to(StructType.fromDDL(_SCHEMA))
+        folder = paths.join(self.path, f"run={run_stamp(run_time)}-{uuid.uuid4().hex}")
+        return write_table(entries.hint("rebalance"), folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from crosstally.functions.columns import columns
 from crosstally.functions.months import MONTH_COLUMNS, Month
 from crosstally.operators.consolidation import replace_rows
+from crosstally.operators.schemas import union_labelled
 from crosstally.sources import paths
 from crosstally.workspace import empty_table
 
@@ -105,14 +107,18 @@ class MonthTable:
 
         Only the key columns are scanned to find them; only months that lose or gain rows are rewritten.
         """
-        gained = count_by_month(add)
-        lost = count_by_month(self.read().join(keys, keys.columns, "left_semi")) if self.exists() else {}
-        shrinking = lost.keys() - gained.keys()
-        sizes = count_by_month(self.read(shrinking)) if shrinking else {}
-        self.rewrite(gained.keys() | lost.keys(), keys, add)
+        moves = {"gained": add}
+        if self.exists():
+            stored = self.read()
+            moves |= {"stored": stored, "lost": stored.join(keys, keys.columns, "left_semi")}
+        tallies = union_labelled("move", {move: rows.select(*MONTH_COLUMNS) for move, rows in moves.items()})
+        counts: dict[Month, Counter] = defaultdict(Counter)
+        for move, year, month, n in tallies.groupBy("move", *MONTH_COLUMNS).count().collect():
+            counts[year, month][move] = n
+        self.rewrite([month for month, rows in counts.items() if rows["gained"] or rows["lost"]], keys, add)
         # A partitioned write passes over a month for which it has no row, so that one is emptied here.
-        for month in shrinking:
-            if sizes[month] == lost[month]:
+        for month, rows in counts.items():
+            if rows["lost"] == rows["stored"] + rows["gained"]:
                 self.read([]).drop(*MONTH_COLUMNS).write.mode("overwrite").parquet(self._folder(month))
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

@@ -17,9 +17,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from crosstally.functions.columns import columns
+from crosstally.functions.columns import column, columns
 from crosstally.functions.dates import run_stamp
 from crosstally.sources import paths
 from crosstally.sources.workbooks import gather_sections, read_workbooks, write_workbooks
@@ -52,6 +52,10 @@ class ReportTable:
 
     @classmethod
     def write(cls, rows: DataFrame, path: str, file_format: str, title: str, section: str | None = None) -> ReportTable:
+        """A cell holds one value, so outside Parquet, arrays, maps and structs are written as JSON text."""
+        nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+        if nested and file_format != "parquet":
+            rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
         if file_format == "xlsx":
             write_workbooks(rows, path, section=section, title=title)
         else:

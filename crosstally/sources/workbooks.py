@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell, cell_value, row_xml
 from crosstally.functions.columns import column, total
-from crosstally.operators.routing import check_headers, feed_setting, route
+from crosstally.operators.routing import feed_setting, with_feed
 from crosstally.sources import paths, xlsx_reader, xlsx_writer
 from crosstally.workspace import write_table
 
@@ -43,25 +43,22 @@ def read_feed_sheets(
     readable workbook, lacks the sheet or lacks a required header. It then has no data rows, and its
     row 1 tells why.
     """
-    requests = route(files, feeds).where(F.col("feed").isNotNull())
-    requests = requests.withColumns(
+    by_position = [feed for feed in feeds if isinstance(feed.sheet, int)]
+    by_name = [feed for feed in feeds if isinstance(feed.sheet, str)]
+    requests = with_feed(files, feeds).withColumns(
         {
-            "sheet_index": feed_setting(feeds, lambda feed: None if isinstance(feed.sheet, str) else feed.sheet, "int"),
-            "sheet_name": feed_setting(feeds, lambda feed: str(feed.sheet), "string"),
+            "sheet_index": feed_setting(by_position, lambda feed: feed.sheet, "int"),
+            "sheet_name": feed_setting(by_name, lambda feed: feed.sheet, "string"),
             "required": feed_setting(feeds, lambda feed: list(feed.required_columns), "array<string>"),
         }
     )
-    return _decode(requests, ["feed", "file_path", "file_seq", "modified_at"], null_texts, keep_content)
+    carried = ["feed", "file_path", "file_seq", "modified_at"]
+    return _decode(requests.dropna(subset="feed"), carried, null_texts, keep_content)
 
 
-def file_rows(sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """One row per decoded file, with its ``fault`` and its ``missing`` and ``available`` columns."""
-    return check_headers(sheets.where("row_no = 1").drop("row_no", "cells"), feeds)
-
-
-def data_rows(sheets: DataFrame) -> DataFrame:
-    """The data rows of the sound files."""
-    return sheets.where("row_no > 1").drop("headers", "fault", "content")
+def sound_files(sheets: DataFrame) -> DataFrame:
+    """Row 1 of each decoded file that has no fault."""
+    return sheets.where("row_no = 1 AND fault IS NULL")
 
 
 def write_workbooks(

@@ -24,6 +24,7 @@ from crosstally.sources import blobs
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _CHARACTER_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 64 * 1024
 _CHUNK_ROWS = 10_000
 _BATCH_BYTES = 4 * 1024 * 1024
 
@@ -68,7 +69,7 @@ class _Workbook:
         }
         from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        shared = self._elements(by_kind["sharedStrings"], "si") if "sharedStrings" in by_kind else ()
+        shared = self._children(by_kind["sharedStrings"], "{*}sst") if "sharedStrings" in by_kind else ()
         self.strings = [self._text(item) for item in shared]
         self.date_styles = _date_styles(self._xml(by_kind["styles"])) if "styles" in by_kind else set()
 
@@ -78,7 +79,7 @@ class _Workbook:
         if part is None:
             raise LookupError(f"there is no sheet {sheet!r}")
         row_no, column_numbers = 0, {}
-        for row in self._elements(part, "row"):
+        for row in self._children(part, "*/{*}sheetData"):
             row_no, column, cells = int(row.get("r") or row_no + 1), 0, {}
             for element in row:
                 letters = element.get("r", "").rstrip("0123456789")
@@ -134,14 +135,19 @@ class _Workbook:
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.package.read(part))
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        """Stream the elements of one name out of a part that may be too large to hold as a tree."""
-        tag = self.namespace + name
+    def _children(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """Stream the children of one element out of a part that may be too large to hold as a tree."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self.package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.iterfind(parent_path):
+                    # The last child may still be open.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(parent_path + "/*")
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

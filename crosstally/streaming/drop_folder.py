@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
+from crosstally.operators.file_audit import SOUND
+from crosstally.operators.schemas import union_all
 from crosstally.plans.ingest_files import ingest_listing
 from crosstally.session import temporary_settings
 from crosstally.sources import paths
@@ -44,7 +46,12 @@ def watch_folder(
     if not paths.exists(spark, folder):
         return
 
-    def ingest(files: DataFrame) -> None:
+    # These join the first batch, or make one of their own if the stream has none.
+    overlooked = [_passed_over(store, folder)]
+
+    def ingest(*listings: DataFrame) -> None:
+        files = union_all([*overlooked, *listings])
+        overlooked.clear()
         if arrivals is not None:
             registered = arrivals.select("file_path", F.col("modified_at").alias("registered_at"))
             files = files.join(registered, "file_path", "left").withColumn(
@@ -58,15 +65,19 @@ def watch_folder(
     with temporary_settings(spark, lookups):
         new_files = _file_stream(spark, folder, files_per_batch)
         runner.start(new_files, ingest, store.folder("folder_stream")).awaitTermination()
+    if overlooked:
+        ingest()
+
 
-    passed_over = list_landing(spark, folder).where((F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[_.]"))
-    unseen = passed_over.join(store.ingest_log.read(), "file_path", "left_anti")
-    if not unseen.isEmpty():
-        ingest(unseen)
+def _passed_over(store: Store, folder: str) -> DataFrame:
+    """The files that Spark's file source takes for hidden or empty, unless they were already set aside."""
+    invisible = (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[_.]")
+    set_aside = store.ingest_log.read().where(F.col("outcome") != SOUND)
+    return list_landing(store.spark, folder).where(invisible).join(set_aside, "file_path", "left_anti")
 
 
 def _file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """New top-level workbooks as a listing. It passes over empty files and names that start with ``_`` or ``.``."""
+    """New top-level workbooks as a listing, without those of `_passed_over`."""
     reader = spark.readStream.format("binaryFile").options(
         pathGlobFilter=f"*{WORKBOOK_SUFFIX}",
         recursiveFileLookup=True,
@@ -82,4 +93,4 @@ def _file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> Data
         F.col("length").alias("size_bytes"),
         in_utc.alias("modified_at"),
     )
-    return listing.where(~F.col("file_path").contains("/"))
+    return listing.where(~F.col("file_path").rlike(r"/|\A[_.]"))

@@ -14,7 +14,7 @@ from crosstally.functions.columns import column
 from crosstally.functions.dates import moment
 from crosstally.functions.months import with_month
 from crosstally.operators.schemas import union_all
-from crosstally.operators.validation import rejection_reason
+from crosstally.operators.validation import with_rejection_reason
 from crosstally.operators.views import FeedView
 from crosstally.sources import paths
 from crosstally.sources.month_table import MonthTable
@@ -73,6 +73,8 @@ class OverdueInvoices:
 def _events(feed: Feed, rows: DataFrame, arrival: str, name: str) -> DataFrame:
     """Each valid row under its key, and every row under the null key, whose group is the clock."""
     no_key = F.lit(None).cast("string")
-    keys = F.when(rejection_reason(rows, feed).isNull(), F.array(no_key, FeedView(feed, rows).key_text))
-    arrived = column(arrival).cast("timestamp_ntz")
-    return rows.select(F.explode(keys.otherwise(F.array(no_key))).alias("tracking_no"), arrived.alias(name))
+    keys = F.when(F.col("rejection_reason").isNull(), F.array(no_key, FeedView(feed, rows).key_text))
+    return with_rejection_reason(rows, feed).select(
+        F.explode(keys.otherwise(F.array(no_key))).alias("tracking_no"),
+        column(arrival).cast("timestamp_ntz").alias(name),
+    )

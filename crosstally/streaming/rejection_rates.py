@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.feeds import Feed
 from crosstally.functions.columns import column
 from crosstally.operators.schemas import union_labelled
-from crosstally.operators.validation import count_rejections, rejection_reason
+from crosstally.operators.validation import rejection_counts, with_rejection_reason
 from crosstally.sources import paths
 from crosstally.streaming import runner
 
@@ -31,12 +31,13 @@ class RejectionRates:
     def start(self, streams: Mapping[Feed, DataFrame], arrival: str, interval: str | None = None) -> StreamingQuery:
         """Follow each feed's stream of raw rows; ``arrival`` names the column with the time they came."""
         day = column(arrival).cast("date").alias("arrival_day")
-        judged = {
-            feed.name: rows.select(day, rejection_reason(rows, feed).alias("rejection_reason"))
+        checked = {
+            feed.name: with_rejection_reason(rows, feed).select(day, "rejection_reason")
             for feed, rows in streams.items()
         }
-        counts = count_rejections(union_labelled("feed", judged), ["feed", "arrival_day"]).drop("rows_kept")
-        rates = counts.withColumn("rejected_share", (F.col("null_keys") + F.col("bad_dates")) / F.col("rows_read"))
+        counts = union_labelled("feed", checked).groupBy("feed", "arrival_day").agg(*rejection_counts())
+        share = (F.col("null_keys") + F.col("bad_dates")) / F.col("rows_read")
+        rates = counts.withColumn("rejected_share", share).drop("rows_kept")
 
         def publish(table: DataFrame) -> None:
             table.write.mode("overwrite").parquet(paths.join(self.folder, "rates"))
