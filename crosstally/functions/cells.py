@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosstally.functions.text import is_floating
-from crosstally.sources.xlsx_writer import DATE_STYLE, MAX_CELL_CHARACTERS, ROW_NUMBER, TIMESTAMP_STYLE
+from crosstally.sources import xlsx_writer as xlsx
 
 _MOMENTS = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
-# XML would read a bare carriage return as a line feed.
-_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-
 
 def cell(header: str) -> Column:
     """The cell of a decoded row that stands under a header; null if there is none."""
@@ -35,11 +32,9 @@ def cell_value(decoded: Column, data_type: T.DataType) -> Column:
 
 def row_xml(values: Sequence[tuple[Column, T.DataType]]) -> Column:
     """One sheet row as XML, with `ROW_NUMBER` where its number goes. Nulls leave their cell out."""
-    cells = [
-        F.concat(F.lit(f'<c r="{_column_letters(at)}{ROW_NUMBER}"'), _cell_xml(value, data_type), F.lit("</c>"))
-        for at, (value, data_type) in enumerate(values)
-    ]
-    return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *cells, F.lit("</row>"))
+    starts = (F.lit(f'<c r="{xlsx.column_letters(at)}{xlsx.ROW_NUMBER}"') for at in range(len(values)))
+    cells = [F.concat(start, _cell_xml(*value), F.lit("</c>")) for start, value in zip(starts, values)]
+    return F.concat_ws("", F.lit(f'<row r="{xlsx.ROW_NUMBER}">'), *cells, F.lit("</row>"))
 
 
 def _cell_type(data_type: T.DataType) -> str:
@@ -55,7 +50,7 @@ def _cell_xml(value: Column, data_type: T.DataType) -> Column:
     if kind == "boolean":
         return stored(' t="b"', value.cast("int"))
     if kind == "date":
-        style = DATE_STYLE if isinstance(data_type, T.DateType) else TIMESTAMP_STYLE
+        style = xlsx.DATE_STYLE if isinstance(data_type, T.DateType) else xlsx.TIMESTAMP_STYLE
         return stored(f' s="{style}"', _serial_day(value.cast("timestamp_ntz")))
     if is_floating(data_type):
         return F.when(F.abs(value) < float("inf"), stored("", value)).otherwise(_text_xml(value))
@@ -68,14 +63,8 @@ def _serial_day(moment: Column) -> Column:
 
 
 def _text_xml(value: Column) -> Column:
-    """An inline string, which a spreadsheet never takes for a number or a formula."""
-    text = F.substring(value.cast("string"), 1, MAX_CELL_CHARACTERS)
-    text = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
-    for character, escape in _XML_ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is>"))
-
-
-def _column_letters(index: int) -> str:
-    more, last = divmod(index, 26)
-    return (_column_letters(more - 1) if more else "") + chr(ord("A") + last)
+    text = escaped = F.substring(value.cast("string"), 1, xlsx.MAX_CELL_CHARACTERS)
+    for pattern, replacement in xlsx.TEXT_ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, replacement)
+    body = F.when(text.rlike("|".join(xlsx.TEXT_ESCAPES)), escaped).otherwise(text)
+    return F.concat(F.lit(xlsx.TEXT_START), body, F.lit(xlsx.TEXT_END))

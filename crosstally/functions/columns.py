@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -32,6 +33,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def array_literal(values: Sequence[object], element_type: str) -> Column:
+    """A constant array as one node of the plan, where ``lit`` would make a node of each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def evaluated_once(costly: Column) -> Column:
     """A value for ``select`` or ``withColumn`` that later filters reuse.
 

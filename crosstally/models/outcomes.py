@@ -63,7 +63,7 @@ class OutcomeModel:
 
 def _traits(categories: Sequence[str], prices: PriceModel) -> Column:
     amount = F.col("amount_cents")
-    steps = F.log(F.abs(amount) / prices.expected_cents()) / _DEVIATION_STEP
+    steps = F.log(F.abs(amount) / prices.expected_cents) / _DEVIATION_STEP
     deviation = F.width_bucket(steps, F.lit(-_DEVIATION_STEPS), F.lit(_DEVIATION_STEPS), 2 * _DEVIATION_STEPS)
     traits = {name: [level(name)] for name in categories}
     traits["weight"] = [F.floor(log_weight())]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crosstally.functions.columns import array_literal
 from crosstally.operators.consolidation import top_per_group
 from crosstally.workspace import checkpoint
 
@@ -63,8 +65,8 @@ class PriceModel:
         if not common:
             return cls({}, [], 0.0, (0.0, 0.0))
         levels = {name: [row.value for row in common if row.category == name] for name in categories}
-        terms = _terms(levels)
-        features = F.concat(*(_one_hot(_slot(name, levels), len(levels[name]) + 1, factor) for name, factor in terms))
+        terms, slots = _terms(levels), _slots(levels)
+        features = F.concat(*(_one_hot(slots[name], len(levels[name]) + 1, factor) for name, factor in terms))
         regression = LinearRegression(weightCol="n", solver="normal", regParam=1e-5)
         fitted = regression.fit(cells.select(array_to_vector(features).alias("features"), "label", "n"))
 
@@ -77,11 +79,12 @@ class PriceModel:
         price_range = (min(row.low for row in common), max(row.high for row in common))
         return cls(levels, coefficients, fitted.intercept, price_range)
 
+    @cached_property
     def expected_cents(self) -> Column:
         """A row's usual price, as a plain expression. It never leaves the range of the prices learned from."""
-        slots = {name: _slot(name, self.levels) for name in self.levels}
+        slots = _slots(self.levels)
         effects = (
-            F.get(F.lit(per_slot), slots[name]) * factor
+            F.get(array_literal(per_slot, "double"), slots[name]) * factor
             for (name, factor), per_slot in zip(_terms(self.levels), self.coefficients)
         )
         low, high = self.log_price_range
@@ -106,9 +109,10 @@ def _terms(levels: Mapping[str, list[str]]) -> list[tuple[str, Column]]:
     return [(name, F.lit(1.0)) for name in levels] + [(name, factor) for name in list(levels)[:1] for factor in curve]
 
 
-def _slot(name: str, levels: Mapping[str, list[str]]) -> Column:
-    """The number of a row's level, from 1; 0 is the level that all other values share."""
-    return F.array_position(F.lit(levels[name]), level(name)).cast("int")
+def _slots(levels: Mapping[str, list[str]]) -> dict[str, Column]:
+    """The number of a row's level in each category, from 1; 0 is the level that all other values share."""
+    known = {name: array_literal(values, "string") for name, values in levels.items()}
+    return {name: F.array_position(values, level(name)).cast("int") for name, values in known.items()}
 
 
 def _one_hot(slot: Column, size: int, factor: Column) -> Column:
@@ -117,6 +121,6 @@ def _one_hot(slot: Column, size: int, factor: Column) -> Column:
 
 def flag_overpriced(rows: DataFrame, prices: PriceModel, factor: float = 3.0) -> DataFrame:
     """Add ``expected_cents``, and ``overpriced`` for amounts above ``factor`` times that."""
-    priced = rows.withColumn("expected_cents", prices.expected_cents())
+    priced = rows.withColumn("expected_cents", prices.expected_cents)
     above = F.col("amount_cents") > factor * F.col("expected_cents")
     return priced.withColumn("overpriced", F.coalesce(above, F.lit(False)))

@@ -9,6 +9,7 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import column, columns, total
 from crosstally.functions.months import MONTH_COLUMNS, month_label, month_number, with_month
 from crosstally.operators.reconciliation import MATCHED, NO_DIFFERENCE
+from crosstally.operators.views import FeedView
 from crosstally.workspace import materialize
 
 
@@ -29,6 +30,22 @@ def total_differences(ledger: DataFrame) -> DataFrame:
     )
 
 
+def total_surcharges(surcharges: FeedView, ledger: DataFrame) -> DataFrame:
+    """Per month, the surcharges and their money by the ledger's ``state`` of their parcel, the first key column.
+
+    A fee on a parcel that is ``unknown`` to both ledgers has nothing to be charged for. Fees are summed
+    per parcel and month before the join, so a pooled number cannot be hot in it.
+    """
+    per_parcel = surcharges.rows.groupBy(surcharges.key_parts[0].alias("shipment_no"), *MONTH_COLUMNS).agg(
+        F.count("*").alias("fees"), total("amount_cents").alias("amount_cents")
+    )
+    return (
+        per_parcel.join(ledger, "shipment_no", "left")
+        .groupBy(*MONTH_COLUMNS, F.coalesce("state", F.lit("unknown")).alias("state"))
+        .agg(F.count("*").alias("parcels"), total("fees").alias("fees"), total("amount_cents").alias("amount_cents"))
+    )
+
+
 def billed_repeatedly(history: DataFrame, feed: Feed, amount: str) -> DataFrame:
     """The keys that stand in several months, with the money that the master's one row hides."""
     keys, date, cents = columns(feed.keys), column(feed.date), column(amount)

@@ -100,10 +100,11 @@ def versions(
 ) -> DataFrame:
     """The rows at which the ``tracked`` columns of a key and date change, as a type 2 history.
 
-    Adds ``version_no``, ``valid_from``, ``valid_to`` and ``deliveries``, the rows that gave those values.
+    Each has its ``version_no``, ``valid_from``, ``valid_to`` and ``deliveries``, the rows that gave those values.
     """
-    rows = valid.withColumns({"_values": F.struct(*columns(tracked)), "_one": F.lit(1)})
-    deliveries = OrderedGroups.of(rows, [*feed.keys, feed.date], load_order, slice_rows).annotate(
+    slot = [*feed.keys, feed.date]
+    rows = valid.select(*columns([*slot, *load_order, arrival]), _packed(tracked, "_values"), F.lit(1).alias("_one"))
+    deliveries = OrderedGroups.of(rows, slot, load_order, slice_rows).annotate(
         _before=previous("_values"), _delivery=position(), _deliveries=overall(F.sum, "_one")
     )
     starts = deliveries.transform(
@@ -112,8 +113,9 @@ def versions(
         )
     )
     return starts.annotate(version_no=position(), _next=following("_start")).rows.select(
-        *columns(valid.columns),
+        *columns([*slot, *load_order]),
         "version_no",
+        "_values.*",
         column(arrival).alias("valid_from"),
         F.col("_next.time").alias("valid_to"),
         (F.coalesce("_next.delivery", F.col("_deliveries") + 1) - F.col("_delivery")).alias("deliveries"),

@@ -3,7 +3,7 @@
 A plain window sends each group to a single task, and one pooled key can hold a third of a feed.
 Here a hot group is cut, along its order, into slices that are processed independently. One summary
 row per slice then carries counts and neighbours across the cuts, so the result is exactly that of
-the plain window. Without a hot group, the plain window is what runs.
+the plain window. For all other groups, the plain window is what runs.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import all_of, any_of, column, columns, evaluated_once
+from crosstally.functions.columns import all_of, column, columns
+from crosstally.workspace import checkpoint
 
 SLICE_ROWS = 50_000
 
@@ -30,7 +31,7 @@ class Measure:
         within: The function over the ordered rows of one slice.
         summary: The aggregate that sums up a slice, given the order of its rows.
         across: What the other slices contribute, from the named summary over the ordered slices.
-        combine: The final value, from ``within`` and ``across``. The latter is null in uncut groups.
+        combine: The final value, from ``within`` and ``across``.
     """
 
     within: Callable[[WindowSpec], Column]
@@ -45,7 +46,7 @@ def position() -> Measure:
         within=lambda rows: F.row_number().over(rows).cast("long"),
         summary=lambda order: F.count("*"),
         across=lambda counts, slices: F.sum(counts).over(slices) - F.col(counts),
-        combine=lambda local, before: local + F.coalesce(before, F.lit(0)),
+        combine=lambda local, before: local + before,
     )
 
 
@@ -69,7 +70,7 @@ def overall(aggregate: Callable[[str], Column], name: str) -> Measure:
         within=lambda rows: whole(name, rows),
         summary=lambda order: aggregate(name),
         across=whole,
-        combine=lambda local, all_slices: F.coalesce(all_slices, local),
+        combine=lambda local, all_slices: all_slices,
     )
 
 
@@ -87,79 +88,88 @@ def _neighbour(name: str, offset_function: str, edge: Callable[[str, Column], Co
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each in ascending order with nulls first. Make one with `of`."""
+    """Rows in groups, each in ascending order with nulls first. Make one with `of`.
+
+    Attributes:
+        ordinary: The rows of the groups that fit a task.
+        hot: The rows of the other groups, if there are any, each with the number of its ``_slice``.
+    """
 
-    sliced: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
     ) -> OrderedGroups:
-        """Find and cut the hot groups, in one scan of the group and order columns.
+        """Find the hot groups in one scan of the group and order columns, and cut them.
 
-        ``order`` must be unique within a group.
+        ``order`` must be unique within a group. Hot rows are checkpointed, so pass only the columns needed.
         """
         place = F.struct(F.struct(*columns(group)).alias("group"), F.struct(*columns(order)).alias("order"))
-        places = rows.select(place.alias("place"))
-        cuts = _choose_cuts(places, slice_rows)
-        if cuts:
-            rows = _assign_slices(rows, place, rows.sparkSession.createDataFrame(cuts, places.schema), len(cuts))
-        return cls(rows, tuple(group), tuple(order), bool(cuts))
+        places = rows.select(place.alias("_cut"))
+        chosen = _choose_cuts(places, slice_rows).toArrow()
+        if not chosen.num_rows:
+            return cls(tuple(group), tuple(order), rows)
+        cuts = rows.sparkSession.createDataFrame(chosen, places.schema)
+        hot_groups = F.broadcast(cuts.select(F.col("_cut.group").alias("_hot")).distinct())
+        ordinary, hot = (rows.join(hot_groups, _equal_to("_hot", group), how) for how in ("left_anti", "left_semi"))
+        return cls(tuple(group), tuple(order), ordinary, checkpoint(_with_slice(hot, place, cuts, chosen.num_rows)))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice", "_hot")
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop("_slice"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Filter the rows or add columns. The slices stay as they are."""
-        return replace(self, sliced=step(self.sliced))
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
 
     def annotate(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        if not self.has_cuts:
-            window = Window.partitionBy(*columns(self.group)).orderBy(*columns(self.order))
-            values = {name: measure.within(window) for name, measure in measures.items()}
-            return replace(self, sliced=self.sliced.withColumns(values))
 
+        def within(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            window = Window.partitionBy(*columns(partition)).orderBy(*columns(self.order))
+            return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+        ordinary = within(self.ordinary, self.group)
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
         slice_key = [*self.group, "_slice"]
-        window = Window.partitionBy(*columns(slice_key)).orderBy(*columns(self.order))
-        local = self.sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
-        same_slice = all_of(column(name).eqNullSafe(F.col("_carried")[name]) for name in slice_key)
-        joined = local.join(F.broadcast(self._carried(measures)), same_slice, "left")
-        values = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-        return replace(self, sliced=joined.withColumns(values).drop("_carried"))
-
-    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot group: fewer than twice `MAX_CUTS`."""
+        joined = within(self.hot, slice_key).join(F.broadcast(self._across(measures)), _equal_to("_across", slice_key))
+        values = {name: measure.combine(F.col(name), F.col("_across")[name]) for name, measure in measures.items()}
+        return replace(self, ordinary=ordinary, hot=joined.withColumns(values).drop("_across"))
+
+    def _across(self, measures: dict[str, Measure]) -> DataFrame:
+        """What the rest of its group contributes to each slice. There are fewer than twice `MAX_CUTS`."""
         order = F.struct(*columns(self.order))
-        summaries = (
-            self.sliced.where("_hot")
-            .groupBy(*columns(self.group), "_slice")
-            .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
+        summaries = self.hot.groupBy(*columns(self.group), "_slice").agg(
+            *(measure.summary(order).alias(name) for name, measure in measures.items())
         )
         slices = Window.partitionBy(*columns(self.group)).orderBy("_slice")
-        carried = summaries.withColumns({name: measure.across(name, slices) for name, measure in measures.items()})
-        return carried.select(F.struct("*").alias("_carried"))
+        across = summaries.withColumns({name: measure.across(name, slices) for name, measure in measures.items()})
+        return across.select(F.struct("*").alias("_across"))
+
+
+def _equal_to(struct: str, names: Sequence[str]) -> Column:
+    return all_of(column(name).eqNullSafe(F.col(struct)[name]) for name in names)
 
 
-def _choose_cuts(places: DataFrame, slice_rows: int) -> list[Row]:
+def _choose_cuts(places: DataFrame, slice_rows: int) -> DataFrame:
     """Draw about one row in ``slice_rows`` by its hash. A group that is drawn repeatedly is hot."""
-    draw = F.xxhash64("place")
+    draw = F.xxhash64("_cut")
     drawn = places.where(draw % slice_rows == 0).orderBy(draw).limit(MAX_CUTS)
-    draws_in_group = F.count("*").over(Window.partitionBy("place.group"))
-    return drawn.withColumn("draws", draws_in_group).where("draws > 1").select("place").collect()
+    draws_in_group = F.count("*").over(Window.partitionBy("_cut.group"))
+    return drawn.withColumn("draws", draws_in_group).where("draws > 1").select("_cut")
 
 
-def _assign_slices(rows: DataFrame, place: Column, cut_rows: DataFrame, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts up to the row, by a binary search; and ``_hot``."""
-    cuts = cut_rows.agg(F.sort_array(F.collect_list("place"))).scalar()
-    passed = F.col("_slice")
+def _with_slice(rows: DataFrame, place: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row, by a binary search in the sorted cuts."""
+    in_order = cuts.agg(F.sort_array(F.collect_list("_cut"))).scalar()
     rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
-        further = passed + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= F.col("_place"), further).otherwise(passed))
-    beside_own_cut = any_of(F.get(cuts, at)["group"].eqNullSafe(F.col("_place.group")) for at in (passed - 1, passed))
-    return rows.withColumn("_slice", evaluated_once(passed)).withColumn("_hot", beside_own_cut).drop("_place")
+        further = F.col("_slice") + (1 << bit)
+        passed = F.get(in_order, further - 1) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    return rows.drop("_place")

@@ -25,7 +25,7 @@ INVOICE_ONLY = "invoice_only"
 NO_DIFFERENCE = "No Difference"
 
 
-def needs_review(status: Column) -> Column:
+def is_uncleared(status: Column) -> Column:
     """Any status but exactly `NO_DIFFERENCE`. An unknown status is not an all-clear."""
     return ~status.eqNullSafe(NO_DIFFERENCE)
 

@@ -23,27 +23,34 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def extended(stored: StructType, incoming: StructType) -> StructType:
+    """The stored columns followed by those that are new. Like Spark, this ignores case in names."""
+    known = {name.lower() for name in stored.names}
+    return StructType([*stored, *(field for field in incoming if field.name.lower() not in known)])
+
+
 def conform(rows: DataFrame, stored: StructType) -> DataFrame:
     """Give incoming columns the types that are already stored, so that all months stay readable together.
 
     A value that the stored type cannot hold fails the job with the name of its column.
     """
     stored_types = {field.name.lower(): field.dataType for field in stored}
-    return rows.select(*(_as_type(field, stored_types.get(field.name.lower())) for field in rows.schema))
+    converted = {}
+    for field in rows.schema:
+        storable = StringType() if isinstance(field.dataType, NullType) else field.dataType
+        wanted = stored_types.get(field.name.lower(), storable)
+        if wanted.simpleString() != field.dataType.simpleString():
+            converted[field.name] = _without_loss(field, wanted)
+    return rows.withColumns(converted) if converted else rows
 
 
-def _as_type(field: StructField, wanted: DataType | None) -> Column:
+def _without_loss(field: StructField, wanted: DataType) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, NullType):
-        converted = value.cast(wanted or StringType())
-    elif wanted is None or wanted.simpleString() == field.dataType.simpleString():
-        return value
-    elif isinstance(wanted, StringType):
-        converted = as_text(value, field.dataType)
-    else:
-        attempt = value.try_cast(wanted)
-        complaint = F.lit(f"Column {field.name!r} is stored as {wanted.simpleString()} and cannot hold ")
-        converted = F.when(attempt.try_cast(field.dataType).eqNullSafe(value), attempt).otherwise(
-            F.raise_error(F.concat(complaint, value.cast("string")))
-        )
-    return converted.alias(field.name, metadata=field.metadata)
+        return value.cast(wanted)
+    if isinstance(wanted, StringType):
+        return as_text(value, field.dataType)
+    attempt = value.try_cast(wanted)
+    complaint = F.lit(f"Column {field.name!r} is stored as {wanted.simpleString()} and cannot hold ")
+    lossless = attempt.try_cast(field.dataType).eqNullSafe(value)
+    return F.when(lossless, attempt).otherwise(F.raise_error(F.concat(complaint, value.cast("string"))))

@@ -62,7 +62,7 @@ def valid_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     parsed = rows.where(~lacks_key(rows, feed)).withColumn(feed.date_column, evaluated_once(business_date(rows, feed)))
     dated = parsed.withColumnRenamed(feed.date_column, feed.date).where(column(feed.date).isNotNull())
     if reserved := [name for name in dated.columns if name.lower() in MONTH_COLUMNS]:
-        raise ValueError(f"Rename the columns {reserved} of feed {feed.name!r}: they are derived from the date")
+        raise ValueError(f"The names {reserved} are reserved; rename them or set the feed's parsed_date_column")
     return with_month(dated, feed.date)
 
 

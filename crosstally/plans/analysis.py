@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import partial
 from pathlib import Path, PurePosixPath
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crosstally.feeds import Feed
 from crosstally.functions.columns import column
@@ -45,13 +44,11 @@ class Analysis:
 
     def unmatched_settlements(self) -> Report:
         """Settlements with a real or unknown expense difference and no invoice in any month, by date."""
-        gaps = self._settlement_gaps
-        listed = replace(gaps, rows=gaps.rows.where(self._needs_review(gaps.rows)))
-        return self.writer.write("unmatched_settlements", reconciliation.by_date(listed))
+        return self._list("unmatched_settlements", _find_gaps(self._to_follow_up(self.settlements), self.invoices))
 
     def unmatched_invoices(self) -> Report:
         """Invoices without a settlement of any status in any month, by date."""
-        return self.writer.write("unmatched_invoices", reconciliation.by_date(self._invoice_gaps))
+        return self._list("unmatched_invoices", _find_gaps(self.invoices, self.settlements))
 
     def gap_counts(self) -> Report:
         """Gaps per direction and month. Settlements without a difference count here, though they are not listed."""
@@ -68,30 +65,33 @@ class Analysis:
 
         Returns the gaps ``n`` per direction and month, and ``n_listed``, how many of them the lists show.
         """
-        together(self.settlements.rows.sparkSession, self.unmatched_settlements, self.unmatched_invoices)
-        gaps = reconciliation.label_gaps(self._settlement_gaps, self._invoice_gaps, [self.status_column])
-        self.writer.write("gap_counts", reconciliation.count_gaps(gaps))
-        listed = (F.col("gap") == reconciliation.INVOICE_ONLY) | self._needs_review(gaps)
-        return gaps.groupBy("gap", *MONTH_COLUMNS).agg(F.count("*").alias("n"), F.count_if(listed).alias("n_listed"))
-
-    def _needs_review(self, rows: DataFrame) -> Column:
-        if self.status_column not in rows.columns:
+        spark, sides = self.settlements.rows.sparkSession, (self.settlements, self.invoices)
+        ours, theirs = together(spark, partial(_find_gaps, *sides), partial(_find_gaps, *reversed(sides)))
+        listed = self._to_follow_up(ours)
+        counts = reconciliation.count_gaps(reconciliation.label_gaps(ours, theirs))
+        together(
+            spark,
+            partial(self._list, "unmatched_settlements", listed),
+            partial(self._list, "unmatched_invoices", theirs),
+            partial(self.writer.write, "gap_counts", counts),
+        )
+        shown = reconciliation.count_gaps(reconciliation.label_gaps(listed, theirs)).withColumnRenamed("n", "n_listed")
+        return counts.join(shown, ["gap", *MONTH_COLUMNS], "left").fillna({"n_listed": 0})
+
+    def _list(self, name: str, gaps: FeedView) -> Report:
+        return self.writer.write(name, reconciliation.by_date(gaps))
+
+    def _to_follow_up(self, settlements: FeedView) -> FeedView:
+        if self.status_column not in settlements.rows.columns:
             log.warning("The settlements have no column %r, so none is cleared by its status", self.status_column)
-            return F.lit(True)
-        return reconciliation.needs_review(column(self.status_column))
+            return settlements
+        uncleared = reconciliation.is_uncleared(column(self.status_column))
+        return replace(settlements, rows=settlements.rows.where(uncleared))
 
-    # Gaps are kept once found, because a sort reads its input twice and several reports share them.
-    @cached_property
-    def _settlement_gaps(self) -> FeedView:
-        return _kept(reconciliation.unmatched(self.settlements, self.invoices))
 
-    @cached_property
-    def _invoice_gaps(self) -> FeedView:
-        return _kept(reconciliation.unmatched(self.invoices, self.settlements))
-
-
-def _kept(view: FeedView) -> FeedView:
-    return replace(view, rows=checkpoint(view.rows))
+def _find_gaps(view: FeedView, other: FeedView) -> FeedView:
+    """Gaps are checkpointed, because a sort reads its input twice and the join is the costly part."""
+    return replace(view, rows=checkpoint(reconciliation.unmatched(view, other).rows))
 
 
 def run_sql(store: Store, feeds: Sequence[Feed], sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

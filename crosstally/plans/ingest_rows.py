@@ -110,10 +110,9 @@ def ingest_with_changes(
     with _prepare(store, feed, rows, load_order) as batch, staged(_reaching_master(master, feed, batch)) as newest:
         before = union_all([newest.limit(0), master.read()]) if master.exists() else newest.limit(0)
         changes = master_changes(before, union_all([newest, before.limit(0)]), feed, payload)
-        published = write_table(changes, store.folder(feed.name, "changes", run_stamp(run_time)))
-        if batch.months:
-            keys = newest.select(*columns(feed.keys))
-            together(store.spark, partial(_upsert, store, feed, batch), partial(master.replace_keys, keys, newest))
+        published = write_table(changes, store.feed_folder(feed, "changes", run_stamp(run_time)))
+        updates = [partial(master.replace_keys, newest.select(*columns(feed.keys)), newest)] if batch.months else []
+        together(store.spark, partial(_upsert, store, feed, batch), *updates)
     _finish(store, feed, batch, _seal_master)
     return published
 
@@ -133,7 +132,8 @@ def rebuild_masters(store: Store, feeds: Sequence[Feed]) -> dict[str, int]:
 
 def quarantine_rows(store: Store, feed: Feed, rows: DataFrame, run_time: datetime) -> DataFrame:
     """Set aside the rows that validation drops, with all their columns and their ``rejection_reason``."""
-    return write_table(validation.rejected_rows(rows, feed), store.folder(feed.name, "quarantine", run_stamp(run_time)))
+    folder = store.feed_folder(feed, "quarantine", run_stamp(run_time))
+    return write_table(validation.rejected_rows(rows, feed), folder)
 
 
 def tally_rows(rows: DataFrame, feed: Feed) -> Tally:
@@ -180,6 +180,10 @@ def _upsert(store: Store, feed: Feed, batch: _Batch) -> None:
     if batch.months:
         slots = batch.winners.select(*columns([*feed.keys, *MONTH_COLUMNS]))
         store.history(feed).rewrite(batch.months, slots, batch.winners)
+    else:
+        # Which columns a feed has should not depend on whether the batch that brought them had a valid row.
+        store.history(feed).add_columns(batch.winners.schema)
+        store.master(feed).add_columns(batch.winners.schema)
 
 
 def _reaching_master(master: MonthTable, feed: Feed, batch: _Batch) -> DataFrame:

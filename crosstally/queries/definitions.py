@@ -93,6 +93,12 @@ _TERMS = {
     "invoice_master_after": """
         SELECT *, year(invoiced_on)::INT AS year, month(invoiced_on)::INT AS month FROM invoices_after
         QUALIFY invoiced_on = max(invoiced_on) OVER (PARTITION BY waybill_no)""",
+    "surcharge_master": """
+        SELECT parcel_no, fee_code, charged_on, amount_cents,
+               year(charged_on)::INT AS year, month(charged_on)::INT AS month
+        FROM dated_surcharges WHERE NOT isnan(parcel_no) AND fee_code IS NOT NULL AND charged_on IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY parcel_no, fee_code ORDER BY year DESC, month DESC, file_id DESC, row_no DESC)""",
     "routed_extracts": """
         SELECT e.*, f.*, list_filter(coalesce(headers, []), lambda name: name IS NOT NULL) AS available
         FROM extract_files e JOIN feeds f ON contains(lower(file_name), lower(name_pattern))

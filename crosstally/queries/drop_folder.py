@@ -14,7 +14,7 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import column
 from crosstally.functions.dates import moment
 from crosstally.operators import sheet_tables
-from crosstally.operators.file_audit import FAULTY, UNROUTED
+from crosstally.operators.file_audit import FAULTY, UNROUTED, audit_files
 from crosstally.operators.reconciliation import SETTLEMENT_ONLY, label_gaps
 from crosstally.operators.routing import route, with_feed
 from crosstally.operators.schemas import union_all
@@ -123,7 +123,15 @@ def archive_raw(spark: SparkSession, snapshot_dir: str, run_time: datetime = dat
     snapshot = Snapshot(spark, snapshot_dir)
     store, landing = snapshot.restore_store(), list_landing(spark, snapshot.restore_drop_folder())
     ingest.archive_files(store, snapshot.workbook_feeds(), landing, run_time)
-    return store.archive.read().select("file_path", "feed", "archived_name", "size_bytes", "sha256")
+    digest = F.sha2("content", 256).alias("sha256")
+    return store.archive.read().select("file_path", "feed", "archived_name", "size_bytes", digest)
+
+
+def audit_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """A dry run of an ingest: each waiting workbook's feed, outcome, missing columns and rows dropped or kept."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    feeds, landing = snapshot.workbook_feeds(), list_landing(spark, snapshot.restore_drop_folder())
+    return audit_files(landing, ingest.load_sheets(landing, feeds), feeds).drop("headers")
 
 
 def ingest_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:

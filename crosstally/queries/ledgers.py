@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.operators import billing, gap_analysis, reconciliation, statuses
+from crosstally.operators.consolidation import keep_last
 from crosstally.operators.views import HISTORY, FeedView
 from crosstally.queries.definitions import with_terms
-from crosstally.queries.snapshot import INVOICES, LEDGERS, SETTLEMENTS, Snapshot
+from crosstally.queries.snapshot import INVOICES, LEDGERS, LOAD_ORDER, SETTLEMENTS, SURCHARGES, Snapshot
 from crosstally.workspace import new_folder, write_table
 
 
@@ -64,6 +65,22 @@ AMOUNT_DIFFERENCES_SQL = with_terms("""
 """)
 
 
+def reconcile_surcharges(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each month's surcharges by whether their parcel is matched, in one ledger only, or in neither."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    current = keep_last(snapshot.valid(SURCHARGES), SURCHARGES.keys, ["year", "month", *LOAD_ORDER])
+    return billing.total_surcharges(FeedView(SURCHARGES, current), _ledger(spark, snapshot_dir))
+
+
+RECONCILE_SURCHARGES_SQL = with_terms(rf"""
+    SELECT year, month, coalesce(state, 'unknown') AS state, count(DISTINCT parcel_no) AS parcels, count(*) AS fees,
+           coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
+    FROM surcharge_master LEFT JOIN ({RECONCILIATION_LEDGER_SQL})
+      ON shipment_no = regexp_replace((parcel_no + 0)::VARCHAR, '\.0$', '')
+    GROUP BY ALL
+""")
+
+
 def gap_aging(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The open gaps of both directions by age, with the money at stake."""
     return gap_analysis.age_gaps(_ledger(spark, snapshot_dir))
@@ -135,7 +152,7 @@ STATUS_TREND_BY_MONTH_SQL = with_terms("""
 def top_gap_sellers(spark: SparkSession, snapshot_dir: str, places: int = 10) -> DataFrame:
     """Each month's ten sellers with the most money in unmatched settlements that need following up."""
     gaps = reconciliation.unmatched(*Snapshot(spark, snapshot_dir).masters()).rows
-    return gap_analysis.rank_sellers(gaps.where(reconciliation.needs_review(F.col("expense_status"))), places)
+    return gap_analysis.rank_sellers(gaps.where(reconciliation.is_uncleared(F.col("expense_status"))), places)
 
 
 TOP_GAP_SELLERS_SQL = with_terms("""

@@ -11,6 +11,7 @@ from crosstally.feeds import Feed
 from crosstally.operators.consolidation import counted_winners
 from crosstally.operators.inventory import layer_counts
 from crosstally.operators.schemas import union_labelled
+from crosstally.operators.validation import valid_rows
 from crosstally.plans import ingest_rows as loads
 from crosstally.plans import inspection
 from crosstally.plans.close import close_month
@@ -30,7 +31,8 @@ def _ingest(snapshot: Snapshot, feed: Feed, *stored: Feed) -> DataFrame:
     rows = snapshot.pending(feed)
     store = snapshot.restore_store(*stored)
     loads.ingest_rows(store, feed, rows, LOAD_ORDER)
-    return store.master(feed).read().drop(*LOAD_ORDER, "arrived_at")
+    master = store.master(feed).read() if store.master(feed).exists() else valid_rows(rows, feed).limit(0)
+    return master.drop(*LOAD_ORDER, "arrived_at")
 
 
 def _under_common_names(rows: DataFrame, feed: Feed, *others: str) -> DataFrame:
@@ -66,13 +68,7 @@ def ingest_surcharges(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return _ingest(Snapshot(spark, snapshot_dir), SURCHARGES)
 
 
-INGEST_SURCHARGES_SQL = with_terms("""
-    SELECT parcel_no, fee_code, charged_on, amount_cents, year(charged_on)::INT AS year, month(charged_on)::INT AS month
-    FROM dated_surcharges
-    WHERE NOT isnan(parcel_no) AND fee_code IS NOT NULL AND charged_on IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY parcel_no, fee_code ORDER BY date_trunc('month', charged_on) DESC, file_id DESC, row_no DESC)
-""")
+INGEST_SURCHARGES_SQL = with_terms("SELECT * FROM surcharge_master")
 
 
 def dedupe_invoice_batch(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.operators import key_repair, reissues
 from crosstally.operators.attribute_matching import nearest_invoices
+from crosstally.operators.gap_causes import gaps_by_cause
 from crosstally.operators.reconciliation import gap_rows
 from crosstally.queries.definitions import with_terms
 from crosstally.queries.snapshot import INVOICES, SETTLEMENTS, Snapshot
@@ -118,3 +119,22 @@ RECONCILE_REISSUE_GROUPS_SQL = with_terms("""
     LEFT JOIN settlement_master s ON tracking_no = a LEFT JOIN invoice_master i ON waybill_no = a
     GROUP BY ALL
 """)
+
+
+def explain_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each month's gaps and money by cause: a re-issue, a damaged key, a typing error, or none that is known."""
+    return gaps_by_cause(*Snapshot(spark, snapshot_dir).masters(), "amount_cents", "replaces_no")
+
+
+EXPLAIN_GAPS_SQL = with_terms(f"""
+    SELECT gap, year, month,
+           CASE WHEN shipment_no IN (
+                    SELECT unnest([waybill_no, origin_no]) FROM ({RESOLVE_REISSUE_CHAINS_SQL}) WHERE origin_settled)
+                THEN 'reissued'
+                WHEN shipment_no IN (SELECT unnest([tracking_no, waybill_no]) FROM ({NEAR_MISS_KEYS_SQL}))
+                THEN 'damaged_key'
+                WHEN shipment_no IN (SELECT unnest([tracking_no, waybill_no]) FROM ({MISTYPED_KEYS_SQL}))
+                THEN 'mistyped_key' ELSE 'unexplained' END AS cause,
+           count(*) AS n, coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
+    FROM all_gaps GROUP BY 1, 2, 3, 4
+""")

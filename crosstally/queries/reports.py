@@ -124,14 +124,8 @@ REPORT_BY_GAP_SQL = with_terms("SELECT gap AS section, shipment_no, business_dat
 def export_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Export the settlement master as XLSX with a section per status, and return the rows found in the files."""
     snapshot = Snapshot(spark, snapshot_dir)
-    master = snapshot.master(SETTLEMENTS).rows.orderBy("expense_status", "tracking_no")
+    master = snapshot.master(SETTLEMENTS).rows.drop("year", "month").orderBy("expense_status", "tracking_no")
     report = snapshot.report_writer("xlsx").write("export_workbooks", master, section="expense_status")
-    return report.rows.read_sheets().select(
-        "tracking_no",
-        "settled_on",
-        "amount_cents",
-        "remark",
-        "expense_status",
-        F.col("_workbook").alias("workbook"),
-        F.col("_sheet_name").alias("sheet_name"),
-    )
+    shown = ("tracking_no", "settled_on", "amount_cents", "remark", "expense_status")
+    places = (F.col("_workbook").alias("workbook"), F.col("_sheet_name").alias("sheet_name"))
+    return report.rows.read_sheets(*shown).select(*shown, *places)

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.functions.columns import columns
 from crosstally.functions.months import MONTH_COLUMNS, Month
 from crosstally.operators.consolidation import replace_rows
-from crosstally.operators.schemas import union_labelled
+from crosstally.operators.schemas import extended, union_labelled
 from crosstally.sources import paths
-from crosstally.workspace import empty_table
+from crosstally.workspace import empty_table, read_table
 
 _MANIFEST = "_table.json"
 _MONTH_FOLDER = "year=([0-9]+)/month=([0-9]+)"
@@ -66,16 +65,22 @@ class MonthTable:
     def set_revision(self, revision: str) -> None:
         self._save_manifest(self.schema(), revision)
 
+    def add_columns(self, schema: StructType) -> None:
+        """Give an existing table the columns that it lacks, null in every row. No data file changes."""
+        stored = self.schema()
+        if stored.fields and extended(stored, schema) != stored:
+            self._save_manifest(extended(stored, schema), self.revision())
+
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """All rows, or those of some months. The files of other months are not even listed."""
-        stored = self.months()
-        chosen = stored if months is None else sorted(set(months) & set(stored))
         schema = self.schema()
         if not schema.fields:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        if not chosen:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._folders(chosen))
+        if months is None:
+            return read_table(self.spark, self.path, schema)
+        folders = self._folders(sorted(set(months) & set(self.months())))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def read_with_lineage(self) -> DataFrame:
         """All rows with their ``month_folder`` and ``source_file``, both relative to the table."""
@@ -95,11 +100,9 @@ class MonthTable:
         ``add`` must lie within those months. Spark swaps the new folders in only once every task has
         succeeded, and leaves the files of other months alone. Doing it twice gives the same rows.
         """
-        rows = add
-        if stored_columns := self.schema().names:
-            rows = replace_rows(self.read(months), remove, add)
-            rows = rows.select(*columns(dict.fromkeys(stored_columns + rows.columns)))
-        self._save_manifest(rows.schema)
+        stored = self.schema()
+        rows = replace_rows(self.read(months), remove, add) if stored.fields else add
+        self._save_manifest(extended(stored, add.schema))
         self._writer(rows, "dynamic").parquet(self.path)
 
     def replace_keys(self, keys: DataFrame, add: DataFrame) -> None:

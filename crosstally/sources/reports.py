@@ -76,9 +76,10 @@ class ReportTable:
             rows = reader.parquet(paths.literal(self.path))
         return rows.select(*columns(self.schema.names))
 
-    def read_sheets(self) -> DataFrame:
-        """An XLSX table as read back, with the ``_workbook``, ``_sheet_name`` and ``_sheet_row`` of each row."""
-        return read_workbooks(self.spark, self.path, self.schema, self.section)
+    def read_sheets(self, *names: str) -> DataFrame:
+        """An XLSX table as `read_workbooks` gives it. Spark cannot prune a sheet, so name the columns needed."""
+        fields = [field for field in self.schema if not names or field.name in (*names, self.section)]
+        return read_workbooks(self.spark, self.path, StructType(fields), self.section)
 
 
 @dataclass(frozen=True)

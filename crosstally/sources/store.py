@@ -8,6 +8,7 @@
     <root>/<feed>/changes/<run time>/            master rows that a load changed
     <root>/raw/feed=<feed>/                      consumed workbooks, byte for byte
     <root>/ingest_log/                           what became of each file
+    <root>/checkpoints/                          how far the streams have come
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from crosstally.sources.month_table import MonthTable
 
 log = logging.getLogger(__name__)
 
+ARCHIVE_FOLDER = "raw"
+LOG_FOLDER = "ingest_log"
+CHECKPOINT_FOLDER = "checkpoints"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -41,19 +46,24 @@ class Store:
     def folder(self, *names: str) -> str:
         return paths.join(self.root, *names)
 
+    def feed_folder(self, feed: Feed, *names: str) -> str:
+        if feed.name in (ARCHIVE_FOLDER, LOG_FOLDER, CHECKPOINT_FOLDER):
+            raise ValueError(f"{feed.name!r} cannot name a feed: the store uses that folder itself")
+        return self.folder(feed.name, *names)
+
     def history(self, feed: Feed) -> MonthTable:
-        return MonthTable(self.spark, self.folder(feed.name, "history"), self.compression)
+        return MonthTable(self.spark, self.feed_folder(feed, "history"), self.compression)
 
     def master(self, feed: Feed) -> MonthTable:
-        return MonthTable(self.spark, self.folder(feed.name, "master"), self.compression)
+        return MonthTable(self.spark, self.feed_folder(feed, "master"), self.compression)
 
     @property
     def archive(self) -> RawArchive:
-        return RawArchive(self.spark, self.folder("raw"))
+        return RawArchive(self.spark, self.folder(ARCHIVE_FOLDER))
 
     @property
     def ingest_log(self) -> IngestLog:
-        return IngestLog(self.spark, self.folder("ingest_log"))
+        return IngestLog(self.spark, self.folder(LOG_FOLDER))
 
     def import_history(self, feed: Feed, rows: DataFrame) -> None:
         """Start a feed's history from rows that were consolidated elsewhere. They are stored as they are."""

@@ -15,11 +15,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell, cell_value, row_xml
-from crosstally.functions.columns import column, total
+from crosstally.functions.columns import column
 from crosstally.operators.routing import feed_setting, with_feed
 from crosstally.sources import paths, xlsx_reader, xlsx_writer
 from crosstally.workspace import write_table
@@ -31,7 +31,6 @@ NULL_TEXTS = (
 )
 
 _MANIFEST_SCHEMA = from_arrow_schema(xlsx_writer.MANIFEST_SCHEMA)
-_ROWS_PER_TASK = 200_000
 
 
 def read_feed_sheets(
@@ -53,7 +52,7 @@ def read_feed_sheets(
         }
     )
     carried = ["feed", "file_path", "file_seq", "modified_at"]
-    return _decode(requests.dropna(subset="feed"), carried, null_texts, keep_content)
+    return _decode(requests.dropna(subset="feed"), carried, xlsx_reader.Options(null_texts, keep_content))
 
 
 def sound_files(sheets: DataFrame) -> DataFrame:
@@ -80,39 +79,39 @@ def write_workbooks(
     fields = [field for field in rows.schema if field.name != section]
     if len(fields) > xlsx_writer.MAX_SHEET_COLUMNS or not 2 <= sheet_rows <= xlsx_writer.MAX_SHEET_ROWS:
         raise ValueError(f"A sheet cannot have {len(fields)} columns and {sheet_rows} rows")
-    header = row_xml([(F.lit(field.name), StringType()) for field in fields])
     pack = partial(
         xlsx_writer.pack_workbook,
         folder=paths.qualified(spark, folder),
         stem=title,
-        header=spark.sql("VALUES (1)").select(header).first()[0],
+        headers=[field.name for field in fields],
         unnamed="(none)" if section else title,
         sheet_rows=sheet_rows,
     )
     rendered = gather_sections(rows, section).select(
         (column(section) if section else F.lit(None)).cast("string").alias("section"),
-        row_xml([(column(field.name), field.dataType) for field in fields]).alias("xml"),
+        row_xml([(column(field.name), field.dataType) for field in fields]).cast("binary").alias("xml"),
     )
     manifest = write_table(rendered.mapInArrow(pack, _MANIFEST_SCHEMA), paths.join(folder, "manifest"))
     if not paths.glob(spark, folder, "*.xlsx"):
-        header_only = spark.sql("SELECT CAST(NULL AS STRING) AS section, '' AS xml")
+        header_only = spark.sql("SELECT CAST(NULL AS STRING) AS section, X'' AS xml")
         header_only.mapInArrow(pack, _MANIFEST_SCHEMA).collect()
     return manifest
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType, section: str | None = None) -> DataFrame:
-    """Read back what `write_workbooks` wrote, plus each row's ``_workbook``, ``_sheet_name`` and ``_sheet_row``."""
+    """Read the columns of ``schema`` back from what `write_workbooks` wrote, with a task for each sheet.
+
+    Each row also has its ``_workbook``, ``_sheet_name`` and ``_sheet_row``.
+    """
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(paths.literal(paths.join(folder, "manifest")))
-    sheet_count, row_count = manifest.agg(F.count("*"), total("n")).first()
-    tasks = min(sheet_count, max(4 * spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK))
-    requests = manifest.repartition(max(tasks, 1), "workbook", "sheet_name").withColumns(
+    requests = manifest.repartitionByRange(max(manifest.count(), 1), F.desc("n"), "workbook", "sheet_name").withColumns(
         {
             "uri": F.concat(F.lit(paths.qualified(spark, folder) + "/"), "workbook"),
             "sheet_index": F.lit(None).cast("int"),
             "required": F.array().cast("array<string>"),
         }
     )
-    decoded = _decode(requests, ["workbook", "sheet_name", "section"], null_texts=(), keep_content=False)
+    decoded = _decode(requests, ["workbook", "sheet_name", "section"], xlsx_reader.Options(only=schema.names))
     complaint = F.raise_error(F.concat_ws(": ", "workbook", "fault"))
     rows = decoded.where(F.when(F.col("fault").isNull(), F.col("row_no") > 1).otherwise(complaint))
     values = {field.name: cell_value(cell(field.name), field.dataType) for field in schema}
@@ -130,7 +129,7 @@ def gather_sections(rows: DataFrame, section: str | None) -> DataFrame:
     return numbered.sortWithinPartitions(column(section), "_position").drop("_position")
 
 
-def _decode(requests: DataFrame, carried: list[str], null_texts: Collection[str], keep_content: bool) -> DataFrame:
-    decode = partial(xlsx_reader.decode_files, carried=carried, null_texts=null_texts, keep_content=keep_content)
+def _decode(requests: DataFrame, carried: list[str], options: xlsx_reader.Options) -> DataFrame:
+    decode = partial(xlsx_reader.decode_files, carried=carried, options=options)
     schema = StructType([*requests.select(*carried).schema, *from_arrow_schema(xlsx_reader.SHEET_SCHEMA)])
     return requests.select(*dict.fromkeys([*carried, *xlsx_reader.REQUEST])).mapInArrow(decode, schema)

@@ -6,14 +6,15 @@ Only values are read. Typing, validation and everything else happen in Spark, on
 from __future__ import annotations
 
 import io
-import itertools
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -52,6 +53,20 @@ _SHEET_ROW = pa.struct(SHEET_SCHEMA)
 Cell = tuple[str, str]
 
 
+class Options(NamedTuple):
+    """How to decode.
+
+    Attributes:
+        null_texts: The texts that stand for a missing value.
+        keep_content: Whether row 1 of a sound file carries the file's bytes.
+        only: The headers to read, if not all. Rows are then kept even if nothing stands under those.
+    """
+
+    null_texts: Collection[str] = ()
+    keep_content: bool = False
+    only: Collection[str] | None = None
+
+
 class _Workbook:
     """The parts of a workbook that give meaning to the cells of its sheets."""
 
@@ -73,25 +88,25 @@ class _Workbook:
         self.strings = [self._text(item) for item in shared]
         self.date_styles = _date_styles(self._xml(by_kind["styles"])) if "styles" in by_kind else set()
 
-    def rows(self, sheet: int | str) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """Each row's number and its cells by column number. A sheet is chosen by name or in tab order."""
+    def rows(self, sheet: int | str) -> Iterator[tuple[int, dict[int, ElementTree.Element]]]:
+        """Each row's number and its cell elements by column number. A sheet is chosen by name or in tab order."""
         part = {**self.tabs, **dict(enumerate(self.tabs.values()))}.get(sheet)
         if part is None:
             raise LookupError(f"there is no sheet {sheet!r}")
         row_no, column_numbers = 0, {}
-        for row in self._children(part, "*/{*}sheetData"):
-            row_no, column, cells = int(row.get("r") or row_no + 1), 0, {}
+        for row in self._children(part, f"*/{self.namespace}sheetData"):
+            row_no, column, elements = int(row.get("r") or row_no + 1), 0, {}
             for element in row:
                 letters = element.get("r", "").rstrip("0123456789")
                 if letters not in column_numbers:
                     column_numbers[letters] = sum(26**at * (ord(c) - 64) for at, c in enumerate(letters[::-1]))
                 column = column_numbers[letters] or column + 1
-                if cell := self._cell(element):
-                    cells[column] = cell
-            yield row_no, cells
+                elements[column] = element
+            yield row_no, elements
 
-    def _cell(self, element: ElementTree.Element) -> Cell | None:
-        kind = element.get("t", "n")
+    def cell(self, element: ElementTree.Element) -> Cell | None:
+        """The type and text of a cell; nothing if it is blank or holds an error."""
+        kind = element.get("t")
         if kind == "inlineStr":
             item = element.find(self.namespace + "is")
             return None if item is None else ("text", self._text(item))
@@ -107,10 +122,8 @@ class _Workbook:
         if kind == "d":
             return "date", datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
         if element.get("s", "0") in self.date_styles:
-            try:
+            with suppress(OverflowError):
                 return "date", (self.epoch + timedelta(seconds=round(float(value) * 86400))).isoformat(" ")
-            except OverflowError:
-                return "number", _number_text(value)
         return "number", _number_text(value)
 
     def _text(self, item: ElementTree.Element) -> str:
@@ -173,27 +186,28 @@ def _unescape(text: str) -> str:
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _read_sheet(content: bytes, sheet: int | str, null_texts: Collection[str]) -> tuple[list[str], list[pa.Array]]:
+def _read_sheet(content: bytes, sheet: int | str, options: Options) -> tuple[list[str], list[pa.Array]]:
     """The headers of row 1 and the data rows below them. Of equal headers the leftmost counts."""
-    nulls = {("text", text) for text in null_texts}
-    header_columns: dict[str, int] = {}
-
-    def data_rows() -> Iterator[tuple]:
-        for row_no, cells in _Workbook(content).rows(sheet):
-            filled = {column: cell for column, cell in cells.items() if cell not in nulls}
-            if row_no == 1:
-                for column in sorted(filled):
-                    header_columns.setdefault(filled[column][1], column)
-            elif named := [(name, filled[column]) for name, column in header_columns.items() if column in filled]:
-                yield row_no, named, None, None, None
-
-    rows, chunks = data_rows(), []
-    while chunk := list(itertools.islice(rows, _CHUNK_ROWS)):
-        chunks.append(pa.array(chunk, _SHEET_ROW))
-    return list(header_columns), chunks
-
-
-def _decode_file(request: dict, null_texts: Collection[str], keep_content: bool) -> list[pa.Array]:
+    book, nulls = _Workbook(content), {None, *(("text", text) for text in options.null_texts)}
+    headers: dict[str, int] = {}
+    wanted, rows, chunks = [], [], []
+    for row_no, row in book.rows(sheet):
+        if row_no == 1:
+            for column in sorted(row):
+                if (cell := book.cell(row[column])) not in nulls:
+                    headers.setdefault(cell[1], column)
+            wanted = [(name, at) for name, at in headers.items() if options.only is None or name in options.only]
+            continue
+        cells = [(name, cell) for name, at in wanted if at in row and (cell := book.cell(row[at])) not in nulls]
+        if cells or options.only is not None:
+            rows.append((row_no, cells, None, None, None))
+        if len(rows) == _CHUNK_ROWS:
+            chunks.append(pa.array(rows, _SHEET_ROW))
+            rows = []
+    return list(headers), [*chunks, pa.array(rows, _SHEET_ROW)]
+
+
+def _decode_file(request: dict, options: Options) -> list[pa.Array]:
     """Row 1 for the file itself, then its data rows. A faulty file has none, even if it breaks half way.
 
     Storage errors are left to fail the task, so that Spark retries it instead of blaming the file.
@@ -208,17 +222,15 @@ def _decode_file(request: dict, null_texts: Collection[str], keep_content: bool)
         return [row_one(None, "the file does not exist")]
     try:
         sheet = request["sheet_name"] if request["sheet_index"] is None else request["sheet_index"]
-        headers, chunks = _read_sheet(content, sheet, null_texts)
+        headers, chunks = _read_sheet(content, sheet, options)
     except _DAMAGE as error:
         return [row_one(None, f"unreadable workbook: {error}")]
     if missing := [name for name in request["required"] if name not in headers]:
         return [row_one(headers, f"missing columns {missing}; available are {headers}")]
-    return [row_one(headers, None, content if keep_content else None), *chunks]
+    return [row_one(headers, None, content if options.keep_content else None), *chunks]
 
 
-def decode_files(
-    batches: Iterator[pa.RecordBatch], carried: list[str], null_texts: Collection[str], keep_content: bool
-) -> Iterator[pa.RecordBatch]:
+def decode_files(batches: Iterator[pa.RecordBatch], carried: list[str], options: Options) -> Iterator[pa.RecordBatch]:
     """Task body: from rows with the `REQUEST` columns to their carried columns plus `SHEET_SCHEMA`."""
 
     def output(files: pa.RecordBatch, owners: list[int], chunks: list[pa.Array]) -> pa.RecordBatch:
@@ -228,7 +240,7 @@ def decode_files(
     for files in batches:
         owners, chunks, size = [], [], 0
         for index, request in enumerate(files.select(REQUEST).to_pylist()):
-            for chunk in _decode_file(request, null_texts, keep_content):
+            for chunk in _decode_file(request, options):
                 owners += [index] * len(chunk)
                 chunks.append(chunk)
                 size += chunk.get_total_buffer_size()

@@ -22,6 +22,13 @@ MAX_SHEET_NAME = 31
 # Stands for the row's number in rendered XML. Values cannot contain it, because their "<" is escaped.
 ROW_NUMBER = "<#>"
 
+# An inline string, which a spreadsheet never takes for a number or a formula.
+TEXT_START, TEXT_END = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is>"
+
+# Patterns and their replacements in text: what looks like the format's own escape, markup, and the
+# carriage return, which XML would read as a line feed.
+TEXT_ESCAPES = {"_(?=x[0-9A-Fa-f]{4})": "_x005F_", "&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+
 # Positions in the cell formats of `_STYLES`.
 DATE_STYLE = 1
 TIMESTAMP_STYLE = 2
@@ -43,9 +50,17 @@ _STYLES = (
     '<cellXfs count="3"><xf numFmtId="0" xfId="0"/><xf numFmtId="164" xfId="0" applyNumberFormat="1"/>'
     '<xf numFmtId="165" xfId="0" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
-_NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+_NOT_IN_XML = [chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r"]
 _NOT_IN_SHEET_NAMES = re.compile(r"[\[\]:*?/\\\x00-\x1f\ufffe\uffff]")
-_CHUNK_ROWS = 1_000
+_CHUNK_ROWS = 200
+
+# A sheet of long texts ends early, to stay clear of the 2 GiB that a plain ZIP entry can hold.
+_MAX_SHEET_BYTES = 2**30
+
+
+def column_letters(index: int) -> str:
+    more, last = divmod(index, 26)
+    return (column_letters(more - 1) if more else "") + chr(ord("A") + last)
 
 
 def sheet_name(label: str, taken: set[str]) -> str:
@@ -61,14 +76,15 @@ def sheet_name(label: str, taken: set[str]) -> str:
 
 
 def pack_workbook(
-    batches: Iterator[pa.RecordBatch], folder: str, stem: str, header: str, unnamed: str, sheet_rows: int
+    batches: Iterator[pa.RecordBatch], folder: str, stem: str, headers: list[str], unnamed: str, sheet_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Task body: stream ``section`` and ``xml``, grouped by section, into one workbook and list its sheets."""
     rows = (row for batch in batches for row in zip(batch["section"].to_pylist(), batch["xml"].to_pylist()))
     if (first := next(rows, None)) is None:
         return
     workbook = f"{stem}-{TaskContext.get().partitionId():06d}.xlsx"
-    sheets, taken = [], {"history"}
+    # Spreadsheets keep the sheet name "History" for themselves.
+    header, sheets, taken = _header_row(headers), [], {"history"}
     with blobs.create(f"{folder}/{workbook}") as stream:
         with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as package:
             for section, group in itertools.groupby(itertools.chain([first], rows), key=lambda row: row[0]):
@@ -82,14 +98,25 @@ def pack_workbook(
     yield pa.RecordBatch.from_pylist(sheets, MANIFEST_SCHEMA)
 
 
-def _write_sheet(package: zipfile.ZipFile, number: int, rows: Iterator[str]) -> int:
-    written = 0
+def _header_row(headers: list[str]) -> bytes:
+    cells = []
+    for at, text in enumerate(headers):
+        for pattern, replacement in TEXT_ESCAPES.items():
+            text = re.sub(pattern, replacement, text)
+        cells.append(f'<c r="{column_letters(at)}1"{TEXT_START}{text}{TEXT_END}</c>')
+    return f'<row r="1">{"".join(cells)}</row>'.encode()
+
+
+def _write_sheet(package: zipfile.ZipFile, number: int, rows: Iterator[bytes]) -> int:
+    written, placeholder = 0, ROW_NUMBER.encode()
     with package.open(f"xl/worksheets/sheet{number}.xml", "w") as part:
         layout = '<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/>'
-        part.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}">{layout}<sheetData>'.encode())
-        while chunk := list(itertools.islice(rows, _CHUNK_ROWS)):
-            xml = "".join(row.replace(ROW_NUMBER, str(row_no)) for row_no, row in enumerate(chunk, written + 1))
-            part.write(_NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode())
+        size = part.write(f'{_PROLOGUE}<worksheet xmlns="{_MAIN}">{layout}<sheetData>'.encode())
+        while size < _MAX_SHEET_BYTES and (chunk := list(itertools.islice(rows, _CHUNK_ROWS))):
+            xml = b"".join(row.replace(placeholder, b"%d" % row_no) for row_no, row in enumerate(chunk, written + 1))
+            for character in _NOT_IN_XML:
+                xml = xml.replace(character.encode(), b"_x%04X_" % ord(character))
+            size += part.write(xml)
             written += len(chunk)
         part.write(b"</sheetData></worksheet>")
     return written

@@ -14,7 +14,7 @@ from crosstally.plans.ingest_files import ingest_listing
 from crosstally.session import temporary_settings
 from crosstally.sources import paths
 from crosstally.sources.files import WORKBOOK_SUFFIX, list_landing
-from crosstally.sources.store import Store
+from crosstally.sources.store import CHECKPOINT_FOLDER, Store
 from crosstally.streaming import runner
 from crosstally.workspace import staged
 
@@ -64,7 +64,7 @@ def watch_folder(
     lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with temporary_settings(spark, lookups):
         new_files = _file_stream(spark, folder, files_per_batch)
-        runner.start(new_files, ingest, store.folder("folder_stream")).awaitTermination()
+        runner.start(new_files, ingest, store.folder(CHECKPOINT_FOLDER, "drop_folder")).awaitTermination()
     if overlooked:
         ingest()
 

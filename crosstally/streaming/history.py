@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.feeds import Feed
 from crosstally.operators.validation import require_columns
 from crosstally.plans.ingest_rows import ingest_rows, upsert_history
-from crosstally.sources.store import Store
+from crosstally.sources.store import CHECKPOINT_FOLDER, Store
 from crosstally.streaming import runner
 
 
@@ -33,6 +33,6 @@ def stream_into_history(
     return runner.start(
         rows,
         lambda batch: load(store, feed, batch, load_order, in_sequence=False),
-        store.folder(feed.name, "row_stream"),
+        store.folder(CHECKPOINT_FOLDER, "rows", feed.name),
         interval,
     )

@@ -45,14 +45,12 @@ def answers(request, spark, snapshot_folders):
     """The queries that the selected tests name, run a few at a time: on small data each mostly waits."""
 
     def run(query, snapshot):
-        session = spark.newSession()
-        return query(session, snapshot_folders[snapshot]).toArrow()
+        return query(spark.newSession(), snapshot_folders[snapshot]).toArrow()
 
     cases = (item.callspec.params for item in request.session.items if "answer" in item.fixturenames)
     wanted = dict.fromkeys((case["query"], case["snapshot"]) for case in cases)
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in wanted}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
 
 
 @pytest.fixture

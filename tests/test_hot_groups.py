@@ -80,7 +80,7 @@ def test_measures_match_a_plain_loop(spark, slice_rows):
     def first(series):
         return next(filter(None, series), None)
 
-    assert ordered.has_cuts == (slice_rows == 7)
+    assert (ordered.hot is not None) == (slice_rows == 7)
     assert bag(annotated.rows) == bag(
         (group, at, value, at + 1, first(series[:at][::-1]), first(series[at + 1 :]), sum(filter(None, series)) or None)
         for group, series in values.items()
@@ -90,8 +90,9 @@ def test_measures_match_a_plain_loop(spark, slice_rows):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    sliced = OrderedGroups.of(rows, ["key"], ["id"], slice_rows=1_000).sliced
-    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 10_000
+    hot = OrderedGroups.of(rows, ["key"], ["id"], slice_rows=1_000).hot
+    sizes = [size for _, size in tuples(hot.groupBy("_slice").count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 10_000
 
 
 def test_nearest_invoices_in_one_huge_block_need_no_pairs(spark):

@@ -77,6 +77,15 @@ def test_a_correction_may_reuse_a_name_and_no_drifted_cell_is_lost(store, folder
     assert (tmp_path / "restored/invoices_20260401_000000.xlsx").read_bytes() == original
 
 
+def test_headers_that_clash_keep_their_own_columns_from_run_to_run(store, folder):
+    for run, headers in enumerate([["Amount"], ["amount", "Month"], ["Month", "amount", "Amount"]]):
+        rows = [["No", "Date", *headers], [run, "15-03-2026", *headers]]
+        (folder / f"invoices {run}.xlsx").write_bytes(workbook(rows))
+        ingest_folder(store, [FEED], str(folder))
+    expected = [("Amount", None, None), (None, "amount", "Month"), ("Amount", "amount", "Month")]
+    assert master(store, "Amount", "amount_2", "Month_2") == expected
+
+
 def test_named_files_apply_in_the_order_given(store, folder):
     for name in "ab":
         drop(folder, f"{name} invoices.old", name)

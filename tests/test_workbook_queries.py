@@ -83,6 +83,19 @@ def test_archive_raw(answer, files):
     )
 
 
+@cases(drop_folder.audit_drop_folder, *SNAPSHOTS)
+def test_audit_drop_folder(answer, files):
+    expected = []
+    for file in plain.landing(files):
+        rows = (file.rows or {}).values()
+        keyed = [cells for cells in rows if set(file.feed["key_columns"]) <= set(cells)]
+        dates = (plain.cell_text(cells, file.feed["date_column"]) for cells in keyed)
+        kept = sum(plain.parse_date(text, file.feed["date_form"]) is not None for text in dates)
+        outcome = "unrouted" if file.feed is None else "faulty" if file.rows is None else "sound"
+        expected.append((file.path, outcome, len(rows), len(rows) - len(keyed), len(keyed) - kept, kept))
+    assert bag(answer.drop_columns(["feed", "fault", "missing", "available"])) == bag(expected)
+
+
 @cases(drop_folder.ingest_drop_folder, *SNAPSHOTS)
 def test_ingest_drop_folder(answer, files):
     assert bag(answer) == described(plain.masters(plain.landing(files)))
