@@ -30,13 +30,17 @@ CLUES = ("whole_key", "first_half", "second_half", "no_key")
 # Rarer ways of agreeing count as agreeing in nothing.
 _MIN_AGREEMENT_SHARE = 0.02
 
+_MEETING = ["cell", "settled_at", "invoiced_at"]
 _ESTIMATION_STEPS = 10
 _ESTIMATION_TOLERANCE = 1e-3
 
 
 class Rule(NamedTuple):
+    """What two records have in common, and the ``share`` of true pairs with that clue that do."""
+
     clue: str
     attributes: tuple[str, ...]
+    share: float
 
     def __str__(self) -> str:
         return ", ".join(self.attributes if self.clue == "no_key" else (self.clue, *self.attributes))
@@ -77,7 +81,9 @@ class PairProfile:
 
     @property
     def rules(self) -> list[Rule]:
-        return [Rule(clue, names) for clue in CLUES for names in self.agreements if names or clue != "no_key"]
+        """A whole key needs no support from attributes, and without any clue some attribute must agree."""
+        combined = (Rule(clue, *agreement) for clue in CLUES[1:] for agreement in self.agreements.items())
+        return [Rule("whole_key", (), 1.0), *(rule for rule in combined if rule.attributes or rule.clue != "no_key")]
 
 
 def link_gaps(gaps: DataFrame, profile: PairProfile) -> DataFrame:
@@ -90,15 +96,20 @@ def link_gaps(gaps: DataFrame, profile: PairProfile) -> DataFrame:
         gaps.withColumns({"settled": F.col("gap") == SETTLEMENT_ONLY, "at": month_number("business_date")})
     )
     entries = _cell_entries(records, profile.rules)
-    meetings = materialize(_meetings(records, entries, profile))
+    attendance = materialize(_attendance(entries, materialize(_meetings(records, entries, profile))))
 
-    evidence = checkpoint(_evidence_per_record(entries, meetings, profile.rules))
+    # The evidence for a record, per clue, is the sum of the ratios of all its possible partners.
+    clue, mass = _per_rule([rule.clue for rule in profile.rules]), F.col("ratio") * F.col("partners")
+    per_clue = (total(F.when(clue == name, mass)).alias(name) for name in CLUES)
+    evidence = checkpoint(attendance.groupBy("shipment_no", "settled").agg(*per_clue))
     prior = _estimate_prior(evidence.where("settled"), records.where("settled").count())
     claims = evidence.select("shipment_no", _mixture(prior))
 
-    weight = F.col("ratio") * _per_rule([prior[rule.clue] for rule in profile.rules])
+    weight, alone = F.col("ratio") * _per_rule([prior[rule.clue] for rule in profile.rules]), attendance.where("alone")
     candidates = (
-        meetings.where("settlements = 1 AND invoices = 1")
+        alone.where("settled")
+        .withColumnRenamed("shipment_no", "tracking_no")
+        .join(alone.where("NOT settled").select(*_MEETING, F.col("shipment_no").alias("waybill_no")), _MEETING)
         .groupBy("tracking_no", "waybill_no")
         .agg(F.sum(weight).alias("weight"), F.max_by("rule", F.struct(weight, "rule")).alias("rule"))
         .join(claims.toDF("tracking_no", "settlement_claims"), "tracking_no")
@@ -145,12 +156,7 @@ def _meetings(records: DataFrame, entries: DataFrame, profile: PairProfile) -> D
     settled = F.col("settled")
     counts = checkpoint(
         entries.groupBy("rule", "cell", "at")
-        .agg(
-            F.count_if(settled).alias("settlements"),
-            F.count_if(~settled).alias("invoices"),
-            F.min(F.when(settled, F.col("shipment_no"))).alias("tracking_no"),
-            F.min(F.when(~settled, F.col("shipment_no"))).alias("waybill_no"),
-        )
+        .agg(F.count_if(settled).alias("settlements"), F.count_if(~settled).alias("invoices"))
         .withColumn("lookalikes", F.sum("invoices").over(Window.partitionBy("cell")) - 1)
     )
     invoice_cells = counts.where("invoices > 0")
@@ -163,30 +169,24 @@ def _meetings(records: DataFrame, entries: DataFrame, profile: PairProfile) -> D
     offered = (
         invoice_cells.join(F.broadcast(coincidence), "rule")
         .join(F.broadcast(monthly), "at")
-        .select("cell", F.col("at").alias("invoiced_at"), "invoices", "waybill_no", by_chance.alias("by_chance"))
-    )
-    wanted = counts.where("settlements > 0").select(
-        "rule", "cell", F.col("at").alias("settled_at"), "settlements", "tracking_no"
+        .select("cell", F.col("at").alias("invoiced_at"), "invoices", by_chance.alias("by_chance"))
     )
+    wanted = counts.where("settlements > 0").select("rule", "cell", F.col("at").alias("settled_at"), "settlements")
     delays = F.create_map(*(F.lit(part) for entry in profile.delays.items() for part in entry))
     delay_share = F.try_element_at(delays, F.col("invoiced_at") - F.col("settled_at"))
-    agreement_share = _per_rule([profile.agreements[rule.attributes] for rule in profile.rules])
-    ratio = delay_share * agreement_share / F.col("by_chance")
+    ratio = delay_share * _per_rule([rule.share for rule in profile.rules]) / F.col("by_chance")
     return wanted.join(offered, "cell").withColumn("ratio", ratio).dropna(subset="ratio")
 
 
-def _evidence_per_record(entries: DataFrame, meetings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each record that meets any, and each clue: the sum of the ratios of all its possible partners."""
+def _attendance(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each record once per meeting that it is in, with its ``partners`` there and whether they are a pair ``alone``."""
     sides = [
         F.struct(F.lit(settled).alias("settled"), F.col(at).alias("at"), F.col(partners).alias("partners"))
         for settled, at, partners in ((True, "settled_at", "invoices"), (False, "invoiced_at", "settlements"))
     ]
-    clue, mass = _per_rule([rule.clue for rule in rules]), F.col("ratio") * F.col("partners")
-    return (
-        entries.join(meetings.select("cell", "ratio", F.inline(F.array(*sides))), ["cell", "settled", "at"])
-        .groupBy("shipment_no", "settled")
-        .agg(*(total(F.when(clue == name, mass)).alias(name) for name in CLUES))
-    )
+    alone = F.expr("settlements = 1 AND invoices = 1").alias("alone")
+    per_side = meetings.select(*_MEETING, "ratio", alone, F.inline(F.array(*sides)))
+    return entries.join(per_side, ["cell", "settled", "at"])
 
 
 def _estimate_prior(evidence: DataFrame, settlements: int) -> dict[str, float]:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crosstally.feeds import Feed
 from crosstally.functions.columns import column, columns, total
 from crosstally.functions.months import MONTH_COLUMNS, month_label, month_number, with_month
+from crosstally.operators.ordered_groups import SLICE_ROWS, OrderedGroups, overall
 from crosstally.operators.reconciliation import MATCHED, NO_DIFFERENCE
 from crosstally.operators.views import FeedView
-from crosstally.workspace import materialize
 
 
 def total_differences(ledger: DataFrame) -> DataFrame:
@@ -46,17 +46,17 @@ def total_surcharges(surcharges: FeedView, ledger: DataFrame) -> DataFrame:
     )
 
 
-def billed_repeatedly(history: DataFrame, feed: Feed, amount: str) -> DataFrame:
+def billed_repeatedly(history: DataFrame, feed: Feed, amount: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The keys that stand in several months, with the money that the master's one row hides."""
-    keys, date, cents = columns(feed.keys), column(feed.date), column(amount)
-    spans = history.groupBy(*keys).agg(
-        F.min(date).alias("first_on"), F.max(date).alias("last_on"), F.max_by(cents, date).alias("master_cents")
+    keys, date, cents = columns(feed.keys), F.col("_bill.date"), F.col("_bill.cents")
+    bill = F.struct(column(feed.date).alias("date"), column(amount).alias("cents"))
+    bills = OrderedGroups.of(history.select(*keys, bill.alias("_bill")), feed.keys, ["_bill"], slice_rows)
+    spans = bills.annotate(_first=overall(F.min, "_bill"), _last=overall(F.max, "_bill")).rows.withColumns(
+        {"first_on": F.col("_first.date"), "last_on": F.col("_last.date"), "master_cents": F.col("_last.cents")}
     )
-    # Written out, these few keys have a known size: Spark broadcasts them if it can, else splits a hot one.
-    repeated = materialize(spans.where(month_number("first_on") < month_number("last_on")))
     earlier = date < F.col("last_on")
     return (
-        history.join(repeated, list(feed.keys))
+        spans.where(month_number("first_on") < month_number("last_on"))
         .groupBy(*keys, "first_on", "last_on", "master_cents")
         .agg(
             F.count_distinct(month_number(date)).alias("months"),

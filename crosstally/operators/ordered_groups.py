@@ -20,7 +20,9 @@ from crosstally.workspace import checkpoint
 SLICE_ROWS = 50_000
 
 # Beyond this many cuts the slices grow instead, which bounds what is collected and broadcast below.
-MAX_CUTS = 100_000
+MAX_CUTS = 50_000
+
+_DRAWS_PER_SLICE = 10
 
 
 @dataclass(frozen=True)
@@ -157,11 +159,11 @@ def _equal_to(struct: str, names: Sequence[str]) -> Column:
 
 
 def _choose_cuts(places: DataFrame, slice_rows: int) -> DataFrame:
-    """Draw about one row in ``slice_rows`` by its hash. A group that is drawn repeatedly is hot."""
-    draw = F.xxhash64("_cut")
-    drawn = places.where(draw % slice_rows == 0).orderBy(draw).limit(MAX_CUTS)
-    draws_in_group = F.count("*").over(Window.partitionBy("_cut.group"))
-    return drawn.withColumn("draws", draws_in_group).where("draws > 1").select("_cut")
+    """Draw a few rows per slice by their hash, and cut each group after every so many of its draws."""
+    per_slice, draw = min(_DRAWS_PER_SLICE, slice_rows), F.xxhash64("_cut")
+    drawn = places.where(draw % (slice_rows // per_slice) == 0).orderBy(draw).limit(MAX_CUTS * per_slice)
+    in_group = F.row_number().over(Window.partitionBy("_cut.group").orderBy("_cut.order"))
+    return drawn.withColumn("chosen", in_group % per_slice == 0).where("chosen").select("_cut")
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: DataFrame, cut_count: int) -> DataFrame:

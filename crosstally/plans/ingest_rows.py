@@ -119,8 +119,9 @@ def ingest_with_changes(
 
 def rebuild_master(store: Store, feed: Feed) -> int | None:
     """Replace a master with one derived from the whole history. Returns its rows, or None without a history."""
-    if store.history(feed).exists():
-        store.master(feed).replace(latest_per_key(store.history(feed).read(), feed))
+    history = store.history(feed).recover()
+    if history.exists():
+        store.master(feed).replace(latest_per_key(history.read(), feed))
     return _seal_master(store, feed)
 
 
@@ -163,7 +164,7 @@ def _prepare(
     """
     if not load_order:
         raise ValueError("Name the columns that give the load order: a DataFrame's rows have none of their own")
-    history = store.history(feed)
+    history = store.history(feed).recover()
     stored_schema = history.schema()
     latest = batch_winners(conform(validation.valid_rows(rows, feed), stored_schema), feed, load_order)
     with scratch_folder(store.spark) as folder:

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +20,8 @@ from crosstally.sources import paths
 from crosstally.workspace import empty_table, read_table
 
 _MANIFEST = "_table.json"
-_MONTH_FOLDER = "year=([0-9]+)/month=([0-9]+)"
+_FOLDER_FORMAT = "year={:04d}/month={:02d}"
+_FOLDER_PATTERN = "year=([0-9]+)/month=([0-9]+)"
 
 
 def count_by_month(rows: DataFrame) -> dict[Month, int]:
@@ -42,7 +43,7 @@ class MonthTable:
 
     def months(self) -> list[Month]:
         folders = paths.glob(self.spark, self.path, "year=*/month=*")
-        found = (re.search(_MONTH_FOLDER + "$", folder) for folder in folders)
+        found = (re.search(_FOLDER_PATTERN + "$", folder) for folder in folders)
         return sorted((int(match[1]), int(match[2])) for match in found if match)
 
     def exists(self) -> bool:
@@ -59,7 +60,7 @@ class MonthTable:
         return StructType()
 
     def revision(self) -> str | None:
-        """A token that changes whenever the rows are about to."""
+        """A token that changes with every write, from the moment that it begins."""
         return self._manifest().get("revision")
 
     def set_revision(self, revision: str) -> None:
@@ -76,6 +77,8 @@ class MonthTable:
         schema = self.schema()
         if not schema.fields:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
+        if absent := self._absent_months():
+            raise FileNotFoundError(f"A write to {self.path} removed the months {absent} and has not put them back")
         if months is None:
             return read_table(self.spark, self.path, schema)
         folders = self._folders(sorted(set(months) & set(self.months())))
@@ -84,26 +87,28 @@ class MonthTable:
 
     def read_with_lineage(self) -> DataFrame:
         """All rows with their ``month_folder`` and ``source_file``, both relative to the table."""
-        uri, pattern = F.col("_metadata.file_path"), f"(({_MONTH_FOLDER})/[^/]+)$"
+        uri, pattern = F.col("_metadata.file_path"), f"(({_FOLDER_PATTERN})/[^/]+)$"
         return self.read().withColumns(
             {"month_folder": F.regexp_extract(uri, pattern, 2), "source_file": F.regexp_extract(uri, pattern, 1)}
         )
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows, "static").parquet(self.path)
-        self._save_manifest(rows.schema)
+        stored = self.months()
+        outdated = set(stored) - set(count_by_month(rows)) if stored else ()
+        self._write(rows, rows.schema, stored, outdated)
 
-    def rewrite(self, months: Iterable[Month], remove: DataFrame, add: DataFrame) -> None:
+    def rewrite(
+        self, months: Sequence[Month], remove: DataFrame, add: DataFrame, emptied: Iterable[Month] = ()
+    ) -> None:
         """In the given months, drop the rows that match a row of ``remove`` and store ``add``.
 
-        ``add`` must lie within those months. Spark swaps the new folders in only once every task has
-        succeeded, and leaves the files of other months alone. Doing it twice gives the same rows.
+        ``add`` must lie within those months, and ``emptied`` names those left without rows. The files
+        of other months are not touched. Doing it twice gives the same rows.
         """
         stored = self.schema()
         rows = replace_rows(self.read(months), remove, add) if stored.fields else add
-        self._save_manifest(extended(stored, add.schema))
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._write(rows, extended(stored, add.schema), sorted(set(months) & set(self.months())), emptied)
 
     def replace_keys(self, keys: DataFrame, add: DataFrame) -> None:
         """Drop the rows that match a row of ``keys``, in whatever month they stand, and store ``add``.
@@ -118,24 +123,46 @@ class MonthTable:
         counts: dict[Month, Counter] = defaultdict(Counter)
         for move, year, month, n in tallies.groupBy("move", *MONTH_COLUMNS).count().collect():
             counts[year, month][move] = n
-        self.rewrite([month for month, rows in counts.items() if rows["gained"] or rows["lost"]], keys, add)
-        # A partitioned write passes over a month for which it has no row, so that one is emptied here.
-        for month, rows in counts.items():
-            if rows["lost"] == rows["stored"] + rows["gained"]:
-                self.read([]).drop(*MONTH_COLUMNS).write.mode("overwrite").parquet(self._folder(month))
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        """Rebalancing gathers a small month into one file and spreads a large one over many tasks."""
+        touched = [month for month, rows in counts.items() if rows["gained"] or rows["lost"]]
+        emptied = [month for month, rows in counts.items() if rows["lost"] == rows["stored"] + rows["gained"]]
+        self.rewrite(touched, keys, add, emptied)
+
+    def recover(self) -> MonthTable:
+        """Repair the table after its writer was killed, and return it. A writer calls this before it reads.
+
+        Spark replaces a month by removing its folder and then moving the staged one in. If it got only
+        half way, that staged folder is complete and is the only copy of the month.
+        """
+        for month in self._absent_months():
+            staged = paths.glob(self.spark, self.path, ".spark-staging-*/" + _FOLDER_FORMAT.format(*month))
+            if len(staged) == 1:
+                paths.move(self.spark, staged[0], self._folder(month))
+        return self
+
+    def _absent_months(self) -> list[Month]:
+        replacing = {tuple(month) for month in self._manifest().get("replacing", ())}
+        return sorted(replacing - set(self.months())) if replacing else []
+
+    def _write(self, rows: DataFrame, schema: StructType, replacing: list[Month], emptied: Iterable[Month]) -> None:
+        """The manifest is saved on both sides of the write, so that a stop in between can be recognised."""
+        self._save_manifest(schema, replacing=replacing)
+        self._swap_in(rows)
+        # A partitioned write passes over a month for which it has no row.
+        for month in emptied:
+            empty_table(self.spark, schema).drop(*MONTH_COLUMNS).write.mode("overwrite").parquet(self._folder(month))
+        self._save_manifest(schema)
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Replace the months that ``rows`` has. Spark moves them in only once every task has succeeded.
+
+        Rebalancing gathers a small month into one file and spreads a large one over many tasks.
+        """
         padded = rows.withColumns({"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0")})
-        return (
-            padded.hint("rebalance", *MONTH_COLUMNS)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, compression=self.compression)
-            .partitionBy(*MONTH_COLUMNS)
-        )
+        writer = padded.hint("rebalance", *MONTH_COLUMNS).write.mode("overwrite").partitionBy(*MONTH_COLUMNS)
+        writer.options(partitionOverwriteMode="dynamic", compression=self.compression).parquet(self.path)
 
     def _folder(self, month: Month) -> str:
-        return paths.join(self.path, "year={:04d}/month={:02d}".format(*month))
+        return paths.join(self.path, _FOLDER_FORMAT.format(*month))
 
     def _folders(self, months: Iterable[Month]) -> list[str]:
         return [paths.literal(self._folder(month)) for month in months]
@@ -148,7 +175,7 @@ class MonthTable:
         except json.JSONDecodeError:
             return {}
 
-    def _save_manifest(self, schema: StructType, revision: str | None = None) -> None:
+    def _save_manifest(self, schema: StructType, revision: str | None = None, replacing: Sequence[Month] = ()) -> None:
         months_last = StructType(sorted(schema.toNullable(), key=lambda field: field.name in MONTH_COLUMNS))
-        manifest = {"revision": revision or uuid.uuid4().hex, "schema": months_last.jsonValue()}
+        manifest = {"revision": revision or uuid.uuid4().hex, "replacing": replacing, "schema": months_last.jsonValue()}
         paths.write_text(self.spark, paths.join(self.path, _MANIFEST), json.dumps(manifest))

@@ -40,6 +40,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, hadoop_source = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(hadoop_source, resolve(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file, less its byte order mark."""
     file_system, hadoop_path = resolve(spark, path)

@@ -68,7 +68,7 @@ class Store:
     def import_history(self, feed: Feed, rows: DataFrame) -> None:
         """Start a feed's history from rows that were consolidated elsewhere. They are stored as they are."""
         history = self.history(feed)
-        if history.exists():
+        if history.months():
             raise FileExistsError(f"Feed {feed.name!r} already has a history in {history.path}")
         history.replace(with_month(rows, feed.date))
 

@@ -70,7 +70,7 @@ def write_workbooks(
 ) -> DataFrame:
     """Write each partition of ``rows`` as one workbook, with a sheet for each value of ``section``.
 
-    Nothing is shuffled and row order is kept, so workbooks and their sheets continue one another in
+    Nothing is shuffled and row order is kept, so a section continues from workbook to workbook in
     order of name. A section that outgrows ``sheet_rows`` goes on in a further sheet.
 
     Returns the manifest, also stored in the folder: ``workbook``, ``sheet_name``, ``section`` and ``n``.

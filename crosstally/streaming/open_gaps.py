@@ -66,7 +66,7 @@ class OpenGaps:
 
     def _apply(self, sightings: DataFrame) -> None:
         with staged(_per_key(sightings.withColumn("was_matched", F.lit(False)))) as seen:
-            if not self._gaps.exists():
+            if not self._gaps.recover().exists():
                 self._store(seen)
                 return
             matched = read_table(self.spark, self._matched_folder, "shipment_no string")

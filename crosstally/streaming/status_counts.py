@@ -44,7 +44,7 @@ class StatusCounts:
         return self.spark.read.parquet(paths.literal(paths.join(self.folder, "counts")))
 
     def _apply(self, valid: DataFrame) -> None:
-        current = MonthTable(self.spark, paths.join(self.folder, "current"))
+        current = MonthTable(self.spark, paths.join(self.folder, "current")).recover()
         keys, order = self.feed.keys, [self.feed.date, *self.load_order]
         if current.exists():
             # Winning ties lets a repeated batch finish a move between months that a stop left half done.

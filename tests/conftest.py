@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with an offset and with daylight saving gaps at midnight: no result may depend on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,14 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators import corrections, extract_quality, key_repair, reissues, statuses
+from crosstally.operators import billing, corrections, extract_quality, key_repair, reissues, statuses
 from crosstally.operators.attribute_matching import nearest_invoices
 from crosstally.operators.ordered_groups import OrderedGroups, following, overall, position, previous
 from crosstally.operators.reconciliation import gap_rows
 from crosstally.operators.routing import feed_of
-from crosstally.queries import matching, quality
+from crosstally.queries import ledgers, matching, quality
 from crosstally.queries.corrections import SETTLEMENT_VERSIONS_SQL, STATUS_TRANSITIONS_SQL
-from crosstally.queries.snapshot import LOAD_ORDER, SETTLEMENTS, Snapshot
+from crosstally.queries.snapshot import INVOICES, LOAD_ORDER, SETTLEMENTS, Snapshot
 from tests.support.tables import bag, frame, tuples
 
 ATTRIBUTES = ["service", "dest_zone", "weight_g"]
@@ -38,6 +38,10 @@ def sliced_header_changes(data):
     return extract_quality.header_changes(files, slice_rows=2)
 
 
+def sliced_rebills(data):
+    return billing.billed_repeatedly(data.history(INVOICES).rows, INVOICES, "amount_cents", slice_rows=2)
+
+
 def sliced_plain_keys(data):
     return key_repair.same_plain_key(key_repair.lone_keys(*data.histories()), slice_rows=1, pairs_per_task=1)
 
@@ -53,6 +57,7 @@ def sliced_nearest_invoices(data):
         (sliced_versions, SETTLEMENT_VERSIONS_SQL),
         (sliced_transitions, STATUS_TRANSITIONS_SQL),
         (sliced_header_changes, quality.HEADER_DRIFT_SQL),
+        (sliced_rebills, ledgers.REBILLED_WAYBILLS_SQL),
         (sliced_plain_keys, matching.NEAR_MISS_KEYS_SQL),
         (sliced_nearest_invoices, matching.MATCH_GAPS_BY_ATTRIBUTES_SQL),
     ],
@@ -92,7 +97,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     hot = OrderedGroups.of(rows, ["key"], ["id"], slice_rows=1_000).hot
     sizes = [size for _, size in tuples(hot.groupBy("_slice").count())]
-    assert sum(sizes) == 100_000 and max(sizes) < 10_000
+    assert sum(sizes) == 100_000 and max(sizes) < 3_000
 
 
 def test_nearest_invoices_in_one_huge_block_need_no_pairs(spark):

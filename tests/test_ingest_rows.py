@@ -118,6 +118,23 @@ def test_a_stop_between_months_is_completed_by_loading_again(store):
     assert store.history(FEED).read().count() == 2
 
 
+def test_a_month_that_a_kill_left_in_staging_is_missed_and_then_put_back(store, monkeypatch):
+    def killed_between_remove_and_move(table, *_):
+        staging = Path(table.path, ".spark-staging-1/year=2026")
+        staging.mkdir(parents=True)
+        Path(table.path, "year=2026/month=01").rename(staging / "month=01")
+        raise OSError("killed")
+
+    load(store, ("a", 202601, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(MonthTable, "_swap_in", killed_between_remove_and_move)
+        load(store, ("b", 202601, 2))
+    with pytest.raises(FileNotFoundError, match=r"\(2026, 1\)"):
+        store.view(FEED)
+    load(store, ("b", 202601, 2))
+    assert contents(store.history(FEED)) == contents(store.master(FEED)) == {("a", 202601, 1), ("b", 202601, 2)}
+
+
 @pytest.mark.parametrize("lost", ["history", "master"])
 def test_a_master_left_out_of_step_is_never_served_and_heals_with_any_later_load(store, monkeypatch, lost):
     load(store, ("a", 202601, 1))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally import workspace
-from crosstally.operators import billing, reconciliation, statuses
+from crosstally.operators import reconciliation, reissues, statuses
 from crosstally.plans.ingest_rows import rebuild_master
 from crosstally.queries import corrections, estimates, ledgers, loading, quality
 from crosstally.queries.snapshot import INVOICES, SETTLEMENTS, Snapshot
@@ -68,18 +68,16 @@ def test_no_cross_join_forced_broadcast_or_python(spark, data, query):
     assert not re.search("Cartesian|Broadcast|Python|Arrow", plan)
 
 
-def test_the_join_back_to_a_hot_rebilled_key_is_split(spark):
-    history = spark.range(60_000, numPartitions=8).select(
-        F.when(F.col("id") % 2 == 0, "pooled").otherwise(F.floor(F.col("id") / 4).cast("string")).alias("waybill_no"),
-        F.date_add(F.to_date(F.lit("1900-01-01")), F.col("id").cast("int")).alias("invoiced_on"),
-        F.xxhash64("id").bitwiseAND(2**30 - 1).alias("amount_cents"),
-    )
+def test_the_join_on_an_origin_that_most_reissues_share_is_split(spark, data):
+    origin = F.lit(data.table("settlement_history").first().tracking_no)
+    links = spark.range(20_000, numPartitions=8).selectExpr("md5(string(id)) AS number").withColumn("target", origin)
     small_thresholds = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with temporary_settings(spark, NO_BROADCASTS | small_thresholds):
-        assert "skew=true" in executed_plan(billing.billed_repeatedly(history, INVOICES, "amount_cents"))
+        assert "skew=true" in executed_plan(reissues.trace_origins(links, data.history(SETTLEMENTS)))
 
 
 def test_intermediate_data_lies_in_the_shared_folder_and_staged_data_is_removed(spark):

@@ -6,6 +6,7 @@ from decimal import Decimal
 from xml.dom import minidom
 
 import pytest
+from pyspark import TaskContext
 
 from crosstally import Feed
 from crosstally.operators.sheet_tables import cell_rows
@@ -14,7 +15,7 @@ from crosstally.sources.workbooks import read_feed_sheets, read_workbooks, write
 from crosstally.sources.xlsx_writer import sheet_name
 from tests.support import spreadsheets
 from tests.support.spreadsheets import package, rows_xml, workbook
-from tests.support.tables import bag, frame, tuples
+from tests.support.tables import bag, files_in, frame, tuples
 
 HEADER = rows_xml([["Key", "Date"]])
 SHARED = "<si><t>007</t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>"
@@ -109,6 +110,19 @@ def test_a_section_goes_on_in_further_sheets_that_repeat_the_header(spark, tmp_p
     assert bag(read_workbooks(spark, str(tmp_path), rows.schema, "status").select(rows.columns)) == bag(rows)
 
 
+def test_tasks_that_die_while_writing_leave_no_broken_or_doubled_workbook(spark, tmp_path):
+    def die_at_first_attempt(batches):
+        for count, batch in enumerate(batches):
+            if count == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    rows = spark.range(80_000, numPartitions=2).mapInArrow(die_at_first_attempt, "id long")
+    manifest = write_workbooks(rows, str(tmp_path))
+    assert sorted(tuples(manifest.select("workbook", "n"))) == [(name, 40_000) for name in files_in(tmp_path, "*.xlsx")]
+    assert bag(read_workbooks(spark, str(tmp_path), rows.schema).select("id")) == bag(zip(range(80_000)))
+
+
 def test_an_empty_result_is_a_workbook_with_only_a_header(spark, tmp_path):
     write_workbooks(spark.range(0), str(tmp_path))
     assert spreadsheets.read(next(tmp_path.glob("*.xlsx")).read_bytes()) == {"report": {1: {"A": ("text", "id")}}}
