@@ -62,23 +62,35 @@ def one_edit_apart(lone: DataFrame, min_length: int = MIN_REAL_KEY_LENGTH) -> Da
     Two such keys share a signature: the same text is left when the edited position is struck out.
     """
     real = checkpoint(lone.where(F.length("key") >= min_length))
-    left = _edit_signatures(real.where("settled"), "tracking_no", as_shorter=-1, as_longer=-2)
-    right = _edit_signatures(real.where("NOT settled"), "waybill_no", as_shorter=-2, as_longer=-1)
+    ours, theirs = real.where("settled").select("key"), real.where("NOT settled").select("key")
+    left = _edit_signatures(ours, "our_hash", as_shorter=-1, as_longer=-2)
+    right = _edit_signatures(theirs, "their_hash", as_shorter=-2, as_longer=-1)
     growth = F.length("waybill_no") - F.length("tracking_no")
     edit = F.when(growth > 0, "inserted").when(growth < 0, "deleted").otherwise("substituted")
-    verified = left.join(right, "signature").where(F.levenshtein("tracking_no", "waybill_no", 1) == 1)
-    return verified.select("tracking_no", "waybill_no", edit.alias("edit")).distinct()
+    return (
+        left.join(right, "signature")
+        .select("our_hash", "their_hash")
+        .distinct()
+        .join(ours.toDF("tracking_no"), F.xxhash64("tracking_no") == F.col("our_hash"))
+        .join(theirs.toDF("waybill_no"), F.xxhash64("waybill_no") == F.col("their_hash"))
+        .where(F.levenshtein("tracking_no", "waybill_no", 1) == 1)
+        .select("tracking_no", "waybill_no", edit.alias("edit"))
+    )
+
 
+def _edit_signatures(keys: DataFrame, key_hash: str, as_shorter: int, as_longer: int) -> DataFrame:
+    """A key's signatures as the shorter, the longer and an equally long one of a pair; the last has its position.
 
-def _edit_signatures(keys: DataFrame, name: str, as_shorter: int, as_longer: int) -> DataFrame:
-    """Hashes of a key as the shorter, the longer and an equally long one of a pair; the last has its position."""
+    A key has two per character, so they travel with its hash and not its text.
+    """
     key, at = F.col("key"), F.col("at")
     struck = F.overlay(key, F.lit(""), at, F.lit(1))
     signatures = F.when(at == 0, F.array(F.xxhash64(F.lit(as_shorter), key))).otherwise(
         F.array(F.xxhash64(F.lit(as_longer), struck), F.xxhash64(at, struck))
     )
-    positions = keys.select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("at"))
-    return positions.select(key.alias(name), F.explode(signatures).alias("signature"))
+    hashed = keys.withColumn(key_hash, F.xxhash64(key))
+    positions = hashed.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(key))))
+    return positions.select(key_hash, F.explode(signatures).alias("signature"))
 
 
 def match_numbers_to_text(rows: DataFrame, number: str, text_keys: DataFrame) -> DataFrame:

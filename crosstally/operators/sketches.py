@@ -7,10 +7,10 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import all_of, total
+from crosstally.functions.columns import all_of, column, total
 from crosstally.functions.months import MONTH_COLUMNS, period_label
 from crosstally.operators.schemas import union_all
 from crosstally.operators.views import FeedView
@@ -22,7 +22,15 @@ _LOG2_BUCKETS = 14
 _TRACKED_KEYS = 8_192
 
 # The rank of an estimated percentile is off by at most the rows divided by this.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
+
+# A sketch of a whole table is merged in two steps, so that no task receives one from every task of the scan.
+_MERGE_GROUPS = 512
+
+
+def _in_merge_groups(keys: DataFrame) -> GroupedData:
+    """The non-null values of a one-column table as ``key``, grouped by where they lie and not by what they are."""
+    return keys.toDF("key").dropna().withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
 
 
 def monthly_key_sketches(history: FeedView) -> DataFrame:
@@ -45,25 +53,22 @@ def distinct_keys_by_period(sketches: DataFrame, by: Sequence[str] = ()) -> Data
 
 def estimate_overlaps(key_sets: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of one-column key tables, the estimated sizes of both sets and of their intersection."""
-    names = sorted(key_sets)
-    sketches = union_all(
-        key_sets[name].toDF("key").dropna().agg(F.theta_sketch_agg(F.xxhash64("key"), _LOG2_BUCKETS).alias(f"set_{at}"))
-        for at, name in enumerate(names)
-    )
-    in_one_row = sketches.agg(*(F.any_value(name, True).alias(name) for name in sketches.columns))
+    sketch = F.theta_sketch_agg(F.xxhash64("key"), _LOG2_BUCKETS)
+    parts = union_all(_in_merge_groups(keys).agg(sketch.alias(name)).drop("group") for name, keys in key_sets.items())
+    in_one_row = parts.agg(*(F.theta_union_agg(column(name), _LOG2_BUCKETS).alias(name) for name in key_sets))
 
-    def compared(left: int, right: int) -> Column:
-        sizes = [F.theta_sketch_estimate(f"set_{at}") for at in (left, right)]
-        shared = F.theta_sketch_estimate(F.theta_intersection(f"set_{left}", f"set_{right}"))
+    def compared(left: str, right: str) -> Column:
+        sizes = [F.theta_sketch_estimate(column(name)) for name in (left, right)]
+        shared = F.theta_sketch_estimate(F.theta_intersection(column(left), column(right)))
         return F.struct(
-            F.lit(names[left]).alias("left_table"),
-            F.lit(names[right]).alias("right_table"),
+            F.lit(left).alias("left_table"),
+            F.lit(right).alias("right_table"),
             sizes[0].alias("left_keys"),
             sizes[1].alias("right_keys"),
             F.least(shared, *sizes).alias("shared_keys"),
         )
 
-    pairs = [compared(left, right) for left, right in itertools.combinations(range(len(names)), 2)]
+    pairs = [compared(left, right) for left, right in itertools.combinations(sorted(key_sets), 2)]
     return in_one_row.select(F.inline(F.array(*pairs)))
 
 
@@ -71,8 +76,11 @@ def heavy_keys(keys: DataFrame, share: float = 0.01) -> DataFrame:
     """Every key of a one-column table that holds ``share`` of its non-null rows, and none under half of that."""
     if not 40 / _TRACKED_KEYS <= share <= 1:
         raise ValueError(f"A share of {share} is finer than the sketch can tell")
-    leaders = F.expr(f"approx_top_k(key, {math.ceil(2 / share)}, {_TRACKED_KEYS})")
-    summary = keys.toDF("key").dropna().agg(F.count("*").alias("feed_rows"), leaders.alias("leaders"))
+    sketch = F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS})")
+    parts = _in_merge_groups(keys).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {math.ceil(2 / share)})")
+    # Grouping by a constant gives no row for an empty table, for which there is no sketch to combine.
+    summary = parts.groupBy(F.lit(True)).agg(total("n").alias("feed_rows"), leaders.alias("leaders"))
     return (
         summary.select("feed_rows", F.inline("leaders"))
         .where(F.col("count") >= 0.75 * share * F.col("feed_rows"))

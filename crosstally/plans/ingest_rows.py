@@ -103,6 +103,7 @@ def ingest_with_changes(
     """`ingest_rows`, first publishing in ``<feed>/changes/`` the master rows that it adds, moves or updates.
 
     A row counts as updated if one of the ``payload`` columns differs. Returns the published table.
+    After a stop, load again under a new ``run_time``: a change may then be published twice, but is never lost.
     """
     master = store.master(feed)
     if not store.master_is_current(feed):

@@ -24,7 +24,10 @@ def _stored_and_winners(spark: SparkSession, snapshot_dir: str) -> tuple[DataFra
 
 
 def upsert_preview(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """A dry run: how many rows each month would gain, have changed or keep."""
+    """What a load would do to each month that it touches, without doing it.
+
+    Counts the rows ``inserted``, ``changed``, delivered again ``unchanged``, and ``untouched``.
+    """
     stored, winners = _stored_and_winners(spark, snapshot_dir)
     return corrections.preview_upsert(stored, winners, SETTLEMENTS, SETTLEMENT_PAYLOAD, _PERIOD)
 
@@ -44,7 +47,10 @@ UPSERT_PREVIEW_SQL = with_terms(f"""
 
 
 def erased_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The stored values that the load would blank, since an upsert replaces whole rows."""
+    """What a load would wipe out, because an incoming row with a null replaces the stored row whole.
+
+    One row per key, month and ``column_name``, with the ``lost_value`` and the file responsible.
+    """
     stored, winners = _stored_and_winners(spark, snapshot_dir)
     losses = corrections.find_erased_values(stored, winners, SETTLEMENTS, SETTLEMENT_PAYLOAD, _PERIOD)
     return losses.select("tracking_no", "settled_on", "column_name", "lost_value", "file_id")
@@ -63,7 +69,10 @@ ERASED_VALUES_SQL = with_terms(
 
 
 def shadowed_corrections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The corrections that are stored but never reach the master, because their key stands in a later month."""
+    """The corrections that will have no effect on any report.
+
+    A key's last loaded row is one if the key also stands in a later ``master_month``, which wins in the master.
+    """
     shown = ["expense_status", "amount_cents"]
     return corrections.find_shadowed(*_history_and_batch(spark, snapshot_dir), SETTLEMENTS, LOAD_ORDER, shown)
 
@@ -78,7 +87,10 @@ SHADOWED_CORRECTIONS_SQL = with_terms("""
 
 
 def settlement_versions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The audit trail that upserts discard: each successive status and amount, and when it was replaced."""
+    """The life of each key and month through the pending extracts, of which a load keeps only the end.
+
+    One row per change of status or amount, with when it held and in how many ``deliveries``.
+    """
     tracked = ["expense_status", "amount_cents"]
     valid = Snapshot(spark, snapshot_dir).valid(SETTLEMENTS)
     return corrections.versions(valid, SETTLEMENTS, tracked, LOAD_ORDER, "arrived_at").select(
@@ -102,7 +114,10 @@ SETTLEMENT_VERSIONS_SQL = with_terms("""
 
 
 def status_transitions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """How corrections move shipments from one expense status to another."""
+    """The flow between expense statuses over each shipment's stored and then pending rows.
+
+    Per ``from_status`` and ``to_status``: the steps ``n``, and the ``shipments`` that took one.
+    """
     return statuses.transitions(*_history_and_batch(spark, snapshot_dir), SETTLEMENTS, "expense_status", LOAD_ORDER)
 
 
@@ -118,7 +133,10 @@ STATUS_TRANSITIONS_SQL = with_terms("""
 
 
 def file_supersession(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """How much of each settlement extract still counts after later rows, files and months."""
+    """What remains of each pending extract once all are loaded, which shows the files that no longer matter.
+
+    Its valid rows are split into those replaced in it, replaced later, left in the history only, and in the master.
+    """
     return corrections.supersession(*_history_and_batch(spark, snapshot_dir), SETTLEMENTS, "file_id")
 
 

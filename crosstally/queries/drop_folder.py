@@ -74,13 +74,16 @@ def _landing_sheets(snapshot: Snapshot) -> DataFrame:
 
 
 def landing_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The workbooks waiting in the drop folder, in the order in which an ingest would apply them."""
+    """What an ingest would pick up: each top-level ``.xlsx`` file with its place ``file_seq`` and its size."""
     folder = Snapshot(spark, snapshot_dir).restore_drop_folder()
     return list_landing(spark, folder).select("file_path", "file_seq", "size_bytes")
 
 
 def route_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The feed that each dropped file's name assigns it to, exposing unknown and ambiguous names."""
+    """The ``feed`` that each dropped file would go to, by its name alone.
+
+    A null feed marks a file that would be skipped, and ``patterns_matched`` above 1 a name worth changing.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return route(snapshot.table("drop_files").select("file_path"), snapshot.workbook_feeds())
 
@@ -94,17 +97,26 @@ ROUTE_FILES_SQL = """
 
 
 def load_workbook_cells(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Every non-null cell of the sound workbooks, with its type and its unchanged text."""
+    """The sound workbooks as one long table with a row per non-null cell, for looking into raw files.
+
+    Nothing is validated or converted: a cell has its place, header, ``cell_type`` and ``cell_text``.
+    """
     return sheet_tables.cell_rows(_landing_sheets(Snapshot(spark, snapshot_dir)), ["file_path", "row_no"])
 
 
 def infer_column_types(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The types that each feed's workbooks give its columns, which shows where they disagree."""
+    """How many ``files`` of a feed give a column each ``inferred_type``.
+
+    A column with several types is one to declare in `Feed.column_types`.
+    """
     return sheet_tables.column_type_census(_landing_sheets(Snapshot(spark, snapshot_dir)))
 
 
 def union_drifted_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Write all settlement workbooks as one Parquet table with every column seen, and return the known ones."""
+    """Stack all sound settlement workbooks by header into one Parquet table, without validating a row.
+
+    The table has every column that any file has. Returns the `SETTLEMENT_COLUMNS` and each row's place.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     feeds = snapshot.workbook_feeds(dict(SETTLEMENT_COLUMNS.values()))
     settlements = next(feed for feed in feeds if feed.name == SETTLEMENTS.name)
@@ -119,7 +131,10 @@ def union_drifted_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame
 
 
 def archive_raw(spark: SparkSession, snapshot_dir: str, run_time: datetime = datetime(2026, 7, 1, 6, 30)) -> DataFrame:
-    """Keep every sound workbook, byte for byte, under its feed with the run time in its name."""
+    """Put the sound workbooks in the raw archive, from which any of them can be restored exactly.
+
+    Returns the archive's entries, with the digest of the bytes that it holds.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, landing = snapshot.restore_store(), list_landing(spark, snapshot.restore_drop_folder())
     ingest.archive_files(store, snapshot.workbook_feeds(), landing, run_time)
@@ -128,14 +143,20 @@ def archive_raw(spark: SparkSession, snapshot_dir: str, run_time: datetime = dat
 
 
 def audit_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """A dry run of an ingest: each waiting workbook's feed, outcome, missing columns and rows dropped or kept."""
+    """A dry run of an ingest, to send faulty files back before anything is stored.
+
+    One row per waiting workbook: its feed, ``outcome``, ``fault``, missing columns, and rows dropped or kept.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     feeds, landing = snapshot.workbook_feeds(), list_landing(spark, snapshot.restore_drop_folder())
     return audit_files(landing, ingest.load_sheets(landing, feeds), feeds).drop("headers")
 
 
 def ingest_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The main job: ingest the drop folder into an empty store, and return the masters."""
+    """Build a store from the drop folder: histories, masters and the archive for all configured feeds.
+
+    Returns the masters' rows, each with the file and sheet row that it came from.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE)
     ingest.ingest_folder(store, feeds, snapshot.restore_drop_folder())
@@ -143,7 +164,10 @@ def ingest_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def ingest_named_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Replay every dropped file, wherever it lies, in order of modification, and return the histories."""
+    """Rebuild a store by naming every file that was ever dropped, oldest first, whatever its folder or extension.
+
+    Returns the histories' rows, each with the file and sheet row that it came from.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE)
     names = snapshot.table("drop_files").orderBy("modified_at", "file_path").select("file_path")
@@ -152,7 +176,10 @@ def ingest_named_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def ingest_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Ingest strictly until a faulty file stops the run, then resume; return what became of each file."""
+    """Ingest strictly, and if a faulty file stops that, carry on from the archive without the faulty files.
+
+    One row per waiting file: the ``outcome``, which tells the run that applied it, and its ``master_rows``.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE)
     folder, first_run = snapshot.restore_drop_folder(), datetime.now()
@@ -179,7 +206,10 @@ def ingest_restart_after_stop(spark: SparkSession, snapshot_dir: str) -> DataFra
 
 
 def reconcile_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Ingest the drop folder, deliver both lists of unmatched shipments as XLSX, and return their rows."""
+    """Spreadsheets in, spreadsheets out: ingest the drop folder and write both lists of gaps as XLSX.
+
+    Returns the rows that are read back from those lists.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     feeds = {feed.name: feed for feed in snapshot.workbook_feeds()}
     feeds[SETTLEMENTS.name] = replace(feeds[SETTLEMENTS.name], column_types={STATUS_HEADER: "string"})
@@ -194,7 +224,10 @@ def reconcile_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def stream_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Replay the dropped files into a watched folder, the older half and then the rest; return the masters."""
+    """Replay the dropped files into a watched folder, the older half first, with a run of the stream after each.
+
+    Returns the masters' rows, in which the file that arrived last wins.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds, folder = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE), new_folder(spark, "drop")
     arrivals = snapshot.table("drop_files")

@@ -13,33 +13,48 @@ from crosstally.workspace import new_folder, write_table
 
 
 def approx_distinct_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Store a small summary per feed and month, and estimate from those the shipments of each longer period."""
+    """About how many shipments each feed has in each month, each year and ``all`` time, beside its exact rows ``n``.
+
+    A sketch per month is stored, and the longer periods come from merging those.
+    """
     histories = Snapshot(spark, snapshot_dir).histories()
     monthly = union_labelled("feed", {view.feed.name: sketches.monthly_key_sketches(view) for view in histories})
     return sketches.distinct_keys_by_period(write_table(monthly, new_folder(spark, "key_sketches")), ["feed"])
 
 
 def approx_ledger_overlap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Estimate how many shipments each two of the stored and pending ledgers share."""
+    """About how many keys each two of the stored and pending tables have, and share.
+
+    That foretells how much of a load is corrections and how many gaps it leaves, from one scan.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     tables = {names[feed]: feed.keys for names in (HISTORY_TABLES, PENDING_TABLES) for feed in LEDGERS}
     return sketches.estimate_overlaps({name: snapshot.table(name).select(*keys) for name, keys in tables.items()})
 
 
 def frequent_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The pooled or placeholder numbers that fill 1% or more of a raw feed, each of which a load collapses."""
+    """The keys with 1% or more of a feed's pending rows, and their ``estimated_rows``.
+
+    They are catch-all numbers, of whose rows a load keeps only one per month.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     keys = {feed.name: snapshot.table(PENDING_TABLES[feed]).select(*feed.keys) for feed in LEDGERS}
     return union_labelled("feed", {name: sketches.heavy_keys(rows) for name, rows in keys.items()})
 
 
 def approx_difference_quantiles(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme size of billing differences per carrier."""
+    """Per carrier, about the 50th, 90th and 99th ``percentile`` of the size of its non-zero differences.
+
+    These suggest from what size a difference is unusual enough to look into.
+    """
     return sketches.difference_percentiles(ledger(*Snapshot(spark, snapshot_dir).masters()))
 
 
 def screen_incoming_invoices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Screen the incoming waybills against a Bloom filter of all settled numbers; false means a certain gap."""
+    """A cheap first check of the pending waybills against a Bloom filter of all settled numbers.
+
+    Where ``maybe_settled`` is false the waybill is certainly a gap; where it is true it very rarely is one.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     incoming = snapshot.table("invoice_rows").dropna(subset="waybill_no")
     waybills = incoming.groupBy("waybill_no").agg(F.count("*").alias("n"))

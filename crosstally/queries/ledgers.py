@@ -18,7 +18,10 @@ def _ledger(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def reconciliation_ledger(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Publish one table with both sides of every shipment, as the base for further questions."""
+    """Join the two masters once and store the result, with a row per shipment and its ``state``.
+
+    Match rates, aging and differences can all be computed from that table without another join.
+    """
     return write_table(_ledger(spark, snapshot_dir), new_folder(spark, "ledger"))
 
 
@@ -33,7 +36,7 @@ RECONCILIATION_LEDGER_SQL = with_terms("""
 
 
 def match_rate_by_month(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """How much of each ledger's month is matched, and whether in an earlier, the same or a later month."""
+    """The share of each ledger's month that has a counterpart, split by whether that lies earlier, level or later."""
     return gap_analysis.match_rates(_ledger(spark, snapshot_dir))
 
 
@@ -49,7 +52,10 @@ MATCH_RATE_BY_MONTH_SQL = with_terms("""
 
 
 def amount_differences(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The money by which matched settlements and invoices disagree, and differences that the status denies."""
+    """Where matched shipments disagree about money: cents over and under per carrier and settlement month.
+
+    ``mislabelled`` counts the differing pairs whose status says that there is no difference.
+    """
     return billing.total_differences(_ledger(spark, snapshot_dir))
 
 
@@ -66,7 +72,7 @@ AMOUNT_DIFFERENCES_SQL = with_terms("""
 
 
 def reconcile_surcharges(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Each month's surcharges by whether their parcel is matched, in one ledger only, or in neither."""
+    """Each month's surcharges by whether their parcel is matched, in one ledger only, or ``unknown`` to both."""
     snapshot = Snapshot(spark, snapshot_dir)
     current = keep_last(snapshot.valid(SURCHARGES), SURCHARGES.keys, ["year", "month", *LOAD_ORDER])
     return billing.total_surcharges(FeedView(SURCHARGES, current), _ledger(spark, snapshot_dir))
@@ -82,7 +88,7 @@ RECONCILE_SURCHARGES_SQL = with_terms(rf"""
 
 
 def gap_aging(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The open gaps of both directions by age, with the money at stake."""
+    """The gaps and their money per direction and age ``bucket``. Young ones may yet close; old ones need action."""
     return gap_analysis.age_gaps(_ledger(spark, snapshot_dir))
 
 
@@ -96,7 +102,7 @@ GAP_AGING_SQL = with_terms("""
 
 
 def gap_changes_after_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The gaps that the pending extracts open and those that they close, so that only news needs a look."""
+    """The news in a load: each key whose gap it has ``opened`` or ``closed``, so that nobody rereads the full lists."""
     snapshot = Snapshot(spark, snapshot_dir)
     batches = (FeedView(feed, snapshot.valid(feed), HISTORY) for feed in LEDGERS)
     return gap_analysis.gap_changes(*snapshot.histories(), *batches)
@@ -114,7 +120,7 @@ GAP_CHANGES_AFTER_LOAD_SQL = with_terms("""
 
 
 def gap_backlog_by_month(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The backlog of gaps rolled forward month by month: opened, closed and still open."""
+    """Whether the backlog grows: per direction and month, the gaps ``opened``, ``closed`` and ``open_at_end``."""
     return gap_analysis.roll_backlog(*Snapshot(spark, snapshot_dir).histories())
 
 
@@ -137,7 +143,7 @@ GAP_BACKLOG_BY_MONTH_SQL = with_terms("""
 
 
 def status_trend_by_month(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The status distribution of all months at once, with shares and the change from the month before."""
+    """Each month's settlements ``n`` per status, with their ``share`` and ``n_change``, to see a status on the rise."""
     return statuses.monthly_trend(Snapshot(spark, snapshot_dir).master(SETTLEMENTS).rows, "expense_status")
 
 
@@ -150,7 +156,7 @@ STATUS_TREND_BY_MONTH_SQL = with_terms("""
 
 
 def top_gap_sellers(spark: SparkSession, snapshot_dir: str, places: int = 10) -> DataFrame:
-    """Each month's ten sellers with the most money in unmatched settlements that need following up."""
+    """Whom to call first: each month's sellers ranked by the money in their listed, unmatched settlements."""
     gaps = reconciliation.unmatched(*Snapshot(spark, snapshot_dir).masters()).rows
     return gap_analysis.rank_sellers(gaps.where(reconciliation.is_uncleared(F.col("expense_status"))), places)
 
@@ -166,7 +172,10 @@ TOP_GAP_SELLERS_SQL = with_terms("""
 
 
 def gap_audit_sample(spark: SparkSession, snapshot_dir: str, per_stratum: int = 25) -> DataFrame:
-    """A repeatable sample of gaps per direction and month to check by hand, with weights to scale findings up."""
+    """The gaps to check by hand: the same few from each direction and month on every run.
+
+    Multiplying a finding by its ``weight`` estimates it for the whole stratum.
+    """
     return gap_analysis.audit_sample(reconciliation.gap_rows(*Snapshot(spark, snapshot_dir).masters()), per_stratum)
 
 
@@ -179,7 +188,10 @@ GAP_AUDIT_SAMPLE_SQL = with_terms("""
 
 
 def rebilled_waybills(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The waybills invoiced in more than one month, which the master hides and which may be double charges."""
+    """Possible double charges: the waybills with invoices in several ``months``, of which the master shows only one.
+
+    ``hidden_cents`` is the money in the others, and ``same_amount_rows`` how many repeat the master's amount.
+    """
     return billing.billed_repeatedly(Snapshot(spark, snapshot_dir).history(INVOICES).rows, INVOICES, "amount_cents")
 
 
@@ -195,7 +207,10 @@ REBILLED_WAYBILLS_SQL = """
 
 
 def missing_carrier_months(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The stretches of months in which a carrier has no invoice, a sign of extracts that were never loaded."""
+    """Likely holes in the loaded data: each run of months in which an otherwise active carrier has no invoice.
+
+    ``rows_before`` and ``rows_after`` suggest how much is missing.
+    """
     return billing.silent_stretches(Snapshot(spark, snapshot_dir).history(INVOICES).rows, INVOICES, "carrier")
 
 

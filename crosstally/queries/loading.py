@@ -40,7 +40,10 @@ def _under_common_names(rows: DataFrame, feed: Feed, *others: str) -> DataFrame:
 
 
 def ingest_settlements(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Validate the pending settlements, upsert them into the stored history and return the new master."""
+    """The routine load: the pending settlements go into the stored history, and the master follows.
+
+    Returns the new master, one row per tracking number.
+    """
     return _ingest(Snapshot(spark, snapshot_dir), SETTLEMENTS, SETTLEMENTS)
 
 
@@ -52,7 +55,10 @@ INGEST_SETTLEMENTS_SQL = with_terms("""
 
 
 def ingest_invoices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Load the pending invoices, which have lost one column and gained another, and return the new master."""
+    """The routine load for invoices, whose extracts have dropped ``depot`` and gained ``fuel_cents``.
+
+    Returns the new master, which has both columns; each is null in the rows that never had it.
+    """
     return _ingest(Snapshot(spark, snapshot_dir), INVOICES, INVOICES)
 
 
@@ -64,7 +70,10 @@ INGEST_INVOICES_SQL = with_terms("""
 
 
 def ingest_surcharges(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Load a new feed with a composite, partly numeric key and undeclared dates, and return its master."""
+    """The first load of a feed that takes nothing but configuration: a two-part key and dates in no fixed form.
+
+    Returns its master, one row per parcel number and fee code.
+    """
     return _ingest(Snapshot(spark, snapshot_dir), SURCHARGES)
 
 
@@ -72,7 +81,10 @@ INGEST_SURCHARGES_SQL = with_terms("SELECT * FROM surcharge_master")
 
 
 def dedupe_invoice_batch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The last pending invoice per waybill and month, where it came from, and how many rows competed."""
+    """The pending invoices that a load would store: the last one of each waybill and month.
+
+    Each has its ``file_id`` and ``row_no``, and ``copies``, the number of valid rows that competed.
+    """
     valid = Snapshot(spark, snapshot_dir).valid(INVOICES)
     shown = valid.select("waybill_no", "year", "month", "invoiced_on", *LOAD_ORDER, "carrier", "amount_cents")
     return counted_winners(shown, INVOICES, LOAD_ORDER)
@@ -86,7 +98,10 @@ DEDUPE_INVOICE_BATCH_SQL = with_terms("""
 
 
 def upsert_settlement_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Merge the pending settlements into their month folders and return the whole history."""
+    """Only the history step of a load, for when masters are rebuilt later or not needed.
+
+    Returns the history afterwards. ``file_id`` is null in the rows that no extract replaced.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     rows = snapshot.pending(SETTLEMENTS)
     store = snapshot.restore_store(SETTLEMENTS)
@@ -102,7 +117,10 @@ UPSERT_SETTLEMENT_HISTORY_SQL = with_terms("""
 
 
 def rebuild_masters(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Rebuild both masters from their stored histories and return them."""
+    """Derive both masters afresh from their stored histories, as after a migration or a repair.
+
+    Returns their rows under common column names.
+    """
     store = Snapshot(spark, snapshot_dir).restore_store(*LEDGERS)
     loads.rebuild_masters(store, LEDGERS)
     shown = ("year", "month", "service", "weight_g", "amount_cents")
@@ -114,7 +132,10 @@ REBUILD_MASTERS_SQL = with_terms("SELECT * FROM both_masters")
 
 
 def refresh_master_changes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Bring the settlement master up to date with the pending rows, and return only what changed in it."""
+    """Load the pending settlements, and publish the master's changes so that consumers need not reread it all.
+
+    One row per key that was ``added``, ``moved`` to another month or ``updated``, with its old and new values.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     rows = snapshot.pending(SETTLEMENTS)
     store = snapshot.restore_store(SETTLEMENTS)
@@ -137,7 +158,7 @@ REFRESH_MASTER_CHANGES_SQL = with_terms(f"""
 
 
 def history_lineage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Store both histories in month folders and trace every row to the file that holds it."""
+    """Where each stored row lies: its ``month_folder`` and ``source_file``, for tracking a bad row down."""
     store = Snapshot(spark, snapshot_dir).restore_store(*LEDGERS)
     shown = ("amount_cents", "month_folder", "source_file")
     traced = {feed.name: _under_common_names(store.history(feed).read_with_lineage(), feed, *shown) for feed in LEDGERS}
@@ -145,7 +166,7 @@ def history_lineage(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def store_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The rows of each stored month, each whole history and each master."""
+    """An inventory: the rows ``n`` per feed and ``layer``, which is one month, the history or the master."""
     counts = {
         history.feed.name: layer_counts(history.rows, history.rows.select(*history.key_parts).distinct())
         for history in Snapshot(spark, snapshot_dir).histories()
@@ -162,7 +183,10 @@ STORE_COUNTS_SQL = with_terms("""
 
 
 def audit_store(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Load the pending invoices into a store with a master, then check its rules month by month."""
+    """Load the pending invoices into a store that has a master, and prove that this left it consistent.
+
+    One row per month with its rows in both layers, those that break a rule, and whether it is ``sound``.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store = snapshot.restore_store(INVOICES)
     loads.rebuild_master(store, INVOICES)
@@ -180,7 +204,10 @@ AUDIT_STORE_SQL = with_terms("""
 
 
 def one_month_statement(spark: SparkSession, snapshot_dir: str, year: int = 2025, month: int = 12) -> DataFrame:
-    """Settled totals per seller and status for one stored month, from that month's files alone."""
+    """One month's settlements ``n`` and their money per seller and status, as they stand in the history.
+
+    Only that month's folder is opened, so the cost does not grow with the age of the store.
+    """
     history = Snapshot(spark, snapshot_dir).restore_store(SETTLEMENTS).history(SETTLEMENTS)
     return (
         history.read([(year, month)])
@@ -196,7 +223,10 @@ ONE_MONTH_STATEMENT_SQL = """
 
 
 def monthly_close(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Load both feeds, replace the masters and write the three reports; return the gaps per month."""
+    """A month's work in one call: load both feeds, then write both lists of gaps and their counts.
+
+    Returns the gaps ``n`` per direction and month, and ``n_listed``, how many of them the lists show.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     batches = [(feed, snapshot.pending(feed)) for feed in LEDGERS]
     return close_month(snapshot.restore_store(*LEDGERS), *batches, LOAD_ORDER, snapshot.report_writer())

@@ -13,7 +13,10 @@ from crosstally.queries.snapshot import INVOICES, SETTLEMENTS, Snapshot
 
 
 def near_miss_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Unmatched keys that differ only by spreadsheet damage: zeros, case, spaces or a trailing ``.0``."""
+    """The pairs of gaps that are one shipment whose number a spreadsheet has mangled.
+
+    Both keys reduce to the same ``plain_key``. Pairs that are ``one_to_one`` are safe to merge.
+    """
     return key_repair.same_plain_key(key_repair.lone_keys(*Snapshot(spark, snapshot_dir).histories()))
 
 
@@ -29,7 +32,7 @@ NEAR_MISS_KEYS_SQL = with_terms(r"""
 
 
 def mistyped_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Unmatched settlements and invoices whose numbers are one keystroke apart."""
+    """The pairs of gaps that one wrong, extra or missing character would explain, with that ``edit``."""
     return key_repair.one_edit_apart(key_repair.lone_keys(*Snapshot(spark, snapshot_dir).histories()))
 
 
@@ -47,7 +50,10 @@ MISTYPED_KEYS_SQL = with_terms("""
 
 
 def match_numeric_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Match the surcharges, whose parcel numbers were read as floating point, to the settlements' text keys."""
+    """Whether each surcharged parcel is ``settled``, although its number was stored as floating point.
+
+    One row per whole number as ``key_text``, with its surcharge rows ``n``.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return key_repair.match_numbers_to_text(snapshot.table("surcharge_rows"), "parcel_no", snapshot.settled_numbers())
 
@@ -64,7 +70,10 @@ MATCH_NUMERIC_KEYS_SQL = """
 
 
 def match_gaps_by_attributes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Propose an invoice for each unmatched settlement from the parcel's attributes, date and amount."""
+    """A best guess where keys give no hint: for each unmatched settlement, an unmatched invoice for a like parcel.
+
+    Of the ``candidates`` with its service, zone and weight around its date, the nearest in amount is proposed.
+    """
     attributes = ["service", "dest_zone", "weight_g"]
     gaps = gap_rows(*Snapshot(spark, snapshot_dir).masters(), [*attributes, "amount_cents"])
     return nearest_invoices(gaps, attributes, "amount_cents")
@@ -80,7 +89,10 @@ MATCH_GAPS_BY_ATTRIBUTES_SQL = with_terms("""
 
 
 def resolve_reissue_chains(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Trace each re-issued waybill back to its original number, and see whether that one was settled."""
+    """For each waybill that replaces another: the ``origin_no`` that it started as, and whether that was settled.
+
+    A re-issued invoice looks like a gap if the settlement kept the old number. ``looped`` marks links without end.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     links = reissues.reissue_links(snapshot.master(INVOICES), "replaces_no")
     return reissues.trace_origins(links, snapshot.history(SETTLEMENTS))
@@ -101,7 +113,10 @@ RESOLVE_REISSUE_CHAINS_SQL = with_terms("""
 
 
 def reconcile_reissue_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Reconcile whole parcels: all numbers that re-issues link count as one."""
+    """Settled against invoiced money per parcel, where a parcel is all the numbers that re-issues connect.
+
+    One row per group, named after its smallest number.
+    """
     settlements, invoices = Snapshot(spark, snapshot_dir).masters()
     links = reissues.reissue_links(invoices, "replaces_no")
     return reissues.reconcile_groups(links, settlements, invoices, "amount_cents")
@@ -122,7 +137,10 @@ RECONCILE_REISSUE_GROUPS_SQL = with_terms("""
 
 
 def explain_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Each month's gaps and money by cause: a re-issue, a damaged key, a typing error, or none that is known."""
+    """How much of the gap is real: each month's gaps and money by ``cause``.
+
+    The causes are a re-issue, a damaged key and a typing error; the rest is ``unexplained``.
+    """
     return gaps_by_cause(*Snapshot(spark, snapshot_dir).masters(), "amount_cents", "replaces_no")
 
 

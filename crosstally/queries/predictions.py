@@ -22,7 +22,10 @@ _PARCEL = [*_ROUTE, "weight_g", "amount_cents"]
 def predict_expense_difference(
     spark: SparkSession, snapshot_dir: str, cutoff: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """The chance of a real expense difference, for settlements from ``cutoff`` on and those without a status."""
+    """The ``probability`` that a settlement has a real difference, for sorting the ones to check.
+
+    Scores the master rows from ``cutoff`` on and those without a status, having learned from the rest.
+    """
     label = (F.col("expense_status") != NO_DIFFERENCE).alias("label")
     master = Snapshot(spark, snapshot_dir).master(SETTLEMENTS).rows
     rows = checkpoint(master.select("tracking_no", "settled_on", "seller_id", *_PARCEL, label))
@@ -33,7 +36,10 @@ def predict_expense_difference(
 
 
 def predict_gap_risk(spark: SparkSession, snapshot_dir: str, cutoff: datetime = datetime(2025, 10, 1)) -> DataFrame:
-    """The risk that a settlement from ``cutoff`` on never gets an invoice, so that follow-up can start early."""
+    """The ``risk`` that a settlement from ``cutoff`` on will never be invoiced, learned from those before it.
+
+    ``unmatched`` says whether it lacks an invoice so far.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     invoiced = snapshot.history(INVOICES).rows.select("waybill_no").distinct()
     joined = snapshot.master(SETTLEMENTS).rows.join(invoiced, F.col("tracking_no") == F.col("waybill_no"), "left")
@@ -48,7 +54,10 @@ def predict_gap_risk(spark: SparkSession, snapshot_dir: str, cutoff: datetime =
 def flag_overpriced_invoices(
     spark: SparkSession, snapshot_dir: str, cutoff: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """The usual price of each invoice from ``cutoff`` on, and whether it asks over three times that."""
+    """The ``expected_cents`` of each invoice from ``cutoff`` on, by the tariff that earlier invoices reveal.
+
+    An invoice is ``overpriced`` above three times that.
+    """
     master = Snapshot(spark, snapshot_dir).master(INVOICES).rows
     known = F.col("invoiced_on") < moment(cutoff)
     flagged = flag_overpriced(master.where(~known), PriceModel.fit(master.where(known), [*_ROUTE, "carrier"]))
@@ -56,6 +65,9 @@ def flag_overpriced_invoices(
 
 
 def link_gaps_learned(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Learn from matched pairs what one parcel looks like in both ledgers, then link the gaps one to one."""
+    """Pair off gaps of the two directions that are probably one parcel, taking exact matches as the examples.
+
+    One row per link, with its ``confidence`` and the ``evidence`` for it. No gap is in two links.
+    """
     masters = Snapshot(spark, snapshot_dir).masters()
     return link_gaps(gap_rows(*masters, _PARCEL), PairProfile.learn(*masters, _PARCEL))

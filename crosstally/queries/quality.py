@@ -24,7 +24,10 @@ def _routed_extracts(snapshot: Snapshot, feeds: list[Feed]) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Whether each pending extract's header has its feed's key and date columns."""
+    """Whether each registered extract is ``ok`` to load, going by its header.
+
+    ``missing`` lists the key and date columns that it lacks, and ``available`` what it has instead.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     feeds = snapshot.workbook_feeds()
     checked = check_headers(_routed_extracts(snapshot, feeds), feeds)
@@ -39,7 +42,10 @@ REQUIRED_COLUMNS_SQL = with_terms("""
 
 
 def header_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """When columns appeared in or vanished from each feed's extracts."""
+    """A change log of each feed's layout, to notice early when a sender alters its export.
+
+    One row per file and column that it has ``added`` or ``removed`` since the feed's previous file.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     return extract_quality.header_changes(_routed_extracts(snapshot, snapshot.workbook_feeds()))
 
@@ -55,7 +61,10 @@ HEADER_DRIFT_SQL = with_terms("""
 
 
 def resent_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The extracts that repeat an earlier file cell for cell, and so could undo newer corrections."""
+    """The extracts that are exact copies of an ``original_file_id``.
+
+    Loading such a copy reverts every correction that came in between.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     contents = {feed.name: snapshot.pending(feed).drop("arrived_at") for feed in LEDGERS}
     prints = {name: extract_quality.file_fingerprints(rows) for name, rows in contents.items()}
@@ -77,7 +86,7 @@ RESENT_FILES_SQL = """
 
 
 def rejection_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """For every pending extract: the rows read, dropped for a null key, dropped for a bad date, and kept."""
+    """A balance for each pending extract: ``rows_read`` is ``null_keys`` plus ``bad_dates`` plus ``rows_kept``."""
     snapshot = Snapshot(spark, snapshot_dir)
     audits = {feed.name: validation.rejection_audit(snapshot.pending(feed), feed, ["file_id"]) for feed in LEDGERS}
     named = union_labelled("feed", audits).join(snapshot.table("extract_files"), "file_id", "left")
@@ -92,7 +101,10 @@ REJECTION_AUDIT_SQL = with_terms("""
 
 
 def quarantine_rejected_rows(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Set aside the rows that validation drops, and return their place and reason for their senders."""
+    """Keep the rows that cannot be loaded in a table per feed, so that none vanishes unseen.
+
+    Returns what a sender needs to mend each: its file and row, the ``reason``, and the raw key and date.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, run_time = snapshot.restore_store(), datetime.now()
 
@@ -110,7 +122,10 @@ QUARANTINE_REJECTED_ROWS_SQL = with_terms(
 
 
 def batch_periods(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The months that each pending extract touches, and so the stored months that an upsert must rewrite."""
+    """The reach of each pending extract: its valid rows ``n`` and ``distinct_keys`` per month.
+
+    Every month listed is one that the load has to rewrite.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     periods = {feed.name: validation.batch_periods(snapshot.valid(feed), feed, ["file_id"]) for feed in LEDGERS}
     return union_labelled("feed", periods)
@@ -124,7 +139,10 @@ BATCH_PERIODS_SQL = with_terms("""
 
 
 def parse_undeclared_dates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Read the dates of a feed that declares no form, and flag those that could mean two different days."""
+    """How each surcharge's date is read, given that its feed declares no form.
+
+    ``form`` is the reading that fitted, and ``ambiguous`` warns where day and month could be swapped.
+    """
     rows = Snapshot(spark, snapshot_dir).pending(SURCHARGES)
     explained = extract_quality.explain_dates(rows, SURCHARGES.date_column, SURCHARGES.date)
     return explained.select("file_id", "row_no", "charged_on", "form", "ambiguous")
@@ -140,7 +158,10 @@ PARSE_UNDECLARED_DATES_SQL = with_terms("""
 
 
 def late_arrival_triangle(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """How long each business month keeps receiving rows, to tell when it can be closed."""
+    """How long rows keep coming in for a month, which tells how long to wait before closing one.
+
+    The rows ``n`` per feed, ``period`` and ``months_late``, with the cumulative ``share_arrived``.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     triangles = {
         feed.name: extract_quality.arrival_triangle(snapshot.valid(feed), feed.date, "arrived_at") for feed in LEDGERS
@@ -159,7 +180,7 @@ LATE_ARRIVAL_TRIANGLE_SQL = with_terms("""
 
 
 def profile_raw_columns(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Nulls, blanks, padding, cardinality and dominant values in the text columns of both raw feeds."""
+    """A first look at the pending rows: for each text column, how empty, padded, varied and lopsided it is."""
     snapshot = Snapshot(spark, snapshot_dir)
     return union_labelled("feed", {feed.name: extract_quality.profile_text(snapshot.pending(feed)) for feed in LEDGERS})
 

@@ -19,7 +19,10 @@ def _analysis(spark: SparkSession, snapshot_dir: str) -> Analysis:
 
 
 def unmatched_settlements(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Report the settlements with a real or unknown expense difference that have no invoice in any month."""
+    """The list of settlements to chase: no invoice carries their number, and their status does not clear them.
+
+    Written as a CSV report in date order. Returns its rows, which are whole master rows.
+    """
     return _analysis(spark, snapshot_dir).unmatched_settlements().rows.read()
 
 
@@ -29,7 +32,10 @@ UNMATCHED_SETTLEMENTS_SQL = with_terms(
 
 
 def unmatched_invoices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Report the invoices whose waybill has no settlement in any month."""
+    """The list of invoices to chase: their waybill was never settled, in any month or with any status.
+
+    Written as a CSV report in date order. Returns its rows, which are whole master rows.
+    """
     return _analysis(spark, snapshot_dir).unmatched_invoices().rows.read()
 
 
@@ -37,7 +43,10 @@ UNMATCHED_INVOICES_SQL = with_terms("SELECT * FROM invoice_gaps")
 
 
 def gap_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Report how many shipments the other ledger lacks, per direction and month."""
+    """The size of the disagreement between the ledgers: the gaps ``n`` per direction, year and month.
+
+    Written with a section per direction. Every status counts, so ``n`` can exceed what the lists show.
+    """
     return _analysis(spark, snapshot_dir).gap_counts().rows.read()
 
 
@@ -45,7 +54,10 @@ GAP_COUNTS_SQL = with_terms("SELECT gap, year, month, count(*) AS n FROM all_gap
 
 
 def status_distribution(spark: SparkSession, snapshot_dir: str, month: int = 3, year: int | None = None) -> DataFrame:
-    """Report how the settlements of a calendar month divide over expense statuses, with a total."""
+    """The master's settlements ``n`` per expense status in one month, and a ``TOTAL`` row.
+
+    Without a ``year``, that month of all years is pooled. Written as a flat report, largest count first.
+    """
     return _analysis(spark, snapshot_dir).status_distribution(month, year).rows.read()
 
 
@@ -56,7 +68,11 @@ STATUS_DISTRIBUTION_SQL = with_terms("""
 
 
 def gap_counts_without_master(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Count gaps in a store that has no settlement master, so that this view falls back to the history."""
+    """`gap_counts` on a store whose settlement master was never built, as before its first rebuild.
+
+    That side is then read from its history, where a key counts in each of its months. ``layer`` says which was
+    read.
+    """
     store = Snapshot(spark, snapshot_dir).restore_store(*LEDGERS)
     rebuild_master(store, INVOICES)
     settlements, invoices = (store.view_or_empty(feed) for feed in LEDGERS)
@@ -73,7 +89,10 @@ GAP_COUNTS_WITHOUT_MASTER_SQL = with_terms("""
 
 
 def run_saved_sql(spark: SparkSession, snapshot_dir: str, sql_file: str | None = None) -> DataFrame:
-    """Run a SQL file over the stored masters and report its result; by default, every gap by period."""
+    """Run a user's SQL file over the views ``settlements`` and ``invoices``, and return the report that it gives.
+
+    The default file lists every gap with its ``period``, which makes a summary and a section per month.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store = snapshot.restore_store(*LEDGERS)
     rebuild_masters(store, LEDGERS)
@@ -84,7 +103,7 @@ GAPS_BY_PERIOD_SQL = with_terms("SELECT period, gap, shipment_no, business_date,
 
 
 def sql_rows_per_feed(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Run the saved SQL file that counts the rows of each feed's view."""
+    """A quick look at a store through saved SQL: each master's rows ``n``, ``first_date`` and ``last_date``."""
     return run_saved_sql(spark, snapshot_dir, saved_sql("rows_per_feed"))
 
 
@@ -95,7 +114,11 @@ ROWS_PER_FEED_SQL = with_terms("""
 
 
 def report_by_period(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Write all gaps as a summary and a section per month; return the summary beside each section's size."""
+    """Deliver the gaps month by month, so that each month can go to whoever closes it.
+
+    Returns the report's summary, ``n`` per period and direction, beside the ``section_rows`` found in that period's
+    files.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     gaps = reconciliation.gap_rows(*snapshot.masters(), ["amount_cents"])
     result = gaps.select(period_label().alias("period"), "gap", "shipment_no", "business_date", "amount_cents")
@@ -111,7 +134,10 @@ REPORT_BY_PERIOD_SQL = with_terms("""
 
 
 def report_by_gap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Write all gaps with a section per direction, and return the rows of each section."""
+    """Deliver the gaps by direction, since each direction is taken up with a different party.
+
+    Returns every written row with the ``section`` that holds it.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     gaps = reconciliation.gap_rows(*snapshot.masters(), ["amount_cents"]).drop("year", "month")
     report = snapshot.report_writer("parquet").write("report_by_gap", gaps)
@@ -122,7 +148,10 @@ REPORT_BY_GAP_SQL = with_terms("SELECT gap AS section, shipment_no, business_dat
 
 
 def export_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Export the settlement master as XLSX with a section per status, and return the rows found in the files."""
+    """Hand the whole settlement master to spreadsheet users, with sheets for each expense status.
+
+    Returns what is read back from the files, with the ``workbook`` and ``sheet_name`` of each row.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     master = snapshot.master(SETTLEMENTS).rows.drop("year", "month").orderBy("expense_status", "tracking_no")
     report = snapshot.report_writer("xlsx").write("export_workbooks", master, section="expense_status")

@@ -15,7 +15,10 @@ from crosstally.workspace import new_folder
 
 
 def stream_settlement_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Upsert the stream of settlement rows into the stored month folders, and return the history."""
+    """`upsert_settlement_history` as a stream, whose batches may come in any order.
+
+    Returns the history, with the ``file_id`` and ``row_no`` of the rows that were streamed in.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     store, rows = snapshot.restore_store(SETTLEMENTS), snapshot.pending_stream(SETTLEMENTS)
     stream_into_history(store, SETTLEMENTS, rows, LOAD_ORDER, refresh_master=False).awaitTermination()
@@ -29,7 +32,10 @@ STREAM_SETTLEMENT_HISTORY_SQL = with_terms(
 
 
 def stream_open_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Keep the list of unmatched shipments current while both feeds stream in."""
+    """A live list of gaps, which starts from the histories and follows both feeds.
+
+    Returns the keys still open, with the ``period`` of their latest date.
+    """
     snapshot = Snapshot(spark, snapshot_dir)
     gaps = OpenGaps(spark, new_folder(spark, "open_gaps"))
     gaps.start(*snapshot.histories(), *map(snapshot.pending_stream, LEDGERS)).awaitTermination()
@@ -47,7 +53,7 @@ STREAM_OPEN_GAPS_SQL = with_terms("""
 
 
 def stream_status_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Keep monthly status counts current as corrections stream in, taking back what they replace."""
+    """A live count of shipments per month and status, in which a correction moves its shipment to another row."""
     counts = StatusCounts(spark, new_folder(spark, "status_counts"), SETTLEMENTS, "expense_status", LOAD_ORDER)
     counts.start(Snapshot(spark, snapshot_dir).pending_stream(SETTLEMENTS)).awaitTermination()
     return counts.read()
@@ -61,7 +67,7 @@ STREAM_STATUS_COUNTS_SQL = with_terms("""
 
 
 def stream_rejection_rates(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Monitor each feed's daily share of rejected rows as the extracts arrive."""
+    """A live measure of data quality: per feed and day of arrival, the rows read and the ``rejected_share``."""
     snapshot = Snapshot(spark, snapshot_dir)
     rates = RejectionRates(spark, new_folder(spark, "rejection_rates"))
     rates.start({feed: snapshot.pending_stream(feed) for feed in LEDGERS}, "arrived_at").awaitTermination()
@@ -77,7 +83,7 @@ STREAM_REJECTION_RATES_SQL = with_terms("""
 
 
 def stream_overdue_invoices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Raise an alert for each settled shipment whose invoice has not arrived within 14 days."""
+    """Live alerts for settlements whose invoice was not in 14 days later: it came ``late`` or is still ``missing``."""
     snapshot = Snapshot(spark, snapshot_dir)
     alerts = OverdueInvoices(spark, new_folder(spark, "overdue_invoices"))
     alerts.start(*((feed, snapshot.pending_stream(feed)) for feed in LEDGERS), "arrived_at").awaitTermination()

@@ -23,7 +23,8 @@ from crosstally.sources import blobs, paths
 WORKBOOK_SUFFIX = ".xlsx"
 
 # Workbooks are compressed about tenfold, and decoding them is slow next to a Parquet scan.
-_BYTES_PER_TASK = 16 * 1024 * 1024
+_BYTES_PER_TASK = 4 * 1024 * 1024
+_MAX_TASKS_PER_CORE = 32
 
 _LISTING = "file_path string, file_seq long, uri string, size_bytes long, modified_at timestamp_ntz"
 
@@ -52,8 +53,9 @@ def list_named(spark: SparkSession, file_paths: Sequence[str], folder: str | Non
 def spread(files: DataFrame) -> DataFrame:
     """Deal a listing out to tasks by the size of the files, where Spark would go by the size of their names."""
     count, size = files.agg(F.count("*"), total("size_bytes")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BYTES_PER_TASK))
-    return files.repartition(max(1, min(tasks, count)), "file_path")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, math.ceil(size / _BYTES_PER_TASK)), cores * _MAX_TASKS_PER_CORE, count)
+    return files.repartition(max(tasks, 1), "file_path")
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -65,7 +65,11 @@ class ReportTable:
         return cls(rows.sparkSession, path, file_format, rows.schema, section)
 
     def read(self) -> DataFrame:
-        """The rows as read back from the files, with the section column restored."""
+        """The rows as read back from the files, with the section column restored.
+
+        Only Parquet is exact for every value: sheets keep whole seconds, and Spark's CSV reader drops
+        a NUL character from text that also has quotes.
+        """
         reader = self.spark.read.schema(self.schema)
         if self.file_format == "xlsx":
             rows = self.read_sheets()

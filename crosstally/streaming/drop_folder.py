@@ -35,7 +35,8 @@ def watch_folder(
     """Ingest what has reached the folder since the last run, batch by batch, and return.
 
     Among rows of one key and month, that of the file modified last wins, in whichever run it came.
-    Files are tracked by name, so a correction needs a new one. Faulty and unrouted files are logged.
+    Files are tracked by name, so each must appear whole and a correction needs a new name. Faulty and
+    unrouted files are logged and do not stop the stream.
 
     Args:
         arrivals: A register of ``file_path`` and ``modified_at`` that overrides the files' own times,

@@ -131,6 +131,12 @@ def test_one_edit_pairs_among_dense_keys_match_trying_every_edit(spark):
     assert bag(key_repair.one_edit_apart(lone, min_length=4)) == bag(expected)
 
 
+def test_very_long_keys_are_compared_whole(spark):
+    key = "".join(random.Random(6).choices("0123456789", k=10_000))
+    lone = frame(spark, "key string, settled boolean", [(key, True), (key + "x", False), (key + "xx", False)])
+    assert tuples(key_repair.one_edit_apart(lone)) == [(key, key + "x", "inserted")]
+
+
 def test_long_chains_wide_forks_and_loops_match_walking_them(spark):
     draw = random.Random(5)
     names = [f"{n:04d}" for n in draw.sample(range(10_000), 1_500)]
