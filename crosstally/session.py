@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load has more stages than the default cache holds, and streams repeat them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spreadsheet headers hold spaces, and without this "Tracking number" is silently a string literal.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
