@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from crosstally.feeds import Feed
 from crosstally.functions.columns import all_of, columns, quoted
 from crosstally.functions.months import MONTH_COLUMNS
+from crosstally.operators.schemas import union_all
+
+_STORED, _REMOVED, _INCOMING = range(3)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
@@ -45,9 +48,16 @@ def latest_per_key(history: DataFrame, feed: Feed) -> DataFrame:
     return keep_last(history, feed.keys, [feed.date])
 
 
-def replace_rows(stored: DataFrame, keys: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``stored`` less the rows that match a row of ``keys``, plus ``incoming``. Columns align by name."""
-    return stored.join(keys, keys.columns, "left_anti").unionByName(incoming, allowMissingColumns=True)
+def stack_changes(stored: DataFrame, incoming: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Stored rows, incoming rows and the slots to clear, as one table for `apply_changes`. Columns align by name."""
+    origins = {_STORED: stored, _REMOVED: removed, _INCOMING: incoming}
+    return union_all(rows.withColumn("_origin", F.lit(origin)) for origin, rows in origins.items() if rows is not None)
+
+
+def apply_changes(rows: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """Resolve rows marked by `stack_changes`: in each slot, an incoming row or a removal displaces what is stored."""
+    standing = F.rank().over(Window.partitionBy(*columns(slot)).orderBy(F.desc("_origin")))
+    return rows.withColumn("_rank", standing).where(f"_rank = 1 AND _origin != {_REMOVED}").drop("_rank", "_origin")
 
 
 def not_outranked(

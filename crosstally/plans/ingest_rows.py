@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.functions.columns import columns, evaluated_once
+from crosstally.functions.columns import evaluated_once
 from crosstally.functions.dates import run_stamp
 from crosstally.functions.months import MONTH_COLUMNS, Month, with_month
 from crosstally.operators import validation
 from crosstally.operators.consolidation import batch_winners, latest_per_key, not_outranked
 from crosstally.operators.corrections import master_changes
+from crosstally.operators.layout import volumes_of
 from crosstally.operators.schemas import conform, union_all
 from crosstally.session import for_each, together
 from crosstally.sources.month_table import MonthTable, count_by_month
@@ -59,11 +60,11 @@ class Load:
 
 @dataclass(frozen=True)
 class _Batch:
-    """A validated batch: the last row of each key and month, and the months that they fall in."""
+    """A validated batch: the last row of each key and month, and about how many fall in each month."""
 
     tally: Tally
     winners: DataFrame
-    months: list[Month]
+    months: dict[Month, int]
 
 
 def ingest_rows(
@@ -112,7 +113,7 @@ def ingest_with_changes(
         before = union_all([newest.limit(0), master.read()]) if master.exists() else newest.limit(0)
         changes = master_changes(before, union_all([newest, before.limit(0)]), feed, payload)
         published = write_table(changes, store.feed_folder(feed, "changes", run_stamp(run_time)))
-        updates = [partial(master.replace_keys, newest.select(*columns(feed.keys)), newest)] if batch.months else []
+        updates = [partial(master.replace_keys, newest, newest)] if batch.months else []
         together(store.spark, partial(_upsert, store, feed, batch), *updates)
     _finish(store, feed, batch, _seal_master)
     return published
@@ -122,7 +123,7 @@ def rebuild_master(store: Store, feed: Feed) -> int | None:
     """Replace a master with one derived from the whole history. Returns its rows, or None without a history."""
     history = store.history(feed).recover()
     if history.exists():
-        store.master(feed).replace(latest_per_key(history.read(), feed))
+        store.master(feed).replace(latest_per_key(history.read(), feed), history.volumes(history.months()))
     return _seal_master(store, feed)
 
 
@@ -158,11 +159,7 @@ def tally_rows(rows: DataFrame, feed: Feed) -> Tally:
 def _prepare(
     store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], in_sequence: bool = True
 ) -> Iterator[_Batch]:
-    """Validate and deduplicate a batch. Whatever is wrong with it fails here, before the store is touched.
-
-    The winners are written out. Spark then knows their size, and broadcasts the keys of a small
-    correction instead of shuffling the months that it corrects by key.
-    """
+    """Validate, deduplicate and stage a batch. Whatever is wrong with it fails here, before the store is touched."""
     if not load_order:
         raise ValueError("Name the columns that give the load order: a DataFrame's rows have none of their own")
     history = store.history(feed).recover()
@@ -171,17 +168,16 @@ def _prepare(
     with scratch_folder(store.spark) as folder:
         tally, winners = together(store.spark, partial(tally_rows, rows, feed), partial(write_table, latest, folder))
         if in_sequence or not set(load_order) <= set(stored_schema.names):
-            yield _Batch(tally, winners, sorted(tally.months))
+            yield _Batch(tally, winners, tally.months)
             return
         slot = [*feed.keys, *MONTH_COLUMNS]
         with staged(not_outranked(winners, history.read(tally.months), slot, load_order, wins_ties=False)) as newer:
-            yield _Batch(tally, newer, sorted(count_by_month(newer)))
+            yield _Batch(tally, newer, count_by_month(newer))
 
 
 def _upsert(store: Store, feed: Feed, batch: _Batch) -> None:
     if batch.months:
-        slots = batch.winners.select(*columns([*feed.keys, *MONTH_COLUMNS]))
-        store.history(feed).rewrite(batch.months, slots, batch.winners)
+        store.history(feed).upsert(batch.winners, batch.months)
     else:
         # Which columns a feed has should not depend on whether the batch that brought them had a valid row.
         store.history(feed).add_columns(batch.winners.schema)
@@ -193,7 +189,7 @@ def _reaching_master(master: MonthTable, feed: Feed, batch: _Batch) -> DataFrame
     latest = latest_per_key(batch.winners, feed)
     if not (batch.months and master.exists()):
         return latest
-    later = master.read(month for month in master.months() if month > batch.months[0])
+    later = master.read(month for month in master.months() if month > min(batch.months))
     return not_outranked(latest, later, feed.keys, MONTH_COLUMNS, wins_ties=True)
 
 
@@ -202,10 +198,10 @@ def _refresh_master(store: Store, feed: Feed, batch: _Batch) -> None:
     if not batch.months:
         return
     if not master.exists():
-        master.replace(_reaching_master(master, feed, batch))
+        master.replace(_reaching_master(master, feed, batch), volumes_of(batch.months))
         return
     with staged(_reaching_master(master, feed, batch)) as newest:
-        master.replace_keys(newest.select(*columns(feed.keys)), newest)
+        master.replace_keys(newest, newest)
 
 
 def _seal_master(store: Store, feed: Feed) -> int | None:

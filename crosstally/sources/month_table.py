@@ -6,15 +6,17 @@ import json
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crosstally.functions.columns import columns, row_hash
 from crosstally.functions.months import MONTH_COLUMNS, Month
-from crosstally.operators.consolidation import replace_rows
+from crosstally.operators.consolidation import apply_changes, stack_changes
+from crosstally.operators.layout import FILE_BYTES, Volumes, partition_into_files, volumes_of
 from crosstally.operators.schemas import extended, union_labelled
 from crosstally.sources import paths
 from crosstally.workspace import empty_table, read_table
@@ -29,9 +31,14 @@ def count_by_month(rows: DataFrame) -> dict[Month, int]:
     return {(year, month): n for year, month, n in sorted(rows.groupBy(*MONTH_COLUMNS).count().collect())}
 
 
+def _month_of(folder: str) -> Month | None:
+    match = re.search(_FOLDER_PATTERN + "$", folder)
+    return (int(match[1]), int(match[2])) if match else None
+
+
 @dataclass(frozen=True)
 class MonthTable:
-    """Rows with ``year`` and ``month`` columns, which are kept in the path and not in the files.
+    """One row per ``keys``, ``year`` and ``month``. The last two are kept in the path and not in the files.
 
     A small manifest beside the folders holds the union of all columns ever written, so that months
     with different columns read as one table without opening every file. A table has one writer at a time.
@@ -39,12 +46,17 @@ class MonthTable:
 
     spark: SparkSession
     path: str
+    keys: Sequence[str]
     compression: str = "snappy"
 
     def months(self) -> list[Month]:
-        folders = paths.glob(self.spark, self.path, "year=*/month=*")
-        found = (re.search(_FOLDER_PATTERN + "$", folder) for folder in folders)
-        return sorted((int(match[1]), int(match[2])) for match in found if match)
+        return sorted(filter(None, map(_month_of, paths.glob(self.spark, self.path, "year=*/month=*"))))
+
+    def volumes(self, months: Iterable[Month]) -> Volumes:
+        """The size of those of the given months that are stored, from their folders alone."""
+        folders = ",".join(_FOLDER_FORMAT.format(*month) for month in months)
+        sizes = paths.sizes(self.spark, self.path, "{" + folders + "}") if folders else {}
+        return {_month_of(folder): size / FILE_BYTES for folder, size in sizes.items()}
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if without rows."""
@@ -92,40 +104,41 @@ class MonthTable:
             {"month_folder": F.regexp_extract(uri, pattern, 2), "source_file": F.regexp_extract(uri, pattern, 1)}
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, at_most: Volumes | None = None) -> None:
+        """Make ``rows`` the whole table. A bound on their months' volumes spares a new table the count."""
         stored = self.months()
-        outdated = set(stored) - set(count_by_month(rows)) if stored else ()
-        self._write(rows, rows.schema, stored, outdated)
+        volumes = volumes_of(count_by_month(rows)) if stored or at_most is None else at_most
+        files = partition_into_files(rows, volumes, row_hash(rows.schema))
+        self._write(files, rows.schema, replacing=stored, emptied=set(stored) - set(volumes))
 
-    def rewrite(
-        self, months: Sequence[Month], remove: DataFrame, add: DataFrame, emptied: Iterable[Month] = ()
-    ) -> None:
-        """In the given months, drop the rows that match a row of ``remove`` and store ``add``.
+    def upsert(self, rows: DataFrame, month_rows: Mapping[Month, int]) -> None:
+        """Store each row in place of what its key has in its month. ``month_rows`` counts them, at least roughly.
 
-        ``add`` must lie within those months, and ``emptied`` names those left without rows. The files
-        of other months are not touched. Doing it twice gives the same rows.
+        Only those months are read and rewritten, in one shuffle. Doing it twice gives the same rows.
         """
-        stored = self.schema()
-        rows = replace_rows(self.read(months), remove, add) if stored.fields else add
-        self._write(rows, extended(stored, add.schema), sorted(set(months) & set(self.months())), emptied)
+        self._merge(rows, None, month_rows, emptied=())
 
-    def replace_keys(self, keys: DataFrame, add: DataFrame) -> None:
-        """Drop the rows that match a row of ``keys``, in whatever month they stand, and store ``add``.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop what the keys in ``keys`` have in any month, and store ``rows``.
 
         Only the key columns are scanned to find them; only months that lose or gain rows are rewritten.
         """
-        moves = {"gained": add}
-        if self.exists():
-            stored = self.read()
-            moves |= {"stored": stored, "lost": stored.join(keys, keys.columns, "left_semi")}
-        tallies = union_labelled("move", {move: rows.select(*MONTH_COLUMNS) for move, rows in moves.items()})
+
+        def held(months: Iterable[Month] | None = None) -> DataFrame:
+            slots = self.read(months).select(*columns([*self.keys, *MONTH_COLUMNS]))
+            return slots.join(keys.select(*columns(self.keys)), list(self.keys), "left_semi")
+
+        if not self.exists():
+            self.replace(rows)
+            return
+        moves = {"gained": rows, "stored": self.read(), "lost": held()}
+        tallies = union_labelled("move", {move: moved.select(*MONTH_COLUMNS) for move, moved in moves.items()})
         counts: dict[Month, Counter] = defaultdict(Counter)
         for move, year, month, n in tallies.groupBy("move", *MONTH_COLUMNS).count().collect():
             counts[year, month][move] = n
-        touched = [month for month, rows in counts.items() if rows["gained"] or rows["lost"]]
-        emptied = [month for month, rows in counts.items() if rows["lost"] == rows["stored"] + rows["gained"]]
-        self.rewrite(touched, keys, add, emptied)
+        touched = {month: n["gained"] for month, n in counts.items() if n["gained"] or n["lost"]}
+        emptied = [month for month, n in counts.items() if n["lost"] == n["stored"] + n["gained"]]
+        self._merge(rows, held(touched), touched, emptied)
 
     def recover(self) -> MonthTable:
         """Repair the table after its writer was killed, and return it. A writer calls this before it reads.
@@ -143,22 +156,32 @@ class MonthTable:
         replacing = {tuple(month) for month in self._manifest().get("replacing", ())}
         return sorted(replacing - set(self.months())) if replacing else []
 
-    def _write(self, rows: DataFrame, schema: StructType, replacing: list[Month], emptied: Iterable[Month]) -> None:
+    def _merge(
+        self, rows: DataFrame, removed: DataFrame | None, month_rows: Mapping[Month, int], emptied: Iterable[Month]
+    ) -> None:
+        schema, stored = extended(self.schema(), rows.schema), self.volumes(month_rows)
+        volumes = {month: volume + stored.get(month, 0) for month, volume in volumes_of(month_rows).items()}
+        by_key = F.xxhash64(*columns(self.keys))
+        if stored:
+            stacked = stack_changes(self.read(stored), rows, removed)
+            files = apply_changes(partition_into_files(stacked, volumes, by_key), [*self.keys, "_file"])
+        else:
+            files = partition_into_files(rows, volumes, by_key)
+        self._write(files, schema, sorted(stored), emptied)
+
+    def _write(self, files: DataFrame, schema: StructType, replacing: list[Month], emptied: Iterable[Month]) -> None:
         """The manifest is saved on both sides of the write, so that a stop in between can be recognised."""
         self._save_manifest(schema, replacing=replacing)
-        self._swap_in(rows)
+        self._swap_in(files.drop("_file"))
         # A partitioned write passes over a month for which it has no row.
         for month in emptied:
             empty_table(self.spark, schema).drop(*MONTH_COLUMNS).write.mode("overwrite").parquet(self._folder(month))
         self._save_manifest(schema)
 
     def _swap_in(self, rows: DataFrame) -> None:
-        """Replace the months that ``rows`` has. Spark moves them in only once every task has succeeded.
-
-        Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        """
+        """Replace the months that ``rows`` has. Spark moves them in only once every task has succeeded."""
         padded = rows.withColumns({"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0")})
-        writer = padded.hint("rebalance", *MONTH_COLUMNS).write.mode("overwrite").partitionBy(*MONTH_COLUMNS)
+        writer = padded.write.mode("overwrite").partitionBy(*MONTH_COLUMNS)
         writer.options(partitionOverwriteMode="dynamic", compression=self.compression).parquet(self.path)
 
     def _folder(self, month: Month) -> str:

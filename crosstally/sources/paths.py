@@ -40,6 +40,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """`glob` for folders, with the bytes of all files below each."""
+    file_system, hadoop_path = resolve(spark, join(literal(folder), pattern))
+    found = [status.getPath() for status in file_system.globStatus(hadoop_path) or ()]
+    return {path.toString(): file_system.getContentSummary(path).getLength() for path in found}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     file_system, hadoop_source = resolve(spark, source)

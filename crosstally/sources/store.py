@@ -52,10 +52,10 @@ class Store:
         return self.folder(feed.name, *names)
 
     def history(self, feed: Feed) -> MonthTable:
-        return MonthTable(self.spark, self.feed_folder(feed, "history"), self.compression)
+        return MonthTable(self.spark, self.feed_folder(feed, "history"), feed.keys, self.compression)
 
     def master(self, feed: Feed) -> MonthTable:
-        return MonthTable(self.spark, self.feed_folder(feed, "master"), self.compression)
+        return MonthTable(self.spark, self.feed_folder(feed, "master"), feed.keys, self.compression)
 
     @property
     def archive(self) -> RawArchive:

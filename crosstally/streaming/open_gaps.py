@@ -58,7 +58,7 @@ class OpenGaps:
 
     @property
     def _gaps(self) -> MonthTable:
-        return MonthTable(self.spark, paths.join(self.folder, "gaps"))
+        return MonthTable(self.spark, paths.join(self.folder, "gaps"), ["shipment_no"])
 
     @property
     def _matched_folder(self) -> str:
@@ -78,7 +78,7 @@ class OpenGaps:
         """Matched keys are recorded first: a stop must not remove a gap and forget that it closed."""
         undecided, both_sides = keys.where("NOT was_matched").drop("was_matched"), F.col("settled") & F.col("invoiced")
         undecided.where(both_sides).select("shipment_no").write.mode("append").parquet(self._matched_folder)
-        self._gaps.replace_keys(keys.select("shipment_no"), with_month(undecided.where(~both_sides), "business_date"))
+        self._gaps.replace_keys(keys, with_month(undecided.where(~both_sides), "business_date"))
 
 
 def _sightings(settlements: FeedView, invoices: FeedView) -> DataFrame:

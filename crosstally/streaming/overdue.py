@@ -63,8 +63,8 @@ class OverdueInvoices:
         deadline, invoiced = F.col("settlement_arrived") + self.grace, F.col("invoice_arrived")
         keys = changed.where(F.col("tracking_no").isNotNull()).select("tracking_no", *_FIRST_ARRIVALS)
         waiting = keys.where(deadline.isNotNull() & (invoiced.isNull() | (invoiced > deadline)))
-        deadlines = MonthTable(self.spark, paths.join(self.folder, "deadlines")).recover()
-        deadlines.replace_keys(keys.select("tracking_no"), with_month(waiting, "settlement_arrived"))
+        deadlines = MonthTable(self.spark, paths.join(self.folder, "deadlines"), ["tracking_no"]).recover()
+        deadlines.replace_keys(keys, with_month(waiting, "settlement_arrived"))
         state = F.when(invoiced.isNull(), "missing").otherwise("late").alias("state")
         alerts = deadlines.read().where(deadline < moment(clock)).select("tracking_no", state, *_FIRST_ARRIVALS)
         alerts.write.mode("overwrite").parquet(paths.join(self.folder, "alerts"))

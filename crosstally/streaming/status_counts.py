@@ -44,16 +44,14 @@ class StatusCounts:
         return self.spark.read.parquet(paths.literal(paths.join(self.folder, "counts")))
 
     def _apply(self, valid: DataFrame) -> None:
-        current = MonthTable(self.spark, paths.join(self.folder, "current")).recover()
         keys, order = self.feed.keys, [self.feed.date, *self.load_order]
-        if current.exists():
-            # Winning ties lets a repeated batch finish a move between months that a stop left half done.
-            with (
-                staged(keep_last(valid, keys, order)) as newest,
-                staged(not_outranked(newest, current.read(), keys, order, wins_ties=True)) as newer,
-            ):
-                current.replace_keys(newer.select(*columns(keys)), newer)
-        else:
-            current.replace(keep_last(valid, keys, order))
+        current = MonthTable(self.spark, paths.join(self.folder, "current"), keys).recover()
+        with staged(keep_last(valid, keys, order)) as newest:
+            if current.exists():
+                # Winning ties lets a repeated batch finish a move between months that a stop left half done.
+                with staged(not_outranked(newest, current.read(), keys, order, wins_ties=True)) as newer:
+                    current.replace_keys(newer, newer)
+            else:
+                current.replace(newest)
         counts = current.read().groupBy(*columns([self.feed.date, self.status])).agg(F.count("*").alias("n"))
         counts.write.mode("overwrite").parquet(paths.join(self.folder, "counts"))

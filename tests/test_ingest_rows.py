@@ -138,15 +138,15 @@ def test_a_month_that_a_kill_left_in_staging_is_missed_and_then_put_back(store,
 @pytest.mark.parametrize("lost", ["history", "master"])
 def test_a_master_left_out_of_step_is_never_served_and_heals_with_any_later_load(store, monkeypatch, lost):
     load(store, ("a", 202601, 1))
-    rewrite = MonthTable.rewrite
+    write = MonthTable._write
 
     def failing(table, *arguments):
         if table.path.endswith(lost):
             raise OSError("stopped")
-        rewrite(table, *arguments)
+        write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(MonthTable, "rewrite", failing)
+        patch.setattr(MonthTable, "_write", failing)
         load(store, ("a", 202602, 2))
     survivor = ("a", 202602, 2) if lost == "master" else ("a", 202601, 1)
     assert tuples(store.view(FEED).rows.select("amount")) == [survivor[2:]]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from crosstally import workspace
 from crosstally.operators import reconciliation, reissues, statuses
+from crosstally.operators.consolidation import apply_changes, stack_changes
+from crosstally.operators.layout import partition_into_files
 from crosstally.plans.ingest_rows import rebuild_master
 from crosstally.queries import corrections, estimates, ledgers, loading, quality
 from crosstally.queries.snapshot import INVOICES, SETTLEMENTS, Snapshot
@@ -33,6 +35,19 @@ def test_gaps_of_both_directions_take_one_narrow_scan_and_shuffle_per_ledger(spa
     assert plan.count("Exchange hashpartitioning") == len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_an_upsert_is_one_shuffle_that_spreads_a_hot_month_and_gathers_a_small_one(spark):
+    rows = spark.range(9_000).selectExpr("id", "2026 AS year", "if(id < 8990, 3, 4) AS month")
+    stacked = stack_changes(rows, rows.where("id % 2 = 0"), removed=rows.where("id > 8995"))
+    volumes = {(2026, 3): 29.5, (2026, 4): 0.001}
+    files = apply_changes(partition_into_files(stacked, volumes, F.hash("id")), ["id", "_file"])
+    assert executed_plan(files).count("Exchange") == 1
+    sizes = files.groupBy("month", F.spark_partition_id()).count().collect()
+    assert [size["count"] for size in sizes if size.month == 4] == [8]
+    assert len(sizes) >= 31 and max(size["count"] for size in sizes) < 400
+    with pytest.raises(Exception, match="month that was not counted"):
+        partition_into_files(rows, {(2026, 3): 1.0}, F.hash("id")).collect()
+
+
 def test_a_date_is_parsed_once_however_it_is_filtered(data):
     assert executed_plan(data.valid(INVOICES).where("year = 2026 AND month = 3")).count("regexp_replace(") == 1
 
