@@ -47,7 +47,7 @@ class OutcomeModel:
         regression = None
         if 0 < positive < seen:
             learner = LogisticRegression(
-                weightCol="count", regParam=_PRIOR_STRENGTH / seen, standardization=False, maxIter=40, tol=1e-4
+                weightCol="count", regParam=_PRIOR_STRENGTH / seen, standardization=False, maxIter=25, tol=1e-4
             )
             regression = learner.fit(_hashed(examples))
         return cls(categories, prices, (positive + 1) / (seen + 2), regression)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell, cell_value
-from crosstally.functions.columns import any_of
+from crosstally.functions.columns import any_of, total
 from crosstally.functions.months import MONTH_COLUMNS
+from crosstally.operators.schemas import union_all
 
 # Where a stored row came from, by the name of that column in decoded sheets.
 LINEAGE = {"file_path": "_file_path", "file_seq": "_file_seq", "modified_at": "_modified_at", "row_no": "_row_no"}
@@ -23,7 +24,7 @@ MISFITS = "_misfits"
 # More distinct headers than fit one sheet means that data rows are being taken for headers.
 MAX_HEADERS = 16_384
 
-_SPARK_TYPES = {"number": T.DoubleType(), "boolean": T.BooleanType(), "date": T.TimestampNTZType()}
+_TYPES = {"number": T.DoubleType(), "boolean": T.BooleanType(), "date": T.TimestampNTZType()}
 
 
 def cell_rows(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -32,33 +33,39 @@ def cell_rows(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
     return cells.select(*carried, "column_name", "cell.*")
 
 
-def _cells_and_headers(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """`cell_rows`, plus a row without a cell for each header of a sound file, which has its ``position``."""
-    headers = F.transform("headers", lambda name, at: F.struct(name.alias("key"), at.alias("position")))
-    per_header = sheets.where(F.col("fault").isNull()).select(*carried, "cells", F.inline_outer(headers))
-    per_cell = per_header.select(*carried, "key", "position", F.explode_outer("cells").alias("header", "cell"))
-    named = per_cell.select(*carried, F.coalesce("header", "key").alias("column_name"), "position", "cell.*")
-    return named.where(F.col("column_name").isNotNull())
+def _count_cells(sheets: DataFrame, by: Sequence[str], kinds: Column, counted: Iterable[str]) -> DataFrame:
+    """Per group and header of a sound file: its leftmost ``position``, its ``cells``, and those of each counted kind.
 
-
-def _cell_counts() -> list[Column]:
-    kind = F.col("cell_type")
-    return [F.count(kind).alias("cells"), *(F.count_if(kind == name).alias(name) for name in _SPARK_TYPES)]
+    ``kinds`` gives the kind of each cell of a row. Most rows are alike in that, so they are counted before
+    they are split into cells.
+    """
+    shapes = sheets.where("row_no > 1").groupBy(*by, F.map_keys("cells").alias("column_name"), kinds.alias("kind"))
+    cells = shapes.count().select(*by, "count", F.inline(F.arrays_zip("column_name", "kind")))
+    headers = sheets.where("fault IS NULL").select(*by, F.posexplode("headers").alias("position", "column_name"))
+    return (
+        union_all([cells, headers])
+        .groupBy(*by, "column_name")
+        .agg(
+            F.min("position").alias("position"),
+            total("count").alias("cells"),
+            *(total(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in counted),
+        )
+    )
 
 
 def column_types_by_file(sheets: DataFrame) -> DataFrame:
     """The ``inferred_type`` of each column of each file, and the number of its non-null ``cells``."""
-    is_whole = (F.col("cell_type") == "number") & ~F.col("cell_text").contains(".")
-    seen = (
-        _cells_and_headers(sheets, ["feed", "file_path"])
-        .groupBy("feed", "file_path", "column_name")
-        .agg(*_cell_counts(), F.count_if(is_whole).alias("whole"))
-    )
+
+    def kind(decoded: Column) -> Column:
+        is_whole = (decoded["cell_type"] == "number") & ~decoded["cell_text"].contains(".")
+        return F.when(is_whole, "whole").otherwise(decoded["cell_type"])
+
+    seen = _count_cells(sheets, ["feed", "file_path"], F.transform(F.map_values("cells"), kind), ["whole", *_TYPES])
     cells = F.col("cells")
     inferred = (
         F.when(cells == 0, "empty")
         .when(cells == F.col("whole"), "long")
-        .when(cells == F.col("number"), "double")
+        .when(cells == F.col("whole") + F.col("number"), "double")
         .when(cells == F.col("boolean"), "boolean")
         .when(cells == F.col("date"), "timestamp")
         .otherwise("string")
@@ -80,18 +87,13 @@ def discover_columns(sheets: DataFrame) -> dict[str, dict[str, T.DataType]]:
 
     Numbers are always doubles, so that a month of whole amounts cannot block a later fraction.
     """
-    headers = (
-        _cells_and_headers(sheets, ["feed"])
-        .groupBy("feed", "column_name")
-        .agg(F.min("position").alias("position"), *_cell_counts())
-        .orderBy("position", "column_name")
-        .take(MAX_HEADERS + 1)
-    )
+    counts = _count_cells(sheets, ["feed"], F.map_values("cells")["cell_type"], _TYPES)
+    headers = counts.orderBy("position", "column_name").take(MAX_HEADERS + 1)
     if len(headers) > MAX_HEADERS:
         raise ValueError(f"The files have more than {MAX_HEADERS} distinct headers; is row 1 really the header?")
     found: dict[str, dict[str, T.DataType]] = {}
     for header in headers:
-        fitting = (data_type for kind, data_type in _SPARK_TYPES.items() if 0 < header[kind] == header.cells)
+        fitting = (data_type for kind, data_type in _TYPES.items() if 0 < header[kind] == header.cells)
         found.setdefault(header.feed, {})[header.column_name] = next(fitting, T.StringType())
     return found
 

@@ -170,6 +170,7 @@ def ingest_named_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE)
+    # Only the names are collected, as any folder listing does; executors open the files.
     names = snapshot.table("drop_files").orderBy("modified_at", "file_path").select("file_path")
     ingest.ingest_files(store, feeds, [row.file_path for row in names.collect()], folder=snapshot.restore_drop_folder())
     return _stored_rows(spark, feeds, store.history)

@@ -28,6 +28,9 @@ LEDGERS = (SETTLEMENTS, INVOICES)
 LOAD_ORDER = ("file_id", "row_no")
 SETTLEMENT_PAYLOAD = ("expense_status", "seller_id", "service", "dest_zone", "weight_g", "amount_cents", "remark")
 
+# The most that one batch of a stream reads, and so the most that a restart has to repeat.
+_BATCH_BYTES = 2**40
+
 _PLACE = "file_id long, row_no long, arrived_at timestamp_ntz"
 _PARCEL = "service string, dest_zone string, weight_g long, amount_cents long"
 _SETTLEMENT = f"expense_status string, seller_id long, {_PARCEL}, remark string"
@@ -69,7 +72,7 @@ class Snapshot:
         """`pending` as a stream of files. As a pattern, the path can also name a table that is a single file."""
         name = PENDING_TABLES[feed]
         pattern = paths.join(paths.literal(self.folder), "{" + name + ".parquet}")
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(pattern)
 
     def valid(self, feed: Feed) -> DataFrame:
         """The pending rows that pass validation."""

@@ -54,8 +54,8 @@ def spread(files: DataFrame) -> DataFrame:
     """Deal a listing out to tasks by the size of the files, where Spark would go by the size of their names."""
     count, size = files.agg(F.count("*"), total("size_bytes")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, math.ceil(size / _BYTES_PER_TASK)), cores * _MAX_TASKS_PER_CORE, count)
-    return files.repartition(max(tasks, 1), "file_path")
+    waves = min(math.ceil((size + 1) / (cores * _BYTES_PER_TASK)), _MAX_TASKS_PER_CORE)
+    return files.repartition(max(min(waves * cores, count), 1), "file_path")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
