@@ -17,6 +17,7 @@ from crosstally.functions.months import MONTH_COLUMNS
 from crosstally.functions.text import as_text
 from crosstally.operators.ordered_groups import SLICE_ROWS, OrderedGroups, following, overall, position, previous
 from crosstally.operators.schemas import union_all
+from crosstally.workspace import materialize
 
 
 def _packed(names: Sequence[str], alias: str) -> Column:
@@ -90,6 +91,25 @@ def find_shadowed(
     return shadowed.select(*columns(feed.keys), "_last.*", "master_month")
 
 
+def find_undone(
+    valid: DataFrame, resent: DataFrame, feed: Feed, load_order: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """The keys and months that would be stored with other values if the ``resent`` files were left out.
+
+    ``resent`` lists the copies by the first column of ``load_order``. ``winner`` is the copy's row and
+    ``undone`` the last row of the other files, each a struct of the load order and its ``values``.
+    """
+    # Written out, the list has a known size: Spark broadcasts it if it can, and otherwise splits a hot file.
+    copies = materialize(resent.select(column(load_order[0]), F.lit(True).alias("_resent")))
+    row = F.struct(*columns(load_order), _packed(payload, "values"))
+    return (
+        valid.join(copies, load_order[0], "left")
+        .groupBy(*columns([*feed.keys, *MONTH_COLUMNS]))
+        .agg(F.max(row).alias("winner"), F.max(F.when(F.col("_resent").isNull(), row)).alias("undone"))
+        .where(F.col("winner.values") != F.col("undone.values"))
+    )
+
+
 def versions(
     valid: DataFrame,
     feed: Feed,

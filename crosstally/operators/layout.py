@@ -22,6 +22,9 @@ FILE_BYTES = 128 * 1024 * 1024
 # Files shrink down to this share of their full size where that gives otherwise idle cores something to write.
 _SMALLEST_FILE = 1 / 200
 
+# With less than this for each core, starting a task per file would take longer than writing the files.
+_SMALLEST_TASK = 1 / 50
+
 Volumes = Mapping[Month, float]
 
 
@@ -30,13 +33,17 @@ def volumes_of(month_rows: Mapping[Month, int]) -> Volumes:
 
 
 def partition_into_files(rows: DataFrame, volumes: Volumes, spread_by: Column) -> DataFrame:
-    """Shuffle rows into one partition per file, numbered in ``_file``. ``volumes`` must cover all their months.
+    """Shuffle rows to the tasks that write their file, numbered in ``_file``. ``volumes`` must cover all their months.
 
     Rows of one month with an equal ``spread_by`` hash share a file, so they can be merged without a further shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    file_volume = min(1.0, max(_SMALLEST_FILE, sum(volumes.values()) / cores))
+    # Numbered from the largest month down, files are dealt out evenly where they have to share tasks.
+    volumes = dict(sorted(volumes.items(), key=lambda entry: entry[1], reverse=True))
+    per_core = sum(volumes.values()) / cores
+    file_volume = min(1.0, max(_SMALLEST_FILE, per_core))
     files = [max(1, math.ceil(volume / file_volume)) for volume in volumes.values()]
+    tasks = sum(files) if per_core > _SMALLEST_TASK else min(sum(files), cores)
     months = array_literal([year * 100 + month for year, month in volumes], "int")
 
     def own(values: list[int]) -> Column:
@@ -45,4 +52,4 @@ def partition_into_files(rows: DataFrame, volumes: Volumes, spread_by: Column) -
     number = own(list(itertools.accumulate(files))) - 1 - F.pmod(spread_by, own(files))
     unplanned = F.raise_error("A row falls in a month that was not counted; is the input different on each read?")
     numbered = rows.withColumn("_file", F.coalesce(number.cast("int"), unplanned))
-    return numbered.repartitionById(max(sum(files), 1), "_file")
+    return numbered.repartitionById(max(tasks, 1), "_file")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally.operators import corrections, statuses
 from crosstally.operators.consolidation import keep_last
+from crosstally.operators.extract_quality import file_fingerprints, repeated_files
 from crosstally.queries.definitions import with_terms
+from crosstally.queries.quality import RESENT_FILES_SQL
 from crosstally.queries.snapshot import LOAD_ORDER, SETTLEMENT_PAYLOAD, SETTLEMENTS, Snapshot
+from crosstally.workspace import checkpoint
 
 # A settlement's date is its month.
 _PERIOD = ["settled_on"]
@@ -86,6 +90,33 @@ SHADOWED_CORRECTIONS_SQL = with_terms("""
 """)
 
 
+def undone_corrections(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The harm that resent extracts would do: each correction that a later copy of an older file overwrites.
+
+    One row per key and month, with the file, status and amount of the ``correction`` and of the ``resent`` row.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    resent = repeated_files(checkpoint(file_fingerprints(snapshot.pending(SETTLEMENTS).drop("arrived_at"))))
+    undone = corrections.find_undone(snapshot.valid(SETTLEMENTS), resent, SETTLEMENTS, LOAD_ORDER, SETTLEMENT_PAYLOAD)
+    shown = {"file_id": "file_id", "status": "values.expense_status", "cents": "values.amount_cents"}
+    sides = {"correction": "undone", "resent": "winner"}
+    values = (F.col(f"{sides[side]}.{shown[name]}").alias(f"{side}_{name}") for side in sides for name in shown)
+    return undone.select("tracking_no", "year", "month", *values)
+
+
+UNDONE_CORRECTIONS_SQL = with_terms(f"""
+    SELECT tracking_no, year(settled_on)::INT AS year, month(settled_on)::INT AS month,
+           c.file_id AS correction_file_id, c.expense_status AS correction_status, c.amount_cents AS correction_cents,
+           w.file_id AS resent_file_id, w.expense_status AS resent_status, w.amount_cents AS resent_cents
+    FROM settlement_winners w JOIN (
+        SELECT * FROM valid_settlements
+        WHERE file_id NOT IN (SELECT file_id FROM ({RESENT_FILES_SQL}) WHERE feed = 'settlements')
+        QUALIFY row_number() OVER (PARTITION BY tracking_no, settled_on ORDER BY file_id DESC, row_no DESC) = 1
+    ) c USING (tracking_no, settled_on)
+    WHERE {" OR ".join(f"c.{name} IS DISTINCT FROM w.{name}" for name in SETTLEMENT_PAYLOAD)}
+""")
+
+
 def settlement_versions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The life of each key and month through the pending extracts, of which a load keeps only the end.
 

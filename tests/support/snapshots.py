@@ -86,8 +86,10 @@ def awkward_tables(seed=7):
 
     def pending(first_id, cells):
         files = {first_id + 3 * at: [cells() for _ in range(draw.randint(1, 30))] for at in range(12)}
-        original = files[first_id]
-        files |= {first_id + 90: original, first_id + 93: original, first_id + 96: original[::-1]}
+        # One file comes again in reverse, is corrected in part, and is then resent twice as it first was.
+        original = files[first_id] = [cells() for _ in range(20)]
+        files[first_id + 87] = [(*row[:2], *cells()[2:]) if at % 2 else row for at, row in enumerate(original)]
+        files |= {first_id + 84: original[::-1], first_id + 90: original, first_id + 93: original}
         arrival = {file_id: datetime(2026, 3, 1) + timedelta(days=7 * draw.randint(0, 6)) for file_id in files}
         rows = [(file, no, arrival[file], *row) for file, rows in files.items() for no, row in enumerate(rows, 2)]
         return draw.sample(rows, len(rows))

@@ -9,10 +9,10 @@ DEFINITIONS = {
     reports.run_saved_sql: reports.GAPS_BY_PERIOD_SQL,
     reports.sql_rows_per_feed: reports.ROWS_PER_FEED_SQL,
 } | {
-    getattr(module, name.removesuffix("_SQL").lower()): definition
+    query: getattr(module, f"{name.upper()}_SQL")
     for module in (reports, loading, drop_folder, quality, corrections, ledgers, matching, streams)
-    for name, definition in vars(module).items()
-    if name.endswith("_SQL") and name not in ("GAPS_BY_PERIOD_SQL", "ROWS_PER_FEED_SQL")
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
 }
 
 
