@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -25,6 +26,14 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def claim_name(wanted: str, taken: set[str]) -> str:
+    """``wanted``, or else it with the lowest free number, which joins ``taken``: a set of lower-cased names."""
+    candidates = itertools.chain([wanted], (f"{wanted}_{n}" for n in itertools.count(2)))
+    name = next(candidate for candidate in candidates if candidate.lower() not in taken)
+    taken.add(name.lower())
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

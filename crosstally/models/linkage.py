@@ -67,7 +67,7 @@ class PairProfile:
 
         settled, invoiced = both(settlements.feed.date, invoices.feed.date)
         agrees = [ours == theirs for ours, theirs in (both(name, name) for name in attributes)]
-        pairs = side_by_side(settlements, invoices).where(F.col("state") == MATCHED)
+        pairs = side_by_side(settlements, invoices).where(F.col("_state") == MATCHED)
         patterns = pairs.groupBy(month_number(invoiced) - month_number(settled), *agrees).count()
         agreements, delays = Counter(), Counter()
         for delay, *agreed, n in patterns.collect():

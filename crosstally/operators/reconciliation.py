@@ -27,7 +27,7 @@ NO_DIFFERENCE = "No Difference"
 
 def is_uncleared(status: Column) -> Column:
     """Any status but exactly `NO_DIFFERENCE`. An unknown status is not an all-clear."""
-    return ~status.eqNullSafe(NO_DIFFERENCE)
+    return ~status.cast("string").eqNullSafe(NO_DIFFERENCE)
 
 
 def _match_keys(view: FeedView, other: FeedView) -> dict[str, Column]:
@@ -50,7 +50,7 @@ def by_date(view: FeedView) -> DataFrame:
 
 
 def side_by_side(settlements: FeedView, invoices: FeedView) -> DataFrame:
-    """One row per key of either master: ``shipment_no``, ``state``, ``settlement.*`` and ``invoice.*``."""
+    """One row per key of either master: ``_key``, ``_state``, ``settlement.*`` and ``invoice.*``."""
     if not settlements.layer == invoices.layer == MASTER:
         raise ValueError("Only masters can be laid side by side: repeated keys would multiply")
     ours, theirs = _match_keys(settlements, invoices), _match_keys(invoices, settlements)
@@ -61,7 +61,7 @@ def side_by_side(settlements: FeedView, invoices: FeedView) -> DataFrame:
         .when(F.col("_settled").isNull(), INVOICE_ONLY)
         .otherwise(MATCHED)
     )
-    return left.join(right, list(ours), "full").withColumns({"shipment_no": F.concat_ws("|", *ours), "state": state})
+    return left.join(right, list(ours), "full").withColumns({"_key": F.concat_ws("|", *ours), "_state": state})
 
 
 def label_gaps(settlement_gaps: FeedView, invoice_gaps: FeedView, carried: Sequence[str] = ()) -> DataFrame:
@@ -91,10 +91,10 @@ def gap_rows(settlements: FeedView, invoices: FeedView, carried: Sequence[str] =
         sides = [("settlement", settlements, ours), ("invoice", invoices, theirs)]
         return F.coalesce(*(f"{side}.{quoted(name)}" for side, view, name in sides if name in view.rows.columns))
 
-    gaps = side_by_side(settlements, invoices).where(F.col("state") != MATCHED)
+    gaps = side_by_side(settlements, invoices).where(F.col("_state") != MATCHED)
     narrowed = gaps.select(
-        F.col("state").alias("gap"),
-        "shipment_no",
+        F.col("_state").alias("gap"),
+        F.col("_key").alias("shipment_no"),
         either(settlements.feed.date, invoices.feed.date).alias("business_date"),
         *(either(name, name).alias(name) for name in carried),
     )
@@ -110,8 +110,8 @@ def ledger(settlements: FeedView, invoices: FeedView) -> DataFrame:
     """Both sides of every shipment in one row, with the money between them."""
     settled, invoiced = F.col("settlement.amount_cents"), F.col("invoice.amount_cents")
     return side_by_side(settlements, invoices).select(
-        "shipment_no",
-        "state",
+        F.col("_key").alias("shipment_no"),
+        F.col("_state").alias("state"),
         F.col(f"settlement.{quoted(settlements.feed.date)}").alias("settled_on"),
         "settlement.expense_status",
         settled.alias("settled_cents"),

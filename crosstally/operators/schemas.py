@@ -32,7 +32,8 @@ def extended(stored: StructType, incoming: StructType) -> StructType:
 def conform(rows: DataFrame, stored: StructType) -> DataFrame:
     """Give incoming columns the types that are already stored, so that all months stay readable together.
 
-    A value that the stored type cannot hold fails the job with the name of its column.
+    A value that the stored type cannot hold fails the job with the name of its column. A new column
+    of untyped nulls, which no file can hold, becomes text.
     """
     stored_types = {field.name.lower(): field.dataType for field in stored}
     converted = {}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,9 @@ from pyspark.sql import types as T
 
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell, cell_value
-from crosstally.functions.columns import any_of, total
-from crosstally.functions.months import MONTH_COLUMNS
+from crosstally.functions.columns import any_of, claim_name, total
 from crosstally.operators.schemas import union_all
+from crosstally.operators.validation import RESERVED_COLUMNS
 
 # Where a stored row came from, by the name of that column in decoded sheets.
 LINEAGE = {"file_path": "_file_path", "file_seq": "_file_seq", "modified_at": "_modified_at", "row_no": "_row_no"}
@@ -106,7 +105,7 @@ def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: Sequence[T
     configured headers choose first.
     """
     known = {field.metadata.get("header", field.name): field for field in stored}
-    reserved = {*MONTH_COLUMNS, *LINEAGE.values(), MISFITS}
+    reserved = {*RESERVED_COLUMNS, *LINEAGE.values(), MISFITS}
     taken = {name.lower() for name in (*reserved, *feed.required_columns, feed.date)}
     taken |= {field.name.lower() for field in stored}
     fields = {}
@@ -116,10 +115,7 @@ def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: Sequence[T
         elif header in known and known[header].name not in (*reserved, feed.date):
             name, data_type = known[header].name, known[header].dataType
         else:
-            candidates = itertools.chain([header], (f"{header}_{n}" for n in itertools.count(2)))
-            name = next(candidate for candidate in candidates if candidate.lower() not in taken)
-            taken.add(name.lower())
-            declared = feed.column_types.get(header)
+            name, declared = claim_name(header, taken), feed.column_types.get(header)
             data_type = T.DataType.fromDDL(declared) if declared else found[header]
         fields[header] = T.StructField(name, data_type, metadata={"header": header})
     return T.StructType([fields[header] for header in dict.fromkeys([*found, *fields])])

@@ -16,6 +16,9 @@ from crosstally.functions.text import is_floating
 NULL_KEY = "null_key"
 BAD_DATE = "bad_date"
 
+# The columns that a load adds to its rows, for good or while it works.
+RESERVED_COLUMNS = (*MONTH_COLUMNS, "_rank", "_origin", "_file")
+
 
 class MissingColumnsError(ValueError):
     """An extract lacks one of its feed's key or date columns."""
@@ -61,7 +64,7 @@ def valid_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows with a whole key and a readable date: the date parsed, ``year`` and ``month`` added."""
     parsed = rows.where(~lacks_key(rows, feed)).withColumn(feed.date_column, evaluated_once(business_date(rows, feed)))
     dated = parsed.withColumnRenamed(feed.date_column, feed.date).where(column(feed.date).isNotNull())
-    if reserved := [name for name in dated.columns if name.lower() in MONTH_COLUMNS]:
+    if reserved := [name for name in dated.columns if name.lower() in RESERVED_COLUMNS]:
         raise ValueError(f"The names {reserved} are reserved; rename them or set the feed's parsed_date_column")
     return with_month(dated, feed.date)
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from crosstally.functions.columns import column, columns
+from crosstally.functions.columns import claim_name, column, columns
 from crosstally.functions.dates import run_stamp
+from crosstally.operators.schemas import conform
 from crosstally.sources import paths
 from crosstally.sources.workbooks import gather_sections, read_workbooks, write_workbooks
 from crosstally.workspace import checkpoint
@@ -108,7 +109,12 @@ class ReportWriter:
             raise ValueError(f"Unknown report format {self.file_format!r}; choose one of {FORMATS}")
 
     def write(self, name: str, result: DataFrame, section: str | None = None) -> Report:
-        """Write a result as the report ``name``. Giving ``section`` overrides the choice of layout."""
+        """Write a result as the report ``name``. Giving ``section`` overrides the choice of layout.
+
+        Repeated column names, as from ``SELECT *`` over a join, are numbered.
+        """
+        taken: set[str] = set()
+        result = conform(result.toDF(*(claim_name(label, taken) for label in result.columns)), StructType())
         path = paths.join(self.folder, f"{name}_{run_stamp(self.run_time)}")
         layout = [label for label in (self.period_column, self.gap_column) if label in result.columns]
         if section is None and layout and len(result.columns) > 1:

@@ -125,8 +125,8 @@ def gather_sections(rows: DataFrame, section: str | None) -> DataFrame:
     """Within each partition, bring the rows of a section together without changing their order."""
     if section is None:
         return rows
-    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-    return numbered.sortWithinPartitions(column(section), "_position").drop("_position")
+    numbered = rows.withColumn("_place_in_result", F.monotonically_increasing_id())
+    return numbered.sortWithinPartitions(column(section), "_place_in_result").drop("_place_in_result")
 
 
 def _decode(requests: DataFrame, carried: list[str], options: xlsx_reader.Options) -> DataFrame:

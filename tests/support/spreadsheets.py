@@ -5,6 +5,7 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_uppercase
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
@@ -56,8 +57,9 @@ def rows_xml(rows):
             return f'<c r="{place}" s="1"><v>{(value - DAY_ZERO) / timedelta(days=1)}</v></c>'
         return "" if value is None else f'<c r="{place}"><v>{value}</v></c>'
 
+    letters = [first + second for first in ("", *ascii_uppercase) for second in ascii_uppercase]
     return "".join(
-        f'<row r="{row_no}">{"".join(cell(f"{chr(65 + at)}{row_no}", value) for at, value in enumerate(row))}</row>'
+        f'<row r="{row_no}">{"".join(cell(f"{column}{row_no}", value) for column, value in zip(letters, row))}</row>'
         for row_no, row in enumerate(rows, 1)
     )
 

@@ -86,6 +86,14 @@ def test_headers_that_clash_keep_their_own_columns_from_run_to_run(store, folder
     assert master(store, "Amount", "amount_2", "Month_2") == expected
 
 
+def test_a_wide_sheet_keeps_every_column_even_those_named_like_working_columns(store, folder):
+    headers = ["_rank", "_file", *(f"Fee {n}" for n in range(150))]
+    cells = [["No", "Date", *headers], [1, "15-03-2026", *range(len(headers))]]
+    (folder / "invoices.xlsx").write_bytes(workbook(cells))
+    ingest_folder(store, [FEED], str(folder))
+    assert master(store, "_rank_2", "_file_2", *headers[2:]) == [tuple(range(len(headers)))]
+
+
 def test_named_files_apply_in_the_order_given(store, folder):
     for name in "ab":
         drop(folder, f"{name} invoices.old", name)

@@ -137,6 +137,13 @@ def test_awkward_values_and_a_null_section_survive_every_format(spark, tmp_path,
     assert bag(ReportWriter(str(tmp_path), file_format).write("all", rows).rows.read()) == bag(values)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet", "xlsx"])
+def test_a_join_with_repeated_column_names_and_a_bare_null_can_be_reported(closed, tmp_path, file_format):
+    statement = "SELECT *, NULL AS note FROM settlements JOIN invoices ON tracking_no = waybill_no"
+    rows = ReportWriter(str(tmp_path), file_format).write("matches", run_sql(closed, LEDGERS, statement)).rows.read()
+    assert sorted(tuples(rows.select("month", "month_2", "note"))) == [(1, 3, None), (3, 4, None)]
+
+
 def test_period_goes_before_gap_and_adds_a_summary(spark, writer):
     rows = frame(spark, "period string, gap string, key int", [("03", "x", 1), ("03", "x", 2), (None, "y", 3)])
     by_period = writer.write("both", rows)
@@ -167,7 +174,7 @@ def test_a_report_is_never_overwritten(spark, tmp_path, file_format):
 @pytest.mark.parametrize("layer", [MASTER, HISTORY])
 def test_composite_keys_match_part_by_part_and_numbers_as_text(spark, layer):
     def view(schema, keys):
-        rows = frame(spark, f"{schema}, at timestamp_ntz", [(*key, RUN_TIME) for key in keys])
+        rows = frame(spark, f"{schema}, at timestamp_ntz, State string", [(*key, RUN_TIME, "Ohio") for key in keys])
         return FeedView(Feed("side", ["a", "b"], "at"), rows, layer)
 
     numeric = view("a double, b string", [(12345678901.0, "x"), (7.0, "x"), (1.0, "2|3")])
