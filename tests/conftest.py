@@ -30,12 +30,18 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def snapshot_folders(tmp_path_factory):
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def snapshot_folders(tmp_path_factory, data_dir):
     """Snapshots by name: two generated ones, one full of awkward values and one without rows."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "small": str(generated / "sf0.001"),
-        "medium": str(generated / "sf0.01"),
+        "small": str(data_dir / "sf0.001"),
+        "medium": str(data_dir / "sf0.01"),
         "awkward": snapshots.write(tmp_path_factory.mktemp("awkward"), snapshots.awkward_tables()),
         "empty": snapshots.write(tmp_path_factory.mktemp("empty"), {"feeds": snapshots.FEEDS}),
     }
