@@ -91,10 +91,11 @@ class Buckets:
         return _wrap(records.append_column("target", pa.array(targets)), self._strides()[0])
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-        """The records of one or more parcels."""
+        """The records of some parcels, if any."""
         schema, inflater = self.schema.append(pa.field("target", pa.int32())), zstandard.ZstdDecompressor()
         contents = zip(parcels["n"].to_pylist(), parcels["parcel"].to_pylist())
-        return pa.concat_batches([_decode(schema, n, inflater.decompress(parcel)) for n, parcel in contents])
+        batches = [_decode(schema, n, inflater.decompress(parcel)) for n, parcel in contents]
+        return pa.concat_batches(batches or [pa.RecordBatch.from_pylist([], schema)])
 
     def _strides(self) -> list[int]:
         """How many neighbouring buckets share a parcel on each hop."""

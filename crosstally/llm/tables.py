@@ -9,11 +9,11 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.functions.columns import claim_name, column, columns, total
+from crosstally.functions.columns import claim_name, column, columns, row_hash, total
 from crosstally.session import temporary_settings
 from crosstally.sources import paths
 from crosstally.workspace import scratch_folder, write_table
@@ -26,12 +26,13 @@ Keep = Callable[[DataFrame], DataFrame]
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text, empty if it is null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts, with one byte for the end of each."""
-    return documents.agg(total(F.octet_length(whole_text()) + 1)).first()[0]
+    return documents.agg(total(F.octet_length(F.col("text").cast("string"))) + F.count("*")).first()[0]
 
 
 def free_name(rows: DataFrame, wanted: str) -> str:
@@ -55,12 +56,12 @@ def with_computed(
 
     Only the inputs leave the JVM, so other columns may have any name and type.
     """
+    fields, result = StructType.fromDDL(schema), free_name(rows, "_computed")
 
     def apply(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in compute(map(pa.RecordBatch.from_struct_array, structs)):
-            yield batch.to_struct_array()
+            yield batch.rename_columns(fields.names).to_struct_array()
 
-    fields, result = StructType.fromDDL(schema), free_name(rows, "_computed")
     # Spark would copy a deterministic function into every filter on its results, and run it once more there.
     computed = rows.withColumn(result, F.arrow_udf(apply, fields).asNondeterministic()(F.struct(*inputs)))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
@@ -82,6 +83,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: write_table(rows, paths.join(folder, str(next(numbers))))
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows with one ``doc_id``, that with the greatest ``text``. Texts are shuffled only if some id is repeated."""
+    if documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").isEmpty():
+        return documents
+    rank = free_name(documents, "_rank")
+    best_first = Window.partitionBy("doc_id").orderBy(F.desc("text"), row_hash(documents.schema))
+    ranked = documents.where("doc_id IS NOT NULL").withColumn(rank, F.row_number().over(best_first))
+    return ranked.where(F.col(rank) == 1).drop(rank).union(documents.where("doc_id IS NULL"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, names: Sequence[str], max_examples: int) -> DataFrame:
     """The distinct texts of at most ``max_examples`` labelled documents, drawn by a hash of their id.
 

@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crosstally.llm.ragged import as_binary, bytes_of
@@ -34,7 +33,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, *, parse_special_tokens:
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encode = partial(_encode, definition, _splits_at_words(json.loads(definition)), parse_special_tokens)
-    return with_computed(documents, [F.make_valid_utf8(whole_text()).alias("text")], encode, "token_ids binary")
+    return with_computed(documents, [whole_text()], encode, "token_ids binary")
 
 
 def _splits_at_words(definition: dict) -> bool:

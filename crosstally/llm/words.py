@@ -48,8 +48,9 @@ class Words:
     counts: np.ndarray
 
     @classmethod
-    def split(cls, texts: pa.Array) -> Words:
-        lists = split_words(texts)
+    def split(cls, texts: pa.Array, lower: bool = False) -> Words:
+        """With ``lower``, A-Z are put in lower case first."""
+        lists = split_words(pc.ascii_lower(texts) if lower else texts)
         encoded = lists.flatten().dictionary_encode()
         counts = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
