@@ -7,9 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+from crosstally.llm.logistic import sigmoid
 
 
 @dataclass(frozen=True)
