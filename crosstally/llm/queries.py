@@ -8,12 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm import warc
+from crosstally.llm.context_model import ContextModel
+from crosstally.llm.jaccard import jaccard_join
+from crosstally.llm.neighbours import top_inner_products
 from crosstally.llm.packing import pack_documents
 from crosstally.llm.quality import COUNTS, QualityFilter
+from crosstally.llm.segmentations import sample_segmentations
 from crosstally.llm.substrings import remove_repeated_windows
+from crosstally.llm.toxicity import fit_toxicity, flag_toxic
+from crosstally.llm.unigrams import UnigramModel
 from crosstally.sources import paths
 from crosstally.workspace import materialize, new_folder, scratch_folder
 
+# Each document's words as they are, and with A-Z in lower case.
+_WORDS_SQL = r"""
+worded AS MATERIALIZED (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [translate(w, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR w IN words] AS lowered,
+           row_number() OVER () AS row_no
+    FROM documents
+)"""
+
 
 def corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(paths.literal(paths.join(corpus_dir, f"{name}.parquet")))
@@ -49,6 +64,14 @@ def archive_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True).select("page_id", *payload, "record_type", "refers_to")
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+       if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT *, min(page_id) OVER (PARTITION BY html) AS first_id FROM pages)
+"""
+
+
 def dedupe_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Remove the windows of 13 words that an earlier document has.
 
@@ -59,6 +82,120 @@ def dedupe_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+KEPT_WORDS_SQL = f"""
+WITH {_WORDS_SQL},
+places AS (SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM places
+),
+judged AS (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeated FROM windows),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+),
+kept AS (SELECT row_no, list(word ORDER BY place) AS rest FROM covered WHERE removed IS NOT TRUE GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(len(rest), 0) AS n_removed,
+       sha256(coalesce(array_to_string(rest, ' '), '')) AS kept_sha256
+FROM worded LEFT JOIN kept USING (row_no)
+"""
+
+
+def sample_subwords(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Three distinct SentencePiece segmentations of each document, drawn without replacement and seeded by its id.
+
+    One row per ``sample``: its ``ids``, ``log_prob`` and ``log_inclusion``, and whether decoding gave the text back.
+    """
+    documents = corpus_table(spark, corpus_dir, "documents")
+    sampled = sample_segmentations(documents, tokenizer_file("piece_bpe_32k.model", tokenizer_dir), samples=3)
+    numbered = sampled.select("doc_id", "round_trip", F.posexplode("samples").alias("sample", "drawn"))
+    return numbered.select("doc_id", "sample", "drawn.*", "round_trip")
+
+
+def search_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five highest inner products of every vector whose id is divisible by 50, with components in 256ths."""
+    embeddings = corpus_table(spark, corpus_dir, "embeddings")
+    finite = embeddings.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    vectors = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, max([floor(256 * x::DOUBLE) FOR x IN embedding]) AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) GROUP BY vec_id
+), scored AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.v, d.v)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def score_language(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing (``score``) and by word counts alone (``base_score``).
+
+    Both models learn from six documents in seven; the others are ``held_out``.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2).alias("held_out")
+    documents = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text", held_out)
+    training = documents.where("NOT held_out")
+    baseline = UnigramModel.fit(training)
+    scored = baseline.score(ContextModel.fit(training).score(documents))
+    train_tokens = F.lit(baseline.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte")
+
+
+# DuckDB has no crc32 of its own, so the connection has to define it.
+UNIGRAM_SCORES_SQL = f"""
+WITH {_WORDS_SQL},
+tokens AS (
+    SELECT row_no, doc_id, coalesce(crc32(doc_id::VARCHAR) % 7 = 2, false) AS held_out, unnest(lowered || ['']) AS token
+    FROM worded
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM totals, tokens LEFT JOIN counts USING (token) GROUP BY row_no, doc_id, held_out, n
+"""
+
+
+def judge_toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probabilities of insult, contempt and toxicity, by a chain fitted to the toxicity labels."""
+    documents = corpus_table(spark, corpus_dir, "documents")
+    chain = fit_toxicity(documents, corpus_table(spark, corpus_dir, "labels"))
+    return flag_toxic(documents.select("doc_id", "text"), chain).drop("text")
+
+
+def group_near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and its component among those that are at least 85% alike."""
+    joined = jaccard_join(corpus_table(spark, corpus_dir, "documents"), shingle_words=4, threshold=0.85)
+    return joined.members.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE {_WORDS_SQL},
+chosen AS (SELECT doc_id, arg_max(lowered, whole) AS lowered FROM worded WHERE doc_id IS NOT NULL GROUP BY doc_id),
+places AS (SELECT doc_id, len(lowered) AS n, unnest(lowered) AS word, generate_subscripts(lowered, 1) AS place FROM chosen),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM places QUALIFY place <= greatest(n - 3, 1)
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM chosen LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = one
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def judge_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's counts and quality score, and whether it is ``kept``, by trees fitted to the quality labels."""
     documents = corpus_table(spark, corpus_dir, "documents")
@@ -66,6 +203,27 @@ def judge_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
 
 
+QUALITY_COUNTS_SQL = rf"""
+WITH {_WORDS_SQL},
+places AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM places
+),
+judged AS (SELECT *, count(*) OVER (PARTITION BY row_no, run) > 1 AS repeated FROM windows),
+covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS inside FROM judged),
+sums AS (SELECT row_no, sum(length(word)) AS chars, count_if(inside) AS repeats FROM covered GROUP BY row_no),
+lined AS (
+    SELECT *, [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM worded
+)
+SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeats, 0)::BIGINT AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM lined LEFT JOIN sums USING (row_no)
+"""
+
+
 def pack_sequences(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens. One row per piece, with the CRC-32 of its ids."""
     documents = corpus_table(spark, corpus_dir, "documents")
