@@ -27,11 +27,7 @@ from crosstally.workspace import checkpoint, materialize
 # What may be left of a damaged key: all its letters and digits, one half of them, or nothing.
 CLUES = ("whole_key", "first_half", "second_half", "no_key")
 
-# Rarer ways of agreeing count as agreeing in nothing.
-_MIN_AGREEMENT_SHARE = 0.02
-
 _MEETING = ["cell", "settled_at", "invoiced_at"]
-_ESTIMATION_STEPS = 10
 _ESTIMATION_TOLERANCE = 1e-3
 
 
@@ -75,9 +71,9 @@ class PairProfile:
             delays[delay] += n
         seen = delays.total()
         shares = {names: n / seen for names, n in sorted(agreements.items())}
-        common = {names: share for names, share in shares.items() if names and share >= _MIN_AGREEMENT_SHARE}
-        common[()] = max(1 - sum(common.values()), 1 / (seen + 1))
-        return cls(common, {delay: n / seen for delay, n in sorted(delays.items())} or {0: 1.0})
+        # A pair that agrees in nothing stays possible, even if none was seen.
+        shares.setdefault((), 1 / (seen + 1))
+        return cls(shares, {delay: n / seen for delay, n in sorted(delays.items())} or {0: 1.0})
 
     @property
     def rules(self) -> list[Rule]:
@@ -192,10 +188,9 @@ def _attendance(entries: DataFrame, meetings: DataFrame) -> DataFrame:
 def _estimate_prior(evidence: DataFrame, settlements: int) -> dict[str, float]:
     """The share of unmatched settlements that have a partner with each clue, by expectation-maximisation."""
     prior = dict.fromkeys(CLUES, 0.05)
-    for _ in range(_ESTIMATION_STEPS):
+    while True:
         all_outcomes = (1 - sum(prior.values())) + _mixture(prior)
         expected = evidence.agg(*(total(F.col(clue) * prior[clue] / all_outcomes) for clue in CLUES)).first()
         before, prior = prior, {clue: (n + 1) / (settlements + len(CLUES) + 1) for clue, n in zip(CLUES, expected)}
         if all(abs(prior[clue] - before[clue]) < _ESTIMATION_TOLERANCE for clue in CLUES):
-            break
-    return prior
+            return prior

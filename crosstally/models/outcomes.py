@@ -2,76 +2,88 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.columns import total
-from crosstally.models.pricing import PriceModel, level, log_weight
-from crosstally.workspace import checkpoint
+from crosstally.models.pricing import PriceModel, level, log_weight, look_up
+from crosstally.workspace import checkpoint, materialize
 
-_HASHED_FEATURES = 2**15
+# Each value of a trait counts as having this many more rows at the base rate, which keeps rare ones near it.
+_PRIOR_ROWS = 20.0
 
-# The strength of the prior that a trait has no effect. It keeps sellers with few rows near the average.
-_PRIOR_STRENGTH = 20.0
-
-# An amount's distance from the usual price is measured in steps of about 7%, up to a factor of about two.
+# An amount's distance from the usual price is measured in steps that start at this share and widen without end.
 _DEVIATION_STEP = 0.07
-_DEVIATION_STEPS = 10
+_STEPS_PER_WIDENING = 5
+
+# The regression ends on its tolerance alone.
+_ANY_NUMBER = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class OutcomeModel:
     """Logistic regression on a row's traits: its categories, weight band and distance from the usual price.
 
-    Traits are hashed, so there is no vocabulary of sellers to collect or join, and null or unseen values
-    need no special case.
+    A trait enters as the smoothed rate of the outcome among the rows that share its value. The counts behind that are
+    a table with a row for every value, so each of any number of sellers has a rate of its own.
     """
 
     categories: Sequence[str]
     prices: PriceModel
+    counts: DataFrame
     base_rate: float
-    regression: LogisticRegressionModel | None
+    intercept: float
+    weights: Sequence[float]
 
     @classmethod
     def fit(cls, rows: DataFrame, outcome: str, categories: Sequence[str], prices: PriceModel) -> OutcomeModel:
-        """Learn the boolean column ``outcome`` from all rows. Rows with equal traits become one weighted row."""
-        label = F.col(outcome).cast("double").alias("label")
-        examples = checkpoint(rows.groupBy(_traits(categories, prices).alias("_traits"), label).count())
-        seen, positive = examples.agg(total("count"), total(F.col("count") * F.col("label"))).first()
-        regression = None
-        if 0 < positive < seen:
-            learner = LogisticRegression(
-                weightCol="count", regParam=_PRIOR_STRENGTH / seen, standardization=False, maxIter=25, tol=1e-4
-            )
-            regression = learner.fit(_hashed(examples))
-        return cls(categories, prices, (positive + 1) / (seen + 2), regression)
+        """Learn the boolean column ``outcome`` from all rows. Rows with equal traits become one weighted row.
+
+        A row is left out of the rates that it is trained on, or rare values would seem to foretell their outcome.
+        """
+        traits, label = _traits(categories), F.col(outcome).cast("int").alias("label")
+        examples = checkpoint(prices.price(rows).groupBy(F.array(*traits).alias("traits"), label).count())
+        tallies = total("count").alias("seen"), total(F.col("count") * F.col("label")).alias("positive")
+        per_value = examples.select("count", "label", F.posexplode("traits").alias("term", "value"))
+        counts = materialize(per_value.groupBy("term", "value").agg(*tallies))
+        seen, positive = examples.agg(*tallies).first()
+        base_rate = (positive + 1) / (seen + 2)
+        if not 0 < positive < seen:
+            return cls(categories, prices, counts, base_rate, math.log(base_rate / (1 - base_rate)), [])
+        found = look_up(examples, [F.col("traits")[term] for term in range(len(traits))], counts, "_counts")
+        features = F.array(*(_lift(term, base_rate, left_out=F.col("label")) for term in range(len(traits))))
+        learner = LogisticRegression(
+            weightCol="count", regParam=_PRIOR_ROWS / seen, standardization=False, maxIter=_ANY_NUMBER, tol=1e-4
+        )
+        fitted = learner.fit(checkpoint(found.select(array_to_vector(features).alias("features"), "label", "count")))
+        return cls(categories, prices, counts, base_rate, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance of the outcome as the column ``name``. If only one outcome was seen, it is the base rate."""
-        if self.regression is None:
-            return rows.withColumn(name, F.lit(self.base_rate))
-        packed = rows.select(F.struct("*").alias("_row"), _traits(self.categories, self.prices).alias("_traits"))
-        scored = self.regression.transform(_hashed(packed))
-        return scored.select("_row.*", vector_to_array("probability")[1].alias(name))
+        found = look_up(self.prices.price(rows), _traits(self.categories), self.counts, "_counts")
+        lifts = (weight * _lift(term, self.base_rate) for term, weight in enumerate(self.weights))
+        chance = 1 / (1 + F.exp(-sum(lifts, F.lit(self.intercept))))
+        return found.withColumn(name, chance).drop("_counts", "expected_cents")
 
 
-def _traits(categories: Sequence[str], prices: PriceModel) -> Column:
+def _traits(categories: Sequence[str]) -> list[Column]:
     amount = F.col("amount_cents")
-    steps = F.log(F.abs(amount) / prices.expected_cents) / _DEVIATION_STEP
-    deviation = F.width_bucket(steps, F.lit(-_DEVIATION_STEPS), F.lit(_DEVIATION_STEPS), 2 * _DEVIATION_STEPS)
-    traits = {name: [level(name)] for name in categories}
-    traits["weight"] = [F.floor(log_weight())]
-    traits["credit"] = [amount < 0]
+    steps = F.log(F.abs(amount.cast("double")) / F.col("expected_cents")) / _DEVIATION_STEP
+    deviation = F.floor(_STEPS_PER_WIDENING * F.asinh(steps / _STEPS_PER_WIDENING))
     # Without a weight the usual price is a guess, and the distance from it means less.
-    traits["deviation"] = [deviation, log_weight().isNull()]
-    return F.array(*(F.concat_ws(":", F.lit(name), *parts) for name, parts in traits.items()))
+    others = [[F.floor(log_weight())], [amount < 0], [deviation, log_weight().isNull()]]
+    return [*map(level, categories), *(F.concat_ws(":", *parts) for parts in others)]
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="_traits", outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+def _lift(term: int, base_rate: float, left_out: Column | None = None) -> Column:
+    """How far the log odds of a trait's value lie above those of the base rate; 0 for a value never seen."""
+    seen, positive = (F.zeroifnull(F.col("_counts")[term][name]) for name in ("seen", "positive"))
+    if left_out is not None:
+        seen, positive = seen - 1, positive - left_out
+    return F.log((positive / base_rate + _PRIOR_ROWS) / ((seen - positive) / (1 - base_rate) + _PRIOR_ROWS))

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import array_literal
-from crosstally.operators.consolidation import top_per_group
-from crosstally.workspace import checkpoint
-
-# The price curve bends at these weights, as powers of two in grams: 64 g to 16 kg. It is flat beyond 128 kg.
-_WEIGHT_KNOTS = (0, 6, 8, 10, 12, 14)
-_HEAVIEST = 17
+from crosstally.functions.columns import array_literal, columns
+from crosstally.workspace import checkpoint, materialize
 
 _BANDS_PER_DOUBLING = 4
 
-# A category's rarer values share one level, which bounds the model however many values there are.
-_MAX_LEVELS = 48
+# Each value counts as having this many more rows at the usual price, which keeps rare ones near the average.
+_PRIOR_ROWS = 0.5
+
+# Fitting ends when a round over all terms moves log prices by less than this, as a root mean square.
+_TOLERANCE = 0.005
 
 
 def level(name: str) -> Column:
@@ -36,91 +32,105 @@ def log_weight() -> Column:
     return F.log2(F.col("weight_g"))
 
 
+def look_up(rows: DataFrame, values: Sequence[Column], table: DataFrame, name: str) -> DataFrame:
+    """Add an array with the row of ``table`` for each of the values, or null. Its ``term`` is the value's position.
+
+    The table has a row for every value seen. Spark broadcasts the part for a term only if it turns out small.
+    """
+    found = [f"{name}_{term}" for term in range(len(values))]
+    for term, (value, entry) in enumerate(zip(values, found)):
+        entries = table.where(F.col("term") == term).select(F.struct("*").alias(entry))
+        rows = rows.join(entries, value == F.col(entry)["value"], "left")
+    return rows.withColumn(name, F.array(*found)).drop(*found)
+
+
 @dataclass(frozen=True)
 class PriceModel:
-    """A tariff: a curve over weight for each value of the first category, times a factor for each of the others.
+    """A tariff: a curve over weight, times a factor for each value of each category.
 
-    Prices are fitted as logarithms, so errors are relative and a few tenfold overcharges barely move the fit.
+    The first category also has a factor for each weight band, and so curves of its own. Prices are fitted as
+    logarithms, so errors are relative and a few tenfold overcharges barely move the fit.
+
+    Attributes:
+        curve: The log price at each quarter doubling from one gram. It is flat beyond the weights learned from.
+        effects: The log factor of every ``value`` of each ``term``, however many there are.
     """
 
-    levels: Mapping[str, list[str]]
-    coefficients: Sequence[list[float]]
-    intercept: float
-    log_price_range: tuple[float, float]
+    categories: Sequence[str]
+    curve: list[float]
+    weightless: float
+    effects: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, categories: Sequence[str]) -> PriceModel:
         """Learn from all rows with a positive ``amount_cents``.
 
-        They are first averaged per category values and narrow weight band, so that one pre-aggregated
-        shuffle is all the work that grows with the data. Weighted least squares runs on those cells.
+        They are first averaged per category values and narrow weight band, in one pre-aggregated shuffle.
         """
-        priced = rows.where(F.col("amount_cents") > 0).withColumn("label", F.log("amount_cents"))
+        band = F.floor(log_weight() * _BANDS_PER_DOUBLING).alias("band")
         cells = checkpoint(
-            priced.groupBy(*categories, F.floor(log_weight() * _BANDS_PER_DOUBLING)).agg(
-                F.count("*").alias("n"), F.avg("weight_g").alias("weight_g"), F.avg("label").alias("label")
-            )
-        )
-        common = _common_values(cells, categories)
-        if not common:
-            return cls({}, [], 0.0, (0.0, 0.0))
-        levels = {name: [row.value for row in common if row.category == name] for name in categories}
-        terms, slots = _terms(levels), _slots(levels)
-        features = F.concat(*(_one_hot(slots[name], len(levels[name]) + 1, factor) for name, factor in terms))
-        regression = LinearRegression(weightCol="n", solver="normal", regParam=1e-5)
-        fitted = regression.fit(cells.select(array_to_vector(features).alias("features"), "label", "n"))
-
-        ends = np.cumsum([len(levels[name]) + 1 for name, _ in terms])
-        coefficients = [part.tolist() for part in np.split(fitted.coefficients.toArray(), ends[:-1])]
-        for (name, _), per_slot in zip(terms, coefficients):
-            if len(levels[name]) < _MAX_LEVELS:
-                # No row taught the shared level, so a value never seen is priced as the average one.
-                per_slot[0] = float(np.average(per_slot[1:], weights=[row.n for row in common if row.category == name]))
-        price_range = (min(row.low for row in common), max(row.high for row in common))
-        return cls(levels, coefficients, fitted.intercept, price_range)
-
-    @cached_property
-    def expected_cents(self) -> Column:
-        """A row's usual price, as a plain expression. It never leaves the range of the prices learned from."""
-        slots = _slots(self.levels)
-        effects = (
-            F.get(array_literal(per_slot, "double"), slots[name]) * factor
-            for (name, factor), per_slot in zip(_terms(self.levels), self.coefficients)
+            rows.where(F.col("amount_cents") > 0)
+            .groupBy(*columns(categories), band)
+            .agg(F.count("*").alias("n"), F.avg("weight_g").alias("weight_g"), F.avg(F.log("amount_cents")).alias("label"))
         )
-        low, high = self.log_price_range
-        return F.exp(F.greatest(F.lit(low), F.least(F.lit(high), sum(effects, F.lit(self.intercept)))))
-
-
-def _common_values(cells: DataFrame, categories: Sequence[str]) -> list[Row]:
-    """The values of each category that get a level of their own, with their rows and range of log prices."""
-    values = F.create_map(*(part for name in categories for part in (F.lit(name), level(name))))
-    per_value = (
-        cells.select(F.explode(values).alias("category", "value"), "n", "label")
-        .groupBy("category", "value")
-        .agg(F.sum("n").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        curve, weightless = _weight_curve(cells)
+        values = (value.alias(f"value_{term}") for term, value in enumerate(_terms(categories)))
+        residuals = cells.select("n", (F.col("label") - _on_curve(curve, weightless)).alias("residual"), *values)
+        return cls(categories, curve, weightless, _backfit(residuals, len(categories) + 1))
+
+    def price(self, rows: DataFrame) -> DataFrame:
+        """Add each row's usual price as ``expected_cents``. A value never seen is priced as the average one."""
+        found = look_up(rows, _terms(self.categories), self.effects, "_effects")
+        effects = (F.zeroifnull(F.col("_effects")[term]["effect"]) for term in range(len(self.categories) + 1))
+        expected = F.exp(sum(effects, _on_curve(self.curve, self.weightless)))
+        return found.withColumn("expected_cents", expected).drop("_effects")
+
+
+def _terms(categories: Sequence[str]) -> list[Column]:
+    band = F.coalesce(F.floor(2 * log_weight()).cast("string"), F.lit("null"))
+    return [*map(level, categories), F.concat_ws(":", band, level(categories[0]))]
+
+
+def _weight_curve(cells: DataFrame) -> tuple[list[float], float]:
+    """The mean log price by weight, and over all rows. Whole grams give at most 253 bands."""
+    means = ((F.sum(F.col("n") * value) / F.sum("n")) for value in (log_weight(), F.col("label")))
+    bands = np.array(cells.groupBy("band").agg(F.sum("n"), *means).collect(), float).reshape(-1, 4)
+    _, rows, weights, prices = bands[np.argsort(bands[:, 0])].T
+    overall, known = float(rows @ prices / max(rows.sum(), 1)), ~np.isnan(weights)
+    if not known.any():
+        return [overall] * 2, overall
+    steps = np.arange(max(math.ceil(weights[known].max() * _BANDS_PER_DOUBLING), 0) + 2)
+    return np.interp(steps / _BANDS_PER_DOUBLING, weights[known], prices[known]).tolist(), overall
+
+
+def _on_curve(curve: list[float], weightless: float) -> Column:
+    place = F.least(F.greatest(log_weight() * _BANDS_PER_DOUBLING, F.lit(0)), F.lit(len(curve) - 2))
+    below, above = (F.get(array_literal(curve, "double"), place.cast("int") + step) for step in (0, 1))
+    return F.when(log_weight().isNull(), weightless).otherwise(below + (above - below) * (place % 1))
+
+
+def _backfit(cells: DataFrame, terms: int) -> DataFrame:
+    """Ridge regression of ``residual`` on the terms: each in turn takes up what the others leave, until none moves."""
+    cells, n = cells.withColumns({f"effect_{term}": F.lit(0.0) for term in range(terms)}), F.col("n")
+    moved = math.inf
+    while moved > _TOLERANCE**2:
+        cells = cells.withColumn("before", F.col("residual"))
+        for value, effect in ((f"value_{term}", f"effect_{term}") for term in range(terms)):
+            own = F.col("residual") + F.col(effect)
+            fitted = cells.groupBy(value).agg((F.sum(n * own) / (F.sum(n) + _PRIOR_ROWS)).alias("fitted"))
+            # As a struct the table is shuffled anew for the join, which lets Spark split a hot value.
+            joined = cells.join(fitted.select(F.struct("*").alias("new")), F.col(value) == F.col("new")[value])
+            changed = {"residual": own - F.col("new.fitted"), effect: F.col("new.fitted")}
+            cells = checkpoint(joined.withColumns(changed).drop("new"))
+        moved = cells.agg(F.sum(n * (F.col("residual") - F.col("before")) ** 2) / F.sum(n)).first()[0] or 0
+    entries = (
+        F.struct(F.lit(term).alias("term"), F.col(f"value_{term}").alias("value"), F.col(f"effect_{term}").alias("effect"))
+        for term in range(terms)
     )
-    return sorted(top_per_group(per_value, ["category"], [F.desc("n"), F.asc("value")], _MAX_LEVELS, "rank").collect())
-
-
-def _terms(levels: Mapping[str, list[str]]) -> list[tuple[str, Column]]:
-    """The model's terms: a category, each value of which has its own coefficient for a factor."""
-    weight = F.least(F.coalesce(log_weight(), F.lit(0.0)), F.lit(float(_HEAVIEST)))
-    curve = [log_weight().isNull().cast("double"), *(F.greatest(weight - knot, F.lit(0.0)) for knot in _WEIGHT_KNOTS)]
-    return [(name, F.lit(1.0)) for name in levels] + [(name, factor) for name in list(levels)[:1] for factor in curve]
-
-
-def _slots(levels: Mapping[str, list[str]]) -> dict[str, Column]:
-    """The number of a row's level in each category, from 1; 0 is the level that all other values share."""
-    known = {name: array_literal(values, "string") for name, values in levels.items()}
-    return {name: F.array_position(values, level(name)).cast("int") for name, values in known.items()}
-
-
-def _one_hot(slot: Column, size: int, factor: Column) -> Column:
-    return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), slot + 1, factor)
+    return materialize(cells.select(F.inline(F.array(*entries))).distinct())
 
 
 def flag_overpriced(rows: DataFrame, prices: PriceModel, factor: float = 3.0) -> DataFrame:
     """Add ``expected_cents``, and ``overpriced`` for amounts above ``factor`` times that."""
-    priced = rows.withColumn("expected_cents", prices.expected_cents)
     above = F.col("amount_cents") > factor * F.col("expected_cents")
-    return priced.withColumn("overpriced", F.coalesce(above, F.lit(False)))
+    return prices.price(rows).withColumn("overpriced", F.coalesce(above, F.lit(False)))

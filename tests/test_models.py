@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally.models.linkage import PairProfile, link_gaps
+from crosstally.models.outcomes import OutcomeModel
 from crosstally.models.pricing import PriceModel, flag_overpriced
 from crosstally.queries import predictions
 from crosstally.queries.definitions import with_terms
+from crosstally.queries.snapshot import Snapshot
 from tests.support import snapshots
 from tests.support.tables import bag, cases, frame, tuples
 
@@ -107,14 +109,16 @@ def test_linking_recovers_pairs_whose_keys_were_destroyed(spark, tmp_path, sql):
     settlements, invoices = (sql(f"FROM {side}_history").fetchall() for side in ("settlement", "invoice"))
     shared = {row[0] for row in settlements} & {row[0] for row in invoices}
     hidden = {key: destroyed(key) for key in shared if destroyed(key) < "1"}
+    partnerless = {key for key in shared if destroyed(key) > "f"}
     tables = {
         "settlement_history": settlements,
-        "invoice_history": [(hidden.get(key, key), *rest) for key, *rest in invoices],
+        "invoice_history": [(hidden.get(key, key), *rest) for key, *rest in invoices if key not in partnerless],
     }
     links = tuples(predictions.link_gaps_learned(spark, snapshots.write(tmp_path, tables)))
     verdicts = [hidden[tracking_no] == waybill_no for tracking_no, waybill_no, *_ in links if tracking_no in hidden]
     assert sum(verdicts) > 0.95 * len(verdicts)
     assert sum(verdicts) > 0.8 * len(hidden)
+    assert sum(tracking_no in partnerless for tracking_no, *_ in links) < 0.05 * len(partnerless)
 
 
 def test_lookalikes_are_left_unlinked_however_many_there_are(spark):
@@ -128,3 +132,41 @@ def test_lookalikes_are_left_unlinked_however_many_there_are(spark):
     weights = dict(tuples(crowd.select("shipment_no", "weight_g")))
     linked = [(weights[tracking_no], weights[waybill_no]) for tracking_no, waybill_no, *_ in tuples(links)]
     assert sorted(linked) == [(weight, weight) for weight in range(10_000)]
+
+
+def test_rare_ways_of_agreeing_keep_their_own_share(spark, snapshot_folders):
+    masters = Snapshot(spark, snapshot_folders["medium"]).masters()
+    shares = PairProfile.learn(*masters, ["service", "dest_zone", "weight_g", "amount_cents"]).agreements
+    assert sum(shares.values()) == pytest.approx(1, abs=0.001)
+    assert min(share for names, share in shares.items() if names) < 0.005
+
+
+@cases(predictions.predict_gap_risk, "small")
+def test_risks_do_not_depend_on_whether_the_scored_rows_were_invoiced(spark, tmp_path, query, answer, sql):
+    recent = "SELECT tracking_no FROM settlement_history WHERE settled_on >= '2025-10-01'"
+    altered = {
+        "settlement_history": sql("FROM settlement_history").fetchall(),
+        "invoice_history": sql(f"FROM invoice_history WHERE waybill_no NOT IN ({recent})").fetchall(),
+    }
+    again = tuples(query(spark, snapshots.write(tmp_path, altered)))
+    assert all(row[2] for row in again)
+    assert {row[0]: row[3] for row in again} == pytest.approx({row[0]: row[3] for row in tuples(answer)})
+
+
+def test_each_of_hundreds_of_zones_and_carriers_has_its_own_price(spark):
+    parts = {"service": 3, "zone": 200, "carrier": 200, "grams": 5_000}
+    rows = spark.range(44_000).selectExpr("id", *(f"pmod(hash(id, '{name}'), {n}) AS {name}" for name, n in parts.items()))
+    tariff = "bigint((300 + 200 * service + grams / 4) * pow(1.012, zone) * pow(1.006, carrier)) AS amount_cents"
+    rows = rows.selectExpr("*", "grams + 50 AS weight_g", tariff)
+    prices = PriceModel.fit(rows.where("id < 40000"), ["service", "zone", "carrier"])
+    held_out = flag_overpriced(rows.where("id >= 40000"), prices)
+    error, flagged = held_out.selectExpr("median(abs(expected_cents / amount_cents - 1))", "count_if(overpriced)").first()
+    assert error < 0.02 and flagged == 0
+
+
+def test_each_of_very_many_sellers_has_its_own_rate(spark):
+    rows = spark.range(1_020_000).selectExpr("id", "id % 200000 AS seller_id", "100L AS weight_g", "500L AS amount_cents")
+    rows = rows.selectExpr("*", "'air' AS service", "pmod(hash(id), 10) < if(pmod(hash(seller_id, 1), 4) = 0, 9, 1) AS bad")
+    known = rows.where("id < 1000000")
+    model = OutcomeModel.fit(known, "bad", ["service", "seller_id"], PriceModel.fit(known, ["service"]))
+    assert area_under_roc(tuples(model.score(rows.where("id >= 1000000"), "chance").select("bad", "chance"))) > 0.83
