@@ -159,9 +159,14 @@ def _equal_to(struct: str, names: Sequence[str]) -> Column:
 
 
 def _choose_cuts(places: DataFrame, slice_rows: int) -> DataFrame:
-    """Draw a few rows per slice by their hash, and cut each group after every so many of its draws."""
+    """Draw a few rows per slice by their hash, and cut each group after every so many of its draws.
+
+    Draws beyond the bound are thinned out where they lie, so no task ever receives many more than that.
+    """
     per_slice, draw = min(_DRAWS_PER_SLICE, slice_rows), F.xxhash64("_cut")
-    drawn = places.where(draw % (slice_rows // per_slice) == 0).orderBy(draw).limit(MAX_CUTS * per_slice)
+    drawn, most = checkpoint(places.where(draw % (slice_rows // per_slice) == 0)), MAX_CUTS * per_slice
+    if (count := drawn.count()) > most:
+        drawn = drawn.where(draw / 2.0**64 + 0.5 < most / count).orderBy(draw).limit(most)
     in_group = F.row_number().over(Window.partitionBy("_cut.group").orderBy("_cut.order"))
     return drawn.withColumn("chosen", in_group % per_slice == 0).where("chosen").select("_cut")
 

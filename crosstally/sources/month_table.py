@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +111,12 @@ class MonthTable:
         files = partition_into_files(rows, volumes, row_hash(rows.schema))
         self._write(files, rows.schema, replacing=stored, emptied=set(stored) - set(volumes))
 
+    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
+        """Make ``rows``, which all lie in ``months``, the whole of those months. No other is touched."""
+        stored, volumes = sorted(set(months) & set(self.months())), volumes_of(count_by_month(rows))
+        files = partition_into_files(rows, volumes, row_hash(rows.schema))
+        self._write(files, extended(self.schema(), rows.schema), stored, set(stored) - set(volumes))
+
     def upsert(self, rows: DataFrame, month_rows: Mapping[Month, int]) -> None:
         """Store each row in place of what its key has in its month. ``month_rows`` counts them, at least roughly.
 
@@ -118,20 +124,27 @@ class MonthTable:
         """
         self._merge(rows, None, month_rows, emptied=())
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, *, within: Collection[Month] | None = None, by_month: bool = False
+    ) -> None:
         """Drop what the keys in ``keys`` have in any month, and store ``rows``.
 
         Only the key columns are scanned to find them; only months that lose or gain rows are rewritten.
+
+        Args:
+            within: The months in which the keys can stand, if known. No other is scanned.
+            by_month: Drop a key only in the months that ``keys`` has it with.
         """
+        matched = [*self.keys, *MONTH_COLUMNS] if by_month else list(self.keys)
 
-        def held(months: Iterable[Month] | None = None) -> DataFrame:
+        def held(months: Iterable[Month] | None) -> DataFrame:
             slots = self.read(months).select(*columns([*self.keys, *MONTH_COLUMNS]))
-            return slots.join(keys.select(*columns(self.keys)), list(self.keys), "left_semi")
+            return slots.join(keys.select(*columns(matched)), matched, "left_semi")
 
         if not self.exists():
             self.replace(rows)
             return
-        moves = {"gained": rows, "stored": self.read(), "lost": held()}
+        moves = {"gained": rows, "stored": self.read(within), "lost": held(within)}
         tallies = union_labelled("move", {move: moved.select(*MONTH_COLUMNS) for move, moved in moves.items()})
         counts: dict[Month, Counter] = defaultdict(Counter)
         for move, year, month, n in tallies.groupBy("move", *MONTH_COLUMNS).count().collect():
@@ -144,14 +157,19 @@ class MonthTable:
         """Repair the table after its writer was killed, and return it. A writer calls this before it reads.
 
         Spark replaces a month by removing its folder and then moving the staged one in. If it got only
-        half way, that staged folder is complete and is the only copy of the month.
+        half way, that staged folder is complete and is the only copy of the month. What earlier kills left
+        behind was noted before the write began, and is ignored.
         """
         for month in self._absent_months():
-            staged = paths.glob(self.spark, self.path, ".spark-staging-*/" + _FOLDER_FORMAT.format(*month))
-            if len(staged) == 1:
-                paths.move(self.spark, staged[0], self._folder(month))
+            for name in set(self._staging_folders()) - set(self._manifest().get("leftovers", ())):
+                staged = paths.join(self.path, name, _FOLDER_FORMAT.format(*month))
+                if paths.exists(self.spark, staged):
+                    paths.move(self.spark, staged, self._folder(month))
         return self
 
+    def _staging_folders(self) -> list[str]:
+        return [path.rpartition("/")[2] for path in paths.glob(self.spark, self.path, ".spark-staging-*")]
+
     def _absent_months(self) -> list[Month]:
         replacing = {tuple(month) for month in self._manifest().get("replacing", ())}
         return sorted(replacing - set(self.months())) if replacing else []
@@ -201,4 +219,6 @@ class MonthTable:
     def _save_manifest(self, schema: StructType, revision: str | None = None, replacing: Sequence[Month] = ()) -> None:
         months_last = StructType(sorted(schema.toNullable(), key=lambda field: field.name in MONTH_COLUMNS))
         manifest = {"revision": revision or uuid.uuid4().hex, "replacing": replacing, "schema": months_last.jsonValue()}
+        if replacing:
+            manifest["leftovers"] = self._staging_folders()
         paths.write_text(self.spark, paths.join(self.path, _MANIFEST), json.dumps(manifest))

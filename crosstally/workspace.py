@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -30,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="crosstally-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
@@ -69,9 +72,9 @@ def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
         yield write_table(rows, folder, **options)
 
 
-def write_table(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing folder is an error."""
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return read_table(rows.sparkSession, folder, rows.schema)
 
 
