@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.functions.columns import column
-from crosstally.functions.months import period_label, with_month
+from crosstally.functions.months import month_number, period_label
 from crosstally.operators.reconciliation import INVOICE_ONLY, SETTLEMENT_ONLY
 from crosstally.operators.schemas import union_all
 from crosstally.operators.validation import valid_rows
@@ -17,16 +17,15 @@ from crosstally.operators.views import HISTORY, FeedView
 from crosstally.sources import paths
 from crosstally.sources.month_table import MonthTable
 from crosstally.streaming import runner
-from crosstally.workspace import read_table, staged
 
 
 @dataclass(frozen=True)
 class OpenGaps:
     """A stored table of the keys that only one ledger has.
 
-    A counterpart closes a gap however late it comes, so no key can ever be forgotten. That is too much
-    for a state store: the state is the gaps themselves plus an append-only table of matched keys. A batch
-    scans their key columns and rewrites only the months in which gaps open, move or close.
+    A counterpart closes a gap however late it comes, so no key can ever be forgotten. RocksDB holds the sides and
+    months in which each key was seen, and a batch touches only its own keys there. In the table it looks only at
+    the months of those keys, and rewrites those in which gaps open, move or close.
     """
 
     spark: SparkSession
@@ -40,16 +39,21 @@ class OpenGaps:
         invoice_rows: DataFrame,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Follow two streams of raw rows. The stored views are read on the first start only."""
-        seeded = paths.join(self.folder, "_seeded")
+        """Follow two streams of raw rows. The stored views are read on the first start only, as a third stream."""
+        seed, seeded = paths.join(self.folder, "seed"), paths.join(self.folder, "_seeded")
+        stored = _sightings(settlements, invoices)
         if not paths.exists(self.spark, seeded):
-            self._apply(_sightings(settlements, invoices))
+            stored.write.mode("append").parquet(seed)
             paths.write_text(self.spark, seeded, "")
         arriving = (
             FeedView(view.feed, valid_rows(rows, view.feed), HISTORY)
             for view, rows in ((settlements, settlement_rows), (invoices, invoice_rows))
         )
-        return runner.start(_sightings(*arriving), self._apply, paths.join(self.folder, "checkpoint"), interval)
+        seen = _sightings(*arriving).union(self.spark.readStream.schema(stored.schema).parquet(paths.literal(seed)))
+        # Only extremes are taken, so the order and repeats of sightings make no difference.
+        sides = (F.max(name).alias(name) for name in ("settled", "invoiced"))
+        state = seen.groupBy("shipment_no").agg(*sides, F.min("at").alias("first_at"), F.max("at").alias("at"))
+        return runner.start_updates(state, self._apply, paths.join(self.folder, "checkpoint"), interval)
 
     def read(self) -> DataFrame:
         """``shipment_no``, ``gap`` and the ``period`` of the key's latest date."""
@@ -60,40 +64,21 @@ class OpenGaps:
     def _gaps(self) -> MonthTable:
         return MonthTable(self.spark, paths.join(self.folder, "gaps"), ["shipment_no"])
 
-    @property
-    def _matched_folder(self) -> str:
-        return paths.join(self.folder, "matched")
-
-    def _apply(self, sightings: DataFrame) -> None:
-        with staged(_per_key(sightings.withColumn("was_matched", F.lit(False)))) as seen:
-            if not self._gaps.recover().exists():
-                self._store(seen)
-                return
-            matched = read_table(self.spark, self._matched_folder, "shipment_no string")
-            known = union_all([self._gaps.read(), matched.withColumn("was_matched", F.lit(True))])
-            with staged(_per_key(union_all([seen, known.join(seen, "shipment_no", "left_semi")]))) as merged:
-                self._store(merged)
-
-    def _store(self, keys: DataFrame) -> None:
-        """Matched keys are recorded first: a stop must not remove a gap and forget that it closed."""
-        undecided, both_sides = keys.where("NOT was_matched").drop("was_matched"), F.col("settled") & F.col("invoiced")
-        undecided.where(both_sides).select("shipment_no").write.mode("append").parquet(self._matched_folder)
-        self._gaps.replace_keys(keys, with_month(undecided.where(~both_sides), "business_date"))
+    def _apply(self, changed: DataFrame) -> None:
+        gaps, (first, last) = self._gaps.recover(), changed.agg(F.min("first_at"), F.max("at")).first()
+        months = [(year, month) for year, month in gaps.months() if first and first <= year * 12 + month - 1 <= last]
+        one_sided = changed.where("settled != invoiced")
+        rows = one_sided.selectExpr("shipment_no", "settled", "int(at DIV 12) AS year", "at % 12 + 1 AS month")
+        gaps.replace_keys(changed, rows, within=months)
 
 
 def _sightings(settlements: FeedView, invoices: FeedView) -> DataFrame:
     return union_all(
         view.rows.select(
             view.key_text.alias("shipment_no"),
-            column(view.feed.date).alias("business_date"),
+            month_number(column(view.feed.date)).alias("at"),
             F.lit(settled).alias("settled"),
             F.lit(not settled).alias("invoiced"),
         )
         for settled, view in ((True, settlements), (False, invoices))
     )
-
-
-def _per_key(sightings: DataFrame) -> DataFrame:
-    """Only maxima are taken, so the order and repeats of sightings make no difference."""
-    facts = ("business_date", "settled", "invoiced", "was_matched")
-    return sightings.groupBy("shipment_no").agg(*(F.max(name).alias(name) for name in facts))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.feeds import Feed
 from crosstally.functions.columns import column
 from crosstally.functions.dates import moment
-from crosstally.functions.months import with_month
+from crosstally.functions.months import MONTH_COLUMNS, with_month
 from crosstally.operators.schemas import union_all
 from crosstally.operators.validation import with_rejection_reason
 from crosstally.operators.views import FeedView
 from crosstally.sources import paths
 from crosstally.sources.month_table import MonthTable
 from crosstally.streaming import runner
-from crosstally.workspace import read_table
+from crosstally.workspace import empty_table, staged
 
 _ALERTS = "tracking_no string, state string, settlement_arrived timestamp_ntz, invoice_arrived timestamp_ntz"
 _FIRST_ARRIVALS = ("settlement_arrived", "invoice_arrived")
@@ -29,9 +30,9 @@ _FIRST_ARRIVALS = ("settlement_arrived", "invoice_arrived")
 class OverdueInvoices:
     """A stored table with one alert per key whose invoice came ``late`` or is still ``missing``.
 
-    Spark's state store holds each key's first arrival on either side; with many keys it should be RocksDB.
-    There is no watermark, because a row delivered late can still withdraw an alert. Keys without a timely
-    invoice wait in a table of deadlines, and the clock is the latest arrival time seen in any row.
+    RocksDB holds each key's first arrival on either side. There is no watermark, because a row delivered late can
+    still withdraw an alert. Keys without a timely invoice wait in a table of deadlines, and the clock is the latest
+    arrival time seen in any row. A batch rewrites only the months in which alerts are raised, changed or withdrawn.
     """
 
     spark: SparkSession
@@ -54,20 +55,41 @@ class OverdueInvoices:
         return runner.start_updates(state, self._apply, paths.join(self.folder, "checkpoint"), interval)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, paths.join(self.folder, "alerts"), _ALERTS)
+        alerts = self._table("alerts")
+        return alerts.read().drop(*MONTH_COLUMNS) if alerts.exists() else empty_table(self.spark, _ALERTS)
+
+    def _table(self, name: str) -> MonthTable:
+        """A table by the month in which the settlement arrived."""
+        return MonthTable(self.spark, paths.join(self.folder, name), ["tracking_no"])
+
+    @property
+    def _horizon_file(self) -> str:
+        return paths.join(self.folder, "horizon.txt")
+
+    def _horizon(self) -> datetime:
+        """Settlements that arrived before this have been judged. Without a readable record, none has."""
+        with suppress(ValueError):
+            if paths.exists(self.spark, self._horizon_file):
+                return datetime.fromisoformat(paths.read_text(self.spark, self._horizon_file))
+        return datetime.min
 
     def _apply(self, changed: DataFrame) -> None:
         clock = changed.where(F.col("tracking_no").isNull()).agg(F.max("clock")).first()[0]
         if clock is None:
             return
-        deadline, invoiced = F.col("settlement_arrived") + self.grace, F.col("invoice_arrived")
-        keys = changed.where(F.col("tracking_no").isNotNull()).select("tracking_no", *_FIRST_ARRIVALS)
-        waiting = keys.where(deadline.isNotNull() & (invoiced.isNull() | (invoiced > deadline)))
-        deadlines = MonthTable(self.spark, paths.join(self.folder, "deadlines"), ["tracking_no"]).recover()
-        deadlines.replace_keys(keys, with_month(waiting, "settlement_arrived"))
-        state = F.when(invoiced.isNull(), "missing").otherwise("late").alias("state")
-        alerts = deadlines.read().where(deadline < moment(clock)).select("tracking_no", state, *_FIRST_ARRIVALS)
-        alerts.write.mode("overwrite").parquet(paths.join(self.folder, "alerts"))
+        settled, invoiced = map(F.col, _FIRST_ARRIVALS)
+        state = F.when(invoiced.isNull(), "missing").when(invoiced > settled + self.grace, "late").alias("state")
+        keys = changed.where(F.col("tracking_no").isNotNull()).select("tracking_no", state, *_FIRST_ARRIVALS)
+        waiting = with_month(keys.dropna(subset=["state", "settlement_arrived"]), "settlement_arrived")
+        deadlines = self._table("deadlines").recover()
+        deadlines.replace_keys(keys, waiting)
+
+        before, horizon = self._horizon(), clock - self.grace
+        passed = (at for at in deadlines.months() if (before.year, before.month) <= at <= (horizon.year, horizon.month))
+        newly_due = deadlines.read(passed).where((settled >= moment(before)) & (settled < moment(horizon)))
+        with staged(union_all([waiting.where(settled < moment(before)), newly_due])) as raised:
+            self._table("alerts").recover().replace_keys(union_all([keys, raised]), raised)
+        paths.write_text(self.spark, self._horizon_file, horizon.isoformat())
 
 
 def _events(feed: Feed, rows: DataFrame, arrival: str, name: str) -> DataFrame:

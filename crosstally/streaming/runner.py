@@ -7,8 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crosstally.session import temporary_settings
 from crosstally.workspace import read_table, scratch_folder
 
+# State that grows with the keys lies on the executors' disks, and a batch saves only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -29,7 +36,7 @@ def start(
 def start_updates(
     aggregate: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """`start` for an aggregation: ``apply`` gets the groups that each batch changed, and may read them often.
+    """`start` for an aggregation, with `LARGE_STATE`: ``apply`` gets the groups that each batch changed.
 
     They are written once, because every read of the batch itself would redo the state update, and are
     read back in the caller's session, because Spark turns adaptive execution off in a stateful stream's.
@@ -40,4 +47,5 @@ def start_updates(
             batch.write.parquet(folder)
             apply(read_table(aggregate.sparkSession, folder, batch.schema))
 
-    return start(aggregate, apply_staged, checkpoint, interval, "update")
+    with temporary_settings(aggregate.sparkSession, LARGE_STATE):
+        return start(aggregate, apply_staged, checkpoint, interval, "update")

@@ -13,9 +13,10 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import columns
 from crosstally.functions.months import MONTH_COLUMNS
 from crosstally.operators.consolidation import keep_last, not_outranked
+from crosstally.operators.schemas import union_all
 from crosstally.operators.validation import valid_rows
 from crosstally.sources import paths
-from crosstally.sources.month_table import MonthTable
+from crosstally.sources.month_table import MonthTable, count_by_month
 from crosstally.streaming import runner
 from crosstally.workspace import staged
 
@@ -25,7 +26,8 @@ class StatusCounts:
     """A stored table of how many keys currently have each date and status.
 
     A correction must take back the row that it replaces, which a streaming count cannot do. So each
-    key's current row is kept in a narrow table, and the counts follow from it after every batch.
+    key's current row is kept in a narrow table, where a batch looks up the rows that it displaces once.
+    Only the months that gain or lose rows are then recounted and rewritten.
     """
 
     spark: SparkSession
@@ -41,17 +43,29 @@ class StatusCounts:
         return runner.start(valid, self._apply, paths.join(self.folder, "checkpoint"), interval)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(paths.literal(paths.join(self.folder, "counts")))
+        return self._counts.read().drop(*MONTH_COLUMNS)
+
+    @property
+    def _counts(self) -> MonthTable:
+        return MonthTable(self.spark, paths.join(self.folder, "counts"), [self.feed.date, self.status])
+
+    def _count(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns([self.feed.date, self.status, *MONTH_COLUMNS])).agg(F.count("*").alias("n"))
 
     def _apply(self, valid: DataFrame) -> None:
-        keys, order = self.feed.keys, [self.feed.date, *self.load_order]
+        """Counts are written first: once the rows have moved, a repeated batch cannot tell which months lost them."""
+        keys, order = list(self.feed.keys), [self.feed.date, *self.load_order]
         current = MonthTable(self.spark, paths.join(self.folder, "current"), keys).recover()
         with staged(keep_last(valid, keys, order)) as newest:
-            if current.exists():
-                # Winning ties lets a repeated batch finish a move between months that a stop left half done.
-                with staged(not_outranked(newest, current.read(), keys, order, wins_ties=True)) as newer:
-                    current.replace_keys(newer, newer)
-            else:
+            if not current.exists():
+                self._counts.replace(self._count(newest))
                 current.replace(newest)
-        counts = current.read().groupBy(*columns([self.feed.date, self.status])).agg(F.count("*").alias("n"))
-        counts.write.mode("overwrite").parquet(paths.join(self.folder, "counts"))
+                return
+            with staged(current.read().join(newest, keys, "left_semi")) as rivals:
+                # Winning ties lets a repeated batch finish a move between months that a stop left half done.
+                newer = not_outranked(newest, rivals, keys, order, wins_ties=True)
+                months = count_by_month(union_all([newer, rivals.join(newer, keys, "left_semi")]))
+                after = union_all([newer, current.read(months).join(newer, keys, "left_anti")])
+                with staged(self._count(after)) as counts:
+                    self._counts.recover().replace_months(counts, months)
+                current.replace_keys(newer, newer, within=months)

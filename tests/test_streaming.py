@@ -1,18 +1,21 @@
 """Each stream ends with the batch answer, although rows come out of order and it is stopped in mid-batch."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crosstally.queries import loading, streams
-from crosstally.queries.snapshot import LEDGERS, LOAD_ORDER, PENDING_TABLES, SETTLEMENTS, Snapshot
+from crosstally.queries.snapshot import LEDGERS, LOAD_ORDER, PENDING_TABLES, SCHEMAS, SETTLEMENTS, Snapshot
 from crosstally.streaming import runner
 from crosstally.streaming.history import stream_into_history
 from crosstally.streaming.open_gaps import OpenGaps
 from crosstally.streaming.overdue import OverdueInvoices
 from crosstally.streaming.rejection_rates import RejectionRates
 from crosstally.streaming.status_counts import StatusCounts
-from tests.support.tables import bag, files_in
+from tests.support.tables import bag, files_in, frame
 
 DELIVERIES = 3
 
@@ -106,3 +109,29 @@ def test_overdue_invoices(store, arriving, deliver_all, sql):
     alerts = OverdueInvoices(store.spark, store.folder("alerts"))
     deliver_all(lambda: alerts.start(*((feed, arriving.pending_stream(feed)) for feed in LEDGERS), "arrived_at"))
     assert_matches(alerts.read(), sql(streams.STREAM_OVERDUE_INVOICES_SQL))
+
+
+@pytest.mark.parametrize("table", ["counts", "gaps", "alerts"])
+def test_a_small_batch_rewrites_only_its_own_month(spark, store, arriving, table):
+    def deliver(file_id, keys_and_months):
+        rows = [
+            (file_id, row_no, datetime(2025, month, 1), str(key), f"2025{month:02d}", f"status {file_id}", *[None] * 6)
+            for row_no, (key, month) in enumerate(keys_and_months)
+        ]
+        delivered = frame(spark, SCHEMAS["settlement_rows"], rows)
+        delivered.write.mode("append").parquet(f"{arriving.folder}/settlement_rows.parquet")
+        pending = [arriving.pending_stream(feed) for feed in LEDGERS]
+        if table == "counts":
+            StatusCounts(spark, store.root, SETTLEMENTS, "expense_status", LOAD_ORDER).start(pending[0]).awaitTermination()
+        elif table == "gaps":
+            OpenGaps(spark, store.root).start(*map(store.view_or_empty, LEDGERS), *pending).awaitTermination()
+        else:
+            OverdueInvoices(spark, store.root).start(*zip(LEDGERS, pending), "arrived_at").awaitTermination()
+        return set(files_in(store.folder(table)))
+
+    Path(arriving.folder, "invoice_rows.parquet").mkdir(parents=True)
+    before = deliver(1, [(key, key % 12 + 1) for key in range(2_400)])
+    after = deliver(2, [(key, 3) for key in range(2_342, 2_462, 12)])
+    assert len(before) > 10
+    assert {name.split("/")[1] for name in before ^ after} == {"month=03"}
+    assert table == "counts" or "RocksDBStateStoreProvider" in Path(store.folder("checkpoint", "offsets", "0")).read_text()
