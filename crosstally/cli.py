@@ -5,9 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
+
+from pyspark.sql import DataFrame
 
 from crosstally.deployment import Deployment
-from crosstally.plans.analysis import Analysis, run_sql, run_sql_file
+from crosstally.operators.file_audit import skipped_files
+from crosstally.plans.analysis import Analysis, export_master, ledger_parameters, run_sql, run_sql_file
 from crosstally.plans.ingest_files import FaultyWorkbookError, ingest_files, ingest_folder
 from crosstally.plans.ingest_rows import rebuild_masters
 from crosstally.plans.inspection import audit_store, count_store
@@ -20,6 +24,9 @@ log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 200
 
+# The exit status of a run that loaded what it could, but set faulty files aside.
+_SOME_FAULTY = 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -35,17 +42,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _ingest(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
+def _ingest(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> int:
     """Load the new workbooks of the drop folder in order of name, or the named files in the order given."""
     if arguments.files:
-        ingest_files(store, deployment.feeds, arguments.files, stop_at_fault=arguments.stop_at_fault)
+        done = ingest_files(store, deployment.feeds, arguments.files, stop_at_fault=arguments.stop_at_fault)
     else:
-        ingest_folder(store, deployment.feeds, deployment.drop_folder, stop_at_fault=arguments.stop_at_fault)
+        done = ingest_folder(store, deployment.feeds, deployment.drop_folder, stop_at_fault=arguments.stop_at_fault)
+    return _SOME_FAULTY if done.any_faulty else 0
 
 
-def _watch(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
+def _watch(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> int:
     """Stream the drop folder's new workbooks in batches; the file modified last wins."""
-    watch_folder(store, deployment.feeds, deployment.drop_folder)
+    batches = watch_folder(store, deployment.feeds, deployment.drop_folder)
+    return _SOME_FAULTY if any(done.any_faulty for done in batches) else 0
 
 
 def _rebuild(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
@@ -55,8 +64,7 @@ def _rebuild(deployment: Deployment, store: Store, arguments: argparse.Namespace
 
 def _report(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
     """Write one standard report, or with 'reconcile' both lists of gaps and their counts."""
-    ledgers = deployment.feed(deployment.settlements), deployment.feed(deployment.invoices)
-    analysis = Analysis.of_store(store, *ledgers, deployment.report_writer(), deployment.status_column)
+    analysis = Analysis.of_store(store, *deployment.ledgers, deployment.report_writer(), deployment.status_column)
     if arguments.name == "status_distribution":
         analysis.status_distribution(arguments.month, arguments.year)
     else:
@@ -66,6 +74,8 @@ def _report(deployment: Deployment, store: Store, arguments: argparse.Namespace)
 def _sql(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
     """Write the result of a SQL file as a report, or preview that of a statement."""
     parameters = dict(pair.split("=", 1) for pair in arguments.param)
+    with suppress(LookupError):
+        parameters = ledger_parameters(*deployment.ledgers, deployment.status_column, deployment.amount_column) | parameters
     if arguments.file:
         run_sql_file(store, deployment.feeds, arguments.file, deployment.report_writer(), parameters)
     else:
@@ -74,7 +84,26 @@ def _sql(deployment: Deployment, store: Store, arguments: argparse.Namespace) ->
 
 def _status(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
     """Show the rows of each stored month, history and master."""
-    count_store(store, deployment.feeds).orderBy("feed", "layer", "period").show(_PREVIEW_ROWS)
+    _print_all(count_store(store, deployment.feeds).orderBy("feed", "layer", "period"))
+
+
+def _skipped(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
+    """Show, from the stored log, every file that a run did not load, and why."""
+    skipped = skipped_files(store.ingest_log.read()).select("run_time", "file_path", "feed", "reason", "fault")
+    _print_all(skipped.orderBy("run_time", "file_path"))
+
+
+def _export(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> None:
+    """Write each feed's whole master as a report."""
+    writer = deployment.report_writer()
+    for feed in deployment.feeds:
+        export_master(store, feed, writer)
+
+
+def _print_all(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 def _audit(deployment: Deployment, store: Store, arguments: argparse.Namespace) -> int:
@@ -90,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--config", required=True, help="JSON file with the folders and feeds")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_ingest, _watch, _rebuild, _report, _sql, _status, _audit):
+    for command in (_ingest, _watch, _rebuild, _report, _export, _sql, _status, _skipped, _audit):
         commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from crosstally.feeds import Feed
-from crosstally.plans.analysis import STATUS_COLUMN
+from crosstally.plans.analysis import AMOUNT_COLUMN, STATUS_COLUMN
 from crosstally.sources.reports import ReportWriter
 
 
@@ -21,10 +22,12 @@ class Deployment:
         feeds: The sources, in the order in which their patterns are tried on a file name.
         settlements: The name of the feed on one side of the reconciliation.
         invoices: The name of the feed on the other.
-        status_column: The settlements' column with the expense status.
+        status_column: The settlements' column with the expense status, which is always read as text.
+        amount_column: The column of both ledgers that the shipped SQL shows as the amount.
         report_format: ``xlsx``, ``csv`` or ``parquet``.
         period_column: The result column that gives a report a summary and a section per period.
         gap_column: The result column that otherwise gives it a section per gap.
+        cut_columns: The columns whose text may be cut to fit a spreadsheet cell.
     """
 
     drop_folder: str
@@ -34,14 +37,18 @@ class Deployment:
     settlements: str = "settlements"
     invoices: str = "invoices"
     status_column: str = STATUS_COLUMN
+    amount_column: str = AMOUNT_COLUMN
     report_format: str = "xlsx"
     period_column: str = "period"
     gap_column: str = "gap"
+    cut_columns: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         names = [feed.name for feed in self.feeds]
         if len({name.lower() for name in names}) < len(names):
             raise ValueError(f"Feed names must differ by more than case: {names}")
+        feeds = (feed.with_text_column(self.status_column) if feed.name == self.settlements else feed for feed in self.feeds)
+        object.__setattr__(self, "feeds", tuple(feeds))
 
     @classmethod
     def from_json(cls, text: str) -> Deployment:
@@ -54,7 +61,15 @@ class Deployment:
             raise LookupError(f"There is no feed {name!r}; configured are {list(by_name)}")
         return by_name[name]
 
+    @property
+    def ledgers(self) -> tuple[Feed, Feed]:
+        return self.feed(self.settlements), self.feed(self.invoices)
+
     def report_writer(self) -> ReportWriter:
         return ReportWriter(
-            self.reports, self.report_format, period_column=self.period_column, gap_column=self.gap_column
+            self.reports,
+            self.report_format,
+            period_column=self.period_column,
+            gap_column=self.gap_column,
+            cut_columns=self.cut_columns,
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -50,3 +50,7 @@ class Feed:
     @property
     def required_columns(self) -> tuple[str, ...]:
         return (*self.keys, self.date_column)
+
+    def with_text_column(self, header: str) -> Feed:
+        """The feed with a column that is there, and is text, whatever its workbooks hold."""
+        return replace(self, column_types={**self.column_types, header: "string"})

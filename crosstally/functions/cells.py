@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosstally.functions.columns import column
 from crosstally.functions.text import is_floating
 from crosstally.sources import xlsx_writer as xlsx
 
@@ -30,6 +31,15 @@ def cell_value(decoded: Column, data_type: T.DataType) -> Column:
     return F.when(decoded["cell_type"] == _cell_type(data_type), text.try_cast(data_type))
 
 
+def fitted(field: T.StructField, may_cut: bool) -> Column:
+    """A column whose values all fit a cell. Longer text is cut if it may be, and else fails with the column's name."""
+    if _cell_type(field.dataType) != "text":
+        return column(field.name)
+    text, most = column(field.name).cast("string"), xlsx.MAX_CELL_CHARACTERS
+    complaint = f"Column {field.name!r} has text of over {most} characters; let it be cut, or choose another format"
+    return F.substring(text, 1, most) if may_cut else F.when(F.length(text) > most, F.raise_error(complaint)).otherwise(text)
+
+
 def row_xml(values: Sequence[tuple[Column, T.DataType]]) -> Column:
     """One sheet row as XML, with `ROW_NUMBER` where its number goes. Nulls leave their cell out."""
     starts = (F.lit(f'<c r="{xlsx.column_letters(at)}{xlsx.ROW_NUMBER}"') for at in range(len(values)))
@@ -63,7 +73,7 @@ def _serial_day(moment: Column) -> Column:
 
 
 def _text_xml(value: Column) -> Column:
-    text = escaped = F.substring(value.cast("string"), 1, xlsx.MAX_CELL_CHARACTERS)
+    text = escaped = value.cast("string")
     for pattern, replacement in xlsx.TEXT_ESCAPES.items():
         escaped = F.regexp_replace(escaped, pattern, replacement)
     body = F.when(text.rlike("|".join(xlsx.TEXT_ESCAPES)), escaped).otherwise(text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from pyspark.sql.types import StringType
 
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell
-from crosstally.functions.columns import any_of, evaluated_once
+from crosstally.functions.columns import any_of, evaluated_once, total
 from crosstally.functions.dates import parse_date
+from crosstally.functions.months import MONTH_COLUMNS, with_month
 from crosstally.operators.routing import check_headers, with_feed
 from crosstally.operators.schemas import union_all
-from crosstally.operators.validation import first_fault, rejection_counts
+from crosstally.operators.sheet_tables import TOO_MANY_COLUMNS
+from crosstally.operators.validation import BAD_DATE, NULL_KEY, first_fault
+from crosstally.sources.xlsx_reader import MISSING_COLUMNS, MISSING_SHEET
 
 SOUND = "sound"
 FAULTY = "faulty"
@@ -24,19 +27,53 @@ UNROUTED = "unrouted"
 def file_outcomes(files: DataFrame, sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each listed file's ``feed``, ``outcome``, ``fault`` and ``headers``, given its decoded sheet."""
     outcome = F.when(F.col("fault").isNull(), SOUND).otherwise(FAULTY)
-    routed = sheets.where("row_no = 1").select("file_path", "feed", outcome.alias("outcome"), "fault", "headers")
+    routed = sheets.where("is_head").select("file_path", "feed", outcome.alias("outcome"), "fault", "headers")
     unrouted = with_feed(files, feeds).where("feed IS NULL").select("file_path", F.lit(UNROUTED).alias("outcome"))
     return union_all([routed, unrouted])
 
 
 def audit_files(files: DataFrame, sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """`file_outcomes` with the ``missing`` and ``available`` columns, and the rows read, dropped and kept."""
+    """`file_outcomes` with the ``reason`` for skipping a file and its ``missing`` and ``available`` columns.
 
-    def reason(feed: Feed) -> Column:
-        date = parse_date(cell(feed.date_column)["cell_text"], StringType(), feed.date_form)
-        return F.when(F.col("feed") == feed.name, first_fault(any_of(cell(key).isNull() for key in feed.keys), date))
+    Also counts the rows read, dropped and kept, and lists those kept for each of the file's ``months``.
+    """
 
-    reasons = evaluated_once(F.coalesce(*map(reason, feeds), F.lit(None).cast("string")))
-    checked = sheets.where("row_no > 1").select("file_path", reasons.alias("rejection_reason"))
-    counts = checked.groupBy("file_path").agg(*rejection_counts())
-    return check_headers(file_outcomes(files, sheets, feeds), feeds).join(counts, "file_path", "left").fillna(0)
+    def per_feed(value: Callable[[Feed], Column], data_type: str) -> Column:
+        return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds), F.lit(None).cast(data_type))
+
+    keyless = per_feed(lambda feed: any_of(cell(key).isNull() for key in feed.keys), "boolean")
+    date = per_feed(lambda feed: parse_date(cell(feed.date_column)["cell_text"], StringType(), feed.date_form), "timestamp_ntz")
+    dated = with_month(sheets.where("NOT is_head").withColumn("date", evaluated_once(date)), "date")
+    dropped, n = F.col("dropped"), F.col("n")
+    groups = dated.groupBy("file_path", first_fault(keyless, F.col("date")).alias("dropped"), *MONTH_COLUMNS)
+    heads = file_outcomes(files, sheets, feeds)
+    per_file = union_all([heads, groups.agg(F.count("*").alias("n"))]).groupBy("file_path").agg(
+        *(F.any_value(name, ignoreNulls=True).alias(name) for name in heads.columns[1:]),
+        total(n).alias("rows_read"),
+        total(F.when(dropped == NULL_KEY, n)).alias("null_keys"),
+        total(F.when(dropped == BAD_DATE, n)).alias("bad_dates"),
+        total(F.when(dropped.isNull(), n)).alias("rows_kept"),
+        F.sort_array(F.collect_list(F.when(dropped.isNull() & (n > 0), F.struct(*MONTH_COLUMNS, n)))).alias("months"),
+    )
+    return check_headers(per_file, feeds).withColumn("reason", _reason())
+
+
+def _reason() -> Column:
+    reason = F.when(F.col("outcome") == UNROUTED, UNROUTED).when(F.col("outcome") == SOUND, None)
+    for beginning in (MISSING_SHEET, MISSING_COLUMNS, TOO_MANY_COLUMNS):
+        reason = reason.when(F.col("fault").startswith(beginning), beginning.replace(" ", "_"))
+    return reason.otherwise("unreadable")
+
+
+def audit_totals(audit: DataFrame) -> DataFrame:
+    """Per feed and outcome: the ``files`` and their dropped rows under a null month, and each month's ``rows_kept``."""
+    lines = audit.select("*", F.inline(F.array_prepend("months", F.lit(None))))
+    sums = (total(name).alias(name) for name in ("null_keys", "bad_dates"))
+    return lines.groupBy("feed", "outcome", *MONTH_COLUMNS).agg(F.count("*").alias("files"), *sums, total("n").alias("rows_kept"))
+
+
+def skipped_files(audit: DataFrame) -> DataFrame:
+    """The files that were not loaded. ``missing`` and ``available`` are empty unless missing columns are the reason."""
+    lacks_columns, nothing = F.col("reason") == "missing_columns", F.array().cast("array<string>")
+    lists = {name: F.when(lacks_columns, F.col(name)).otherwise(nothing) for name in ("missing", "available")}
+    return audit.where(F.col("outcome") != SOUND).withColumns(lists)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +11,32 @@ from pyspark.sql import types as T
 
 from crosstally.feeds import Feed
 from crosstally.functions.cells import cell, cell_value
-from crosstally.functions.columns import any_of, claim_name, total
+from crosstally.functions.columns import any_of, array_literal, claim_name, column, total
+from crosstally.operators.consolidation import top_per_group
 from crosstally.operators.schemas import union_all
 from crosstally.operators.validation import RESERVED_COLUMNS
 
 # Where a stored row came from, by the name of that column in decoded sheets.
 LINEAGE = {"file_path": "_file_path", "file_seq": "_file_seq", "modified_at": "_modified_at", "row_no": "_row_no"}
 
-# Holds, by header, the text of cells that their column's type cannot hold. Null in nearly every row.
+# Holds, by header, the text of cells that their column's declared type cannot hold. Null in nearly every row.
 MISFITS = "_misfits"
 
-# More distinct headers than fit one sheet means that data rows are being taken for headers.
+# A feed with more distinct headers than fit one sheet has files whose data rows are being taken for headers.
 MAX_HEADERS = 16_384
+TOO_MANY_COLUMNS = "too many columns"
 
 _TYPES = {"number": T.DoubleType(), "boolean": T.BooleanType(), "date": T.TimestampNTZType()}
+_KINDS = ("text", *_TYPES)
+
+Kinds = Mapping[str, Collection[str]]
+
+
+class SheetColumn(NamedTuple):
+    """The column that a header loads into, and the kinds of cell seen under it."""
+
+    name: str
+    kinds: tuple[str, ...] = ()
 
 
 def cell_rows(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -32,20 +45,23 @@ def cell_rows(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
     return cells.select(*carried, "column_name", "cell.*")
 
 
-def _count_cells(sheets: DataFrame, by: Sequence[str], kinds: Column, counted: Iterable[str]) -> DataFrame:
-    """Per group and header of a sound file: its leftmost ``position``, its ``cells``, and those of each counted kind.
+def _count_cells(sheets: DataFrame, by: Sequence[str], kinds: Column, counted: Iterable[str], order: Sequence[str] = ()) -> DataFrame:
+    """Per group and header of a sound file: its ``files``, its ``cells``, those of each counted kind, and its ``debut``.
 
     ``kinds`` gives the kind of each cell of a row. Most rows are alike in that, so they are counted before
     they are split into cells.
     """
-    shapes = sheets.where("row_no > 1").groupBy(*by, F.map_keys("cells").alias("column_name"), kinds.alias("kind"))
+    shapes = sheets.where("NOT is_head").groupBy(*by, F.map_keys("cells").alias("column_name"), kinds.alias("kind"))
     cells = shapes.count().select(*by, "count", F.inline(F.arrays_zip("column_name", "kind")))
-    headers = sheets.where("fault IS NULL").select(*by, F.posexplode("headers").alias("position", "column_name"))
+    headers = sheets.where("is_head AND fault IS NULL").select("*", F.posexplode("headers").alias("position", "column_name"))
+    headers = headers.select(*by, "column_name", "position", F.struct(*order, "position").alias("debut"))
     return (
         union_all([cells, headers])
         .groupBy(*by, "column_name")
         .agg(
+            F.min("debut").alias("debut"),
             F.min("position").alias("position"),
+            F.count("position").alias("files"),
             total("count").alias("cells"),
             *(total(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in counted),
         )
@@ -81,44 +97,84 @@ def column_type_census(sheets: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(sheets: DataFrame) -> dict[str, dict[str, T.DataType]]:
-    """For each feed with sound files: every header, from left to right, and the type that holds its cells.
+def discover_columns(
+    sheets: DataFrame, order: Sequence[str] = ("file_path",), known: Mapping[str, Collection[str]] | None = None
+) -> tuple[DataFrame, dict[str, Kinds]]:
+    """For each feed with sound files, the kinds of cell under every header, as they first come in the files' ``order``.
 
-    Numbers are always doubles, so that a month of whole amounts cannot block a later fraction.
+    A feed has room for `MAX_HEADERS`, those already ``known`` included. Should it get more, the headers of most files
+    are taken, and the files with any other become faulty. So the sheets are returned too.
+    """
+    counts = _count_cells(sheets, ["feed"], F.map_values("cells")["cell_type"], _KINDS, order)
+    commonest = [F.desc("files"), F.asc("position"), F.asc("column_name")]
+    headers = sorted(top_per_group(counts, ["feed"], commonest, MAX_HEADERS + 1, "rank").collect(), key=lambda row: row.rank)
+    for feed in {header.feed for header in headers}:
+        names = dict.fromkeys([*(known or {}).get(feed, ()), *(row.column_name for row in headers if row.feed == feed)])
+        if len(names) > MAX_HEADERS:
+            return discover_columns(_only_headers(sheets, feed, list(names)[:MAX_HEADERS]), order, known)
+    found: dict[str, dict[str, list[str]]] = {}
+    for header in sorted(headers, key=lambda row: row.debut):
+        found.setdefault(header.feed, {})[header.column_name] = [kind for kind in _KINDS if header[kind]]
+    return sheets, found
+
+
+def _only_headers(sheets: DataFrame, feed: str, allowed: Sequence[str]) -> DataFrame:
+    """The sheets, with the feed's files that have other headers marked as faulty and emptied."""
+    excess = F.array_except("headers", array_literal(allowed, "string"))
+    offends = (F.col("feed") == feed) & F.col("fault").isNull() & (F.array_size(excess) > 0)
+    fault = F.concat(F.lit(f"{TOO_MANY_COLUMNS} for its feed, such as "), excess[0], F.lit("; is row 1 the header?"))
+    heads = sheets.where("is_head")
+    rows = sheets.where("NOT is_head").join(heads.where(offends).select("file_path"), "file_path", "left_anti")
+    return heads.withColumn("fault", F.when(offends, fault).otherwise(F.col("fault"))).unionByName(rows)
+
+
+def widen(
+    feed: Feed, found: Kinds, known: Mapping[str, SheetColumn] | None = None, stored: Sequence[T.StructField] = ()
+) -> dict[str, SheetColumn]:
+    """The ``known`` columns by header, with the headers and kinds that were found or are configured added.
+
+    A header joins the ``stored`` column that another kind of load made for it. Spark ignores case in names, so
+    one that clashes gets a number; configured headers choose first.
     """
-    counts = _count_cells(sheets, ["feed"], F.map_values("cells")["cell_type"], _TYPES)
-    headers = counts.orderBy("position", "column_name").take(MAX_HEADERS + 1)
-    if len(headers) > MAX_HEADERS:
-        raise ValueError(f"The files have more than {MAX_HEADERS} distinct headers; is row 1 really the header?")
-    found: dict[str, dict[str, T.DataType]] = {}
-    for header in headers:
-        fitting = (data_type for kind, data_type in _TYPES.items() if 0 < header[kind] == header.cells)
-        found.setdefault(header.feed, {})[header.column_name] = next(fitting, T.StringType())
-    return found
-
-
-def table_schema(feed: Feed, found: Mapping[str, T.DataType], stored: Sequence[T.StructField] = ()) -> T.StructType:
-    """The column that each header loads into; the header is kept in the field's metadata.
-
-    Keys and the date are read as text. Other columns keep their stored type, else take the declared
-    one, else the one found. Spark ignores case in names, so a header that clashes gets a number;
-    configured headers choose first.
+    known, reserved = known or {}, {*RESERVED_COLUMNS, *LINEAGE.values(), MISFITS, feed.date}
+    names = {field.metadata.get("header", field.name): field.name for field in stored if field.name not in reserved}
+    seen = dict.fromkeys(names, ("text",)) | {header: entry.kinds for header, entry in known.items()}
+    names |= {header: entry.name for header, entry in known.items()} | {name: name for name in feed.required_columns}
+    taken = {name.lower() for name in (*reserved, *names.values())}
+    for header in [*feed.column_types, *found]:
+        names[header] = names.get(header) or claim_name(header, taken)
+    return {
+        header: SheetColumn(names[header], tuple(sorted({*seen.get(header, ()), *found.get(header, ())})))
+        for header in [*known, *found, *feed.required_columns, *feed.column_types]
+    }
+
+
+def table_schema(feed: Feed, sheet_columns: Mapping[str, SheetColumn], stored: Sequence[T.StructField] = ()) -> T.StructType:
+    """The type that each column is stored in: the one it has, else the declared one, else cell text.
+
+    Keys and the date are always read as text. The header is kept in the field's metadata.
     """
-    known = {field.metadata.get("header", field.name): field for field in stored}
-    reserved = {*RESERVED_COLUMNS, *LINEAGE.values(), MISFITS}
-    taken = {name.lower() for name in (*reserved, *feed.required_columns, feed.date)}
-    taken |= {field.name.lower() for field in stored}
-    fields = {}
-    for header in dict.fromkeys([*feed.required_columns, *feed.column_types, *found]):
-        if header in feed.required_columns:
-            name, data_type = header, T.StringType()
-        elif header in known and known[header].name not in (*reserved, feed.date):
-            name, data_type = known[header].name, known[header].dataType
-        else:
-            name, declared = claim_name(header, taken), feed.column_types.get(header)
-            data_type = T.DataType.fromDDL(declared) if declared else found[header]
-        fields[header] = T.StructField(name, data_type, metadata={"header": header})
-    return T.StructType([fields[header] for header in dict.fromkeys([*found, *fields])])
+    stored_types, fields = {field.name: field.dataType for field in stored}, []
+    for header, (name, _) in sheet_columns.items():
+        declared = T.DataType.fromDDL(feed.column_types[header]) if header in feed.column_types else T.StringType()
+        data_type = T.StringType() if header in feed.required_columns else stored_types.get(name, declared)
+        fields.append(T.StructField(name, data_type, metadata={"header": header}))
+    return T.StructType(fields)
+
+
+def with_cell_types(rows: DataFrame, feed: Feed, sheet_columns: Mapping[str, SheetColumn]) -> DataFrame:
+    """Stored rows with a type for each undeclared column whose cells were all numbers, all booleans or all dates.
+
+    Numbers are doubles, as they are in a sheet.
+    """
+    return rows.withColumns(
+        {
+            name: column(name).cast(_TYPES[kinds[0]])
+            for header, (name, kinds) in sheet_columns.items()
+            if len(kinds) == 1 and kinds[0] in _TYPES and name in rows.columns
+            if header not in feed.required_columns and header not in feed.column_types
+        }
+    )
 
 
 def feed_table(sheets: DataFrame, feed: Feed, schema: T.StructType) -> DataFrame:
@@ -132,7 +188,7 @@ def feed_table(sheets: DataFrame, feed: Feed, schema: T.StructType) -> DataFrame
             misfits[header] = F.when(value.isNull(), cell(header)["cell_text"])
     by_header = F.create_map(*(part for header, text in misfits.items() for part in (F.lit(header), text)))
     rescued = F.map_filter(by_header.cast("map<string,string>"), lambda _, text: text.isNotNull())
-    return sheets.where((F.col("feed") == feed.name) & (F.col("row_no") > 1)).select(
+    return sheets.where((F.col("feed") == feed.name) & ~F.col("is_head")).select(
         *values,
         *(F.col(name).alias(stored_name) for name, stored_name in LINEAGE.items()),
         F.when(any_of(text.isNotNull() for text in misfits.values()), rescued).alias(MISFITS),

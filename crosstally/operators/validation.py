@@ -17,7 +17,7 @@ NULL_KEY = "null_key"
 BAD_DATE = "bad_date"
 
 # The columns that a load adds to its rows, for good or while it works.
-RESERVED_COLUMNS = (*MONTH_COLUMNS, "_rank", "_origin", "_file")
+RESERVED_COLUMNS = (*MONTH_COLUMNS, "_rank", "_origin", "_file", "_load")
 
 
 class MissingColumnsError(ValueError):

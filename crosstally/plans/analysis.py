@@ -12,10 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from crosstally.feeds import Feed
-from crosstally.functions.columns import column
+from crosstally.functions.columns import column, quoted
 from crosstally.functions.months import MONTH_COLUMNS
 from crosstally.operators import reconciliation, statuses
-from crosstally.operators.views import FeedView
+from crosstally.operators.views import MASTER, FeedView
 from crosstally.session import for_each, together
 from crosstally.sources import paths
 from crosstally.sources.reports import Report, ReportWriter
@@ -25,6 +25,7 @@ from crosstally.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 STATUS_COLUMN = "expense_status"
+AMOUNT_COLUMN = "amount_cents"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,7 @@ class Analysis:
 
     def status_distribution(self, month: int = 3, year: int | None = None) -> Report:
         """Settlements per expense status in one month, with a total."""
-        counts = statuses.distribution(self.settlements.rows, self.status_column, month, year)
-        return self.writer.write("status_distribution", counts)
+        return report_statuses(self.settlements, self.writer, self.status_column, month, year)
 
     def reconcile(self) -> DataFrame:
         """Write both lists and the gap counts from one search for gaps in each direction.
@@ -94,14 +94,53 @@ def _find_gaps(view: FeedView, other: FeedView) -> FeedView:
     return replace(view, rows=checkpoint(reconciliation.unmatched(view, other).rows))
 
 
+def report_statuses(
+    settlements: FeedView, writer: ReportWriter, status_column: str = STATUS_COLUMN, month: int = 3, year: int | None = None
+) -> Report:
+    """`Analysis.status_distribution`, which needs no invoices."""
+    return writer.write("status_distribution", statuses.distribution(settlements.rows, status_column, month, year))
+
+
+def export_master(store: Store, feed: Feed, writer: ReportWriter) -> Report | None:
+    """Write a feed's whole master as a report named after it, with undeclared workbook columns as their cell text."""
+    view = store.stored_view(feed)
+    if view is None:
+        return None
+    rows = view.rows if view.layer == MASTER else FeedView.master_of(feed, view.rows).rows
+    if writer.file_format == "csv":
+        rows = rows.withColumn(feed.date, column(feed.date).cast("string"))
+    return writer.write(feed.name, rows, flat=True)
+
+
+def ledger_parameters(
+    settlements: Feed, invoices: Feed, status_column: str = STATUS_COLUMN, amount_column: str = AMOUNT_COLUMN
+) -> dict[str, Any]:
+    """What lets one SQL file run on any store: the names to use as ``IDENTIFIER(:name)``, and a default ``month``.
+
+    ``settlements`` and ``invoices`` name the views, and each also has a ``_key`` and a ``_date``. ``status`` and
+    ``amount`` name those columns. A feed whose key has several columns has no ``_key``.
+    """
+    names = {"status": status_column, "amount": amount_column}
+    for side, feed in (("settlements", settlements), ("invoices", invoices)):
+        names |= {side: feed.name, f"{side}_date": feed.date} | ({f"{side}_key": feed.keys[0]} if len(feed.keys) == 1 else {})
+    return {"month": 3} | {parameter: quoted(name) for parameter, name in names.items()}
+
+
 def run_sql(store: Store, feeds: Sequence[Feed], sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run one Spark SQL statement over a view per feed. ``parameters`` fill its ``:name`` markers."""
+    """Run one Spark SQL statement over a view per feed, which is empty if the feed has no data.
+
+    ``parameters`` fill its ``:name`` markers. With feeds called settlements and invoices, `ledger_parameters` is the default.
+    """
 
-    def report_size(view: FeedView) -> None:
-        log.info("View %s has %d rows (%s)", view.feed.name, view.rows.count(), view.layer)
+    def bind(feed: Feed) -> None:
+        view = store.view_or_empty(feed)
+        if log.isEnabledFor(logging.INFO):
+            log.info("View %s has %d rows (%s)", feed.name, view.rows.count(), view.layer)
 
-    for_each(store.spark, report_size, store.bind_views(feeds).values())
-    return store.spark.sql(sql, args=dict(parameters or {}))
+    for_each(store.spark, bind, feeds)
+    ledgers = [feed for name in ("settlements", "invoices") for feed in feeds if feed.name == name]
+    defaults = ledger_parameters(*ledgers) if len(ledgers) == 2 else {}
+    return store.spark.sql(sql, args=defaults | dict(parameters or {}))
 
 
 def run_sql_file(

@@ -43,7 +43,10 @@ def reconcile_folder(
     writer: ReportWriter,
     status_column: str,
 ) -> list[Report]:
-    """Ingest a drop folder, then write the unmatched rows of ``ledgers``: the settlements and the invoices."""
-    ingest_folder(store, feeds, folder, run_time=writer.run_time)
+    """Ingest a drop folder's files for ``ledgers``, the settlements and the invoices, and write their unmatched rows.
+
+    All ``feeds`` take part in routing, but the files of the others are left waiting.
+    """
+    ingest_folder(store, feeds, folder, only=ledgers, run_time=writer.run_time)
     analysis = Analysis.of_store(store, *ledgers, writer, status_column)
     return together(store.spark, analysis.unmatched_settlements, analysis.unmatched_invoices)

@@ -7,28 +7,34 @@ rows were stored before a stop, but which was not yet archived, is simply applie
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crosstally.feeds import Feed
-from crosstally.operators.file_audit import SOUND, audit_files, file_outcomes
-from crosstally.operators.sheet_tables import LINEAGE, discover_columns, feed_table, table_schema
-from crosstally.plans.ingest_rows import Load, ingest_rows
-from crosstally.session import for_each, together
+from crosstally.operators import sheet_tables
+from crosstally.operators.file_audit import FAULTY, SOUND, audit_files, audit_totals, skipped_files
+from crosstally.operators.routing import with_feed
+from crosstally.operators.sheet_tables import LINEAGE
+from crosstally.plans.ingest_rows import Load, Tally, ingest_rows
+from crosstally.session import for_each
+from crosstally.sources import paths
 from crosstally.sources.archive import WHOLE_FILE_ROWS
-from crosstally.sources.files import list_landing, list_named, spread
+from crosstally.sources.files import decoding_tasks, list_landing, list_named, spread
+from crosstally.sources.ingest_log import IngestLog
 from crosstally.sources.store import Store
 from crosstally.sources.workbooks import read_feed_sheets, sound_files
-from crosstally.workspace import materialize, staged
+from crosstally.workspace import new_folder, scratch_folder, staged, write_table
 
 log = logging.getLogger(__name__)
 
-_LISTED_ORDER = [LINEAGE[name] for name in ("file_seq", "row_no")]
-_ARRIVAL_ORDER = [LINEAGE[name] for name in ("modified_at", "file_path", "row_no")]
+_LISTED_ORDER = ("file_seq", "file_path")
+_ARRIVAL_ORDER = ("modified_at", "file_path")
 
 
 class FaultyWorkbookError(ValueError):
@@ -47,27 +53,48 @@ class Ingest:
     files: dict[str, int] = field(default_factory=dict)
     loads: dict[str, Load] = field(default_factory=dict)
 
+    @property
+    def any_faulty(self) -> bool:
+        return FAULTY in self.files
+
 
 def ingest_folder(
-    store: Store, feeds: Sequence[Feed], folder: str, *, run_time: datetime | None = None, stop_at_fault: bool = False
+    store: Store,
+    feeds: Sequence[Feed],
+    folder: str,
+    *,
+    only: Collection[Feed] | None = None,
+    run_time: datetime | None = None,
+    stop_at_fault: bool = False,
 ) -> Ingest:
-    """Ingest the workbooks in a drop folder that are not yet archived, in order of name."""
-    waiting = store.archive.not_archived(list_landing(store.spark, folder))
-    return ingest_listing(store, feeds, waiting, run_time=run_time, stop_at_fault=stop_at_fault)
+    """Ingest the workbooks in a drop folder that are not yet archived, in order of name.
+
+    With ``only``, files are still routed among all feeds, but those of the others are left waiting.
+    """
+    with scratch_folder(store.spark) as scratch:
+        files = list_landing(store.spark, folder, paths.join(scratch, "listed"))
+        if only is not None:
+            wanted = F.col("feed").isNull() | F.col("feed").isin([feed.name for feed in only])
+            files = with_feed(files, feeds).where(wanted).drop("feed")
+        waiting = store.archive.not_archived(files, paths.join(scratch, "waiting"))
+        return ingest_listing(store, feeds, waiting, run_time=run_time, stop_at_fault=stop_at_fault)
 
 
 def ingest_files(
     store: Store,
     feeds: Sequence[Feed],
-    file_paths: Sequence[str],
+    file_paths: Sequence[str] | DataFrame,
     *,
     folder: str | None = None,
     run_time: datetime | None = None,
     stop_at_fault: bool = False,
 ) -> Ingest:
-    """Ingest the named files in the given order, whatever their extension and even if they were loaded before."""
-    named = list_named(store.spark, file_paths, folder)
-    return ingest_listing(store, feeds, named, run_time=run_time, stop_at_fault=stop_at_fault)
+    """Ingest the named files in the given order, whatever their extension and even if they were loaded before.
+
+    Name very many files by a table of ``file_path`` and ``file_seq`` instead of a list.
+    """
+    with staged(list_named(store.spark, file_paths, folder)) as named:
+        return ingest_listing(store, feeds, named, run_time=run_time, stop_at_fault=stop_at_fault)
 
 
 def ingest_listing(
@@ -84,28 +111,47 @@ def ingest_listing(
     Args:
         run_time: The time that the archive and the log record; now by default.
         stop_at_fault: Apply only the files before the first faulty one, then raise `FaultyWorkbookError`.
-            Otherwise faulty files are reported and set aside, as unrouted ones always are.
+            Otherwise faulty files are named and set aside, as unrouted ones always are.
         by_arrival: Let the file modified last win, also against stored rows, instead of the one listed last.
     """
-    if files.isEmpty():
+    tasks, run_time = decoding_tasks(files), run_time or datetime.now()
+    if not tasks:
         log.warning("There are no new workbooks to ingest")
         return Ingest()
-    with staged(read_feed_sheets(spread(files), feeds, keep_content=True), **WHOLE_FILE_ROWS) as sheets:
-        stopper = None
-        if stop_at_fault:
-            faulty = sheets.dropna(subset="fault").select("file_seq", "file_path", "fault")
-            if stopper := faulty.orderBy("file_seq").first():
-                sheets, files = (rows.where(F.col("file_seq") <= stopper.file_seq) for rows in (sheets, files))
-        done = _apply(store, feeds, files, sheets, run_time or datetime.now(), by_arrival)
+    order, stopper = _ARRIVAL_ORDER if by_arrival else _LISTED_ORDER, None
+    known = {feed.name: store.sheet_columns(feed).read() for feed in feeds}
+    with scratch_folder(store.spark) as folder:
+        decoded = _stage(read_feed_sheets(spread(files, tasks), feeds, keep_content=True), folder)
+        sheets, found = sheet_tables.discover_columns(decoded, order, known)
+        if stop_at_fault and (stopper := sheets.where("is_head AND fault IS NOT NULL").orderBy(*order).first()):
+            last = F.struct(*(F.lit(stopper[name]).cast(sheets.schema[name].dataType).alias(name) for name in order))
+            files = files.where(F.struct(*order) <= last)
+            sheets, found = sheet_tables.discover_columns(sheets.where(F.struct(*order) <= last), order, known)
+        outcomes, tallies = _account(store.ingest_log.add(audit_files(files, sheets, feeds), run_time))
+
+        def load(feed: Feed) -> tuple[str, Load]:
+            rows = sheet_tables.feed_table(sheets, feed, _register_columns(store, feed, found[feed.name]))
+            load_order = [LINEAGE[name] for name in (*order, "row_no")]
+            return feed.name, ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival, tally=tallies[feed.name])
+
+        loads = dict(for_each(store.spark, load, [feed for feed in feeds if feed.name in found]))
+        if loads:
+            store.archive.add(sound_files(sheets), run_time)
     if stopper:
         raise FaultyWorkbookError(stopper.file_path, stopper.fault)
-    return done
+    return Ingest(outcomes, loads)
+
 
+def load_sheets(files: DataFrame, feeds: Sequence[Feed], ingest_log: IngestLog | None = None) -> DataFrame:
+    """Decode listed files for inspection, without a store.
 
-def load_sheets(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Decode listed files for inspection, without a store. Faulty and unrouted ones are reported, not fatal."""
-    sheets = materialize(read_feed_sheets(spread(files), feeds))
-    _report(file_outcomes(files, sheets, feeds))
+    Faulty and unrouted ones are named, not fatal. What became of each goes to ``ingest_log``, a new one by default.
+    """
+    spark = files.sparkSession
+    sheets = _stage(read_feed_sheets(spread(files), feeds), new_folder(spark, "sheets"))
+    ingest_log = ingest_log or IngestLog(spark, new_folder(spark, "ingest_log"))
+    _account(ingest_log.add(audit_files(files, sheets, feeds), datetime.now()))
+    log.info("What became of each file is in %s", ingest_log.path)
     return sheets
 
 
@@ -114,33 +160,29 @@ def archive_files(store: Store, feeds: Sequence[Feed], files: DataFrame, run_tim
     store.archive.add(sound_files(read_feed_sheets(spread(files), feeds, keep_content=True)), run_time)
 
 
-def _apply(
-    store: Store, feeds: Sequence[Feed], files: DataFrame, sheets: DataFrame, run_time: datetime, by_arrival: bool
-) -> Ingest:
-    load_order = _ARRIVAL_ORDER if by_arrival else _LISTED_ORDER
-
-    def load_feeds() -> dict[str, Load]:
-        found = discover_columns(sheets)
-
-        def load(feed: Feed) -> tuple[str, Load]:
-            rows = feed_table(sheets, feed, table_schema(feed, found[feed.name], store.history(feed).schema()))
-            return feed.name, ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival)
-
-        return dict(for_each(store.spark, load, [feed for feed in feeds if feed.name in found]))
-
-    def account() -> dict[str, int]:
-        return _report(store.ingest_log.add(audit_files(files, sheets, feeds), run_time))
-
-    outcomes, loads = together(store.spark, account, load_feeds)
-    if loads:
-        store.archive.add(sound_files(sheets), run_time)
-    return Ingest(outcomes, loads)
-
-
-def _report(outcomes: DataFrame) -> dict[str, int]:
-    """Log what became of the files, and return their number by outcome."""
-    example = F.min(F.concat_ws(": ", "file_path", "fault"))
-    groups = outcomes.groupBy("outcome").agg(F.count("*"), example).collect()
-    for outcome, files, first in groups:
-        log.log(logging.INFO if outcome == SOUND else logging.WARNING, "%d %s files, such as %s", files, outcome, first)
-    return {outcome: files for outcome, files, _ in groups}
+def _stage(sheets: DataFrame, folder: str) -> DataFrame:
+    """Each later step reads either the files' heads or the rows of one feed, and opens nothing else."""
+    return write_table(sheets, folder, partition_by=["is_head", "feed"], **WHOLE_FILE_ROWS)
+
+
+def _register_columns(store: Store, feed: Feed, found: Mapping[str, Collection[str]]) -> StructType:
+    """Widen the feed's columns before any row is stored, and return the schema to load the rows in."""
+    register, stored = store.sheet_columns(feed), store.history(feed).schema()
+    widened = sheet_tables.widen(feed, found, register.read(), stored)
+    register.save(widened)
+    return sheet_tables.table_schema(feed, widened, stored)
+
+
+def _account(logged: DataFrame) -> tuple[dict[str, int], dict[str, Tally]]:
+    """Name every file of a run that is not loaded. Returns the files by outcome, and the tally of each feed."""
+    outcomes, tallies, totals = Counter(), {}, audit_totals(logged).collect()
+    for group in (group for group in totals if group.year is None):
+        outcomes[group.outcome] += group.files
+        if group.outcome == SOUND:
+            months = {(row.year, row.month): row.rows_kept for row in totals if row.feed == group.feed and row.year}
+            tallies[group.feed] = Tally(group.null_keys, group.bad_dates, months)
+    if set(outcomes) - {SOUND}:
+        for file in skipped_files(logged).select("file_path", "reason", "fault").toLocalIterator():
+            log.warning("Skipped %s (%s): %s", file.file_path, file.reason, file.fault or "its name fits no feed")
+    log.info("Files by outcome: %s", dict(outcomes))
+    return dict(outcomes), tallies

@@ -6,7 +6,7 @@ Every step can be repeated. After a stop at any point, loading the same batch ag
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,7 +23,9 @@ from crosstally.operators import validation
 from crosstally.operators.consolidation import batch_winners, latest_per_key, not_outranked
 from crosstally.operators.corrections import master_changes
 from crosstally.operators.layout import volumes_of
-from crosstally.operators.schemas import conform, union_all
+from crosstally.operators.schemas import conform, union_all, union_labelled
+from crosstally.operators.sheet_tables import widen
+from crosstally.operators.views import HISTORY, MASTER
 from crosstally.session import for_each, together
 from crosstally.sources.month_table import MonthTable, count_by_month
 from crosstally.sources.store import Store
@@ -68,7 +70,13 @@ class _Batch:
 
 
 def ingest_rows(
-    store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], *, in_sequence: bool = True
+    store: Store,
+    feed: Feed,
+    rows: DataFrame,
+    load_order: Sequence[str],
+    *,
+    in_sequence: bool = True,
+    tally: Tally | None = None,
 ) -> Load:
     """Load raw rows into a feed's history and master.
 
@@ -79,14 +87,16 @@ def ingest_rows(
     Args:
         in_sequence: Whether this batch comes after everything stored. If not, as in a stream that
             delivers out of order, a stored row is replaced only by one with a greater ``load_order``.
+        tally: What `tally_rows` would find, if the caller has counted it already.
     """
     in_step = store.master_is_current(feed) or not (store.history(feed).exists() or store.master(feed).exists())
-    with _prepare(store, feed, rows, load_order, in_sequence) as batch:
+    with _prepare(store, feed, rows, load_order, in_sequence, tally) as batch:
         if in_step:
             together(store.spark, partial(_upsert, store, feed, batch), partial(_refresh_master, store, feed, batch))
         else:
             _upsert(store, feed, batch)
-    return _finish(store, feed, batch, _seal_master if in_step else rebuild_master)
+            _derive_master(store, feed)
+    return _finish(store, feed, batch)
 
 
 def upsert_history(
@@ -115,16 +125,14 @@ def ingest_with_changes(
         published = write_table(changes, store.feed_folder(feed, "changes", run_stamp(run_time)))
         updates = [partial(master.replace_keys, newest, newest)] if batch.months else []
         together(store.spark, partial(_upsert, store, feed, batch), *updates)
-    _finish(store, feed, batch, _seal_master)
+    _finish(store, feed, batch)
     return published
 
 
 def rebuild_master(store: Store, feed: Feed) -> int | None:
     """Replace a master with one derived from the whole history. Returns its rows, or None without a history."""
-    history = store.history(feed).recover()
-    if history.exists():
-        store.master(feed).replace(latest_per_key(history.read(), feed), history.volumes(history.months()))
-    return _seal_master(store, feed)
+    _derive_master(store, feed)
+    return _count_stored(store, feed, ())[1] if _seal_master(store, feed) else None
 
 
 def rebuild_masters(store: Store, feeds: Sequence[Feed]) -> dict[str, int]:
@@ -144,29 +152,49 @@ def tally_rows(rows: DataFrame, feed: Feed) -> Tally:
     date = evaluated_once(validation.business_date(rows, feed))
     checked = with_month(rows.select(validation.lacks_key(rows, feed).alias("keyless"), date.alias("date")), "date")
     groups = checked.groupBy("keyless", *MONTH_COLUMNS).agg(F.count("*").alias("n")).collect()
-    tally = Tally(
+    return Tally(
         null_keys=sum(group.n for group in groups if group.keyless),
         bad_dates=sum(group.n for group in groups if not group.keyless and group.year is None),
         months={(group.year, group.month): group.n for group in groups if not group.keyless and group.year},
     )
+
+
+def _report(feed: Feed, tally: Tally) -> None:
     level = logging.WARNING if tally.rows_kept < tally.rows_read else logging.INFO
     message = "%s: %d rows read, %d dropped for a null key, %d for a bad date"
     log.log(level, message, feed.name, tally.rows_read, tally.null_keys, tally.bad_dates)
-    return tally
+
+
+def _note_foreign_columns(store: Store, feed: Feed, rows: DataFrame) -> None:
+    """Rows that do not come from workbooks may put any text in a workbook column, which then has to be read as text."""
+    register = store.sheet_columns(feed)
+    foreign = {field.name.lower() for field in rows.schema if "header" not in field.metadata}
+    if known := register.read():
+        register.save(widen(feed, {header: ["text"] for header in known if known[header].name.lower() in foreign}, known))
 
 
 @contextmanager
 def _prepare(
-    store: Store, feed: Feed, rows: DataFrame, load_order: Sequence[str], in_sequence: bool = True
+    store: Store,
+    feed: Feed,
+    rows: DataFrame,
+    load_order: Sequence[str],
+    in_sequence: bool = True,
+    counted: Tally | None = None,
 ) -> Iterator[_Batch]:
     """Validate, deduplicate and stage a batch. Whatever is wrong with it fails here, before the store is touched."""
     if not load_order:
         raise ValueError("Name the columns that give the load order: a DataFrame's rows have none of their own")
     history = store.history(feed).recover()
     stored_schema = history.schema()
-    latest = batch_winners(conform(validation.valid_rows(rows, feed), stored_schema), feed, load_order)
+    valid = conform(validation.valid_rows(rows, feed), stored_schema)
     with scratch_folder(store.spark) as folder:
-        tally, winners = together(store.spark, partial(tally_rows, rows, feed), partial(write_table, latest, folder))
+        stage = partial(write_table, batch_winners(valid, feed, load_order), folder)
+        tally, winners = together(store.spark, lambda: counted or tally_rows(rows, feed), stage)
+        _report(feed, tally)
+        _note_foreign_columns(store, feed, rows)
+        if tally.months and store.keeps_journal(feed):
+            store.journal(feed).add(valid, in_sequence)
         if in_sequence or not set(load_order) <= set(stored_schema.names):
             yield _Batch(tally, winners, tally.months)
             return
@@ -204,26 +232,37 @@ def _refresh_master(store: Store, feed: Feed, batch: _Batch) -> None:
         master.replace_keys(newest, newest)
 
 
-def _seal_master(store: Store, feed: Feed) -> int | None:
-    """Record that the finished master reflects the history as it is now, and count its rows."""
+def _derive_master(store: Store, feed: Feed) -> None:
+    history = store.history(feed).recover()
+    if history.exists():
+        store.master(feed).replace(latest_per_key(history.read(), feed), history.volumes(history.months()))
+
+
+def _seal_master(store: Store, feed: Feed) -> bool:
+    """Record that the finished master reflects the history as it is now. False if there is none."""
     history, master = store.history(feed), store.master(feed)
     if not history.exists():
         log.warning("%s has no history, so it gets no master", feed.name)
-        return None
+        return False
     if revision := history.revision():
         master.set_revision(revision)
     else:
         history.set_revision(master.revision())
-    count = master.read().count()
-    log.info("%s: the master has %d rows", feed.name, count)
-    return count
-
+    return True
 
-def _finish(store: Store, feed: Feed, batch: _Batch, complete_master: Callable[[Store, Feed], int | None]) -> Load:
-    def count_rewritten() -> dict[Month, int]:
-        return count_by_month(store.history(feed).read(batch.months)) if batch.months else {}
 
-    month_rows, master_rows = together(store.spark, count_rewritten, partial(complete_master, store, feed))
+def _count_stored(store: Store, feed: Feed, months: Iterable[Month]) -> tuple[dict[Month, int], int]:
+    """Log and return the rows of some months of the history, and of the master. Parquet footers answer this."""
+    layers = {HISTORY: store.history(feed).read(months), MASTER: store.master(feed).read()}
+    stored = union_labelled("layer", {layer: rows.select(*MONTH_COLUMNS) for layer, rows in layers.items()})
+    counts = sorted(stored.groupBy("layer", *MONTH_COLUMNS).count().collect())
+    month_rows = {(year, month): n for layer, year, month, n in counts if layer == HISTORY}
+    master_rows = sum(n for layer, *_, n in counts if layer == MASTER)
     for month, count in month_rows.items():
         log.info("%s: month %04d-%02d has %d rows", feed.name, *month, count)
-    return Load(batch.tally, month_rows, master_rows or 0)
+    log.info("%s: the master has %d rows", feed.name, master_rows)
+    return month_rows, master_rows
+
+
+def _finish(store: Store, feed: Feed, batch: _Batch) -> Load:
+    return Load(batch.tally, *(_count_stored(store, feed, batch.months) if _seal_master(store, feed) else ({}, 0)))

@@ -1,14 +1,18 @@
 -- Every unmatched shipment. The columns period and gap make the report a summary and a section per month.
-WITH gaps AS (
+WITH s (number, business_date, amount) AS (
+    SELECT string(IDENTIFIER(:settlements_key)), IDENTIFIER(:settlements_date), IDENTIFIER(:amount)
+    FROM IDENTIFIER(:settlements)
+), i (number, business_date, amount) AS (
+    SELECT string(IDENTIFIER(:invoices_key)), IDENTIFIER(:invoices_date), IDENTIFIER(:amount) FROM IDENTIFIER(:invoices)
+), gaps AS (
     SELECT
-        if(i.waybill_no IS NULL, 'settlement_only', 'invoice_only') AS gap,
-        coalesce(s.tracking_no, i.waybill_no) AS shipment_no,
-        coalesce(s.settled_on, i.invoiced_on) AS business_date,
-        coalesce(s.amount_cents, i.amount_cents) AS amount_cents
-    FROM settlements AS s
-    FULL JOIN invoices AS i ON s.tracking_no = i.waybill_no
-    WHERE s.tracking_no IS NULL OR i.waybill_no IS NULL
+        if(i.number IS NULL, 'settlement_only', 'invoice_only') AS gap,
+        coalesce(s.number, i.number) AS shipment_no,
+        coalesce(s.business_date, i.business_date) AS business_date,
+        coalesce(s.amount, i.amount) AS amount
+    FROM s FULL JOIN i ON s.number = i.number
+    WHERE s.number IS NULL OR i.number IS NULL
 )
-SELECT left(string(business_date), 7) AS period, gap, shipment_no, business_date, amount_cents
+SELECT left(string(business_date), 7) AS period, gap, shipment_no, business_date, amount AS IDENTIFIER(:amount)
 FROM gaps
 ORDER BY period, gap, business_date, shipment_no

@@ -1,8 +1,14 @@
--- Settlements per expense status in the month given as the parameter :month, over all years, and their total.
+-- Settlements per expense status in one month of all years, March unless another is given, and their total.
 WITH counts AS (
-    SELECT expense_status, count(*) AS n FROM settlements WHERE month = :month GROUP BY expense_status
+    SELECT string(IDENTIFIER(:status)) AS expense_status, count(*) AS n
+    FROM IDENTIFIER(:settlements)
+    WHERE month = :month
+    GROUP BY ALL
 )
-SELECT 'TOTAL' AS expense_status, coalesce(sum(n), 0) AS n FROM counts
-UNION ALL
-SELECT * FROM counts
-ORDER BY n DESC
+SELECT expense_status, n
+FROM (
+    SELECT true AS is_total, 'TOTAL' AS expense_status, coalesce(sum(n), 0) AS n FROM counts
+    UNION ALL
+    SELECT false, * FROM counts
+)
+ORDER BY n DESC, is_total DESC, expense_status

@@ -1,5 +1,6 @@
 -- Invoices without a settlement, of whatever status, in any month.
-SELECT i.*
-FROM invoices AS i
-LEFT ANTI JOIN settlements AS s ON i.waybill_no = s.tracking_no
-ORDER BY i.invoiced_on, i.waybill_no
+WITH settled AS (SELECT string(IDENTIFIER(:settlements_key)) AS _number FROM IDENTIFIER(:settlements))
+SELECT *
+FROM IDENTIFIER(:invoices)
+LEFT ANTI JOIN settled ON string(IDENTIFIER(:invoices_key)) = settled._number
+ORDER BY IDENTIFIER(:invoices_date), IDENTIFIER(:invoices_key)

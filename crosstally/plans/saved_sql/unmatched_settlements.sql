@@ -1,6 +1,7 @@
 -- Settlements that need following up and have no invoice in any month. A null status needs following up.
-SELECT s.*
-FROM settlements AS s
-LEFT ANTI JOIN invoices AS i ON s.tracking_no = i.waybill_no
-WHERE s.expense_status IS DISTINCT FROM 'No Difference'
-ORDER BY s.settled_on, s.tracking_no
+WITH invoiced AS (SELECT string(IDENTIFIER(:invoices_key)) AS _number FROM IDENTIFIER(:invoices))
+SELECT *
+FROM IDENTIFIER(:settlements)
+LEFT ANTI JOIN invoiced ON string(IDENTIFIER(:settlements_key)) = invoiced._number
+WHERE string(IDENTIFIER(:status)) IS DISTINCT FROM 'No Difference'
+ORDER BY IDENTIFIER(:settlements_date), IDENTIFIER(:settlements_key)

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.dates import moment, run_stamp
 from crosstally.functions.text import base_name
-from crosstally.sources import paths
-from crosstally.workspace import read_table
+from crosstally.operators.consolidation import keep_last
+from crosstally.sources import blobs, paths
+from crosstally.sources.files import DELIVERY
+from crosstally.workspace import read_table, write_table
 
 _SCHEMA = (
     "file_path string, archived_name string, size_bytes long, modified_at timestamp_ntz, "
     "ingested_at timestamp_ntz, sha256 string, content binary, feed string, run string"
 )
 
-# What a folder listing tells about one delivery. A correction under a used name differs in these.
-_DELIVERY = ["file_path", "size_bytes", "modified_at"]
-
 # By default Parquet buffers a hundred rows or more before it looks at their size; here a row is a whole file.
 WHOLE_FILE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "10"}
 
@@ -36,9 +35,22 @@ class RawArchive:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, _SCHEMA)
 
-    def not_archived(self, files: DataFrame) -> DataFrame:
-        """The listed files that no run has finished. None is opened to find out."""
-        return files.join(self.read().select(*_DELIVERY), _DELIVERY, "left_anti")
+    def not_archived(self, files: DataFrame, scratch: str) -> DataFrame:
+        """The listed files that no run has finished, kept in the new folder ``scratch``.
+
+        A copy or a restore changes a file's time, and loading it again would undo later corrections. So a file with a
+        new time is done too if its content is what was last archived under its name. Only such files are opened.
+        """
+        if not paths.exists(self.spark, self.path):
+            return files
+        entries = self.read().drop("content")
+        latest = keep_last(entries, ["file_path"], ["ingested_at", "modified_at"])
+        unfamiliar = files.join(entries, DELIVERY, "left_anti")
+        suspects = unfamiliar.join(latest.select("file_path", "size_bytes", "sha256"), ["file_path", "size_bytes"], "left")
+        digest = F.arrow_udf(blobs.digests, "string")(F.when(F.col("sha256").isNotNull(), F.col("uri")))
+        dealt = suspects.repartition(self.spark.sparkContext.defaultParallelism)
+        checked = write_table(dealt.withColumn("same", digest == F.col("sha256")), scratch)
+        return checked.where("same IS NOT TRUE").select(files.columns)
 
     def add(self, files: DataFrame, run_time: datetime) -> None:
         """Archive listed files that have a ``feed`` and their ``content``. Repeating a run adds nothing.

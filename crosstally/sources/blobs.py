@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import NativeFile, fs
 
 # Hadoop schemes that Arrow knows by another name.
@@ -34,6 +36,26 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def facts(entries: Sequence[fs.FileInfo]) -> dict[str, pa.Array]:
+    """The ``size_bytes`` and ``modified_at`` (in UTC, to the millisecond) of entries. Only files have a size."""
+    return {
+        "size_bytes": pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64()),
+        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("ms")).cast(pa.timestamp("us")),
+    }
+
+
+def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task body: add the `facts` of each ``uri``."""
+    for batch in batches:
+        entries = [file_system.get_file_info(path) for file_system, path in map(locate, batch["uri"].to_pylist())]
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | facts(entries))
+
+
+def digests(uris: pa.Array) -> pa.Array:
+    """Task body: the SHA-256 of each file, or null for a null path."""
+    return pa.array([uri and hashlib.sha256(read_bytes(uri)).hexdigest() for uri in uris.to_pylist()], pa.string())
+
+
 @contextmanager
 def create(uri: str) -> Iterator[NativeFile]:
     """Write a file that appears under its name only when complete, so that a task can be lost or run twice."""

@@ -1,61 +1,102 @@
 """Files as rows.
 
-A *listing* has one row per file: ``file_path`` (as the user knows it), ``file_seq`` (its place in the
-load order, from 1), ``uri``, ``size_bytes`` and ``modified_at``. Spark's ``binaryFile`` source would
-silently pass over empty files and names that start with ``_`` or ``.``, so names are listed here and
+A *listing* has one row per file: ``file_path`` (as the user knows it), ``file_seq``, ``uri``, ``size_bytes`` and
+``modified_at``. Files load in order of ``file_seq``, which may be null, and then of name. Spark's ``binaryFile``
+source would silently pass over empty files and names that start with ``_`` or ``.``, so names are listed here and
 executors open the files themselves.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-import posixpath
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import total
+from crosstally.functions.columns import array_literal, total
 from crosstally.sources import blobs, paths
+from crosstally.workspace import checkpoint, new_folder, read_table
 
 WORKBOOK_SUFFIX = ".xlsx"
+LISTING = "file_path string, file_seq long, uri string, size_bytes long, modified_at timestamp_ntz"
+
+# What a listing tells about one delivery. A correction under a used name differs in these.
+DELIVERY = ["file_path", "size_bytes", "modified_at"]
+
+# The entries of a folder that one task starts from.
+PAGE_ENTRIES = 100_000
 
 # Workbooks are compressed about tenfold, and decoding them is slow next to a Parquet scan.
 _BYTES_PER_TASK = 4 * 1024 * 1024
 _MAX_TASKS_PER_CORE = 32
 
-_LISTING = "file_path string, file_seq long, uri string, size_bytes long, modified_at timestamp_ntz"
+_ENTRIES = "file_path string, size_bytes long, modified_at timestamp_ntz"
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks directly in a folder, in code-point order of name. A missing folder holds none."""
-    folder = paths.qualified(spark, folder)
+def list_landing(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
+    """The workbooks directly in a folder, without a ``file_seq``. A missing folder holds none.
+
+    The bare entries of the folder are paged into ``scratch``, a new folder by default. Spark does all the rest.
+    """
+    folder, scratch = paths.qualified(spark, folder), scratch or new_folder(spark, "listing")
     file_system, path = blobs.locate(folder)
     entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    found = {entry.base_name: entry for entry in entries if entry.is_file and entry.path.endswith(WORKBOOK_SUFFIX)}
-    return _listing(spark, [(name, paths.join(folder, name), found[name]) for name in sorted(found)])
+    for number, page in enumerate(itertools.batched(entries, PAGE_ENTRIES)):
+        with blobs.create(paths.join(scratch, f"page-{number}.parquet")) as stream:
+            pq.write_table(pa.table({"file_path": [entry.base_name for entry in page], **blobs.facts(page)}), stream)
+    found = read_table(spark, scratch, _ENTRIES).dropna(subset="size_bytes")
+    return found.where(F.col("file_path").endswith(WORKBOOK_SUFFIX)).select(
+        "file_path",
+        F.lit(None).cast("long").alias("file_seq"),
+        F.concat(F.lit(paths.join(folder, "")), "file_path").alias("uri"),
+        "size_bytes",
+        "modified_at",
+    )
 
 
-def list_named(spark: SparkSession, file_paths: Sequence[str], folder: str | None = None) -> DataFrame:
-    """The given files in the given order, relative to ``folder`` if there is one.
+def list_named(spark: SparkSession, named: Sequence[str] | DataFrame, folder: str | None = None) -> DataFrame:
+    """The given files in the given order, relative to ``folder`` if there is one. Executors look them up.
 
-    A file named twice takes its later place. One that does not exist is listed without a size.
+    They are a list of paths, or a table of ``file_path`` and ``file_seq`` (see `number_files`). A file named
+    twice takes its later place. One that does not exist is listed without a size.
     """
-    names = list(dict.fromkeys(str(path) for path in reversed(file_paths)))[::-1]
-    places = [posixpath.split(paths.join(folder, name) if folder else name) for name in names]
-    parents = {parent: paths.qualified(spark, parent or ".") for parent in {parent for parent, _ in places}}
-    uris = [paths.join(parents[parent], base) for parent, base in places]
-    return _listing(spark, [(name, uri, _describe(uri)) for name, uri in zip(names, uris)])
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Deal a listing out to tasks by the size of the files, where Spark would go by the size of their names."""
+    if not isinstance(named, DataFrame):
+        places = {"file_path": pa.array(map(str, named), pa.string()), "file_seq": pa.arange(1, len(named) + 1)}
+        named = spark.createDataFrame(pa.table(places))
+    name = F.col("file_path")
+    uri = F.concat(F.lit(paths.join(paths.qualified(spark, folder or "."), "")), name)
+    if not folder:
+        rooted = F.concat(F.lit(paths.qualified(spark, "/").removesuffix("/")), name)
+        uri = F.when(name.rlike(r"\A[\w+.-]+:/"), name).when(name.startswith("/"), rooted).otherwise(uri)
+    dealt = named.repartition(spark.sparkContext.defaultParallelism, "file_path").groupBy("file_path")
+    latest = dealt.agg(F.max("file_seq").cast("long").alias("file_seq"))
+    return latest.withColumn("uri", uri).mapInArrow(blobs.describe, LISTING)
+
+
+def number_files(files: DataFrame, *order: str) -> DataFrame:
+    """Set ``file_seq`` to each row's place in ``order``, from 1, by a range sort and an offset for each partition."""
+    place = {"_part": F.spark_partition_id(), "_within": F.monotonically_increasing_id() % 2**33}
+    ranked = checkpoint(files.orderBy(*order).withColumns(place))
+    sizes = dict(ranked.groupBy("_part").count().collect())
+    firsts = list(itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1))
+    return ranked.withColumn("file_seq", F.get(array_literal(firsts, "long"), "_part") + F.col("_within")).drop(*place)
+
+
+def decoding_tasks(files: DataFrame) -> int:
+    """The tasks that listed files need by their size, where Spark would go by the size of their names; 0 for none."""
     count, size = files.agg(F.count("*"), total("size_bytes")).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    waves = min(math.ceil((size + 1) / (cores * _BYTES_PER_TASK)), _MAX_TASKS_PER_CORE)
-    return files.repartition(max(min(waves * cores, count), 1), "file_path")
+    return min(math.ceil((size + 1) / (cores * _BYTES_PER_TASK)) * cores, _MAX_TASKS_PER_CORE * cores, count)
+
+
+def spread(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal a listing out to its `decoding_tasks`."""
+    return files.repartition(tasks or decoding_tasks(files) or 1, "file_path")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -73,21 +114,3 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     written = files.select("file_path", "content").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
-
-
-def _describe(uri: str) -> fs.FileInfo:
-    file_system, path = blobs.locate(uri)
-    return file_system.get_file_info(path)
-
-
-def _listing(spark: SparkSession, files: Sequence[tuple[str, str, fs.FileInfo]]) -> DataFrame:
-    table = pa.table(
-        {
-            "file_path": pa.array([name for name, _, _ in files], pa.string()),
-            "file_seq": pa.array(range(1, len(files) + 1), pa.int64()),
-            "uri": pa.array([uri for _, uri, _ in files], pa.string()),
-            "size_bytes": pa.array([info.size for _, _, info in files], pa.int64()),
-            "modified_at": pa.array([info.mtime for _, _, info in files], pa.timestamp("ms")).cast(pa.timestamp("us")),
-        }
-    )
-    return spark.createDataFrame(table, _LISTING)

@@ -14,8 +14,9 @@ from crosstally.sources import paths
 from crosstally.workspace import read_table, write_table
 
 _SCHEMA = (
-    "run_time timestamp_ntz, file_path string, feed string, outcome string, fault string, "
-    "missing array<string>, available array<string>, rows_read long, null_keys long, bad_dates long, rows_kept long"
+    "run_time timestamp_ntz, file_path string, feed string, outcome string, reason string, fault string, "
+    "missing array<string>, available array<string>, rows_read long, null_keys long, bad_dates long, rows_kept long, "
+    "months array<struct<year: int, month: int, n: long>>"
 )
 
 

@@ -6,24 +6,29 @@
 
 The rows lie in ``rows/``. A section is a sub-folder in Parquet and CSV and a sheet in XLSX, and leaves
 out the column that names it. Files in order of name hold the rows in the order of the result.
+
+Two values would otherwise vanish. The section of the empty text is the folder ``~``, and in a CSV file of a single
+column a null is ``\\N``. Values that look like these marks get one more ``~`` or backslash in front.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from crosstally.functions.columns import claim_name, column, columns
 from crosstally.functions.dates import run_stamp
+from crosstally.functions.text import as_text, is_floating
 from crosstally.operators.schemas import conform
 from crosstally.sources import paths
-from crosstally.sources.workbooks import gather_sections, read_workbooks, write_workbooks
+from crosstally.sources.workbooks import gather_sections, read_manifest, read_workbooks, write_workbooks
 from crosstally.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -34,12 +39,17 @@ FORMATS = ("csv", "parquet", "xlsx")
 _CSV = {
     "header": "true",
     "escape": '"',
+    # The default is the NUL character, which would then be dropped from text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# The section labels that Spark would read back as null, behind any marks.
+_UNFIT_LABEL = r"(~*(?:__HIVE_DEFAULT_PARTITION__)?)\z"
+
 
 @dataclass(frozen=True)
 class ReportTable:
@@ -52,34 +62,68 @@ class ReportTable:
     section: str | None = None
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, file_format: str, title: str, section: str | None = None) -> ReportTable:
+    def write(
+        cls,
+        rows: DataFrame,
+        path: str,
+        file_format: str,
+        title: str,
+        section: str | None = None,
+        cut_columns: Collection[str] = (),
+    ) -> ReportTable:
         """A cell holds one value, so outside Parquet, arrays, maps and structs are written as JSON text."""
         nested = [field.name for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
         if nested and file_format != "parquet":
             rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
+        table = cls(rows.sparkSession, path, file_format, rows.schema, section)
         if file_format == "xlsx":
-            write_workbooks(rows, path, section=section, title=title)
+            write_workbooks(rows, path, section=section, title=title, cut_columns=cut_columns)
         else:
-            writer = gather_sections(rows, section).write.format(file_format)
+            marked = rows.select(*(table._as_written(field).alias(field.name) for field in rows.schema))
+            writer = gather_sections(marked, section).write.format(file_format)
             writer = writer.options(**_CSV) if file_format == "csv" else writer
             (writer.partitionBy(section) if section else writer).save(path)
-        return cls(rows.sparkSession, path, file_format, rows.schema, section)
+        return table
 
     def read(self) -> DataFrame:
-        """The rows as read back from the files, with the section column restored.
-
-        Only Parquet is exact for every value: sheets keep whole seconds, and Spark's CSV reader drops
-        a NUL character from text that also has quotes.
-        """
-        reader = self.spark.read.schema(self.schema)
+        """The rows as read back from the files, with the section column restored. Sheets keep only whole seconds."""
         if self.file_format == "xlsx":
-            rows = self.read_sheets()
-        elif self.file_format == "csv":
+            return self.read_sheets().select(*columns(self.schema.names))
+        fields = [StructField(field.name, StringType()) if self._is_alone(field) else field for field in self.schema]
+        reader = self.spark.read.schema(StructType(fields)).format(self.file_format)
+        if self.file_format == "csv":
             # With a null marker that never occurs, only an unquoted empty field is null and "" stays text.
-            rows = reader.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex).csv(paths.literal(self.path))
-        else:
-            rows = reader.parquet(paths.literal(self.path))
-        return rows.select(*columns(self.schema.names))
+            reader = reader.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+        return reader.load(paths.literal(self.path)).select(*(self._as_read(field).alias(field.name) for field in self.schema))
+
+    def section_rows(self) -> DataFrame:
+        """The rows ``n`` that the files hold for each ``section``, as text. A flat table has one section, null."""
+        if self.file_format == "xlsx":
+            return read_manifest(self.spark, self.path).groupBy("section").agg(F.sum("n").alias("n"))
+        label = (column(self.section) if self.section else F.lit(None)).cast("string")
+        return self.read().groupBy(label.alias("section")).agg(F.count("*").alias("n"))
+
+    def _is_alone(self, field: StructField) -> bool:
+        """Whether this is the only column of CSV files, where a null would be a blank line, which readers skip."""
+        return self.file_format == "csv" and set(self.schema.names) - {self.section} == {field.name}
+
+    def _as_written(self, field: StructField) -> Column:
+        value = column(field.name)
+        if field.name == self.section:
+            return F.regexp_replace(value, rf"\A{_UNFIT_LABEL}", "~$1") if field.dataType == StringType() else value
+        if self.file_format == "csv" and is_floating(field.dataType):
+            value = F.coalesce(as_text(value, field.dataType), value.cast("string"))
+        if self._is_alone(field):
+            return F.coalesce(F.regexp_replace(value.cast("string"), r"\A(\\+N)\z", r"\\$1"), F.lit(r"\N"))
+        return value
+
+    def _as_read(self, field: StructField) -> Column:
+        value = column(field.name)
+        if field.name == self.section and field.dataType == StringType():
+            return F.regexp_replace(value, rf"\A~{_UNFIT_LABEL}", "$1")
+        if self._is_alone(field):
+            return F.regexp_replace(F.nullif(value, F.lit(r"\N")), r"\A\\(\\+N)\z", "$1").cast(field.dataType)
+        return value
 
     def read_sheets(self, *names: str) -> DataFrame:
         """An XLSX table as `read_workbooks` gives it. Spark cannot prune a sheet, so name the columns needed."""
@@ -96,20 +140,24 @@ class Report:
 
 @dataclass(frozen=True)
 class ReportWriter:
-    """Where and how the reports of one run are written. An existing report is never overwritten."""
+    """Where and how the reports of one run are written. An existing report is never overwritten.
+
+    In XLSX, text that is too long for a cell is cut in the ``cut_columns`` and fails the report in any other.
+    """
 
     folder: str
     file_format: str = "csv"
     run_time: datetime = field(default_factory=datetime.now)
     period_column: str = "period"
     gap_column: str = "gap"
+    cut_columns: Collection[str] = ()
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
             raise ValueError(f"Unknown report format {self.file_format!r}; choose one of {FORMATS}")
 
-    def write(self, name: str, result: DataFrame, section: str | None = None) -> Report:
-        """Write a result as the report ``name``. Giving ``section`` overrides the choice of layout.
+    def write(self, name: str, result: DataFrame, section: str | None = None, *, flat: bool = False) -> Report:
+        """Write a result as the report ``name``. Giving ``section`` or ``flat`` overrides the choice of layout.
 
         Repeated column names, as from ``SELECT *`` over a join, are numbered.
         """
@@ -117,18 +165,37 @@ class ReportWriter:
         result = conform(result.toDF(*(claim_name(label, taken) for label in result.columns)), StructType())
         path = paths.join(self.folder, f"{name}_{run_stamp(self.run_time)}")
         layout = [label for label in (self.period_column, self.gap_column) if label in result.columns]
-        if section is None and layout and len(result.columns) > 1:
+        if section is None and layout and len(result.columns) > 1 and not flat:
             section = layout[0]
+        if section and not _is_ordered(result):
+            # Otherwise every task would write a file for every section.
+            result = result.hint("rebalance", column(section))
         summary = None
         if section == self.period_column:
             result = checkpoint(result)
             counts = summarize(result, layout)
             summary = ReportTable.write(counts, paths.join(path, "summary"), self.file_format, "summary")
-        rows = ReportTable.write(result, paths.join(path, "rows"), self.file_format, name, section)
-        log.info("Report %s is in %s", name, path)
+        rows = ReportTable.write(result, paths.join(path, "rows"), self.file_format, name, section, self.cut_columns)
+        if log.isEnabledFor(logging.INFO):
+            _tell_sizes(name, rows)
         return Report(path, rows, summary)
 
 
+def _is_ordered(result: DataFrame) -> bool:
+    """Whether the rows may stand in an order that someone asked for."""
+    plan = result._jdf.queryExecution().analyzed()
+    return plan.outputOrdering().nonEmpty() or "Sort [" in plan.toString()
+
+
+def _tell_sizes(name: str, table: ReportTable) -> None:
+    rows = 0
+    for label, n in table.section_rows().orderBy("section").toLocalIterator():
+        rows += n
+        if table.section:
+            log.info("Report %s, section %s: %d rows", name, label, n)
+    log.info("Report %s has %d rows, in %s", name, rows, table.path)
+
+
 def summarize(result: DataFrame, labels: list[str]) -> DataFrame:
     """Rows per combination of labels, in their order. Null is a label like any other."""
     return result.groupBy(*columns(labels)).agg(F.count("*").alias("n")).orderBy(*columns(labels))

@@ -4,6 +4,9 @@
 
     <root>/<feed>/history/year=YYYY/month=MM/    one row per key and month
     <root>/<feed>/master/year=YYYY/month=MM/     one row per key
+    <root>/<feed>/columns/                       the workbooks' headers, and the kinds of cell under each
+    <root>/<feed>/journal/                       if kept: every valid row that was loaded
+    <root>/<feed>/withdrawn/                     the files that were taken back out
     <root>/<feed>/quarantine/<run time>/         rejected rows
     <root>/<feed>/changes/<run time>/            master rows that a load changed
     <root>/raw/feed=<feed>/                      consumed workbooks, byte for byte
@@ -15,17 +18,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
 from crosstally.functions.months import with_month
+from crosstally.operators.sheet_tables import with_cell_types
 from crosstally.operators.views import HISTORY, FeedView
 from crosstally.sources import paths
 from crosstally.sources.archive import RawArchive
+from crosstally.sources.column_register import ColumnRegister
 from crosstally.sources.ingest_log import IngestLog
+from crosstally.sources.journal import Journal
 from crosstally.sources.month_table import MonthTable
 
 log = logging.getLogger(__name__)
@@ -37,11 +43,16 @@ CHECKPOINT_FOLDER = "checkpoints"
 
 @dataclass(frozen=True)
 class Store:
-    """The histories, masters and raw archive under one root, on any file system that Spark can write."""
+    """The histories, masters and raw archive under one root, on any file system that Spark can write.
+
+    With ``keep_journal``, a feed that has no history yet gets a `Journal`, which all its later loads then add to. That
+    about doubles its size, and lets extracts be withdrawn.
+    """
 
     spark: SparkSession
     root: str
     compression: str = "snappy"
+    keep_journal: bool = False
 
     def folder(self, *names: str) -> str:
         return paths.join(self.root, *names)
@@ -57,6 +68,16 @@ class Store:
     def master(self, feed: Feed) -> MonthTable:
         return MonthTable(self.spark, self.feed_folder(feed, "master"), feed.keys, self.compression)
 
+    def sheet_columns(self, feed: Feed) -> ColumnRegister:
+        return ColumnRegister(self.spark, self.feed_folder(feed, "columns"))
+
+    def journal(self, feed: Feed) -> Journal:
+        return Journal(self.spark, self.feed_folder(feed, "journal"))
+
+    def keeps_journal(self, feed: Feed) -> bool:
+        """Whether loads must be recorded. A journal is of use only if it has everything from the start."""
+        return self.journal(feed).exists() or (self.keep_journal and not self.history(feed).exists())
+
     @property
     def archive(self) -> RawArchive:
         return RawArchive(self.spark, self.folder(ARCHIVE_FOLDER))
@@ -70,6 +91,8 @@ class Store:
         history = self.history(feed)
         if history.months():
             raise FileExistsError(f"Feed {feed.name!r} already has a history in {history.path}")
+        if self.keeps_journal(feed):
+            self.journal(feed).add(with_month(rows, feed.date))
         history.replace(with_month(rows, feed.date))
 
     def master_is_current(self, feed: Feed) -> bool:
@@ -78,6 +101,11 @@ class Store:
         return revision is not None and revision == self.history(feed).revision()
 
     def view(self, feed: Feed) -> FeedView | None:
+        """`stored_view`, with undeclared workbook columns in the type that all their cells have."""
+        view, sheet_columns = self.stored_view(feed), self.sheet_columns(feed).read()
+        return replace(view, rows=with_cell_types(view.rows, feed, sheet_columns)) if view and sheet_columns else view
+
+    def stored_view(self, feed: Feed) -> FeedView | None:
         """A feed's master, else its whole history without deduplication, else nothing."""
         history, master = self.history(feed), self.master(feed)
         if not master.exists():
@@ -91,9 +119,9 @@ class Store:
         """`view`, bound for SQL. A feed without data has no rows, so all of the other ledger is a gap."""
         if views := self.bind_views([feed]):
             return views[feed.name]
-        keys = (F.lit(None).cast("string").alias(name) for name in feed.keys)
-        nothing = self.spark.range(0).select(*keys, F.lit(None).cast("timestamp_ntz").alias(feed.date))
-        return FeedView(feed, with_month(nothing, feed.date))
+        types = {**dict.fromkeys(feed.keys, "string"), feed.date: "timestamp_ntz", **feed.column_types}
+        nothing = self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+        return FeedView(feed, with_month(nothing, feed.date)).bind()
 
     def bind_views(self, feeds: Iterable[Feed]) -> dict[str, FeedView]:
         """Give SQL one view per feed that has data. Bind again after an ingest, which replaces files."""

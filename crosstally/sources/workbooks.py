@@ -2,8 +2,8 @@
 
 Reading gives *decoded sheets*: one row per sheet row, with ``row_no``.
 
-* Row 1 describes its file and is always there: ``headers``, ``fault`` (null for a sound file) and,
-  if asked for, ``content``.
+* Row 1 (``is_head``) describes its file and is always there: ``headers``, ``fault`` (null for a sound file)
+  and, if asked for, ``content``.
 * Later rows are the data rows. ``cells`` maps each header to the non-null cell below it.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from crosstally.feeds import Feed
-from crosstally.functions.cells import cell, cell_value, row_xml
+from crosstally.functions.cells import cell, cell_value, fitted, row_xml
 from crosstally.functions.columns import column
 from crosstally.operators.routing import feed_setting, with_feed
 from crosstally.sources import paths, xlsx_reader, xlsx_writer
@@ -52,12 +52,13 @@ def read_feed_sheets(
         }
     )
     carried = ["feed", "file_path", "file_seq", "modified_at"]
-    return _decode(requests.dropna(subset="feed"), carried, xlsx_reader.Options(null_texts, keep_content))
+    sheets = _decode(requests.dropna(subset="feed"), carried, xlsx_reader.Options(null_texts, keep_content))
+    return sheets.withColumn("is_head", F.col("row_no") == 1)
 
 
 def sound_files(sheets: DataFrame) -> DataFrame:
     """Row 1 of each decoded file that has no fault."""
-    return sheets.where("row_no = 1 AND fault IS NULL")
+    return sheets.where("is_head AND fault IS NULL")
 
 
 def write_workbooks(
@@ -67,11 +68,13 @@ def write_workbooks(
     section: str | None = None,
     title: str = "report",
     sheet_rows: int = xlsx_writer.MAX_SHEET_ROWS,
+    cut_columns: Collection[str] = (),
 ) -> DataFrame:
     """Write each partition of ``rows`` as one workbook, with a sheet for each value of ``section``.
 
     Nothing is shuffled and row order is kept, so a section continues from workbook to workbook in
-    order of name. A section that outgrows ``sheet_rows`` goes on in a further sheet.
+    order of name. A section that outgrows ``sheet_rows`` goes on in a further sheet. Text that is too long for a
+    cell is cut in the ``cut_columns``, and fails the job in any other.
 
     Returns the manifest, also stored in the folder: ``workbook``, ``sheet_name``, ``section`` and ``n``.
     """
@@ -89,7 +92,7 @@ def write_workbooks(
     )
     rendered = gather_sections(rows, section).select(
         (column(section) if section else F.lit(None)).cast("string").alias("section"),
-        row_xml([(column(field.name), field.dataType) for field in fields]).cast("binary").alias("xml"),
+        row_xml([(fitted(field, field.name in cut_columns), field.dataType) for field in fields]).cast("binary").alias("xml"),
     )
     manifest = write_table(rendered.mapInArrow(pack, _MANIFEST_SCHEMA), paths.join(folder, "manifest"))
     if not paths.glob(spark, folder, "*.xlsx"):
@@ -98,12 +101,17 @@ def write_workbooks(
     return manifest
 
 
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest that `write_workbooks` left in a folder."""
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(paths.literal(paths.join(folder, "manifest")))
+
+
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType, section: str | None = None) -> DataFrame:
     """Read the columns of ``schema`` back from what `write_workbooks` wrote, with a task for each sheet.
 
     Each row also has its ``_workbook``, ``_sheet_name`` and ``_sheet_row``.
     """
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(paths.literal(paths.join(folder, "manifest")))
+    manifest = read_manifest(spark, folder)
     requests = manifest.repartitionByRange(max(manifest.count(), 1), F.desc("n"), "workbook", "sheet_name").withColumns(
         {
             "uri": F.concat(F.lit(paths.qualified(spark, folder) + "/"), "workbook"),

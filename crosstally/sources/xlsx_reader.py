@@ -50,9 +50,17 @@ SHEET_SCHEMA = pa.schema(
 )
 _SHEET_ROW = pa.struct(SHEET_SCHEMA)
 
+# How the faults of a readable workbook begin.
+MISSING_SHEET = "missing sheet"
+MISSING_COLUMNS = "missing columns"
+
 Cell = tuple[str, str]
 
 
+class _NoSuchSheet(Exception):
+    """The workbook is readable, but lacks the sheet."""
+
+
 class Options(NamedTuple):
     """How to decode.
 
@@ -92,7 +100,7 @@ class _Workbook:
         """Each row's number and its cell elements by column number. A sheet is chosen by name or in tab order."""
         part = {**self.tabs, **dict(enumerate(self.tabs.values()))}.get(sheet)
         if part is None:
-            raise LookupError(f"there is no sheet {sheet!r}")
+            raise _NoSuchSheet(f"{MISSING_SHEET} {sheet!r}")
         row_no, column_numbers = 0, {}
         for row in self._children(part, f"*/{self.namespace}sheetData"):
             row_no, column, elements = int(row.get("r") or row_no + 1), 0, {}
@@ -223,10 +231,12 @@ def _decode_file(request: dict, options: Options) -> list[pa.Array]:
     try:
         sheet = request["sheet_name"] if request["sheet_index"] is None else request["sheet_index"]
         headers, chunks = _read_sheet(content, sheet, options)
+    except _NoSuchSheet as error:
+        return [row_one(None, str(error))]
     except _DAMAGE as error:
         return [row_one(None, f"unreadable workbook: {error}")]
     if missing := [name for name in request["required"] if name not in headers]:
-        return [row_one(headers, f"missing columns {missing}; available are {headers}")]
+        return [row_one(headers, f"{MISSING_COLUMNS} {missing}; available are {headers}")]
     return [row_one(headers, None, content if options.keep_content else None), *chunks]
 
 

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
-from crosstally.operators.file_audit import SOUND
-from crosstally.operators.schemas import union_all
-from crosstally.plans.ingest_files import ingest_listing
-from crosstally.session import temporary_settings
+from crosstally.plans.ingest_files import Ingest, ingest_listing
 from crosstally.sources import paths
-from crosstally.sources.files import WORKBOOK_SUFFIX, list_landing
+from crosstally.sources.files import DELIVERY, LISTING, list_landing
 from crosstally.sources.store import CHECKPOINT_FOLDER, Store
 from crosstally.streaming import runner
-from crosstally.workspace import staged
+from crosstally.workspace import read_table, scratch_folder
 
-# Spark otherwise ignores a file that is a week older than the newest, as a copied one may well be.
+# Spark otherwise ignores a file that is a week older than the newest, as one left by a stop may well be.
 _ANY_AGE = "365000d"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def watch_folder(
     store: Store,
@@ -31,67 +26,42 @@ def watch_folder(
     *,
     files_per_batch: int = 100_000,
     arrivals: DataFrame | None = None,
-) -> None:
-    """Ingest what has reached the folder since the last run, batch by batch, and return.
+) -> list[Ingest]:
+    """Ingest what has reached the folder since the last run, batch by batch, and return each batch's outcome.
 
-    Among rows of one key and month, that of the file modified last wins, in whichever run it came.
-    Files are tracked by name, so each must appear whole and a correction needs a new name. Faulty and
-    unrouted files are logged and do not stop the stream.
+    The folder is read as a stream of deliveries. A file is delivered anew whenever its size or time changes, so one
+    that was seen half copied is loaded once it is whole, and a correction may reuse a name. Among rows of one key and
+    month, that of the file modified last wins, in whichever run it came. Faulty and unrouted files are named once per
+    delivery and do not stop the stream.
 
     Args:
         arrivals: A register of ``file_path`` and ``modified_at`` that overrides the files' own times,
             for storage that does not keep the time at which a file was sent.
     """
-    spark = store.spark
-    folder = paths.qualified(spark, folder)
-    if not paths.exists(spark, folder):
-        return
-
-    # These join the first batch, or make one of their own if the stream has none.
-    overlooked = [_passed_over(store, folder)]
+    spark, queue, done = store.spark, store.folder(CHECKPOINT_FOLDER, "deliveries", "queue"), []
+    with scratch_folder(spark) as scratch:
+        _enqueue(list_landing(spark, folder, scratch), queue, files_per_batch, arrivals)
 
-    def ingest(*listings: DataFrame) -> None:
-        files = union_all([*overlooked, *listings])
-        overlooked.clear()
-        if arrivals is not None:
-            registered = arrivals.select("file_path", F.col("modified_at").alias("registered_at"))
-            files = files.join(registered, "file_path", "left").withColumn(
-                "modified_at", F.coalesce("registered_at", "modified_at")
-            )
-        with staged(store.archive.not_archived(files).hint("rebalance")) as waiting:
-            ingest_listing(store, feeds, waiting, by_arrival=True)
+    def ingest(files: DataFrame) -> None:
+        with scratch_folder(spark) as waiting:
+            done.append(ingest_listing(store, feeds, store.archive.not_archived(files, waiting), by_arrival=True))
 
-    # Spark looks up a batch's files with one task for each, up to this many.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, lookups):
-        new_files = _file_stream(spark, folder, files_per_batch)
-        runner.start(new_files, ingest, store.folder(CHECKPOINT_FOLDER, "drop_folder")).awaitTermination()
-    if overlooked:
-        ingest()
+    if paths.exists(spark, queue):
+        reader = spark.readStream.schema(LISTING).options(maxFilesPerTrigger=1, maxFileAge=_ANY_AGE)
+        progress = store.folder(CHECKPOINT_FOLDER, "deliveries", "progress")
+        runner.start(reader.parquet(paths.literal(queue)), ingest, progress).awaitTermination()
+    return done
 
 
-def _passed_over(store: Store, folder: str) -> DataFrame:
-    """The files that Spark's file source takes for hidden or empty, unless they were already set aside."""
-    invisible = (F.col("size_bytes") == 0) | F.col("file_path").rlike(r"\A[_.]")
-    set_aside = store.ingest_log.read().where(F.col("outcome") != SOUND)
-    return list_landing(store.spark, folder).where(invisible).join(set_aside, "file_path", "left_anti")
+def _enqueue(files: DataFrame, queue: str, files_per_batch: int, arrivals: DataFrame | None) -> None:
+    """Append the deliveries that the queue has not had yet, with a file of it for each batch.
 
-
-def _file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """New top-level workbooks as a listing, without those of `_passed_over`."""
-    reader = spark.readStream.format("binaryFile").options(
-        pathGlobFilter=f"*{WORKBOOK_SUFFIX}",
-        recursiveFileLookup=True,
-        maxFileAge=_ANY_AGE,
-        maxFilesPerTrigger=files_per_batch,
-    )
-    files = reader.schema(_BINARY_FILE).load(paths.literal(folder))
-    in_utc = F.expr("timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
-    listing = files.select(
-        F.substring("path", F.lit(len(folder) + 2), F.length("path")).alias("file_path"),
-        F.lit(None).cast("long").alias("file_seq"),
-        F.col("path").alias("uri"),
-        F.col("length").alias("size_bytes"),
-        in_utc.alias("modified_at"),
-    )
-    return listing.where(~F.col("file_path").rlike(r"/|\A[_.]"))
+    Spark's own file source would list all subfolders, miss empty and hidden files, and never look at a name twice.
+    """
+    if arrivals is not None:
+        registered = arrivals.select("file_path", F.col("modified_at").alias("registered_at"))
+        sent_at = F.coalesce("registered_at", "modified_at")
+        files = files.join(registered, "file_path", "left").withColumn("modified_at", sent_at).drop("registered_at")
+    new = files.join(read_table(files.sparkSession, queue, LISTING), DELIVERY, "left_anti")
+    if not new.isEmpty():
+        new.hint("rebalance").write.mode("append").option("maxRecordsPerFile", files_per_batch).parquet(queue)

@@ -7,26 +7,34 @@ import pytest
 
 from crosstally.cli import main
 from crosstally.deployment import Deployment
+from crosstally.plans.analysis import saved_sql
 from tests.support import spreadsheets
 from tests.support.snapshots import MONTH_HEADER
 
 EXAMPLE = json.loads((Path(__file__).parents[1] / "examples/deployment.json").read_text())
 
 
-def test_from_workbooks_to_workbooks(spark, tmp_path, capsys):
-    def run(*arguments):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command with the example configuration, its folders moved below ``tmp_path``."""
+
+    def command(*arguments, reports="reports"):
+        folders = {name: str(tmp_path / EXAMPLE[name]) for name in ("drop_folder", "store")}
+        (tmp_path / "deployment.json").write_text(json.dumps(EXAMPLE | folders | {"reports": str(tmp_path / reports)}))
         return main(["--config", str(tmp_path / "deployment.json"), *arguments])
 
-    def sheets(report):
-        [path] = (tmp_path / "reports").glob(f"{report}_*/rows/*.xlsx")
+    (tmp_path / "drop").mkdir()
+    return command
+
+
+def test_from_workbooks_to_workbooks(run, tmp_path, capsys):
+    def sheets(report, folder="reports"):
+        [path] = (tmp_path / folder).glob(f"{report}_*/rows/*.xlsx")
         content = spreadsheets.read(path.read_bytes())
         return {name: [[text for _, text in row.values()] for row in rows.values()] for name, rows in content.items()}
 
-    folders = {name: str(tmp_path / EXAMPLE[name]) for name in ("drop_folder", "store", "reports")}
-    (tmp_path / "deployment.json").write_text(json.dumps(EXAMPLE | folders))
     settlements = [["Tracking number", MONTH_HEADER, "Expense Difference"], [1, 202603, "High"], [2, 202603, "Low"]]
     invoices = [["NROGUIA", "FECHA"], ["1", "02-04-2026"], ["02", "02-04-2026"]]
-    (tmp_path / "drop").mkdir()
     (tmp_path / "drop/Settlements march.xlsx").write_bytes(spreadsheets.workbook(settlements))
     (tmp_path / "drop/invoices april.xlsx").write_bytes(spreadsheets.workbook(invoices))
     (tmp_path / "drop/~$invoices april.xlsx").write_bytes(b"a made-up lock file")
@@ -44,6 +52,28 @@ def test_from_workbooks_to_workbooks(spark, tmp_path, capsys):
     assert run("sql", "--statement", statement, "--param", "key=1") == 0
     assert "High" in capsys.readouterr().out
 
+    assert run("report", "status_distribution") == run("export") == 0
+    assert len(sheets("invoices")["invoices"]) == 3
+    for name in ("unmatched_settlements", "unmatched_invoices", "gap_counts", "status_distribution"):
+        assert run("sql", "--file", saved_sql(name), reports="by sql") == 0
+        by_sql, built_in = ({title: rows[1:] for title, rows in sheets(name, folder).items()} for folder in ("by sql", "reports"))
+        assert by_sql == built_in
+    assert run("sql", "--file", saved_sql("gaps_by_period")) == run("sql", "--file", saved_sql("rows_per_feed")) == 0
+
+
+def test_every_faulty_file_and_every_month_is_shown(run, tmp_path, capsys, caplog):
+    months = [[number, f"01-{number % 12 + 1}-{2000 + number // 12}"] for number in range(300)]
+    (tmp_path / "drop/invoices.xlsx").write_bytes(spreadsheets.workbook([["NROGUIA", "FECHA"], *months]))
+    (tmp_path / "drop/invoices empty.xlsx").touch()
+    for name in ("invoices misspelt", "surcharges one tab"):
+        (tmp_path / f"drop/{name}.xlsx").write_bytes(spreadsheets.workbook([["NROGUIA", "Fecha"]]))
+    assert (run("ingest"), run("skipped"), run("status")) == (3, 0, 0)
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    reasons = {"invoices empty": "unreadable", "invoices misspelt": "missing_columns", "surcharges one tab": "missing_sheet"}
+    assert [(line[1], line[3]) for line in lines[1:4]] == [(f"{name}.xlsx", reason) for name, reason in reasons.items()]
+    assert all(f"Skipped {name}.xlsx ({reason})" in caplog.text for name, reason in reasons.items())
+    assert sum(line[1] == "month" for line in lines) == 300
+
 
 def test_feed_names_must_be_distinct():
     with pytest.raises(ValueError, match="must differ"):

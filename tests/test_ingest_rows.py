@@ -2,13 +2,14 @@
 
 import random
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from crosstally import Feed, ingest_rows, rebuild_masters
+from crosstally import Feed, ingest_rows, rebuild_masters, withdraw_files
 from crosstally.operators.consolidation import latest_per_key
 from crosstally.operators.validation import MissingColumnsError
 from crosstally.plans.ingest_rows import Load, Tally, ingest_with_changes, quarantine_rows, upsert_history
@@ -118,13 +119,18 @@ def test_a_stop_between_months_is_completed_by_loading_again(store):
     assert store.history(FEED).read().count() == 2
 
 
-def test_a_month_that_a_kill_left_in_staging_is_missed_and_then_put_back(store, monkeypatch):
+@pytest.mark.parametrize("killed_before", [False, True])
+def test_a_month_that_a_kill_left_in_staging_is_missed_and_then_put_back(store, monkeypatch, killed_before):
     def killed_between_remove_and_move(table, *_):
         staging = Path(table.path, ".spark-staging-1/year=2026")
         staging.mkdir(parents=True)
         Path(table.path, "year=2026/month=01").rename(staging / "month=01")
         raise OSError("killed")
 
+    if killed_before:
+        load(store, ("a", 202601, 0))
+        history = Path(store.history(FEED).path)
+        shutil.copytree(history / "year=2026", history / ".spark-staging-0/year=2026")
     load(store, ("a", 202601, 1))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
         patch.setattr(MonthTable, "_swap_in", killed_between_remove_and_move)
@@ -195,3 +201,30 @@ def test_audit_finds_a_file_copied_into_the_wrong_month(store):
         ("2026-02", 2, 2, 1, 1, 0, 1, False),
         ("2026-03", 1, 1, 0, 0, 0, 0, True),
     }
+
+
+def test_withdrawn_files_leave_the_store_as_if_they_had_never_come(store):
+    def withdraw(file):
+        changes = withdraw_files(store, FEED, frame(store.spark, "file long", [(file,)]), ["position"])
+        return set(tuples(changes.select("`Ref. no`", "old.file", "new.file")))
+
+    first = [("a", 202601, 1), ("hidden", 202601, 1), ("other", 202512, 1)]
+    load(replace(store, keep_journal=True), *first, payload="file long")
+    load(store, ("a", 202601, 2), ("hidden", 202601, 2), ("new", 202602, 2), payload="file long")
+    load(store, ("hidden", 202603, 3), ("a", 202601, 3), payload="file long")
+    december = files_in(store.history(FEED).path)[0]
+
+    assert withdraw(2) == {("new", 2, None)}
+    assert contents(store.history(FEED), "file") == {*first[1:], ("hidden", 202603, 3), ("a", 202601, 3)}
+    assert withdraw(3) == {("a", 3, 1), ("hidden", 3, 1)}
+    assert contents(store.history(FEED), "file") == contents(store.master(FEED), "file") == set(first)
+    assert december in files_in(store.history(FEED).path)
+    before = files_in(store.root, "*")
+    assert (withdraw(3), files_in(store.root, "*")) == (set(), before)
+
+
+def test_nothing_is_withdrawn_without_a_whole_journal(store):
+    load(store, ("a", 202601, 1))
+    load(replace(store, keep_journal=True), ("a", 202601, 2))
+    with pytest.raises(ValueError, match="no journal"):
+        withdraw_files(store, FEED, frame(store.spark, "amount long", [(2,)]), ["position"])

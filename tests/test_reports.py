@@ -12,6 +12,7 @@ from crosstally.operators.reconciliation import gap_rows
 from crosstally.operators.validation import MissingColumnsError
 from crosstally.operators.views import HISTORY, MASTER, FeedView
 from crosstally.plans.analysis import saved_sql
+from crosstally.queries import reports
 from crosstally.queries.snapshot import INVOICES, LEDGERS, SETTLEMENTS
 from tests.support.snapshots import TEXTS
 from tests.support.tables import bag, files_in, frame, tuples
@@ -132,7 +133,8 @@ def test_own_sql_may_quote_names_and_use_its_own_section_columns(closed, tmp_pat
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet", "xlsx"])
 def test_awkward_values_and_a_null_section_survive_every_format(spark, tmp_path, file_format):
-    values = [(gap, text, datetime(1, 1, 1, 2, 3, 4), 2**53) for gap in ("a/b", None) for text in [*TEXTS, '"', "\\"]]
+    labels = ("a/b", None, "", "~", "__HIVE_DEFAULT_PARTITION__")
+    values = [(gap, text, datetime(1, 1, 1, 2, 3, 4), 2**53) for gap in labels for text in [*TEXTS, '"', "\\", 'a\0"b']]
     rows = frame(spark, "gap string, `a.b` string, at timestamp_ntz, n long", values)
     assert bag(ReportWriter(str(tmp_path), file_format).write("all", rows).rows.read()) == bag(values)
 
@@ -182,3 +184,31 @@ def test_composite_keys_match_part_by_part_and_numbers_as_text(spark, layer):
     assert bag(gap_rows(numeric, text).select("gap", "shipment_no")) == bag(
         [("settlement_only", "7|x"), ("settlement_only", "1|2|3"), ("invoice_only", "007|x"), ("invoice_only", "1|2|3")]
     )
+
+
+@pytest.mark.parametrize(("kind", "values"), [("string", ["a", None, "", r"\N", r"\\N", "N"]), ("double", [1.5, None, 1e300])])
+def test_the_nulls_of_a_single_column_survive_csv(spark, writer, kind, values):
+    rows = frame(spark, f"only {kind}", zip(values))
+    assert bag(writer.write("one", rows).rows.read()) == bag(rows)
+
+
+def test_whole_numbers_stay_whole_in_csv(spark, writer):
+    report = writer.write("numbers", frame(spark, "ref double, fee double", [(12345678901.0, 0.00000015)]))
+    assert csv_rows(report.path) == [{"ref": "12345678901", "fee": "0.00000015"}]
+
+
+def test_an_unsorted_result_has_one_file_per_small_section(spark, writer):
+    rows = spark.range(27_000).repartition(16).selectExpr("id", "string(id % 27) AS period")
+    assert len(files_in(writer.write("unsorted", rows).rows.path, "*.csv")) == 27
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet", "xlsx"])
+def test_the_rows_of_each_section_and_report_are_logged(spark, tmp_path, caplog, file_format):
+    with caplog.at_level(logging.INFO, "crosstally"):
+        ReportWriter(str(tmp_path), file_format).write("r", frame(spark, "gap string, key int", [("x", 1), ("x", None), ("y", 3)]))
+    assert all(line in caplog.text for line in ("r, section x: 2 rows", "r, section y: 1 rows", "Report r has 3 rows"))
+
+
+def test_the_status_distribution_needs_no_invoices(spark, tmp_path, snapshot_folders):
+    (tmp_path / "settlement_history.parquet").symlink_to(f"{snapshot_folders['small']}/settlement_history.parquet")
+    assert reports.status_distribution(spark, str(tmp_path)).count() > 1

@@ -80,7 +80,7 @@ def test_a_long_sheet_is_read_whole_unless_it_breaks_at_its_end(spark, tmp_path)
 def test_written_cells_have_their_spreadsheet_types(spark, tmp_path):
     schema = "`a<b` string, n long, x double, d decimal(5,2), b boolean, day date, at timestamp_ntz, none int, c string"
     row = ("=007", -5, 0.25, Decimal("1.50"), True, date(2026, 3, 1), datetime(2026, 3, 1, 23, 59, 59), None)
-    write_workbooks(frame(spark, schema, [(*row, "é" * 40_000)]), str(tmp_path))
+    write_workbooks(frame(spark, schema, [(*row, "é" * 40_000)]), str(tmp_path), cut_columns=["c"])
     [path] = tmp_path.glob("*.xlsx")
     sheet = spreadsheets.read(path.read_bytes())["report"]
     assert sheet[1]["A"] == ("text", "a<b")
@@ -133,3 +133,9 @@ def test_sheet_names_are_legal_and_distinct_ignoring_case():
     expected |= {"x" * 40: "x" * 31, "x" * 41: "x" * 27 + " (2)", "📦" * 20: "📦" * 15}
     taken = set()
     assert {label: sheet_name(label, taken) for label in expected} == expected
+
+
+def test_text_too_long_for_a_cell_fails_with_its_column(spark, tmp_path):
+    rows = frame(spark, "key string, remark string", [("k" * 32_768, "")])
+    with pytest.raises(Exception, match="Column 'key' has text of over 32767"):
+        write_workbooks(rows, str(tmp_path), cut_columns=["remark"])
