@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.feeds import Feed
 from crosstally.functions.columns import column
 from crosstally.functions.dates import moment
+from crosstally.functions.months import period_label
 from crosstally.operators import sheet_tables
-from crosstally.operators.file_audit import FAULTY, UNROUTED, audit_files
+from crosstally.operators.file_audit import FAULTY, UNROUTED, skipped_files
 from crosstally.operators.reconciliation import SETTLEMENT_ONLY, label_gaps
 from crosstally.operators.routing import route, with_feed
 from crosstally.operators.schemas import union_all
 from crosstally.operators.sheet_tables import LINEAGE
 from crosstally.operators.views import FeedView
 from crosstally.plans import ingest_files as ingest
+from crosstally.plans.analysis import export_master, ledger_parameters, run_sql_file, saved_sql
 from crosstally.plans.close import reconcile_folder
 from crosstally.queries.snapshot import INVOICES, SETTLEMENTS, Snapshot
-from crosstally.sources.files import list_landing
+from crosstally.session import for_each
+from crosstally.sources.files import list_landing, number_files
 from crosstally.sources.month_table import MonthTable
 from crosstally.streaming.drop_folder import watch_folder
 from crosstally.workspace import empty_table, new_folder, write_table
@@ -73,10 +75,17 @@ def _landing_sheets(snapshot: Snapshot) -> DataFrame:
     return ingest.load_sheets(list_landing(snapshot.spark, snapshot.restore_drop_folder()), snapshot.workbook_feeds())
 
 
+def _with_ledgers(snapshot: Snapshot) -> tuple[list[Feed], tuple[Feed, Feed]]:
+    """All feeds, and among them the settlements, whose status is text, and the invoices."""
+    feeds = {feed.name: feed for feed in snapshot.workbook_feeds()}
+    feeds[SETTLEMENTS.name] = feeds[SETTLEMENTS.name].with_text_column(STATUS_HEADER)
+    return list(feeds.values()), (feeds[SETTLEMENTS.name], feeds[INVOICES.name])
+
+
 def landing_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """What an ingest would pick up: each top-level ``.xlsx`` file with its place ``file_seq`` and its size."""
     folder = Snapshot(spark, snapshot_dir).restore_drop_folder()
-    return list_landing(spark, folder).select("file_path", "file_seq", "size_bytes")
+    return number_files(list_landing(spark, folder), "file_path").select("file_path", "file_seq", "size_bytes")
 
 
 def route_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -122,7 +131,8 @@ def union_drifted_workbooks(spark: SparkSession, snapshot_dir: str) -> DataFrame
     settlements = next(feed for feed in feeds if feed.name == SETTLEMENTS.name)
     landing = with_feed(list_landing(spark, snapshot.restore_drop_folder()), feeds)
     sheets = ingest.load_sheets(landing.where(F.col("feed") == settlements.name), feeds)
-    schema = sheet_tables.table_schema(settlements, sheet_tables.discover_columns(sheets).get(settlements.name, {}))
+    sheets, found = sheet_tables.discover_columns(sheets)
+    schema = sheet_tables.table_schema(settlements, sheet_tables.widen(settlements, found.get(settlements.name, {})))
     table = write_table(sheet_tables.feed_table(sheets, settlements, schema), new_folder(spark, "settlements"))
     return table.select(
         *(F.col(LINEAGE[name]).alias(name) for name in ("file_path", "row_no")),
@@ -148,8 +158,9 @@ def audit_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     One row per waiting workbook: its feed, ``outcome``, ``fault``, missing columns, and rows dropped or kept.
     """
     snapshot = Snapshot(spark, snapshot_dir)
-    feeds, landing = snapshot.workbook_feeds(), list_landing(spark, snapshot.restore_drop_folder())
-    return audit_files(landing, ingest.load_sheets(landing, feeds), feeds).drop("headers")
+    ingest_log = snapshot.restore_store().ingest_log
+    ingest.load_sheets(list_landing(spark, snapshot.restore_drop_folder()), snapshot.workbook_feeds(), ingest_log)
+    return ingest_log.read().drop("run", "run_time", "reason", "months")
 
 
 def ingest_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -170,9 +181,8 @@ def ingest_named_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, snapshot_dir)
     store, feeds = snapshot.restore_store(), snapshot.workbook_feeds(AMOUNT_TYPE)
-    # Only the names are collected, as any folder listing does; executors open the files.
-    names = snapshot.table("drop_files").orderBy("modified_at", "file_path").select("file_path")
-    ingest.ingest_files(store, feeds, [row.file_path for row in names.collect()], folder=snapshot.restore_drop_folder())
+    names = number_files(snapshot.table("drop_files").drop("file_bytes"), "modified_at", "file_path")
+    ingest.ingest_files(store, feeds, names, folder=snapshot.restore_drop_folder())
     return _stored_rows(spark, feeds, store.history)
 
 
@@ -212,11 +222,9 @@ def reconcile_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     Returns the rows that are read back from those lists.
     """
     snapshot = Snapshot(spark, snapshot_dir)
-    feeds = {feed.name: feed for feed in snapshot.workbook_feeds()}
-    feeds[SETTLEMENTS.name] = replace(feeds[SETTLEMENTS.name], column_types={STATUS_HEADER: "string"})
-    ledgers = (feeds[SETTLEMENTS.name], feeds[INVOICES.name])
+    feeds, ledgers = _with_ledgers(snapshot)
     store, folder, writer = snapshot.restore_store(), snapshot.restore_drop_folder(), snapshot.report_writer("xlsx")
-    reports = reconcile_folder(store, list(feeds.values()), folder, ledgers, writer, STATUS_HEADER)
+    reports = reconcile_folder(store, feeds, folder, ledgers, writer, STATUS_HEADER)
     gaps = label_gaps(*(FeedView(feed, report.rows.read()) for feed, report in zip(ledgers, reports)), [STATUS_HEADER])
     status = column(STATUS_HEADER) if STATUS_HEADER in gaps.columns else F.lit(None).cast("string")
     return gaps.select(
@@ -224,6 +232,73 @@ def reconcile_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def log_skipped_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Ingest the drop folder, and return from its stored log every file that was not loaded.
+
+    The ``reason`` is ``unrouted``, ``unreadable``, ``missing_sheet`` or ``missing_columns``. For the last, the
+    ``missing`` and ``available`` headers are listed.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    store = snapshot.restore_store()
+    ingest.ingest_folder(store, snapshot.workbook_feeds(), snapshot.restore_drop_folder())
+    return skipped_files(store.ingest_log.read()).select("file_path", "feed", "reason", "missing", "available")
+
+
+def export_consolidated_feeds(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Ingest the drop folder in two runs, with no column declared, and deliver each whole master as a CSV report.
+
+    Returns every value under a sheet header as the reports have it, with the file and sheet row that it came from.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    store, feeds, writer = snapshot.restore_store(), snapshot.workbook_feeds(), snapshot.report_writer("csv")
+    landing = number_files(list_landing(spark, snapshot.restore_drop_folder()), "file_path")
+    early = F.col("file_seq") <= landing.count() // 2
+    for run in (early, ~early):
+        ingest.ingest_listing(store, feeds, landing.where(run))
+
+    def values(feed: Feed) -> DataFrame:
+        names = {header: entry.name for header, entry in store.sheet_columns(feed).read().items()}
+        names[feed.date_column] = feed.date
+        cells = F.create_map(*(part for header, name in names.items() for part in (F.lit(header), column(name))))
+        return export_master(store, feed, writer).rows.read().select(
+            F.lit(feed.name).alias("feed"),
+            *(F.col(LINEAGE[name]).alias(name) for name in ("file_path", "row_no")),
+            F.explode(cells).alias("column_name", "value_text"),
+        )
+
+    nothing = empty_table(spark, "feed string, file_path string, row_no long, column_name string, value_text string")
+    exported = for_each(spark, values, [feed for feed in feeds if store.master(feed).exists()])
+    return union_all([nothing, *exported]).dropna(subset="value_text")
+
+
+def shipped_sql_after_ingest(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Ingest the drop folder, then run the SQL files of the four standard analyses on the store as they are shipped.
+
+    One row per row of a ``report``: its ``section``, its ``item`` (a key, a month or a status), its count ``n``,
+    and the rows of its section and its report.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    store, writer, (feeds, ledgers) = snapshot.restore_store(), snapshot.report_writer(), _with_ledgers(snapshot)
+    ingest.ingest_folder(store, feeds, snapshot.restore_drop_folder())
+    shown: dict[str, tuple[Column, Column]] = {
+        "unmatched_settlements": (column(ledgers[0].keys[0]), F.lit(1)),
+        "unmatched_invoices": (column(ledgers[1].keys[0]), F.lit(1)),
+        "gap_counts": (period_label(), F.col("n")),
+        "status_distribution": (F.col("expense_status"), F.col("n")),
+    }
+
+    def lines(name: str, item: Column, n: Column) -> DataFrame:
+        table = run_sql_file(store, feeds, saved_sql(name), writer, ledger_parameters(*ledgers, STATUS_HEADER)).rows
+        section = (F.col("gap") if name == "gap_counts" else F.lit(None)).cast("string").alias("section")
+        return table.read().select(F.lit(name).alias("report"), section, item.alias("item"), n.cast("long").alias("n"))
+
+    rows = union_all(lines(name, *values) for name, values in shown.items())
+    sizes = rows.groupBy("report", F.col("section").alias("counted")).agg(F.count("*").alias("section_rows"))
+    # Four reports have five sections between them.
+    sizes = F.broadcast(sizes.withColumn("report_rows", F.expr("sum(section_rows) OVER (PARTITION BY report)")))
+    return rows.join(sizes, "report").where("section <=> counted").drop("counted")
+
+
 def stream_drop_folder(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Replay the dropped files into a watched folder, the older half first, with a run of the stream after each.
 

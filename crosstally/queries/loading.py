@@ -15,6 +15,7 @@ from crosstally.operators.validation import valid_rows
 from crosstally.plans import ingest_rows as loads
 from crosstally.plans import inspection
 from crosstally.plans.close import close_month
+from crosstally.plans.withdrawal import withdraw_files
 from crosstally.queries.definitions import with_terms
 from crosstally.queries.snapshot import (
     INVOICES,
@@ -222,6 +223,39 @@ ONE_MONTH_STATEMENT_SQL = """
 """
 
 
+def withdraw_extracts(spark: SparkSession, snapshot_dir: str, year: int = 2026, month: int = 4) -> DataFrame:
+    """Load all pending settlements, then take back out every file that arrived in one month.
+
+    One row per key whose master row came from such a file: whether an earlier row was ``restored`` or the key is
+    ``removed``, and what the master now has for it.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    store, rows = snapshot.restore_store(SETTLEMENTS, keep_journal=True), snapshot.pending(SETTLEMENTS)
+    loads.ingest_rows(store, SETTLEMENTS, rows, LOAD_ORDER)
+    files = rows.where((F.year("arrived_at") == year) & (F.month("arrived_at") == month)).select("file_id")
+    return withdraw_files(store, SETTLEMENTS, files, LOAD_ORDER).select(
+        "tracking_no",
+        F.col("old.file_id").alias("withdrawn_file_id"),
+        F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("outcome"),
+        *(f"new.{name}" for name in ("settled_on", "expense_status", "amount_cents", "file_id")),
+    )
+
+
+WITHDRAW_EXTRACTS_SQL = with_terms("""
+    WITH withdrawn AS (SELECT file_id FROM settlement_rows WHERE strftime(arrived_at, '%Y-%m') = '2026-04'),
+    winners AS (
+        FROM valid_settlements ANTI JOIN withdrawn USING (file_id)
+        QUALIFY row_number() OVER (PARTITION BY tracking_no, settled_on ORDER BY file_id DESC, row_no DESC) = 1),
+    rest AS (
+        FROM winners UNION ALL BY NAME FROM settlement_history h ANTI JOIN winners w
+          ON w.tracking_no = h.tracking_no AND w.settled_on = date_trunc('month', h.settled_on)),
+    new AS (FROM rest QUALIFY settled_on = max(settled_on) OVER (PARTITION BY tracking_no))
+    SELECT tracking_no, old.file_id AS withdrawn_file_id, if(new.settled_on IS NULL, 'removed', 'restored') AS outcome,
+           new.settled_on, new.expense_status, new.amount_cents, new.file_id
+    FROM (FROM settlement_master_after SEMI JOIN withdrawn USING (file_id)) old LEFT JOIN new USING (tracking_no)
+""")
+
+
 def monthly_close(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A month's work in one call: load both feeds, then write both lists of gaps and their counts.
 

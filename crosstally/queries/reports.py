@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.months import period_label
 from crosstally.operators import reconciliation
-from crosstally.plans.analysis import Analysis, run_sql_file, saved_sql
+from crosstally.plans.analysis import Analysis, report_statuses, run_sql_file, saved_sql
 from crosstally.plans.ingest_rows import rebuild_master, rebuild_masters
 from crosstally.queries.definitions import with_terms
 from crosstally.queries.snapshot import INVOICES, LEDGERS, SETTLEMENTS, Snapshot
@@ -21,7 +21,7 @@ def _analysis(spark: SparkSession, snapshot_dir: str) -> Analysis:
 def unmatched_settlements(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The list of settlements to chase: no invoice carries their number, and their status does not clear them.
 
-    Written as a CSV report in date order. Returns its rows, which are whole master rows.
+    Written as a flat report in date order. Returns its rows, which are whole master rows.
     """
     return _analysis(spark, snapshot_dir).unmatched_settlements().rows.read()
 
@@ -34,7 +34,7 @@ UNMATCHED_SETTLEMENTS_SQL = with_terms(
 def unmatched_invoices(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The list of invoices to chase: their waybill was never settled, in any month or with any status.
 
-    Written as a CSV report in date order. Returns its rows, which are whole master rows.
+    Written as a flat report in date order. Returns its rows, which are whole master rows.
     """
     return _analysis(spark, snapshot_dir).unmatched_invoices().rows.read()
 
@@ -58,7 +58,9 @@ def status_distribution(spark: SparkSession, snapshot_dir: str, month: int = 3,
 
     Without a ``year``, that month of all years is pooled. Written as a flat report, largest count first.
     """
-    return _analysis(spark, snapshot_dir).status_distribution(month, year).rows.read()
+    snapshot = Snapshot(spark, snapshot_dir)
+    settlements = snapshot.master(SETTLEMENTS).bind()
+    return report_statuses(settlements, snapshot.report_writer(), month=month, year=year).rows.read()
 
 
 STATUS_DISTRIBUTION_SQL = with_terms("""
@@ -122,7 +124,7 @@ def report_by_period(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, snapshot_dir)
     gaps = reconciliation.gap_rows(*snapshot.masters(), ["amount_cents"])
     result = gaps.select(period_label().alias("period"), "gap", "shipment_no", "business_date", "amount_cents")
-    report = snapshot.report_writer("parquet").write("report_by_period", result.hint("rebalance", "period"))
+    report = snapshot.report_writer().write("report_by_period", result)
     sections = report.rows.read().groupBy("period").agg(F.count("*").alias("section_rows"))
     return report.summary.read().join(sections, "period")
 
@@ -140,7 +142,7 @@ def report_by_gap(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, snapshot_dir)
     gaps = reconciliation.gap_rows(*snapshot.masters(), ["amount_cents"]).drop("year", "month")
-    report = snapshot.report_writer("parquet").write("report_by_gap", gaps)
+    report = snapshot.report_writer().write("report_by_gap", gaps)
     return report.rows.read().withColumnRenamed("gap", "section")
 
 

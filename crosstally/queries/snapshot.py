@@ -110,9 +110,9 @@ class Snapshot:
             for row in sorted(self.table("feeds").collect(), key=lambda row: row.match_order)
         ]
 
-    def restore_store(self, *feeds: Feed) -> Store:
+    def restore_store(self, *feeds: Feed, keep_journal: bool = False) -> Store:
         """A new store that holds the histories of the given feeds."""
-        store = Store(self.spark, new_folder(self.spark, "store"))
+        store = Store(self.spark, new_folder(self.spark, "store"), keep_journal=keep_journal)
         for_each(self.spark, lambda feed: store.import_history(feed, self.table(HISTORY_TABLES[feed])), feeds)
         return store
 
@@ -123,8 +123,8 @@ class Snapshot:
         write_files(files.where(F.lit(True) if chosen is None else chosen), folder)
         return folder
 
-    def report_writer(self, file_format: str = "csv") -> ReportWriter:
-        return ReportWriter(new_folder(self.spark, "reports"), file_format)
+    def report_writer(self, file_format: str = "parquet") -> ReportWriter:
+        return ReportWriter(new_folder(self.spark, "reports"), file_format, cut_columns=["remark"])
 
     def _path(self, name: str) -> str:
         return paths.literal(paths.join(self.folder, f"{name}.parquet"))

@@ -39,6 +39,7 @@ class File:
     feed: dict | None = None
     headers: tuple = ()
     rows: dict | None = None
+    reason: str | None = "unrouted"
 
 
 @dataclass
@@ -62,17 +63,23 @@ def typed(cells, header, wanted):
 
 def _decode(file):
     try:
-        sheet = list(spreadsheets.read(file.content).values())[file.feed["sheet_index"]]
+        sheets = list(spreadsheets.read(file.content).values())
     except (zipfile.BadZipFile, ExpatError, LookupError):
+        file.reason = "unreadable"
         return
+    if len(sheets) <= file.feed["sheet_index"]:
+        file.reason = "missing_sheet"
+        return
+    sheet = sheets[file.feed["sheet_index"]]
     filled = {
         row_no: {column: cell for column, cell in cells.items() if not (cell[0] == "text" and cell[1] in NULL_TEXTS)}
         for row_no, cells in sheet.items()
     }
+    file.headers, file.reason = tuple(dict.fromkeys(text for _, text in filled.get(1, {}).values())), "missing_columns"
     columns = {header: column for column, (_, header) in reversed(filled.pop(1, {}).items())}
     if {*file.feed["key_columns"], file.feed["date_column"]} <= set(columns):
         named = {no: {name: cells[at] for name, at in columns.items() if at in cells} for no, cells in filled.items()}
-        file.headers, file.rows = tuple(columns), {row_no: cells for row_no, cells in named.items() if cells}
+        file.reason, file.rows = None, {row_no: cells for row_no, cells in named.items() if cells}
 
 
 @cache

@@ -153,3 +153,42 @@ def test_every_stored_row_is_traced_to_a_file_of_its_month(answer, sql):
     assert bag(answer.drop_columns("source_file")) == bag(stored.fetchall())
     for folder, file in tuples(answer.select(["month_folder", "source_file"])):
         assert re.fullmatch(rf"{folder}/[^/]+\.snappy\.parquet", file)
+
+
+@cases(drop_folder.log_skipped_files, *SNAPSHOTS)
+def test_log_skipped_files(answer, files):
+    expected = []
+    for file in (file for file in plain.landing(files) if file.reason):
+        required = [*file.feed["key_columns"], file.feed["date_column"]] if file.reason == "missing_columns" else []
+        missing = [header for header in required if header not in file.headers]
+        expected.append((file.path, file.feed and file.feed["feed"], file.reason, missing, file.headers))
+    assert bag(answer) == bag(expected)
+
+
+@cases(drop_folder.export_consolidated_feeds, *SNAPSHOTS)
+def test_export_consolidated_feeds(answer, files):
+    dates = {file.feed["feed"]: file.feed["date_column"] for file in plain.sound(files)}
+    assert bag(answer) == bag(
+        (row.feed, row.path, row.row_no, header, str(row.date) if header == dates[row.feed] else text)
+        for row in plain.masters(plain.landing(files))
+        for header, (_, text) in row.cells.items()
+    )
+
+
+@cases(drop_folder.shipped_sql_after_ingest, *SNAPSHOTS)
+def test_shipped_sql_after_ingest(answer, files):
+    masters = plain.masters(plain.landing(files))
+    known, lines, statuses = {(row.feed, row.key) for row in masters}, Counter(), Counter()
+    sides = {"settlements": ("invoices", "settlement_only"), "invoices": ("settlements", "invoice_only")}
+    for row in (row for row in masters if row.feed in sides):
+        other, gap = sides[row.feed]
+        status = plain.cell_text(row.cells, "Expense Difference") if row.feed == "settlements" else None
+        if (other, row.key) not in known:
+            lines["gap_counts", gap, str(row.date)[:7]] += 1
+            lines[f"unmatched_{row.feed}", None, *row.key] += status != "No Difference"
+        statuses[status] += row.feed == "settlements" and row.date.month == 3
+    expected = [(*line, n) for line, n in (+lines).items()]
+    expected += [("status_distribution", None, *line) for line in [*(+statuses).items(), ("TOTAL", statuses.total())]]
+    sizes = Counter(part for line in expected for part in (line[:2], line[0]))
+    assert answer.column_names == ["report", "section", "item", "n", "section_rows", "report_rows"]
+    assert bag(answer) == bag((*line, sizes[line[:2]], sizes[line[0]]) for line in expected)
