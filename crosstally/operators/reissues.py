@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import column, total
 from crosstally.operators.schemas import union_all
 from crosstally.operators.views import FeedView
-from crosstally.workspace import materialize
+from crosstally.workspace import Keep, materialize, scratch_tables
 
 
 def reissue_links(invoices: FeedView, replaces: str) -> DataFrame:
@@ -34,11 +34,16 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     If the walk has ``ended``, ``target`` is its last number and ``hops`` its length. Otherwise it loops.
     """
+    with scratch_tables(links.sparkSession) as keep:
+        return materialize(_double_walks(links, keep))
+
+
+def _double_walks(links: DataFrame, keep: Keep) -> DataFrame:
     walking = links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
     finished: list[DataFrame] = []
     remaining = links.count()
     while remaining:
-        doubled = materialize(
+        doubled = keep(
             _with_onward_walk(walking, union_all([walking, *finished])).select(
                 "number",
                 F.coalesce("onward.target", "target").alias("target"),
@@ -62,17 +67,15 @@ def _name_loops(links: DataFrame) -> DataFrame:
     When neither changes any more, every stretch lies on a loop and covers all of it.
     """
     walks = links.withColumns({"lowest": F.col("target"), "root": F.lit(None).cast("string")})
-    while True:
-        lowest, root = F.least("lowest", "onward.lowest"), F.col("onward.lowest")
-        steady = (lowest == F.col("lowest")) & root.eqNullSafe(F.col("root"))
-        doubled = materialize(
-            _with_onward_walk(walks, walks).select(
-                "number", "onward.target", lowest.alias("lowest"), root.alias("root"), steady.alias("steady")
-            )
-        )
-        if doubled.where("NOT steady").isEmpty():
-            return doubled.select("number", "root")
-        walks = doubled.drop("steady")
+    lowest, root = F.least("lowest", "onward.lowest"), F.col("onward.lowest")
+    steady = (lowest == F.col("lowest")) & root.eqNullSafe(F.col("root"))
+    further = ["number", "onward.target", lowest.alias("lowest"), root.alias("root"), steady.alias("steady")]
+    with scratch_tables(links.sparkSession) as keep:
+        while True:
+            doubled = keep(_with_onward_walk(walks, walks).select(further))
+            if doubled.where("NOT steady").isEmpty():
+                return materialize(doubled.select("number", "root"))
+            walks = doubled.drop("steady")
 
 
 def trace_origins(links: DataFrame, settlements: FeedView) -> DataFrame:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crosstally.session import temporary_settings
 from crosstally.sources import paths
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -72,6 +76,22 @@ def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
         yield write_table(rows, folder, **options)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `materialize` for a job of many steps, all of whose tables are removed when the block ends.
+
+    A stored table survives any executor, so the shuffle files behind it are released as soon as it is written.
+    Spark also knows its size, and so can broadcast it if it is small or split a hot key that is joined to it.
+    """
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    numbers = itertools.count()
+    with scratch_folder(spark) as folder, temporary_settings(spark, settings):
+        yield lambda rows: write_table(rows, paths.join(folder, str(next(numbers))))
+
+
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing folder is an error."""
     rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
