@@ -12,7 +12,7 @@ from crosstally.llm.logistic import sigmoid
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to grow the trees. ``shrinkage`` is the L2 penalty on leaf values, and ``bins`` the most splits per feature."""
+    """How to grow the trees. ``shrinkage`` is the L2 penalty on leaves, and a feature is split between ``bins``."""
 
     trees: int = 60
     depth: int = 4

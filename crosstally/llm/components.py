@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.tables import Keep
+from crosstally.workspace import Keep
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
-    """For links of ``left_id`` and ``right_id``: each ``node`` that reaches a smaller one, and the smallest, its ``root``.
+    """For links of ``left_id`` and ``right_id``: each ``node`` that reaches a smaller one, and the least, its ``root``.
 
     In each pass every node points to its least neighbour. Its link to that neighbour jumps on to where the neighbour
     points, and its other links move to where their ends point (Liu and Tarjan 2019). Paths shrink geometrically, and

@@ -1,8 +1,10 @@
-"""A byte-level language model by context mixing, trained on a whole corpus.
+"""A byte-level language model by context mixing, which grows with its corpus.
 
-Spark counts every gram of the corpus. The distinct grams then fill the hashed bit counts of each context order, and
-shards of them each train a mixer online; the mixers are averaged. Scoring needs no shuffle.
+Spark counts every gram of the corpus and deals the grams into shards by the three bytes before their last. A shard
+therefore has all that its longer contexts have seen, and builds their hashed bit counts by itself; the few short
+contexts are broadcast. Each shard trains a mixer online, and the mixers are averaged.
 
+To score a text, the predictions for the commonest grams are broadcast, and all others are fetched from their shards.
 A text is modelled as its words with A-Z in lower case, joined by single spaces and closed by a line feed.
 """
 
@@ -20,110 +22,125 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.mixing import ORDERS, PARAMETERS, Coder, Mixer, count_bits
+from crosstally.functions.columns import total
+from crosstally.llm.mixing import ORDERS, PARAMETERS, SHORT_ORDER, BitCounts, Mixer, Tally, coded_bits
 from crosstally.llm.parcels import PARCEL_SCHEMA, Buckets
-from crosstally.llm.ragged import bytes_of, run_bounds
-from crosstally.llm.tables import Batches, scratch_tables, text_batches, text_bytes, whole_text, with_computed
+from crosstally.llm.ragged import as_binary, bytes_of, run_bounds
+from crosstally.llm.tables import Batches, commonest, free_name, text_batches, text_bytes, whole_text, with_computed
 from crosstally.llm.words import scramble, split_words
+from crosstally.workspace import materialize, scratch_tables
 
-_CONTEXT_BYTES = max(ORDERS)
 _END = "\n"
 
-_TALLY = pa.schema([("key", pa.int64()), ("n", pa.int64())])
+_TALLY = pa.schema([("gram", pa.int64()), ("n", pa.int64())])
 
-# What one counted occurrence adds to the tallies that are shuffled, at a guess; most are added up before.
+# What one byte of text adds to the tallies that are shuffled, at a generous guess.
 _TALLY_BYTES = 2
 
 # A task sends its gram counts on once it holds this many.
-_TALLY_KEYS = 1 << 21
+_TALLY_GRAMS = 1 << 21
 
-# The grams that one mixer learns from.
-_SHARD_GRAMS = 1 << 18
-
-_MAX_TABLE_BITS = 26
-
-Tally = tuple[np.ndarray, np.ndarray]
+# About the most grams that one task predicts at a time.
+_ASKED_GRAMS = 1 << 20
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """A trained model: the arrays of a `Coder`, broadcast. They take five bytes per slot, whatever the size of the corpus."""
+    """A trained model.
+
+    Attributes:
+        grams: Every ``gram`` of the training text with its count ``n``.
+        short: The `Tally` of the grams' last three bytes, which the alphabet bounds.
+    """
 
-    coder: Broadcast
+    grams: DataFrame
+    shards: int
+    short: Broadcast
+    mixer: Mixer
 
     @classmethod
-    def fit(cls, documents: DataFrame, table_bits: int = 22) -> ContextModel:
-        """Learn from every byte of all texts, repeated ones included. Contexts are hashed to ``2 ** table_bits`` slots.
+    def fit(cls, documents: DataFrame, shard_grams: int = 1 << 17) -> ContextModel:
+        """Learn from every byte of all texts, repeated ones included. Without any text, every bit costs one bit."""
+        grams = materialize(_count_grams(documents))
+        ending = F.col("gram") % 256 ** (SHORT_ORDER + 1)
+        endings = grams.groupBy(ending.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+        short = documents.sparkSession.sparkContext.broadcast(_as_tally(endings))
+        if not len(endings):
+            return cls(grams, 1, short, Mixer.untrained())
+
+        def learn(shard: pa.Table) -> pa.Table:
+            seen = _as_tally(shard)
+            mixer = Mixer.learn(seen, BitCounts(short.value, seen))
+            return pa.table({"at": np.arange(PARAMETERS), "value": mixer.parameters})
+
+        shards = math.ceil(grams.count() / shard_grams)
+        learnt = _with_shard(grams, shards).groupBy("shard").applyInArrow(learn, "at long, value float")
+        averaged = learnt.groupBy("at").agg(F.avg("value").cast("float").alias("value")).toArrow().sort_by("at")
+        return cls(grams, shards, short, Mixer(averaged["value"].to_numpy()))
+
+    def predict(self, wanted: DataFrame) -> DataFrame:
+        """For each ``gram``, the ``odds`` that the model gives to the eight bits of its last byte, as half floats."""
+        short, mixer = self.short, self.mixer
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            grams = asked["gram"].to_numpy()
+            odds = mixer.predict(grams, BitCounts(short.value, _as_tally(shard))).astype("<f2")
+            packed = as_binary(odds.view(np.uint8).ravel(), 8 * odds.itemsize * np.arange(len(grams) + 1))
+            return pa.table({"gram": grams, "odds": packed})
+
+        # A corpus far larger than the training text asks each shard in several parts.
+        parts = wanted.count() // (self.shards * _ASKED_GRAMS) + 1
+        asking = _with_shard(wanted, self.shards).withColumn("part", F.pmod(F.hash("gram"), F.lit(parts)))
+        each_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+        answering = _with_shard(self.grams, self.shards).withColumn("part", each_part)
+        meetings = asking.groupBy("shard", "part").cogroup(answering.groupBy("shard", "part"))
+        return meetings.applyInArrow(answer, "gram long, odds binary")
+
+    def score(self, documents: DataFrame, common_grams: int = 1 << 19) -> DataFrame:
+        """Add ``score``, the log10 probability of the text, its ``n_bytes`` as modelled, and ``bits_per_byte``.
 
-        Without any text, every bit costs one bit.
+        ``common_grams`` bounds what is broadcast, and changes no score. Each row is scored on its text alone, so null
+        and repeated ids do not matter. A null or blank text is just its end, of one byte.
         """
-        if not 8 <= table_bits <= _MAX_TABLE_BITS:
-            raise ValueError(f"table_bits must be from 8 to {_MAX_TABLE_BITS}")
         spark = documents.sparkSession
+        chosen = commonest(self.grams, self.grams.agg(total("n")).first()[0], common_grams)
+        table = self.predict(chosen).toArrow().sort_by("gram")
+        fallback = BitCounts(self.short.value).fallback()
+        odds = _as_odds(table["odds"].combine_chunks())
+        common = spark.sparkContext.broadcast((table["gram"].to_numpy(), odds, fallback))
+        # Texts that share this key share what is fetched for them, so a collision does no harm.
+        key, fetched = F.xxhash64(whole_text()), free_name(documents, "_fetched")
         with scratch_tables(spark) as keep:
-            grams = keep(_count_grams(documents))
-            counts = _count_bits(grams, 1 << table_bits)
-            return cls(spark.sparkContext.broadcast(tuple(Coder.of(counts, _train_mixer(grams, counts)))))
+            texts = documents.select(key.alias("key"), whole_text())
+            requests = keep(texts.mapInArrow(partial(_list_rare_grams, common), "key long, gram long"))
+            predicted = keep(self.predict(keep(requests.select("gram").distinct())))
+            answers = requests.distinct().join(predicted, "gram")
+            rare = materialize(answers.groupBy("key").agg(F.collect_list(F.struct("gram", "odds")).alias("rare")))
+        joined = documents.join(rare.select(F.struct("*").alias(fetched)), key == F.col(fetched)["key"], "left")
+        inputs = [whole_text(), F.col(fetched)["rare"].alias("rare")]
+        schema = "score double, n_bytes long, bits_per_byte double"
+        return with_computed(joined, inputs, partial(_score, common), schema).drop(fetched)
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the log10 probability of the text, its ``n_bytes`` as modelled, and ``bits_per_byte``.
 
-        Each row is scored on its text alone, so null and repeated ids do not matter. A null or blank text is
-        just its end, of one byte.
-        """
-        schema = "score double, n_bytes long, bits_per_byte double"
-        return with_computed(documents, [whole_text()], partial(_score, self.coder), schema)
+def _with_shard(grams: DataFrame, shards: int) -> DataFrame:
+    """The columns are named anew, or Spark could not tell apart two sides that come from one table."""
+    context = F.shiftright("gram", 8) % 256 ** (SHORT_ORDER + 1)
+    return grams.toDF(*grams.columns).withColumn("shard", F.pmod(F.xxhash64(context), F.lit(shards)))
 
 
 def _count_grams(documents: DataFrame) -> DataFrame:
-    """Each distinct gram as ``key``, with its count ``n``. Tasks add up first, so a common gram is no hot key."""
+    """Each distinct gram with its count. Tasks add up first, so a common gram is no hot key."""
     buckets = Buckets.sized(documents.sparkSession, _TALLY, _TALLY_BYTES * text_bytes(documents))
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        return pa.table(_add_parcels(buckets, parcels), schema=_TALLY)
-
-    parcels = documents.select(whole_text()).mapInArrow(partial(_send_grams, buckets), PARCEL_SCHEMA)
-    return buckets.deliver(parcels).groupBy("bucket").applyInArrow(add_up, "key long, n long")
-
-
-def _count_bits(grams: DataFrame, slots: int) -> np.ndarray:
-    """The zeros and ones after the contexts of each slot. Each task fills a table, and Spark adds up their stripes."""
-    buckets = Buckets.sized(grams.sparkSession, _TALLY, _TALLY_BYTES * 8 * len(ORDERS) * grams.count())
-
-    def fill(batches: Batches) -> Batches:
-        table = np.zeros((slots, 2), np.int64)
-        for batch in batches:
-            count_bits(batch["key"].to_numpy(), batch["n"].to_numpy(), table)
-        for start in range(0, table.size, _TALLY_KEYS):
-            cells = start + np.flatnonzero(table.ravel()[start : start + _TALLY_KEYS])
-            yield buckets.pack([cells, table.ravel()[cells]], cells)
+    def send(batches: Batches) -> Batches:
+        for grams, counts in _tally_grams(batches):
+            yield buckets.pack([grams, counts], scramble(grams))
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        cells, sums = _add_parcels(buckets, parcels)
-        return pa.table(buckets.pack([cells, sums], cells))
-
-    stripes = buckets.deliver(grams.mapInArrow(fill, PARCEL_SCHEMA)).groupBy("bucket").applyInArrow(add_up, PARCEL_SCHEMA)
-    counts = np.zeros((slots, 2), np.float32)
-    for stripe in map(buckets.unpack, stripes.toArrow().to_batches(1)):
-        counts.ravel()[stripe["key"].to_numpy()] = stripe["n"].to_numpy()
-    return counts
-
+        return pa.table(list(_add(_as_tally(buckets.unpack(parcels)))), schema=_TALLY)
 
-def _train_mixer(grams: DataFrame, counts: np.ndarray) -> Mixer:
-    shards = math.ceil(grams.count() / _SHARD_GRAMS)
-    if not shards:
-        return Mixer.untrained()
-    table = grams.sparkSession.sparkContext.broadcast(counts)
-
-    def learn(shard: pa.Table) -> pa.Table:
-        mixer = Mixer.learn(shard["key"].to_numpy(), shard["n"].to_numpy(), table.value)
-        return pa.table({"at": np.arange(PARAMETERS), "value": mixer.parameters})
-
-    sharded = grams.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    learnt = sharded.groupBy("shard").applyInArrow(learn, "at long, value float")
-    averaged = learnt.groupBy("at").agg(F.avg("value").cast("float").alias("value")).toArrow().sort_by("at")
-    table.destroy()
-    return Mixer(averaged["value"].to_numpy())
+    parcels = buckets.deliver(documents.select(whole_text()).mapInArrow(send, PARCEL_SCHEMA))
+    return parcels.groupBy("bucket").applyInArrow(add_up, "gram long, n long")
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,22 +150,32 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     eight_bytes = np.ndarray(len(data) - 7, ">i8", data, strides=1)
     # Those that end within the filling before a text belong to none.
     grams = np.delete(eight_bytes, (bounds[1:-1, None] - np.arange(1, 8)).ravel()).astype(np.int64)
-    grams &= (1 << 8 * (_CONTEXT_BYTES + 1)) - 1
+    grams &= 256 ** (max(ORDERS) + 1) - 1
     return grams, np.diff(bounds) - 7
 
 
-def _add(*tallies: Tally) -> Tally:
-    """Merge tallies, each sorted by key."""
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    firsts = run_bounds(keys)[:-1]
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_grams` as the distinct ones, which of them each byte has, and how many bytes each text has."""
+    grams, lengths = _grams(texts)
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), lengths
 
 
-def _add_parcels(buckets: Buckets, parcels: pa.Table) -> list[np.ndarray]:
-    records = buckets.unpack(parcels)
-    return list(_add((records["key"].to_numpy(), records["n"].to_numpy())))
+def _as_tally(counted: pa.Table | pa.RecordBatch) -> Tally:
+    return counted["gram"].to_numpy(), counted["n"].to_numpy()
+
+
+def _as_odds(packed: pa.Array) -> np.ndarray:
+    return bytes_of(packed)[0].view("<f2").reshape(-1, 8)
+
+
+def _add(*tallies: Tally) -> Tally:
+    """One tally in order of gram. Those that are in order already are merged rather than sorted."""
+    grams, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    firsts = run_bounds(grams)[:-1]
+    return grams[firsts], np.add.reduceat(counts[order], firsts)
 
 
 def _tally_grams(batches: Batches) -> Iterator[Tally]:
@@ -158,20 +185,26 @@ def _tally_grams(batches: Batches) -> Iterator[Tally]:
         grams.sort()
         bounds = run_bounds(grams)
         held = [_add(*held, (grams[bounds[:-1]], np.diff(bounds)))]
-        if len(held[0][0]) > _TALLY_KEYS:
+        if len(held[0][0]) > _TALLY_GRAMS:
             yield held.pop()
     yield from held
 
 
-def _send_grams(buckets: Buckets, batches: Batches) -> Batches:
-    for grams, counts in _tally_grams(batches):
-        yield buckets.pack([grams, counts], scramble(grams))
+def _list_rare_grams(common: Broadcast, batches: Batches) -> Batches:
+    for batch in text_batches(batches):
+        distinct, which, lengths = _distinct_grams(batch["text"])
+        is_rare = ~pc.is_in(distinct, pa.array(common.value[0])).to_numpy(zero_copy_only=False)
+        places = np.flatnonzero(is_rare[which])
+        owners = np.searchsorted(np.cumsum(lengths), places, "right")
+        requests = pa.table({"key": batch["key"].take(owners), "gram": distinct[which[places]]})
+        yield from requests.group_by(["key", "gram"], use_threads=False).aggregate([]).to_batches()
 
 
-def _score(coder: Broadcast, batches: Batches) -> Batches:
+def _score(common: Broadcast, batches: Batches) -> Batches:
     for batch in text_batches(batches):
-        grams, lengths = _grams(batch["text"])
-        grams = pa.array(grams).dictionary_encode()
-        starts = np.cumsum(lengths) - lengths
-        bits = Coder(*coder.value).bits(grams.dictionary.to_numpy(), grams.indices.to_numpy(), starts, lengths)
+        (common_grams, common_odds, fallback), rare = common.value, batch["rare"].flatten()
+        distinct, which, lengths = _distinct_grams(batch["text"])
+        rows = pc.index_in(distinct, pa.concat_arrays([pa.array(common_grams), rare.field("gram")])).to_numpy()
+        odds = np.concatenate([common_odds, _as_odds(rare.field("odds"))]).take(rows, axis=0)
+        bits = coded_bits(odds, fallback.take(distinct % len(fallback), axis=0), which, lengths)
         yield pa.record_batch({"score": -bits * math.log10(2), "n_bytes": lengths, "bits_per_byte": bits / lengths})

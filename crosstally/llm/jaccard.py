@@ -30,9 +30,9 @@ from crosstally.functions.columns import columns, evaluated_once, total
 from crosstally.llm.components import connected_components
 from crosstally.llm.parcels import BUCKET_BYTES, PARCEL_SCHEMA, Buckets
 from crosstally.llm.ragged import as_lists, ranges, run_bounds
-from crosstally.llm.tables import Batches, Keep, one_row_per_id, scratch_tables, text_batches, whole_text
+from crosstally.llm.tables import Batches, one_row_per_id, text_batches, whole_text
 from crosstally.llm.words import Words, scramble, window_hashes
-from crosstally.workspace import materialize
+from crosstally.workspace import Keep, materialize, scratch_tables
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ def jaccard_join(
 ) -> JaccardJoin:
     """Link the documents whose sets of shingles have a similarity of ``threshold`` or more, and group them.
 
-    A-Z are lower-cased, and shingles compared by their hashes. A text shorter than a shingle has its whole word sequence
+    A-Z are lower-cased, and shingles compared by their hashes. A text shorter than a shingle has all its words
     as its only one. A null or blank text has none and links with nothing. Rows without an id are left out, and of
     rows with one id the greatest text counts.
 
@@ -86,14 +86,16 @@ def jaccard_join(
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0.5 and at most 1")
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), whole_text()).dropna())
     with scratch_tables(documents.sparkSession) as keep:
-        profiles = keep(texts.mapInArrow(partial(_profile, shingle_words), "doc_id long, size long, fingerprint binary"))
+        profile = partial(_profile, shingle_words)
+        profiles = keep(texts.mapInArrow(profile, "doc_id long, size long, fingerprint binary"))
         equal_sets = profiles.where("size > 0").groupBy("fingerprint", "size")
         classes = keep(equal_sets.agg(F.min("doc_id").alias("set_id")))
         share = Fraction(str(threshold))
         search = _Search(keep(_shared_shingles(texts, classes, shingle_words, share, bucket_bytes)), share, keep)
         links = materialize(search.links(crowded_list or math.inf, boundary))
         roots = connected_components(links, keep).withColumnRenamed("node", "set_id")
-        members = profiles.join(classes, ["fingerprint", "size"], "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
+        members = profiles.join(classes, ["fingerprint", "size"], "left")
+        members = members.withColumn("set_id", F.coalesce("set_id", "doc_id"))
         members = members.join(roots, "set_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), "set_id", F.coalesce("root", "set_id").alias("component_id")
         )
@@ -139,12 +141,13 @@ class _Search:
         least_overlap = F.ceil(size * self.threshold.numerator / self.threshold.denominator)
         first_reach = F.array_size("shingles") + SUBSET_SIZE - 1
         prefix = F.slice("shingles", 1, (first_reach - least_overlap + 1).cast("int"))
-        postings = self.sets.select("set_id", "size", first_reach.alias("reach"), F.posexplode(prefix).alias("at", "shingle"))
+        postings = self.sets.select("*", first_reach.alias("reach"), F.posexplode(prefix).alias("at", "shingle"))
         postings = postings.select("shingle", "set_id", "size", (reach - F.col("at")).cast("long").alias("reach"))
         # The set with the fewest rarer shingles is the one most like all the others.
         leader = F.max_by("set_id", F.struct(reach / size, F.bitwise_not("set_id"))).alias("leader")
         lists = postings.groupBy("shingle").agg(F.count("*").alias("listed"), F.min("size").alias("smallest"), leader)
-        return postings.join(self.keep(lists.where("listed > 1")), "shingle").where(self._suffices(reach, size, F.col("smallest")))
+        listed = postings.join(self.keep(lists.where("listed > 1")), "shingle")
+        return listed.where(self._suffices(reach, size, F.col("smallest")))
 
     def _contested(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """The postings on lists with several ``group``s of connected sets.
@@ -155,7 +158,8 @@ class _Search:
             "shingle", "set_id", "size", "reach", F.coalesce("root", "set_id").alias("group")
         )
         per_group = grouped.groupBy("shingle", "group").count()
-        lists = per_group.groupBy("shingle").agg(F.sum("count").alias("listed"), F.max(F.struct("count", "group")).alias("top"))
+        top = F.max(F.struct("count", "group")).alias("top")
+        lists = per_group.groupBy("shingle").agg(F.sum("count").alias("listed"), top)
         largest = F.col("group") == F.col("top.group")
         rivals = F.col("listed") - F.when(largest, F.col("top.count")).otherwise(1)
         contested = grouped.join(self.keep(lists.where("listed > top.count")), "shingle")
@@ -164,7 +168,8 @@ class _Search:
     def _by_subsets(self, postings: DataFrame) -> DataFrame:
         """The pairs of light sets that have a two-shingle subset in common."""
         prefix = F.array_sort(F.collect_list(F.struct("shingle", "reach", "largest"))).alias("prefix")
-        firsts = postings.groupBy("set_id", "size", "group").agg(prefix).select("*", F.posexplode("prefix").alias("at", "first"))
+        prefixes = postings.groupBy("set_id", "size", "group").agg(prefix)
+        firsts = prefixes.select("*", F.posexplode("prefix").alias("at", "first"))
         subsets = firsts.withColumn("second", F.explode(F.slice("prefix", F.col("at") + 2, F.array_size("prefix"))))
         key = F.xxhash64("first.shingle", "second.shingle").alias("subset")
         entries = self.keep(subsets.select(key, "set_id", "size", "group", "first.largest", "second.reach"))
@@ -187,7 +192,8 @@ class _Search:
         for side in ("left", "right"):
             pairs = pairs.join(self.sets.toDF(f"{side}_id", f"{side}_size", side), f"{side}_id")
         overlap, left, right = F.col("overlap"), F.col("left_size"), F.col("right_size")
-        measured = pairs.withColumn("overlap", evaluated_once(F.array_size(F.array_intersect("left", "right")).cast("long")))
+        in_common = F.array_size(F.array_intersect("left", "right")).cast("long")
+        measured = pairs.withColumn("overlap", evaluated_once(in_common))
         linked = measured.where(self._suffices(overlap, left, right))
         return linked.select("left_id", "right_id", "overlap", (left + right - overlap).alias("union"))
 
@@ -207,7 +213,9 @@ def _cheapest_boundary(postings: DataFrame) -> float:
     return boundary
 
 
-def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, bucket_bytes: int) -> DataFrame:
+def _shared_shingles(
+    texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, bucket_bytes: int
+) -> DataFrame:
     """Each distinct set's ``shingles`` that another document has too, rarest first, if they are enough for a link.
 
     One shuffle by shingle counts them over all documents. Most are unique, and so never make the way back.

@@ -7,7 +7,6 @@ All predictions are log odds.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +16,12 @@ from crosstally.llm.words import scramble
 # How many earlier bytes each predictor sees.
 ORDERS = (1, 2, 3, 4, 5)
 
+# Contexts up to this order are so few that every shard can count all of them.
+SHORT_ORDER = 2
+
+# Grams, and how often each occurred.
+Tally = tuple[np.ndarray, np.ndarray]
+
 # The mixer has a set of weights for each bit of a byte and each level of evidence in the two longest contexts.
 _LEVELS = 8
 _GATES = 8 * _LEVELS * _LEVELS
@@ -28,6 +33,7 @@ _REFINER_CELLS = 256 * 2 * _REFINER_RANGE
 PARAMETERS = len(ORDERS) * _GATES + _REFINER_CELLS
 
 _PSEUDO_COUNT = 0.2
+_SLOTS_PER_GRAM = 24
 _GRAMS_PER_UPDATE = 512
 _LEARNING_RATE = 0.05
 
@@ -36,6 +42,10 @@ _ADAPT_BYTES = 256
 _ADAPT_RATE = 0.2
 _ADAPT_DAMPING = 400.0
 
+# So many grams, or documents, are worked on at once, which keeps the arrays in the processor's cache.
+_GRAMS_AT_ONCE = 4096
+_DOCUMENTS_AT_ONCE = 16
+
 _SHIFTS = np.arange(7, -1, -1)
 _BITS = np.arange(256)[:, None] >> _SHIFTS & 1
 _SIGNS = (2 * _BITS - 1).astype(np.float32)
@@ -43,23 +53,36 @@ _SIGNS = (2 * _BITS - 1).astype(np.float32)
 _BEGINNINGS = np.arange(256, 512)[:, None] >> (_SHIFTS + 1)
 
 
-def count_bits(grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> None:
-    """Add grams to ``counts``, which has the zeros and ones that followed the contexts of each slot."""
-    bits, weights = _BITS[grams & 255], np.repeat(occurrences, 8)
-    for order in ORDERS:
-        np.add.at(counts.reshape(-1), (2 * _slots(grams, order, len(counts)) + bits).ravel(), weights)
+class BitCounts:
+    """The predictors: a hash table of the zeros and ones that followed each context, sized to what it holds.
+
+    The short orders are counted from the tally ``short`` and the others from ``long``, if there is one.
+    """
 
+    def __init__(self, short: Tally, long: Tally | None = None) -> None:
+        held = len(short[0]) + (len(long[0]) if long else 0)
+        self._counts = np.zeros((1 << (_SLOTS_PER_GRAM * held).bit_length(), 2))
+        for order in ORDERS if long else ORDERS[:SHORT_ORDER]:
+            grams, occurrences = short if order <= SHORT_ORDER else long
+            cells = 2 * self._slots(grams, order) + _BITS[grams & 255]
+            np.add.at(self._counts.ravel(), cells.ravel(), np.repeat(occurrences.astype(float), 8))
 
-def _slots(grams: np.ndarray, order: int, size: int) -> np.ndarray:
-    """Where each bit's context is counted, in a table whose size is a power of two."""
-    contexts = scramble((grams >> 8 & (1 << 8 * order) - 1) << 3 | order).view(np.int64)
-    return (contexts[:, None] + _BEGINNINGS[grams & 255]) & (size - 1)
+    def predict(self, grams: np.ndarray, order: int, leave_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """What one order predicts for each bit, and the level of its evidence, perhaps without the bit's own count."""
+        zeros, ones = self._counts.take(self._slots(grams, order), axis=0).transpose(2, 0, 1)
+        if leave_out:
+            zeros, ones = zeros - (1 - _BITS[grams & 255]), ones - _BITS[grams & 255]
+        levels = np.minimum(np.log2(zeros + ones + 1), _LEVELS - 1).astype(np.intp)
+        return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), levels
 
+    def fallback(self) -> np.ndarray:
+        """For every pair of bytes, the odds that the shortest context gives to the bits of the second."""
+        pairs = np.arange(256 * 256)
+        return self.predict(pairs, ORDERS[0])[0].astype(np.float32) * _SIGNS[pairs & 255]
 
-def _read_counts(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What counts predict, and the level of evidence behind it."""
-    levels = np.minimum(np.log2(zeros + ones + 1), _LEVELS - 1).astype(np.uint8)
-    return np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)), levels
+    def _slots(self, grams: np.ndarray, order: int) -> np.ndarray:
+        contexts = scramble((grams >> 8) % 256**order * 8 + order).view(np.int64)
+        return (contexts[:, None] + _BEGINNINGS[grams & 255]) & (len(self._counts) - 1)
 
 
 @dataclass(frozen=True)
@@ -73,83 +96,66 @@ class Mixer:
         return cls(np.repeat(np.float32([1 / len(ORDERS), 0]), [len(ORDERS) * _GATES, _REFINER_CELLS]))
 
     @classmethod
-    def learn(cls, grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> Mixer:
+    def learn(cls, seen: Tally, counts: BitCounts) -> Mixer:
         """One pass of online gradient descent (AdaGrad) over grams in the order of their hash.
 
         Each bit is predicted with its own count taken out. Otherwise long contexts would seem never to be wrong.
         """
-        mixer, squares, order = cls.untrained(), np.ones(PARAMETERS), np.argsort(scramble(grams))
+        mixer, squares, order = cls.untrained(), np.ones(PARAMETERS), np.argsort(scramble(seen[0]))
         for start in range(0, len(order), _GRAMS_PER_UPDATE):
-            some = order[start : start + _GRAMS_PER_UPDATE]
-            bits = _BITS[grams[some] & 255].astype(np.float32)
-            seen = [counts.take(_slots(grams[some], each, len(counts)), axis=0) for each in ORDERS]
-            inputs, levels = zip(*(_read_counts(pair[..., 0] - (1 - bits), pair[..., 1] - bits) for pair in seen))
-            gates, mixed, cells, refined = mixer.mix(grams[some], inputs, levels[-2:])
-            mixed_error, refined_error = ((bits - sigmoid(odds)) * occurrences[some, None] for odds in (mixed, refined))
-            pulls = [np.bincount(gates.ravel(), (mixed_error * each).ravel(), _GATES) for each in inputs]
-            gradient = np.concatenate([*pulls, np.bincount(cells.ravel(), refined_error.ravel(), _REFINER_CELLS)])
+            grams, occurrences = (values[order[start : start + _GRAMS_PER_UPDATE]] for values in seen)
+            inputs, gates, mixed, cells, refined = mixer._mix(grams, counts, leave_out=True)
+            errors = [(_BITS[grams & 255] - sigmoid(odds)) * occurrences[:, None] for odds in (mixed, refined)]
+            pulls = [np.bincount(gates.ravel(), (errors[0] * each).ravel(), _GATES) for each in inputs]
+            gradient = np.concatenate([*pulls, np.bincount(cells.ravel(), errors[1].ravel(), _REFINER_CELLS)])
             squares += gradient**2
             mixer.parameters[:] += _LEARNING_RATE * gradient / np.sqrt(squares)
         return mixer
 
-    def mix(self, grams: np.ndarray, inputs: list[np.ndarray], levels: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Each bit's gate, the mixture under that gate's weights, its cell in the refiner, and the refined mixture."""
+    def predict(self, grams: np.ndarray, counts: BitCounts) -> np.ndarray:
+        """The odds that the refined mixture gives to the bits that came."""
+        parts = np.array_split(grams, len(grams) // _GRAMS_AT_ONCE + 1)
+        return np.concatenate([self._mix(some, counts)[-1] * _SIGNS[some & 255] for some in parts])
+
+    def _mix(self, grams: np.ndarray, counts: BitCounts, leave_out: bool = False) -> tuple:
+        """Each bit's inputs, its gate, the mixture under that gate's weights, its refiner cell, and the result."""
+        inputs, levels = zip(*(counts.predict(grams, order, leave_out) for order in ORDERS))
         weights, corrections = np.split(self.parameters, [len(ORDERS) * _GATES])
-        gates = (levels[0] * _LEVELS + levels[1]).astype(np.intp) * 8 + _SHIFTS
+        gates = (levels[-2] * _LEVELS + levels[-1]) * 8 + _SHIFTS
         mixed = sum(per_gate[gates] * each for per_gate, each in zip(weights.reshape(-1, _GATES), inputs))
         steps = np.clip(mixed + _REFINER_RANGE, 0, 2 * _REFINER_RANGE - 1).astype(np.intp)
         cells = steps * 256 + _BEGINNINGS[grams & 255]
-        return gates, mixed, cells, mixed + corrections[cells]
+        return inputs, gates, mixed, cells, mixed + corrections[cells]
 
 
-class Coder(NamedTuple):
-    """Measures how many bits an arithmetic coder would need for documents.
+def coded_bits(odds: np.ndarray, fallback: np.ndarray, which: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bits that an arithmetic coder would need for documents of these lengths, whose bytes have the rows ``which``.
 
-    A last mixer weighs the refined mixture against the shortest context. It starts every document by trusting the
-    former, and goes on learning as the document is coded, so nothing carries over from one document to the next.
+    A last mixer weighs the model's ``odds`` against the ``fallback``. It starts every document by trusting the model,
+    and goes on learning as the document is coded. Nothing carries over from one document to the next.
     """
-
-    log_odds: np.ndarray
-    levels: np.ndarray
-    parameters: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray, mixer: Mixer) -> Coder:
-        return cls(*_read_counts(counts[:, 0], counts[:, 1]), mixer.parameters)
-
-    def bits(self, distinct: np.ndarray, which: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The cost of documents whose grams are ``distinct[which[start : start + length]]``."""
-        # The extra row, of even odds, pads the ends of documents. It costs one bit per bit and teaches nothing.
-        votes = np.zeros((2, len(distinct) + 1, 8), np.float32)
-        for start in range(0, len(distinct), 4096):
-            grams = distinct[start : start + 4096]
-            votes[:, start : start + len(grams)] = self._votes(grams)
-        order, bits = np.argsort(lengths), np.zeros(len(lengths))
-        for start in range(0, len(order), 16):
-            some = order[start : start + 16]
-            bits[some] = self._adapt(votes, which, starts[some], lengths[some])
-        return bits
-
-    def _votes(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds that the refined mixture and the shortest context give to the bits that came."""
-        slots = [_slots(grams, order, len(self.levels)) for order in ORDERS]
-        inputs, signs = [self.log_odds[each] for each in slots], _SIGNS[grams & 255]
-        refined = Mixer(self.parameters).mix(grams, inputs, [self.levels[each] for each in slots[-2:]])[-1]
-        return refined * signs, inputs[0] * signs
-
-    @staticmethod
-    def _adapt(votes: np.ndarray, which: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Code documents of ascending length side by side: predict a stretch of each, then learn from it."""
-        weights = np.repeat(np.float32([[1], [0]]), len(lengths), axis=1)
-        squares, nats = np.full_like(weights, _ADAPT_DAMPING**2), np.zeros(len(lengths))
-        for done in range(0, lengths[-1], _ADAPT_BYTES):
-            going, offsets = slice(np.searchsorted(lengths, done, "right"), None), done + np.arange(_ADAPT_BYTES)
-            rows = np.where(offsets < lengths[going, None], which.take(starts[going, None] + offsets, mode="clip"), -1)
-            inputs = votes.take(rows, axis=1).reshape(2, len(rows), -1)
-            against = np.exp(np.minimum(-(weights[:, going, None] * inputs).sum(0), 60))
-            surprise = against + 1
-            nats[going] += np.log(surprise).sum(1)
-            gradient = (inputs * (against / surprise)).sum(2)
-            squares[:, going] += gradient**2
-            weights[:, going] += _ADAPT_RATE * gradient / np.sqrt(squares[:, going])
-        return np.maximum(nats / np.log(2) - 8 * (-lengths % _ADAPT_BYTES), 0)
+    # The extra row, of even odds, pads the ends of documents. It costs one bit per bit and teaches nothing.
+    votes = np.zeros((2, len(odds) + 1, 8), np.float32)
+    votes[0, :-1], votes[1, :-1] = odds, fallback
+    order, starts, bits = np.argsort(lengths), np.cumsum(lengths) - lengths, np.zeros(len(lengths))
+    for first in range(0, len(order), _DOCUMENTS_AT_ONCE):
+        some = order[first : first + _DOCUMENTS_AT_ONCE]
+        bits[some] = _code_together(votes, which, starts[some], lengths[some])
+    return bits
+
+
+def _code_together(votes: np.ndarray, which: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Code documents of ascending length side by side: predict a stretch of each, then learn from it."""
+    weights = np.repeat(np.float32([[1], [0]]), len(lengths), axis=1)
+    squares, nats = np.full_like(weights, _ADAPT_DAMPING**2), np.zeros(len(lengths))
+    for done in range(0, lengths[-1], _ADAPT_BYTES):
+        going, offsets = slice(np.searchsorted(lengths, done, "right"), None), done + np.arange(_ADAPT_BYTES)
+        rows = np.where(offsets < lengths[going, None], which.take(starts[going, None] + offsets, mode="clip"), -1)
+        inputs = votes.take(rows, axis=1).reshape(2, len(rows), -1)
+        against = np.exp(np.minimum(-(weights[:, going, None] * inputs).sum(0), 60))
+        surprise = against + 1
+        nats[going] += np.log(surprise).sum(1)
+        gradient = (inputs * (against / surprise)).sum(2)
+        squares[:, going] += gradient**2
+        weights[:, going] += _ADAPT_RATE * gradient / np.sqrt(squares[:, going])
+    return np.maximum(nats / np.log(2) - 8 * (-lengths % _ADAPT_BYTES), 0)

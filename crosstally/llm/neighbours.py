@@ -41,7 +41,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, vectors))
+    components = (side.schema["embedding"].dataType.elementType for side in (queries, vectors))
+    integral = all(isinstance(component, IntegralType) for component in components)
     kind = "long" if integral else "double"
     queries, vectors = _usable(queries, kind), _usable(vectors, kind)
     rows, columns = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(vectors.count() / vector_block))
@@ -99,7 +100,8 @@ class DualTreeSearch:
             if queries.size[group] > _SMALL_GROUP and spread > BASE * data.radius[nodes].max() > 0:
                 return [(queries.first_child[group] + child, nodes) for child in range(queries.children[group])]
             new_centres = data.start[ranges(data.first_child[nodes] + 1, data.children[nodes] - 1)]
-            for some in np.array_split(new_centres, math.ceil(len(new_centres) * queries.size[group] / _SCORES_AT_ONCE)):
+            parts = math.ceil(len(new_centres) * queries.size[group] / _SCORES_AT_ONCE)
+            for some in np.array_split(new_centres, parts):
                 self._score(members, some)
             nodes = ranges(data.first_child[nodes], data.children[nodes])
 
@@ -111,7 +113,8 @@ class DualTreeSearch:
         self.scored += new.size
         scores = np.hstack([self.scores[members], new])
         rows, places = np.nonzero(scores >= np.partition(scores, -self.k, axis=1)[:, [-self.k]])
-        scores, ids = scores[rows, places], np.hstack([self.ids[members], np.broadcast_to(ids, new.shape)])[rows, places]
+        ids = np.hstack([self.ids[members], np.broadcast_to(ids, new.shape)])
+        scores, ids = scores[rows, places], ids[rows, places]
         firsts = np.searchsorted(rows, np.arange(len(new)))
         best = np.lexsort((ids, -scores, rows))[firsts[:, None] + np.arange(self.k)]
         self.scores[members], self.ids[members] = scores[best], ids[best]

@@ -27,7 +27,8 @@ PARCEL_SCHEMA = "bucket long, n long, size long, parcel binary"
 # The unpacked size of a bucket, which one task holds in memory.
 BUCKET_BYTES = 12 << 20
 
-# Crowded buckets are found on one document in so many, and this many of the worst are split. No result depends on either.
+# Crowded buckets are found on one document in so many, and this many of the worst are split.
+# Both change only where records are worked on, never a result.
 _PROBE_ONE_IN = 16
 _MAX_SPLIT_BUCKETS = 100_000
 

@@ -61,7 +61,8 @@ def archive_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     responses = records.where("record_type = 'response'")
     originals = materialize(responses.select("holder", F.col("page_id").alias("refers_to"), *payload).distinct())
     revisits = records.where("record_type = 'revisit'").drop(*payload).join(originals, "holder", "left")
-    return responses.unionByName(revisits, allowMissingColumns=True).select("page_id", *payload, "record_type", "refers_to")
+    pages = responses.unionByName(revisits, allowMissingColumns=True)
+    return pages.select("page_id", *payload, "record_type", "refers_to")
 
 
 ARCHIVED_PAGES_SQL = """
@@ -143,7 +144,8 @@ def score_language(spark: SparkSession, corpus_dir: str) -> DataFrame:
     baseline = UnigramModel.fit(training)
     scored = baseline.score(ContextModel.fit(training).score(documents))
     train_tokens = F.lit(baseline.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte")
+    scores = ["base_score", "score", "bits_per_byte"]
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, *scores)
 
 
 # DuckDB has no crc32 of its own, so the connection has to define it.
@@ -177,10 +179,13 @@ def group_near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE {_WORDS_SQL},
 chosen AS (SELECT doc_id, arg_max(lowered, whole) AS lowered FROM worded WHERE doc_id IS NOT NULL GROUP BY doc_id),
-places AS (SELECT doc_id, len(lowered) AS n, unnest(lowered) AS word, generate_subscripts(lowered, 1) AS place FROM chosen),
+places AS (
+    SELECT doc_id, len(lowered) AS n, unnest(lowered) AS word, generate_subscripts(lowered, 1) AS place FROM chosen
+),
 shingles AS (
     SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+               AS shingle
     FROM places QUALIFY place <= greatest(n - 3, 1)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM chosen LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -211,7 +216,9 @@ windows AS (
     FROM places
 ),
 judged AS (SELECT *, count(*) OVER (PARTITION BY row_no, run) > 1 AS repeated FROM windows),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS inside FROM judged),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS inside FROM judged
+),
 sums AS (SELECT row_no, sum(length(word)) AS chars, count_if(inside) AS repeats FROM covered GROUP BY row_no),
 lined AS (
     SELECT *, [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -219,7 +226,8 @@ lined AS (
 )
 SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(repeats, 0)::BIGINT AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+       coalesce(repeats, 0)::BIGINT AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM lined LEFT JOIN sums USING (row_no)
 """
 

@@ -91,6 +91,10 @@ class _Search:
         """The best perturbed score that was not drawn."""
         return -self._agenda[0].negated_priority if self._agenda else -np.inf
 
+    def uniforms(self) -> np.ndarray:
+        """A fresh random number for each byte of the text."""
+        return self.random.random(self.end - self.start, np.float32)
+
     def take_branch(self) -> int:
         """Enter the best branch, and return the byte from which its path is still to be drawn."""
         lattice = self.lattice
@@ -134,11 +138,12 @@ def _sample(vocabulary: Vocabulary, wanted: int, batches: Batches) -> Batches:
         searches = [_Search(lattice, text, seed, wanted) for text, seed in enumerate(batch["seed"].to_pylist())]
         for _ in range(wanted):
             starts = np.array([search.take_branch() for search in searches])
-            uniforms = np.concatenate([search.random.random(search.end - search.start, np.float32) for search in searches])
+            uniforms = np.concatenate([search.uniforms() for search in searches])
             for search, rest in zip(searches, lattice.draw_paths(starts, uniforms)):
                 search.finish_path(rest)
 
-        paths, drawn = [path for search in searches for path in search.paths], [len(search.paths) for search in searches]
+        paths = [path for search in searches for path in search.paths]
+        drawn = [len(search.paths) for search in searches]
         ids = as_lists(lattice.piece[np.concatenate(paths)], list(map(len, paths)))
         log_probs = np.concatenate([search.log_probs for search in searches])
         inclusion = _log_inclusion(log_probs - np.repeat([search.threshold for search in searches], drawn))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosstally.llm.parcels import BUCKET_BYTES, Buckets
-from crosstally.llm.tables import Batches, free_name, scratch_tables, text_batches, text_bytes, whole_text, with_computed
+from crosstally.llm.tables import Batches, free_name, text_batches, text_bytes, whole_text, with_computed
 from crosstally.llm.words import Words, scramble, window_hashes
-from crosstally.workspace import materialize
+from crosstally.workspace import materialize, scratch_tables
 
 # Fewer words would make common phrases hot minimisers, and more would make super-k-mers shorter.
 _MINIMISER_WORDS = 3

@@ -4,25 +4,22 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.functions.columns import claim_name, column, columns, row_hash, total
-from crosstally.session import temporary_settings
-from crosstally.sources import paths
-from crosstally.workspace import scratch_folder, write_table
 
 # A task works on about this much text at a time, which bounds its arrays. A longer text is taken whole.
 BATCH_BYTES = 4 << 20
 
+_RANKED_PER_CHOSEN = 32
+
 Batches = Iterator[pa.RecordBatch]
-Keep = Callable[[DataFrame], DataFrame]
 
 
 def whole_text() -> Column:
@@ -67,20 +64,12 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """A function that stores a DataFrame in the shared folder until the block ends, and returns it as read back.
+def commonest(counts: DataFrame, occurrences: int, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the greatest ``n``, of which all rows have ``occurrences`` together.
 
-    A stored table survives any executor, so the shuffle files behind it are released as soon as it is written.
-    Spark also knows its size, and so can broadcast it if it is small or split a hot key that is joined to it.
+    Rows too rare to matter are left out first, so that no more than a fixed multiple of the limit meet to be ranked.
     """
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    numbers = itertools.count()
-    with scratch_folder(spark) as folder, temporary_settings(spark, settings):
-        yield lambda rows: write_table(rows, paths.join(folder, str(next(numbers))))
+    return counts.where(F.col("n") >= occurrences / (_RANKED_PER_CHOSEN * limit)).orderBy(F.desc("n")).limit(limit)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(
             token["rstrip"] or token["single_word"] or set(token["content"].encode()) & set(_BLANKS + _MARKS)
             for token in definition["added_tokens"]
@@ -82,7 +82,8 @@ def _encode(definition: str, in_chunks: bool, parse_special_tokens: bool, batche
             ids = tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
             memo[chunk] = struct.pack(f"<{len(ids)}I", *ids)
             memo_bytes += _MEMO_ENTRY_BYTES + len(chunk) + ID_BYTES * len(ids)
-        packed, packed_bounds = bytes_of(pa.array([memo[chunk] for chunk in distinct], pa.binary()).take(chunks.indices))
+        encoded = pa.array([memo[chunk] for chunk in distinct], pa.binary())
+        packed, packed_bounds = bytes_of(encoded.take(chunks.indices))
         yield pa.record_batch({"token_ids": as_binary(packed, packed_bounds[np.searchsorted(bounds, text_bounds)])})
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import column, quoted
 from crosstally.llm.logistic import LogisticModel, SparseRows
 from crosstally.llm.ragged import as_lists, bounds_of, owners_of, ranges, run_bounds
-from crosstally.llm.tables import Batches, labelled_sample, scratch_tables, text_batches, whole_text, with_computed
+from crosstally.llm.tables import Batches, labelled_sample, text_batches, whole_text, with_computed
 from crosstally.llm.words import Words
+from crosstally.workspace import scratch_tables
 
 # Common English abuse by kind, in the order of the chain. It only sorts documents that are already labelled toxic.
 SEED_WORDS = {
@@ -51,7 +52,13 @@ class ClassifierChain:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, categories: Sequence[str], *, folds: int = 4, markers: int = 1000, penalty: float = 0.3
+        cls,
+        examples: DataFrame,
+        categories: Sequence[str],
+        *,
+        folds: int = 4,
+        markers: int = 1000,
+        penalty: float = 0.3,
     ) -> ClassifierChain:
         """Learn from a `labelled_sample` with a boolean column for each category, in the order given.
 
@@ -70,7 +77,8 @@ class ClassifierChain:
             measure = partial(_measure_terms, terms.dictionary)
             measured = with_computed(examples, [F.col("text")], measure, "terms array<long>, values array<double>")
             table = measured.drop("text").toArrow().sort_by("example")
-        rows = SparseRows.of_lists(table["terms"].combine_chunks(), table["values"].combine_chunks(), len(terms.dictionary))
+        cells = (table[name].combine_chunks() for name in ("terms", "values"))
+        rows = SparseRows.of_lists(*cells, len(terms.dictionary))
         labels = table["truths"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
         in_fold, models = table["fold"].to_numpy(), []
         for link in range(len(categories)):
@@ -94,7 +102,8 @@ class ClassifierChain:
         """
         names = [f"{category}_score" for category in self.categories]
         schema = ", ".join(f"{quoted(name)} double" for name in names)
-        return with_computed(documents, [whole_text()], partial(_run_chain, self.terms, dict(zip(names, self.models))), schema)
+        run = partial(_run_chain, self.terms, dict(zip(names, self.models)))
+        return with_computed(documents, [whole_text()], run, schema)
 
 
 def fit_toxicity(

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import total
 from crosstally.llm.ragged import as_lists, owners_of
-from crosstally.llm.tables import Batches, free_name, scratch_tables, text_batches, whole_text, with_computed
+from crosstally.llm.tables import Batches, commonest, free_name, text_batches, whole_text, with_computed
 from crosstally.llm.words import Words
-from crosstally.workspace import materialize
+from crosstally.workspace import materialize, scratch_tables
 
 # No word is empty, so this can stand for the end.
 _END = ""
@@ -49,9 +49,10 @@ class UnigramModel:
         The end and up to ``common_tokens`` of the commonest short words are broadcast, which takes away the hot keys.
         All other words are joined to the table. Every row is returned, and a null or blank text is just its end.
         """
-        spark, is_end = documents.sparkSession, F.col("token") == _END
-        frequent = (F.col("n") * common_tokens >= self.tokens / 32) & (F.octet_length("token") <= _SHORT_WORD_BYTES)
-        common = self.counts.where(is_end | frequent).orderBy(~is_end, F.desc("n")).limit(common_tokens + 1).toArrow()
+        spark = documents.sparkSession
+        short_words = self.counts.where(F.octet_length("token").between(1, _SHORT_WORD_BYTES))
+        end = self.counts.where(F.col("token") == _END)
+        common = commonest(short_words, self.tokens, common_tokens).union(end).toArrow()
         look_up = partial(_look_up, spark.sparkContext.broadcast(common))
         row, rare, extra = (free_name(documents, name) for name in ("_row", "_rare", "_extra"))
         schema = f"n_tokens long, n_known long, base_score double, {rare} array<string>"

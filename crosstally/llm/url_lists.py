@@ -10,9 +10,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.tables import free_name, scratch_tables
+from crosstally.llm.tables import free_name
 from crosstally.operators.ordered_groups import OrderedGroups, following, previous
-from crosstally.workspace import materialize
+from crosstally.workspace import materialize, scratch_tables
 
 # Scheme, user, host (1), port and path (2). A list entry has only the host and perhaps a path.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[^/?#]*)?([^?#]*)"
@@ -43,7 +43,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     moments = materialize(events.dropna().groupBy(*rule, "valid_from").agg(F.bool_or("listed").alias("listed")))
     history = OrderedGroups.of(moments, rule, ["valid_from"]).annotate(was_listed=previous("listed"))
     changes = history.transform(lambda rows: rows.where("listed != coalesce(was_listed, false)"))
-    return changes.annotate(valid_to=following("valid_from")).rows.where("listed").select(*rule, "valid_from", "valid_to")
+    spans = changes.annotate(valid_to=following("valid_from")).rows
+    return spans.where("listed").select(*rule, "valid_from", "valid_to")
 
 
 def judge_captures(captures: DataFrame, intervals: DataFrame, allow_lists: Collection[str] = ()) -> DataFrame:
@@ -96,7 +97,7 @@ def _active_rules(visits: DataFrame, shapes: DataFrame, binned: DataFrame) -> Da
     The second meets only the intervals of that very rule in the visit's own bin.
     """
     most_labels = shapes.agg(F.max(F.array_size(F.split("domain", r"\.")))).first()[0] or 1
-    parsed = visits.withColumns({"labels": _labels("url"), "segments": _segments("url")}).where("array_size(labels) > 0")
+    parsed = visits.withColumns({"labels": _labels("url"), "segments": _segments("url")}).where("size(labels) > 0")
     counts = F.explode(F.sequence(F.lit(1), F.least(F.array_size("labels"), F.lit(most_labels))))
     domain = F.array_join(F.slice("labels", -F.col("count"), F.col("count")), ".")
     probes = parsed.withColumn("count", counts).withColumn("domain", domain).join(shapes, "domain")

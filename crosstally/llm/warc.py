@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosstally.functions.columns import total
-from crosstally.llm.tables import BATCH_BYTES, Batches, scratch_tables, text_batches
+from crosstally.llm.tables import BATCH_BYTES, Batches, text_batches
 from crosstally.llm.warc_records import record_bytes, salvage
 from crosstally.sources import blobs, paths
-from crosstally.workspace import write_table
+from crosstally.workspace import scratch_tables, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -116,7 +116,9 @@ def _write_archive(folder: str, date: str, batches: Batches) -> Batches:
     yield pa.record_batch({"archive": [archive], "records": [records]})
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, text: bytes, digest: str, original: int | None) -> bytes:
+def _page_record(
+    date: str, page_id: int | None, url: str | None, text: bytes, digest: str, original: int | None
+) -> bytes:
     def record_id(page: int | str | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page} {digest}').urn}>"
 

@@ -37,7 +37,8 @@ class _Damage(Exception):
 
 def record_bytes(headers: Mapping[str, object], block: bytes, compress: bool = True) -> bytes:
     """A whole record, as a gzip member of its own if compressed. Headers that are ``None`` are left out."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     record = b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, 1, _GZIP_FORMAT) if compress else record

@@ -50,6 +50,8 @@ def corpus_sql(corpus_folders, snapshot, given):
     with duckdb.connect() as connection:
         for name in corpora.SCHEMAS:
             columns = ", ".join(corpora.SCHEMAS[name])
-            connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{corpus_folders[snapshot]}/{name}.parquet'")
-        connection.execute(f"CREATE MACRO crc32(id) AS (SELECT crc FROM (VALUES {checksums}) t(known, crc) WHERE known = id)")
+            path = f"{corpus_folders[snapshot]}/{name}.parquet"
+            connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{path}'")
+        look_up = f"SELECT crc FROM (VALUES {checksums}) t(known, crc) WHERE known = id"
+        connection.execute(f"CREATE MACRO crc32(id) AS ({look_up})")
         yield connection.sql

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.support.tables import frame
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+        "n_chars": pa.int64(),
+    },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
@@ -68,7 +74,10 @@ def awkward_tables():
     vectors[50], vectors[100], vectors[7], vectors[8] = None, [1.0, None, 1.0], [float("nan")] * 3, [float("inf"), 0, 0]
     return {
         "documents": [(doc_id, text, None, "s", None if text is None else len(text)) for doc_id, text in rows],
-        "labels": [*((n, int(n > 17), 0) for n in range(0, 140, 2)), (None, 1, 1), (3, None, None), (4, 0, 0), (999, 1, 1)],
+        "labels": [
+            *((n, int(n > 17), 0) for n in range(0, 140, 2)),
+            *[(None, 1, 1), (3, None, None), (4, 0, 0), (999, 1, 1)],
+        ],
         "pages": [
             *((n, f"http://a.example/{n} x\r\ny" if n % 2 else None, page) for n, page in enumerate(pages)),
             *[(8, None, html), (9, "", html), (None, None, html)],

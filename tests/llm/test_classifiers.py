@@ -43,7 +43,8 @@ def test_the_chain_finds_held_out_toxic_documents(split):
 def test_constrained_features_never_go_against_their_trend():
     chance = np.random.default_rng(0)
     rows = chance.uniform(-2, 2, (3_000, 3))
-    labels = (rows[:, 0] + np.sin(5 * rows[:, 0]) - rows[:, 1] + np.cos(3 * rows[:, 2]) > chance.normal(0, 0.3, 3_000)) * 1.0
+    signal = rows[:, 0] + np.sin(5 * rows[:, 0]) - rows[:, 1] + np.cos(3 * rows[:, 2])
+    labels = (signal > chance.normal(0, 0.3, 3_000)) * 1.0
     grid = np.array(list(itertools.product(np.linspace(-3, 3, 25), repeat=3)))
     held, free = (Forest.fit(rows[:2_000], labels[:2_000], np.array(trends)) for trends in ([1, -1, 0], [0, 0, 0]))
     surface = held.predict(grid).reshape(25, 25, 25)
@@ -55,21 +56,25 @@ def test_constrained_features_never_go_against_their_trend():
 
 def test_without_labels_only_the_fixed_rules_reject(spark):
     repeats = "a b c d e " * 2
-    texts = documents(spark, enumerate([prose(0, 9), prose(0, 10), repeats + prose(0, 39), repeats + prose(0, 40), None]))
+    borderline = [prose(0, 9), prose(0, 10), repeats + prose(0, 39), repeats + prose(0, 40)]
+    texts = documents(spark, enumerate([*borderline, None]))
     judged = QualityFilter.fit(texts, frame(spark, "doc_id long, quality int", [])).judge(texts)
     assert judged.toArrow()["kept"].to_pylist() == [False, True, False, True, False]
 
 
 def test_a_sample_is_bounded_and_has_each_text_once(spark):
     texts = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, "b"), (5, None), (6, "c"), (None, "d")])
-    labels = frame(spark, "doc_id long, bad int", [(1, 0), (1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (6, None), (None, 1)])
-    assert bag(labelled_sample(texts, labels, ["bad"], 100).drop("example")) == bag([("a", True), ("b", False), ("", False)])
+    votes = [(1, 0), (1, 1), (2, 1), (3, 0), (4, 0), (5, 0), (6, None), (None, 1)]
+    labels = frame(spark, "doc_id long, bad int", votes)
+    sample = labelled_sample(texts, labels, ["bad"], 100)
+    assert bag(sample.drop("example")) == bag([("a", True), ("b", False), ("", False)])
     assert 0 < labelled_sample(texts, labels, ["bad"], 2).count() <= 2
 
 
 def test_a_later_link_learns_from_the_earlier_ones(spark):
     # "Severe" is both kinds at once. Neither word alone marks it, so only the chain can find it.
-    rows = [(n, f"{prose(n, 30)} {'zork' * (n % 2)} {'blarg' * (n // 2 % 2)}", n % 2, n // 2 % 2, n % 4 // 3) for n in range(600)]
+    flags = ((n, n % 2, n // 2 % 2) for n in range(600))
+    rows = [(n, f"{prose(n, 30)} {'zork' * one} {'blarg' * other}", one, other, one * other) for n, one, other in flags]
     table = frame(spark, "doc_id long, text string, insult int, threat int, severe int", rows)
     categories = ["insult", "threat", "severe"]
     chain = ClassifierChain.fit(labelled_sample(table, table.where("doc_id < 400"), categories, 1_000), categories)

@@ -13,7 +13,7 @@ from crosstally.llm.components import connected_components
 from crosstally.llm.jaccard import drop_near_duplicates, jaccard_join
 from crosstally.llm.parcels import Buckets
 from crosstally.llm.substrings import remove_repeated_windows
-from crosstally.llm.tables import scratch_tables
+from crosstally.workspace import scratch_tables
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support.tables import bag, frame, tuples
 
@@ -44,8 +44,9 @@ def test_cutting_keeps_the_layout_and_the_other_columns(spark):
     given = with_clashing_columns(documents(spark, rows))
     cut = remove_repeated_windows(given, 3)
     assert cut.columns == [*given.columns, "n_removed", "removed"]
-    found = [(row.text, row.n_words, [tuple(run) for run in row.removed], row._spans["_spans"]) for row in cut.collect()]
-    expected = [(" a b c a b c ", 6, []), ("x\n\ny\nz", 9, [(1, 3), (6, 3)]), ("a b", 2, []), (None, 0, []), ("a b c", 3, [])]
+    found = [(row.text, row.n_words, list(map(tuple, row.removed)), row._spans["_spans"]) for row in cut.collect()]
+    untouched = [(" a b c a b c ", 6, []), ("a b", 2, []), (None, 0, []), ("a b c", 3, [])]
+    expected = [("x\n\ny\nz", 9, [(1, 3), (6, 3)]), *untouched]
     assert bag(found) == bag((*row, 1) for row in expected)
 
 
@@ -83,7 +84,7 @@ def plain_components(nodes, links):
 
 @pytest.fixture(scope="module")
 def near_copies():
-    """Families of distinct sets whose similarities lie on both sides of 0.7, and all links between their 2-word shingles."""
+    """Families of distinct sets of 2-word shingles, with similarities on both sides of 0.7, and all their links."""
     texts = [edited(prose(size, size), n, n % (size // 9 + 2)) for size in (6, 12, 25, 60, 150) for n in range(25)]
     texts += [prose(60, size) for size in range(3, 70)]
     texts += [f"{prose('shared', 40)} {prose(n, n % 20)}" for n in range(40)]
@@ -118,7 +119,7 @@ def test_large_groups_of_copies_are_not_expanded_into_pairs(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (8, prose(2)), (1, None), (2, " "), (None, text), (None, text)]
+    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (8, prose(2)), (1, None), (2, " "), *[(None, text)] * 2]
     given = with_clashing_columns(documents(spark, rows)).select("text", "_rank", "`a.b`", "doc_id")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
@@ -128,7 +129,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     chance = random.Random(3)
     links = list(itertools.pairwise(chance.sample(range(100), 100)))
-    links += [(500, n) for n in range(300, 600)] + [(chance.randrange(700, 900), chance.randrange(700, 900)) for _ in range(150)]
+    links += [(500, n) for n in range(300, 600)]
+    links += [(chance.randrange(700, 900), chance.randrange(700, 900)) for _ in range(150)]
     with scratch_tables(spark) as keep:
         found = tuples(connected_components(frame(spark, "left_id long, right_id long", links), keep))
     assert bag(found) == bag(pair for pair in plain_components(range(900), links).items() if pair[0] != pair[1])

@@ -3,15 +3,16 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from crosstally.llm.context_model import ContextModel
-from crosstally.llm.mixing import Coder, Mixer
+from crosstally.llm.mixing import BitCounts, Mixer, coded_bits
 from crosstally.llm.unigrams import UnigramModel
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support.tables import tuples
+from tests.support.tables import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -21,52 +22,63 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return ContextModel.fit(training, table_bits=18)
+    return ContextModel.fit(training, shard_grams=2_000)
 
 
-def grams_of(data):
-    return np.array([int.from_bytes((b"\n" * 5 + data)[at : at + 6]) for at in range(len(data))])
+def bits_per_byte(spark, model, *texts, **options):
+    scored = model.score(documents(spark, enumerate(texts)), **options)
+    return [bits for _, bits in sorted(tuples(scored.select("doc_id", "bits_per_byte")))]
 
 
-def cost(coder, data):
-    return coder.bits(grams_of(data), np.arange(len(data)), np.array([0]), np.array([len(data)]))[0]
+def test_the_chances_of_the_next_byte_add_up_to_one_and_multiply_to_the_score(spark, model):
+    def grams_of(data):
+        return [int.from_bytes((b"\n" * 5 + data)[at : at + 6]) for at in range(len(data))]
 
+    def cost(data):
+        grams = np.array(grams_of(data))
+        odds = np.array([np.frombuffer(predicted[gram], "<f2") for gram in grams])
+        return coded_bits(odds, fallback[grams % 256**2], np.arange(len(data)), np.array([len(data)]))[0]
 
-@pytest.mark.parametrize("words", [0, 3, 100])
-def test_the_chances_of_the_next_byte_add_up_to_one(model, words):
-    coder, before = Coder(*model.coder.value), prose("new", words).encode()
-    chances = [2 ** -(cost(coder, before + bytes([byte])) - (cost(coder, before) if before else 0)) for byte in range(256)]
-    assert sum(chances) == pytest.approx(1, abs=0.01)
+    text, fallback = prose("new", 60).encode(), BitCounts(model.short.value).fallback()
+    continued = {before: [before + bytes([byte]) for byte in range(256)] for before in (text[:1], text[:20], text)}
+    wanted = {(gram,) for texts in continued.values() for data in texts for gram in grams_of(data)}
+    predicted = dict(tuples(model.predict(frame(spark, "gram long", wanted))))
+    for before, texts in continued.items():
+        assert sum(2 ** (cost(before) - cost(data)) for data in texts) == pytest.approx(1, abs=0.01)
+    scored = model.score(documents(spark, [(1, text.decode())])).first()
+    assert scored.score == pytest.approx(-cost(text + b"\n") * math.log10(2))
 
 
 def test_prose_costs_less_than_the_same_letters_shuffled(spark, model):
     text = prose("new", 200)
     shuffled = "".join(random.Random(0).sample(text, len(text)))
-    rows = with_clashing_columns(documents(spark, enumerate([text, shuffled, f" {text.title()}\t".replace(" ", "\n "), None])))
-    fluent, garbled, respaced, empty = model.score(rows).collect()
+    texts = [text, shuffled, f" {text.title()}\t".replace(" ", "\n "), None]
+    scored = model.score(with_clashing_columns(documents(spark, enumerate(texts))))
+    fluent, garbled, respaced, empty = sorted(scored.collect(), key=lambda row: row.doc_id)
     assert fluent.bits_per_byte < 2 < 5 < garbled.bits_per_byte
-    assert fluent.score == respaced.score == pytest.approx(-cost(Coder(*model.coder.value), f"{text}\n".encode()) * math.log10(2))
+    assert fluent.score == respaced.score
     assert (fluent.n_bytes, empty.n_bytes) == (len(text.encode()) + 1, 1)
 
 
-def test_the_trained_mixer_beats_equal_weights(model):
-    coder, text = Coder(*model.coder.value), prose("new", 1_000).encode()
-    assert cost(coder, text) < cost(coder._replace(parameters=Mixer.untrained().parameters), text)
+def test_the_trained_mixer_beats_equal_weights(spark, model):
+    text = prose("new", 1_000)
+    assert bits_per_byte(spark, model, text) < bits_per_byte(spark, replace(model, mixer=Mixer.untrained()), text)
 
 
-def test_the_model_adapts_within_a_document(model):
-    coder, noise = Coder(*model.coder.value), bytes(random.Random(0).choices(b"aeiouklmn ", k=512))
-    assert cost(coder, noise * 8) < 0.9 * 8 * cost(coder, noise)
+def test_the_model_adapts_within_a_document(spark, model):
+    noise = "".join(random.Random(0).choices("aeiouklmn", k=512))
+    once, repeated = bits_per_byte(spark, model, noise, noise * 8)
+    assert repeated < 0.9 * once
 
 
-def test_the_model_does_not_depend_on_the_partitioning(training, model):
-    other = ContextModel.fit(training.repartition(7), table_bits=18)
-    assert all(np.array_equal(ours, theirs) for ours, theirs in zip(model.coder.value, other.coder.value))
+def test_scores_depend_neither_on_the_partitioning_nor_on_what_is_broadcast(spark, training, model):
+    other, texts = ContextModel.fit(training.repartition(7), shard_grams=2_000), [prose("new", 100), "qq", "qq", ""]
+    assert model.shards > 1
+    assert bits_per_byte(spark, other, *texts, common_grams=10) == pytest.approx(bits_per_byte(spark, model, *texts))
 
 
 def test_without_training_text_a_byte_costs_eight_bits(spark, training):
-    scored = ContextModel.fit(training.limit(0), table_bits=8).score(documents(spark, [(1, "any text")]))
-    assert scored.first().bits_per_byte == pytest.approx(8, abs=1e-3)
+    assert bits_per_byte(spark, ContextModel.fit(training.limit(0)), "any text") == pytest.approx([8], abs=1e-3)
 
 
 def test_joined_words_score_like_broadcast_ones(spark):

@@ -1,5 +1,7 @@
 """The dual-tree search against brute force."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -11,7 +13,7 @@ from tests.support.tables import bag, frame
 
 def plain_search(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-math.sumprod(query[: len(v)], v[: len(query)]), n) for n, v in vectors if n != query_id]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -48,7 +50,8 @@ def test_the_search_is_exact_and_prunes_what_is_clustered(dimensions, noise, mos
 def test_blocks_merge_to_the_exact_result_with_a_third_of_the_vectors_alike(spark, kind):
     points = clustered(2, 300, 4, 30).astype(int).tolist()
     vectors = [(n - 100, [500, 0, 0, 0] if n % 3 == 0 else point) for n, point in enumerate(points)]
-    queries, table = (with_clashing_columns(frame(spark, f"vec_id long, embedding array<{kind}>", rows)) for rows in (vectors[::7], vectors))
+    schema = f"vec_id long, embedding array<{kind}>"
+    queries, table = (with_clashing_columns(frame(spark, schema, rows)) for rows in (vectors[::7], vectors))
     found = top_inner_products(queries, table, 5, query_block=20, vector_block=70)
     assert bag(found) == bag(plain_search(vectors[::7], vectors, 5))
 

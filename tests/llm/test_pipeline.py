@@ -20,7 +20,8 @@ def clean(spark, corpus_folders):
 def apply(spark, corpus_folders):
     def run(stage, texts):
         rows = [(n, text, "en", None, len(text or "")) for n, text in enumerate(texts)]
-        given = with_clashing_columns(frame(spark, "doc_id long, text string, lang string, source string, n_chars long", rows))
+        schema = "doc_id long, text string, lang string, source string, n_chars long"
+        given = with_clashing_columns(frame(spark, schema, rows))
         kept = stage(spark, given, corpus_folders["medium"])
         assert kept.dtypes == given.dtypes
         found = tuples(kept.select("doc_id", "text", "n_chars"))

@@ -78,7 +78,7 @@ def test_samples_depend_on_the_key_and_seed_but_not_on_other_rows(spark, piece_m
 def test_decoding_agrees_with_sentencepiece(spark, piece_model):
     model = SentencePieceProcessor(model_file=piece_model)
     lists = [*model.encode([text for text in ODD_TEXTS if text]), [1, *model.encode("hello"), 2], [3 + 0xFF]]
-    rows = with_clashing_columns(frame(spark, "ids array<int>", [(ids,) for ids in [*lists, [], None, [None], [-1], [32_000]]]))
+    rows = with_clashing_columns(frame(spark, "ids array<int>", zip([*lists, [], None, [None], [-1], [32_000]])))
     texts = decode_segmentations(rows, piece_model).toArrow()["text"].to_pylist()
     assert texts == [*model.decode(lists), "", None, None, None, None]
 
@@ -105,7 +105,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(opening_cost):
 
     chance, packer, gaps = random.Random(0), SumOfSquares(20, opening_cost), []
     for length in chance.choices(range(1, 21), k=300):
-        options = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in enumerate([*gaps, 20]) if gap >= length}
+        fitting = (entry for entry in enumerate([*gaps, 20]) if entry[1] >= length)
+        options = {at: [*gaps[:at], gap - length, *gaps[at + 1 :]] for at, gap in fitting}
         sequence, offset = packer.place(length)
         gaps = options[sequence]
         assert (cost(gaps), offset + length) == (min(map(cost, options.values())), 20 - gaps[sequence])

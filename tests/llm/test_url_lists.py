@@ -23,11 +23,11 @@ def judge(spark, entries, captures):
 
 
 def test_entries_become_intervals(spark):
-    actions = [("remove", 0), ("add", 1), ("add", 2), ("remove", 3), ("remove", 4), ("remove", 5), ("add", 5), ("drop", 6)]
+    actions = zip(["remove", "add", "add", "remove", "remove", "remove", "add", "drop"], [0, 1, 2, 3, 4, 5, 5, 6])
     entries = [("spam", "A.example./x/", action, day(number)) for action, number in actions] * 2
     entries += [(None, "b.example", "add", day(0)), ("spam", "", "add", day(0)), ("spam", "b.example", "add", None)]
     intervals = validity_intervals(with_clashing_columns(frame(spark, ENTRIES, entries)))
-    assert bag(intervals) == bag([("spam", "a.example", ["x"], day(1), day(3)), ("spam", "a.example", ["x"], day(5), None)])
+    assert bag(intervals) == bag(("spam", "a.example", ["x"], *span) for span in [(day(1), day(3)), (day(5), None)])
 
 
 def test_the_most_specific_active_rule_decides(spark):
@@ -64,7 +64,7 @@ def test_histories_at_every_time_scale_match_a_replay(spark):
         return day(0) + timedelta(seconds=chance.choice([-1, 1]) * 10 ** chance.uniform(-1, 9))
 
     hosts = ["hot.example"] * 3 + [f"h{n}.example" for n in range(6)]
-    entries = [(chance.choice("ab"), chance.choice(hosts), chance.choice(["add", "remove"]), moment()) for _ in range(400)]
+    entries = [(*map(chance.choice, ("ab", hosts, ["add", "remove"])), moment()) for _ in range(400)]
     captures = [(chance.choice(hosts), moment()) for _ in range(1_000)] + [(host, at) for _, host, _, at in entries]
     entries.sort(key=lambda entry: entry[3])
     found = tuples(judge(spark, entries, captures))

@@ -79,7 +79,8 @@ def test_damage_inside_a_member_with_many_records_is_reported():
 def test_a_record_of_another_writer_is_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     data = (
-        b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2020\r\nNote: one\r\n\ttwo\r\nNote: three\r\n"
+        b"WARC/1.0\r\nwarc-type:resource\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2020\r\n"
+        b"Note: one\r\n\ttwo\r\nNote: three\r\n"
         b"WARC-Block-Digest: sha1:" + digest + b"\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
     )
     (entry,) = salvage(io.BytesIO(data))
@@ -111,4 +112,5 @@ def test_a_revisit_names_its_response_and_has_no_payload(spark, tmp_path):
     response, revisit = warc.read_archives(spark, str(tmp_path / "out")).orderBy(warc.header("Page-ID")).collect()
     assert (response.payload, revisit.payload) == (html.encode(), b"")
     assert revisit.headers["warc-refers-to"] == response.headers["warc-record-id"]
-    assert (revisit.headers["warc-target-uri"], revisit.headers["warc-date"]) == ("http://b.example/x%20y", "2024-05-01T00:00:00Z")
+    assert revisit.headers["warc-target-uri"] == "http://b.example/x%20y"
+    assert revisit.headers["warc-date"] == "2024-05-01T00:00:00Z"
