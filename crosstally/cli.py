@@ -75,7 +75,8 @@ def _sql(deployment: Deployment, store: Store, arguments: argparse.Namespace) ->
     """Write the result of a SQL file as a report, or preview that of a statement."""
     parameters = dict(pair.split("=", 1) for pair in arguments.param)
     with suppress(LookupError):
-        parameters = ledger_parameters(*deployment.ledgers, deployment.status_column, deployment.amount_column) | parameters
+        names = ledger_parameters(*deployment.ledgers, deployment.status_column, deployment.amount_column)
+        parameters = names | parameters
     if arguments.file:
         run_sql_file(store, deployment.feeds, arguments.file, deployment.report_writer(), parameters)
     else:

@@ -47,7 +47,9 @@ class Deployment:
         names = [feed.name for feed in self.feeds]
         if len({name.lower() for name in names}) < len(names):
             raise ValueError(f"Feed names must differ by more than case: {names}")
-        feeds = (feed.with_text_column(self.status_column) if feed.name == self.settlements else feed for feed in self.feeds)
+        feeds = (
+            feed.with_text_column(self.status_column) if feed.name == self.settlements else feed for feed in self.feeds
+        )
         object.__setattr__(self, "feeds", tuple(feeds))
 
     @classmethod

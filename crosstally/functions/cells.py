@@ -37,7 +37,9 @@ def fitted(field: T.StructField, may_cut: bool) -> Column:
         return column(field.name)
     text, most = column(field.name).cast("string"), xlsx.MAX_CELL_CHARACTERS
     complaint = f"Column {field.name!r} has text of over {most} characters; let it be cut, or choose another format"
-    return F.substring(text, 1, most) if may_cut else F.when(F.length(text) > most, F.raise_error(complaint)).otherwise(text)
+    if may_cut:
+        return F.substring(text, 1, most)
+    return F.when(F.length(text) > most, F.raise_error(complaint)).otherwise(text)
 
 
 def row_xml(values: Sequence[tuple[Column, T.DataType]]) -> Column:

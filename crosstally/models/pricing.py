@@ -71,7 +71,7 @@ class PriceModel:
         cells = checkpoint(
             rows.where(F.col("amount_cents") > 0)
             .groupBy(*columns(categories), band)
-            .agg(F.count("*").alias("n"), F.avg("weight_g").alias("weight_g"), F.avg(F.log("amount_cents")).alias("label"))
+            .agg(F.count("*").alias("n"), F.avg("weight_g").alias("weight_g"), F.expr("avg(ln(amount_cents)) AS label"))
         )
         curve, weightless = _weight_curve(cells)
         values = (value.alias(f"value_{term}") for term, value in enumerate(_terms(categories)))
@@ -124,8 +124,7 @@ def _backfit(cells: DataFrame, terms: int) -> DataFrame:
             cells = checkpoint(joined.withColumns(changed).drop("new"))
         moved = cells.agg(F.sum(n * (F.col("residual") - F.col("before")) ** 2) / F.sum(n)).first()[0] or 0
     entries = (
-        F.struct(F.lit(term).alias("term"), F.col(f"value_{term}").alias("value"), F.col(f"effect_{term}").alias("effect"))
-        for term in range(terms)
+        F.expr(f"struct({term} AS term, value_{term} AS value, effect_{term} AS effect)") for term in range(terms)
     )
     return materialize(cells.select(F.inline(F.array(*entries))).distinct())
 

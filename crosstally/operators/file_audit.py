@@ -39,10 +39,14 @@ def audit_files(files: DataFrame, sheets: DataFrame, feeds: Sequence[Feed]) -> D
     """
 
     def per_feed(value: Callable[[Feed], Column], data_type: str) -> Column:
-        return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds), F.lit(None).cast(data_type))
+        choices = (F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds)
+        return F.coalesce(*choices, F.lit(None).cast(data_type))
+
+    def parsed_date(feed: Feed) -> Column:
+        return parse_date(cell(feed.date_column)["cell_text"], StringType(), feed.date_form)
 
     keyless = per_feed(lambda feed: any_of(cell(key).isNull() for key in feed.keys), "boolean")
-    date = per_feed(lambda feed: parse_date(cell(feed.date_column)["cell_text"], StringType(), feed.date_form), "timestamp_ntz")
+    date = per_feed(parsed_date, "timestamp_ntz")
     dated = with_month(sheets.where("NOT is_head").withColumn("date", evaluated_once(date)), "date")
     dropped, n = F.col("dropped"), F.col("n")
     groups = dated.groupBy("file_path", first_fault(keyless, F.col("date")).alias("dropped"), *MONTH_COLUMNS)
@@ -69,7 +73,8 @@ def audit_totals(audit: DataFrame) -> DataFrame:
     """Per feed and outcome: the ``files`` and their dropped rows under a null month, and each month's ``rows_kept``."""
     lines = audit.select("*", F.inline(F.array_prepend("months", F.lit(None))))
     sums = (total(name).alias(name) for name in ("null_keys", "bad_dates"))
-    return lines.groupBy("feed", "outcome", *MONTH_COLUMNS).agg(F.count("*").alias("files"), *sums, total("n").alias("rows_kept"))
+    groups = lines.groupBy("feed", "outcome", *MONTH_COLUMNS)
+    return groups.agg(F.count("*").alias("files"), *sums, total("n").alias("rows_kept"))
 
 
 def skipped_files(audit: DataFrame) -> DataFrame:

@@ -45,15 +45,18 @@ def cell_rows(sheets: DataFrame, carried: Sequence[str]) -> DataFrame:
     return cells.select(*carried, "column_name", "cell.*")
 
 
-def _count_cells(sheets: DataFrame, by: Sequence[str], kinds: Column, counted: Iterable[str], order: Sequence[str] = ()) -> DataFrame:
-    """Per group and header of a sound file: its ``files``, its ``cells``, those of each counted kind, and its ``debut``.
+def _count_cells(
+    sheets: DataFrame, by: Sequence[str], kinds: Column, counted: Iterable[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and header of a sound file: its ``files``, its ``debut``, its ``cells`` and those of each counted kind.
 
     ``kinds`` gives the kind of each cell of a row. Most rows are alike in that, so they are counted before
     they are split into cells.
     """
     shapes = sheets.where("NOT is_head").groupBy(*by, F.map_keys("cells").alias("column_name"), kinds.alias("kind"))
     cells = shapes.count().select(*by, "count", F.inline(F.arrays_zip("column_name", "kind")))
-    headers = sheets.where("is_head AND fault IS NULL").select("*", F.posexplode("headers").alias("position", "column_name"))
+    heads = sheets.where("is_head AND fault IS NULL")
+    headers = heads.select("*", F.posexplode("headers").alias("position", "column_name"))
     headers = headers.select(*by, "column_name", "position", F.struct(*order, "position").alias("debut"))
     return (
         union_all([cells, headers])
@@ -107,7 +110,8 @@ def discover_columns(
     """
     counts = _count_cells(sheets, ["feed"], F.map_values("cells")["cell_type"], _KINDS, order)
     commonest = [F.desc("files"), F.asc("position"), F.asc("column_name")]
-    headers = sorted(top_per_group(counts, ["feed"], commonest, MAX_HEADERS + 1, "rank").collect(), key=lambda row: row.rank)
+    ranked = top_per_group(counts, ["feed"], commonest, MAX_HEADERS + 1, "rank")
+    headers = sorted(ranked.collect(), key=lambda row: row.rank)
     for feed in {header.feed for header in headers}:
         names = dict.fromkeys([*(known or {}).get(feed, ()), *(row.column_name for row in headers if row.feed == feed)])
         if len(names) > MAX_HEADERS:
@@ -149,7 +153,9 @@ def widen(
     }
 
 
-def table_schema(feed: Feed, sheet_columns: Mapping[str, SheetColumn], stored: Sequence[T.StructField] = ()) -> T.StructType:
+def table_schema(
+    feed: Feed, sheet_columns: Mapping[str, SheetColumn], stored: Sequence[T.StructField] = ()
+) -> T.StructType:
     """The type that each column is stored in: the one it has, else the declared one, else cell text.
 
     Keys and the date are always read as text. The header is kept in the field's metadata.

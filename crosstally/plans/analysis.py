@@ -95,7 +95,11 @@ def _find_gaps(view: FeedView, other: FeedView) -> FeedView:
 
 
 def report_statuses(
-    settlements: FeedView, writer: ReportWriter, status_column: str = STATUS_COLUMN, month: int = 3, year: int | None = None
+    settlements: FeedView,
+    writer: ReportWriter,
+    status_column: str = STATUS_COLUMN,
+    month: int = 3,
+    year: int | None = None,
 ) -> Report:
     """`Analysis.status_distribution`, which needs no invoices."""
     return writer.write("status_distribution", statuses.distribution(settlements.rows, status_column, month, year))
@@ -122,14 +126,16 @@ def ledger_parameters(
     """
     names = {"status": status_column, "amount": amount_column}
     for side, feed in (("settlements", settlements), ("invoices", invoices)):
-        names |= {side: feed.name, f"{side}_date": feed.date} | ({f"{side}_key": feed.keys[0]} if len(feed.keys) == 1 else {})
+        names |= {side: feed.name, f"{side}_date": feed.date}
+        if len(feed.keys) == 1:
+            names[f"{side}_key"] = feed.keys[0]
     return {"month": 3} | {parameter: quoted(name) for parameter, name in names.items()}
 
 
 def run_sql(store: Store, feeds: Sequence[Feed], sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run one Spark SQL statement over a view per feed, which is empty if the feed has no data.
 
-    ``parameters`` fill its ``:name`` markers. With feeds called settlements and invoices, `ledger_parameters` is the default.
+    ``parameters`` fill its ``:name`` markers. Feeds called settlements and invoices bring their `ledger_parameters`.
     """
 
     def bind(feed: Feed) -> None:

@@ -132,7 +132,8 @@ def ingest_listing(
         def load(feed: Feed) -> tuple[str, Load]:
             rows = sheet_tables.feed_table(sheets, feed, _register_columns(store, feed, found[feed.name]))
             load_order = [LINEAGE[name] for name in (*order, "row_no")]
-            return feed.name, ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival, tally=tallies[feed.name])
+            done = ingest_rows(store, feed, rows, load_order, in_sequence=not by_arrival, tally=tallies[feed.name])
+            return feed.name, done
 
         loads = dict(for_each(store.spark, load, [feed for feed in feeds if feed.name in found]))
         if loads:

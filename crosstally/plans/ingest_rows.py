@@ -170,7 +170,8 @@ def _note_foreign_columns(store: Store, feed: Feed, rows: DataFrame) -> None:
     register = store.sheet_columns(feed)
     foreign = {field.name.lower() for field in rows.schema if "header" not in field.metadata}
     if known := register.read():
-        register.save(widen(feed, {header: ["text"] for header in known if known[header].name.lower() in foreign}, known))
+        found = {header: ["text"] for header, entry in known.items() if entry.name.lower() in foreign}
+        register.save(widen(feed, found, known))
 
 
 @contextmanager

@@ -44,7 +44,8 @@ def withdraw_files(store: Store, feed: Feed, files: DataFrame, load_order: Seque
                 history.replace_keys(vacated, restored, within=months, by_month=True)
         log.info("%s: %d rows withdrawn from %d months", feed.name, sum(months.values()), len(months))
     _bring_master_in_step(store, feed)
-    old, new = (rows.select(*columns(keys), F.struct("*").alias(name)) for rows, name in ((displaced, "old"), (master.read(), "new")))
+    old = displaced.select(*columns(keys), F.struct("*").alias("old"))
+    new = master.read().select(*columns(keys), F.struct("*").alias("new"))
     return old.join(new, keys, "left")
 
 

@@ -46,7 +46,8 @@ class RawArchive:
         entries = self.read().drop("content")
         latest = keep_last(entries, ["file_path"], ["ingested_at", "modified_at"])
         unfamiliar = files.join(entries, DELIVERY, "left_anti")
-        suspects = unfamiliar.join(latest.select("file_path", "size_bytes", "sha256"), ["file_path", "size_bytes"], "left")
+        alike = ["file_path", "size_bytes"]
+        suspects = unfamiliar.join(latest.select(*alike, "sha256"), alike, "left")
         digest = F.arrow_udf(blobs.digests, "string")(F.when(F.col("sha256").isNotNull(), F.col("uri")))
         dealt = suspects.repartition(self.spark.sparkContext.defaultParallelism)
         checked = write_table(dealt.withColumn("same", digest == F.col("sha256")), scratch)

@@ -94,7 +94,8 @@ class ReportTable:
         if self.file_format == "csv":
             # With a null marker that never occurs, only an unquoted empty field is null and "" stays text.
             reader = reader.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
-        return reader.load(paths.literal(self.path)).select(*(self._as_read(field).alias(field.name) for field in self.schema))
+        rows = reader.load(paths.literal(self.path))
+        return rows.select(*(self._as_read(field).alias(field.name) for field in self.schema))
 
     def section_rows(self) -> DataFrame:
         """The rows ``n`` that the files hold for each ``section``, as text. A flat table has one section, null."""

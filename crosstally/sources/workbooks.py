@@ -90,9 +90,10 @@ def write_workbooks(
         unnamed="(none)" if section else title,
         sheet_rows=sheet_rows,
     )
+    values = [(fitted(field, field.name in cut_columns), field.dataType) for field in fields]
     rendered = gather_sections(rows, section).select(
         (column(section) if section else F.lit(None)).cast("string").alias("section"),
-        row_xml([(fitted(field, field.name in cut_columns), field.dataType) for field in fields]).cast("binary").alias("xml"),
+        row_xml(values).cast("binary").alias("xml"),
     )
     manifest = write_table(rendered.mapInArrow(pack, _MANIFEST_SCHEMA), paths.join(folder, "manifest"))
     if not paths.glob(spark, folder, "*.xlsx"):

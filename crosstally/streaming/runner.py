@@ -12,7 +12,9 @@ from crosstally.workspace import read_table, scratch_folder
 
 # State that grows with the keys lies on the executors' disks, and a batch saves only what it changed.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -56,7 +56,8 @@ def test_from_workbooks_to_workbooks(run, tmp_path, capsys):
     assert len(sheets("invoices")["invoices"]) == 3
     for name in ("unmatched_settlements", "unmatched_invoices", "gap_counts", "status_distribution"):
         assert run("sql", "--file", saved_sql(name), reports="by sql") == 0
-        by_sql, built_in = ({title: rows[1:] for title, rows in sheets(name, folder).items()} for folder in ("by sql", "reports"))
+        both = (sheets(name, folder) for folder in ("by sql", "reports"))
+        by_sql, built_in = ({title: rows[1:] for title, rows in report.items()} for report in both)
         assert by_sql == built_in
     assert run("sql", "--file", saved_sql("gaps_by_period")) == run("sql", "--file", saved_sql("rows_per_feed")) == 0
 
@@ -69,7 +70,11 @@ def test_every_faulty_file_and_every_month_is_shown(run, tmp_path, capsys, caplo
         (tmp_path / f"drop/{name}.xlsx").write_bytes(spreadsheets.workbook([["NROGUIA", "Fecha"]]))
     assert (run("ingest"), run("skipped"), run("status")) == (3, 0, 0)
     lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
-    reasons = {"invoices empty": "unreadable", "invoices misspelt": "missing_columns", "surcharges one tab": "missing_sheet"}
+    reasons = {
+        "invoices empty": "unreadable",
+        "invoices misspelt": "missing_columns",
+        "surcharges one tab": "missing_sheet",
+    }
     assert [(line[1], line[3]) for line in lines[1:4]] == [(f"{name}.xlsx", reason) for name, reason in reasons.items()]
     assert all(f"Skipped {name}.xlsx ({reason})" in caplog.text for name, reason in reasons.items())
     assert sum(line[1] == "month" for line in lines) == 300

@@ -181,8 +181,12 @@ def test_drifting_types_give_one_master_however_the_files_split_into_runs(spark,
                 run(store, [FEED], str(root))
         return master(store, *headers[2:], "Note")
 
-    expected = [("12345678901", None, "true", datetime(2026, 1, 2), None), ("X-7", 2.5, "partly", datetime(2026, 1, 3), None)]
-    assert for_each(spark, load, [(ingest_folder, 4), (ingest_folder, 1), (with_restart, 4), (watch_folder, 2)]) == [expected] * 4
+    expected = [
+        ("12345678901", None, "true", datetime(2026, 1, 2), None),
+        ("X-7", 2.5, "partly", datetime(2026, 1, 3), None),
+    ]
+    ways = [(ingest_folder, 4), (ingest_folder, 1), (with_restart, 4), (watch_folder, 2)]
+    assert for_each(spark, load, ways) == [expected] * 4
 
 
 def test_a_cell_that_does_not_fit_its_declared_type_is_kept_aside(store, folder):
@@ -194,7 +198,8 @@ def test_a_cell_that_does_not_fit_its_declared_type_is_kept_aside(store, folder)
 def test_text_from_another_kind_of_load_widens_a_workbook_column(store, folder):
     drop(folder, "invoices.xlsx", 1)
     ingest_folder(store, [FEED], str(folder))
-    ingest_rows(store, FEED, frame(store.spark, "No string, Date string, amount string", [("9", "15-03-2026", "open")]), ["No"])
+    rows = frame(store.spark, "No string, Date string, amount string", [("9", "15-03-2026", "open")])
+    ingest_rows(store, FEED, rows, ["No"])
     assert master(store) == [("1",), ("open",)]
 
 
@@ -233,7 +238,8 @@ def test_a_file_that_would_give_its_feed_too_many_columns_is_set_aside(store, fo
     (folder / "b invoices.xlsx").write_bytes(workbook([["No", "Date", "Amount", "p", "q"], [0, "15-03-2026", 9]]))
     (folder / "returns.xlsx").write_bytes(workbook([["No", "Date", "x", "y"]]))
     assert ingest_folder(store, [FEED, replace(FEED, name="returns")], str(folder)).files == {"sound": 2, "faulty": 1}
-    assert tuples(store.ingest_log.read().select("file_path", "reason").dropna()) == [("b invoices.xlsx", "too_many_columns")]
+    skipped = store.ingest_log.read().select("file_path", "reason").dropna()
+    assert tuples(skipped) == [("b invoices.xlsx", "too_many_columns")]
     assert (master(store), archived(store)) == ([(1.0,)], ["a invoices.xlsx", "returns.xlsx"])
 
 
@@ -241,7 +247,8 @@ def test_the_files_of_other_feeds_can_be_left_waiting(store, folder):
     drop(folder, "invoices.xlsx", 1)
     drop(folder, "returns of invoices.xlsx", 2)
     ingest_folder(store, [replace(FEED, name="returns"), FEED], str(folder), only=[FEED])
-    assert (master(store), archived(store), Path(store.folder("returns")).exists()) == ([(1.0,)], ["invoices.xlsx"], False)
+    assert (master(store), archived(store)) == ([(1.0,)], ["invoices.xlsx"])
+    assert not Path(store.folder("returns")).exists()
 
 
 def test_files_are_numbered_across_pages_and_partitions(spark, folder, monkeypatch):

@@ -155,18 +155,21 @@ def test_risks_do_not_depend_on_whether_the_scored_rows_were_invoiced(spark, tmp
 
 def test_each_of_hundreds_of_zones_and_carriers_has_its_own_price(spark):
     parts = {"service": 3, "zone": 200, "carrier": 200, "grams": 5_000}
-    rows = spark.range(44_000).selectExpr("id", *(f"pmod(hash(id, '{name}'), {n}) AS {name}" for name, n in parts.items()))
+    draws = (f"pmod(hash(id, '{name}'), {n}) AS {name}" for name, n in parts.items())
+    rows = spark.range(44_000).selectExpr("id", *draws)
     tariff = "bigint((300 + 200 * service + grams / 4) * pow(1.012, zone) * pow(1.006, carrier)) AS amount_cents"
     rows = rows.selectExpr("*", "grams + 50 AS weight_g", tariff)
     prices = PriceModel.fit(rows.where("id < 40000"), ["service", "zone", "carrier"])
     held_out = flag_overpriced(rows.where("id >= 40000"), prices)
-    error, flagged = held_out.selectExpr("median(abs(expected_cents / amount_cents - 1))", "count_if(overpriced)").first()
+    measures = ["median(abs(expected_cents / amount_cents - 1))", "count_if(overpriced)"]
+    error, flagged = held_out.selectExpr(measures).first()
     assert error < 0.02 and flagged == 0
 
 
 def test_each_of_very_many_sellers_has_its_own_rate(spark):
-    rows = spark.range(1_020_000).selectExpr("id", "id % 200000 AS seller_id", "100L AS weight_g", "500L AS amount_cents")
-    rows = rows.selectExpr("*", "'air' AS service", "pmod(hash(id), 10) < if(pmod(hash(seller_id, 1), 4) = 0, 9, 1) AS bad")
+    parcel = ["'air' AS service", "100L AS weight_g", "500L AS amount_cents"]
+    rows = spark.range(1_020_000).selectExpr("id", "id % 200000 AS seller_id", *parcel)
+    rows = rows.selectExpr("*", "pmod(hash(id), 10) < if(pmod(hash(seller_id, 1), 4) = 0, 9, 1) AS bad")
     known = rows.where("id < 1000000")
     model = OutcomeModel.fit(known, "bad", ["service", "seller_id"], PriceModel.fit(known, ["service"]))
     assert area_under_roc(tuples(model.score(rows.where("id >= 1000000"), "chance").select("bad", "chance"))) > 0.83

@@ -186,7 +186,9 @@ def test_composite_keys_match_part_by_part_and_numbers_as_text(spark, layer):
     )
 
 
-@pytest.mark.parametrize(("kind", "values"), [("string", ["a", None, "", r"\N", r"\\N", "N"]), ("double", [1.5, None, 1e300])])
+@pytest.mark.parametrize(
+    ("kind", "values"), [("string", ["a", None, "", r"\N", r"\\N", "N"]), ("double", [1.5, None, 1e300])]
+)
 def test_the_nulls_of_a_single_column_survive_csv(spark, writer, kind, values):
     rows = frame(spark, f"only {kind}", zip(values))
     assert bag(writer.write("one", rows).rows.read()) == bag(rows)
@@ -205,7 +207,8 @@ def test_an_unsorted_result_has_one_file_per_small_section(spark, writer):
 @pytest.mark.parametrize("file_format", ["csv", "parquet", "xlsx"])
 def test_the_rows_of_each_section_and_report_are_logged(spark, tmp_path, caplog, file_format):
     with caplog.at_level(logging.INFO, "crosstally"):
-        ReportWriter(str(tmp_path), file_format).write("r", frame(spark, "gap string, key int", [("x", 1), ("x", None), ("y", 3)]))
+        rows = frame(spark, "gap string, key int", [("x", 1), ("x", None), ("y", 3)])
+        ReportWriter(str(tmp_path), file_format).write("r", rows)
     assert all(line in caplog.text for line in ("r, section x: 2 rows", "r, section y: 1 rows", "Report r has 3 rows"))
 
 

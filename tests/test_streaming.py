@@ -122,7 +122,8 @@ def test_a_small_batch_rewrites_only_its_own_month(spark, store, arriving, table
         delivered.write.mode("append").parquet(f"{arriving.folder}/settlement_rows.parquet")
         pending = [arriving.pending_stream(feed) for feed in LEDGERS]
         if table == "counts":
-            StatusCounts(spark, store.root, SETTLEMENTS, "expense_status", LOAD_ORDER).start(pending[0]).awaitTermination()
+            counts = StatusCounts(spark, store.root, SETTLEMENTS, "expense_status", LOAD_ORDER)
+            counts.start(pending[0]).awaitTermination()
         elif table == "gaps":
             OpenGaps(spark, store.root).start(*map(store.view_or_empty, LEDGERS), *pending).awaitTermination()
         else:
@@ -134,4 +135,5 @@ def test_a_small_batch_rewrites_only_its_own_month(spark, store, arriving, table
     after = deliver(2, [(key, 3) for key in range(2_342, 2_462, 12)])
     assert len(before) > 10
     assert {name.split("/")[1] for name in before ^ after} == {"month=03"}
-    assert table == "counts" or "RocksDBStateStoreProvider" in Path(store.folder("checkpoint", "offsets", "0")).read_text()
+    if table != "counts":
+        assert "RocksDBStateStoreProvider" in Path(store.folder("checkpoint", "offsets", "0")).read_text()
