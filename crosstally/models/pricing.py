@@ -18,7 +18,7 @@ _BANDS_PER_DOUBLING = 4
 # Each value counts as having this many more rows at the usual price, which keeps rare ones near the average.
 _PRIOR_ROWS = 0.5
 
-# Fitting ends when a round over all terms moves log prices by less than this, as a root mean square.
+# Fitting ends when a sweep over all terms moves log prices by less than this, as a root mean square.
 _TOLERANCE = 0.005
 
 
