@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,25 +63,31 @@ class LogisticModel:
     def fit(cls, rows: SparseRows, labels: np.ndarray, training: np.ndarray, penalty: float) -> LogisticModel:
         """Minimise the loss on the ``training`` rows plus ``penalty`` times the sum of the weights.
 
-        This is accelerated projected gradient descent with restarts (O'Donoghue and Candes 2015), run until it
-        converges. One imaginary negative row keeps the intercept defined without any other.
+        This is coordinate descent with Newton steps, run until it converges. A sweep visits only the weights that are
+        off their optimum, the worst first. One imaginary negative row keeps the intercept defined without any other.
         """
-        rows = rows.with_column(np.ones(rows.height))
+        rows = replace(rows, height=rows.height + 1).with_column(np.ones(rows.height + 1))
+        labels, training = np.append(labels, False), np.append(training, True)
+        cells = np.flatnonzero(training[rows.rows])
+        cells = cells[np.argsort(rows.columns[cells], kind="stable")]
+        cells_of = np.split(cells, np.searchsorted(rows.columns[cells], np.arange(1, rows.width)))
         is_intercept = np.arange(rows.width) == rows.width - 1
-        # No weight's curvature can exceed this, whatever the others do.
-        curvature = (rows.column_sums(training * rows.row_sums(np.ones(rows.width))) + 1) / 4
-        floor = np.where(is_intercept, -np.inf, 0.0)
-        weights = ahead = np.zeros(rows.width)
-        streak = 0
+        penalties, floors = np.where(is_intercept, 0, penalty), np.where(is_intercept, -np.inf, 0)
+        weights, log_odds = np.zeros(rows.width), np.zeros(rows.height)
         while True:
-            gradient = rows.column_sums(training * (sigmoid(rows.row_sums(ahead)) - labels))
-            gradient = gradient + np.where(is_intercept, sigmoid(ahead[-1]), penalty)
-            stepped = np.maximum(ahead - gradient / curvature, floor)
-            pull = (stepped - ahead) * curvature
-            if np.abs(pull).max() < _TOLERANCE:
-                return cls(stepped[:-1], float(stepped[-1]))
-            streak = streak + 1 if pull @ (stepped - weights) > 0 else 0
-            weights, ahead = stepped, stepped + (stepped - weights) * streak / (streak + 3)
+            gradient = rows.column_sums(training * (sigmoid(log_odds) - labels)) + penalties
+            pull = np.where(weights > floors, np.abs(gradient), -gradient)
+            if pull.max() <= _TOLERANCE:
+                return cls(weights[:-1], float(weights[-1]))
+            for column in np.argsort(pull, kind="stable")[::-1][: np.count_nonzero(pull > _TOLERANCE)]:
+                at, values = rows.rows[cells_of[column]], rows.values[cells_of[column]]
+                chance = sigmoid(log_odds[at])
+                slope, curvature = values @ (chance - labels[at]) + penalties[column], values**2 @ (chance - chance**2)
+                # A step that changes no row's log odds by more than one cannot overshoot.
+                step = -slope / max(curvature, abs(slope) * values.max(), np.finfo(float).tiny)
+                step = max(step, floors[column] - weights[column])
+                weights[column] += step
+                log_odds[at] += step * values
 
     def predict(self, rows: SparseRows) -> np.ndarray:
         return sigmoid(self.intercept + rows.row_sums(self.weights))

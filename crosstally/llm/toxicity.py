@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.columns import column, quoted
 from crosstally.llm.logistic import LogisticModel, SparseRows
 from crosstally.llm.ragged import as_lists, bounds_of, owners_of, ranges, run_bounds
-from crosstally.llm.tables import Batches, labelled_sample, text_batches, whole_text, with_computed
+from crosstally.llm.tables import BATCH_BYTES, Batches, labelled_sample, text_batches, whole_text, with_computed
 from crosstally.llm.words import Words
 from crosstally.workspace import scratch_tables
 
@@ -187,7 +187,7 @@ def _term_values(texts: pa.Array, known: pa.Array | None = None) -> tuple[Sparse
 
 
 def _list_terms(batches: Batches) -> Batches:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, BATCH_BYTES // len(_STEM_LENGTHS)):
         found, terms = _term_values(batch["text"])
         yield pa.record_batch({"terms": as_lists(terms.take(found.columns), found.row_lengths)})
 
