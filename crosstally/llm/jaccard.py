@@ -6,7 +6,8 @@ of their prefix. *Heavy* (large) sets have too many subsets, and scan the invert
 size that parts the two is the one of least estimated cost. Candidates are then verified on their whole sets.
 
 Groups of copies cost in proportion to their size. Equal sets are joined as one. The members of a crowded list are first
-compared with one leader, and sets that this connects are not compared again.
+compared with one leader, and sets that this connects are not compared again. Should many stay unconnected, their lists
+are scanned block against block (see `crowds`), so that their pairs never become rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.columns import columns, evaluated_once, total
 from crosstally.llm.components import connected_components
+from crosstally.llm.crowds import crowd_links, suffices
 from crosstally.llm.parcels import BUCKET_BYTES, PARCEL_SCHEMA, Buckets
 from crosstally.llm.ragged import as_lists, ranges, run_bounds
 from crosstally.llm.tables import Batches, one_row_per_id, text_batches, whole_text
@@ -90,7 +92,7 @@ def jaccard_join(
         profiles = keep(texts.mapInArrow(profile, "doc_id long, size long, fingerprint binary"))
         equal_sets = profiles.where("size > 0").groupBy("fingerprint", "size")
         classes = keep(equal_sets.agg(F.min("doc_id").alias("set_id")))
-        share = Fraction(str(threshold))
+        share = Fraction(threshold).limit_denominator()
         search = _Search(keep(_shared_shingles(texts, classes, shingle_words, share, bucket_bytes)), share, keep)
         links = materialize(search.links(crowded_list or math.inf, boundary))
         roots = connected_components(links, keep).withColumnRenamed("node", "set_id")
@@ -126,14 +128,17 @@ class _Search:
         followers = postings.where((F.col("listed") > crowded_list) & (F.col("set_id") != F.col("leader")))
         led = self.keep(self._verified(followers.select(*_pair("leader", "set_id")).distinct()))
         postings = self.keep(self._contested(postings, connected_components(led, self.keep)))
+        crowded = F.col("outsiders") > crowded_list
+        links = led.unionByName(self._verified(self._candidates(postings.where(~crowded), boundary)))
+        crowds = postings.where(crowded).select(F.col("leader").alias("crowd"), "set_id", "group")
+        if crowds.isEmpty():
+            return links
+        return links.union(crowd_links(self.keep(crowds.distinct()), self.sets, self.threshold, self.keep)).distinct()
+
+    def _candidates(self, postings: DataFrame, boundary: float | None) -> DataFrame:
         boundary = _cheapest_boundary(postings) if boundary is None else boundary
         light = self._by_subsets(postings.where(F.col("size") < boundary))
-        found = light.unionByName(self._by_scanning(postings, boundary)).distinct()
-        return led.unionByName(self._verified(found))
-
-    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes link if they have this overlap, in whole numbers."""
-        return overlap * self.threshold.denominator >= (size + other_size - overlap) * self.threshold.numerator
+        return light.unionByName(self._by_scanning(postings, boundary)).distinct()
 
     def _postings(self) -> DataFrame:
         """The postings that could reach the smallest set on their list, with its length (``listed``) and ``leader``."""
@@ -147,23 +152,24 @@ class _Search:
         leader = F.max_by("set_id", F.struct(reach / size, F.bitwise_not("set_id"))).alias("leader")
         lists = postings.groupBy("shingle").agg(F.count("*").alias("listed"), F.min("size").alias("smallest"), leader)
         listed = postings.join(self.keep(lists.where("listed > 1")), "shingle")
-        return listed.where(self._suffices(reach, size, F.col("smallest")))
+        return listed.where(suffices(self.threshold, reach, size, F.col("smallest")))
 
     def _contested(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """The postings on lists with several ``group``s of connected sets.
 
-        Each says if it is in its list's ``largest`` group, and with how many ``rivals`` it could be paired there.
+        Each says if it is in its list's ``largest`` group, how many ``outsiders`` are not, and with how many
+        ``rivals`` it could be paired there.
         """
         grouped = postings.join(roots, F.col("set_id") == F.col("node"), "left").select(
-            "shingle", "set_id", "size", "reach", F.coalesce("root", "set_id").alias("group")
+            "shingle", "set_id", "size", "reach", "leader", F.coalesce("root", "set_id").alias("group")
         )
         per_group = grouped.groupBy("shingle", "group").count()
         top = F.max(F.struct("count", "group")).alias("top")
         lists = per_group.groupBy("shingle").agg(F.sum("count").alias("listed"), top)
-        largest = F.col("group") == F.col("top.group")
-        rivals = F.col("listed") - F.when(largest, F.col("top.count")).otherwise(1)
+        largest, outsiders = F.col("group") == F.col("top.group"), F.col("listed") - F.col("top.count")
+        rivals = F.when(largest, outsiders).otherwise(F.col("listed") - 1)
         contested = grouped.join(self.keep(lists.where("listed > top.count")), "shingle")
-        return contested.withColumns({"largest": largest, "rivals": rivals}).drop("listed", "top")
+        return contested.withColumns({"largest": largest, "outsiders": outsiders, "rivals": rivals}).drop("top")
 
     def _by_subsets(self, postings: DataFrame) -> DataFrame:
         """The pairs of light sets that have a two-shingle subset in common."""
@@ -186,7 +192,7 @@ class _Search:
         once = F.expr("theirs.largest OR ours.group < theirs.group")
         overlap = F.least("ours.reach", "theirs.reach", "ours.size", "theirs.size")
         pairs = entries.where("NOT largest").alias("ours").join(entries.alias("theirs"), key)
-        return pairs.where(once & self._suffices(overlap, F.col("ours.size"), F.col("theirs.size")))
+        return pairs.where(once & suffices(self.threshold, overlap, F.col("ours.size"), F.col("theirs.size")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for side in ("left", "right"):
@@ -194,7 +200,7 @@ class _Search:
         overlap, left, right = F.col("overlap"), F.col("left_size"), F.col("right_size")
         in_common = F.array_size(F.array_intersect("left", "right")).cast("long")
         measured = pairs.withColumn("overlap", evaluated_once(in_common))
-        linked = measured.where(self._suffices(overlap, left, right))
+        linked = measured.where(suffices(self.threshold, overlap, left, right))
         return linked.select("left_id", "right_id", "overlap", (left + right - overlap).alias("union"))
 
 

@@ -3,12 +3,13 @@
 import itertools
 import random
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from crosstally.llm import words
+from crosstally.llm import crowds, words
 from crosstally.llm.components import connected_components
 from crosstally.llm.jaccard import drop_near_duplicates, jaccard_join
 from crosstally.llm.parcels import Buckets
@@ -102,7 +103,8 @@ def test_every_link_is_found_wherever_the_boundary_lies(spark, near_copies, boun
     assert bag(joined.links) == bag(links)
 
 
-def test_leaders_and_split_buckets_change_no_component(spark, near_copies):
+def test_leaders_crowds_and_split_buckets_change_no_component(spark, near_copies, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 20)
     texts, links = near_copies
     joined = jaccard_join(documents(spark, enumerate(texts)), 2, 0.7, crowded_list=3, bucket_bytes=2_000)
     expected = plain_components(range(len(texts)), (link[:2] for link in links))
@@ -117,6 +119,35 @@ def test_large_groups_of_copies_are_not_expanded_into_pairs(spark):
     assert joined.links.count() < 6 * 600
 
 
+def test_blocks_of_a_crowd_connect_what_all_its_pairs_would(spark, near_copies, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SETS", 40)
+    monkeypatch.setattr(crowds, "_LISTS_AT_ONCE", 30)
+    texts, links = near_copies
+    expected = plain_components(range(len(texts)), (link[:2] for link in links))
+    known = [n for n in expected if expected[n] == expected[links[0][0]]][:30]
+    sets = [{hash(pair) for pair in itertools.pairwise(text.split())} for text in texts]
+    table = frame(spark, "set_id long, shingles array<long>", enumerate(map(list, sets)))
+    groups = [(0, n, known[0] if n in known else n) for n in expected]
+    members = frame(spark, "crowd long, set_id long, group long", groups)
+    with scratch_tables(spark) as keep:
+        found = tuples(crowds.crowd_links(members, table.selectExpr("*", "size(shingles) size"), Fraction(7, 10), keep))
+    assert set(found) < set(links)
+    assert plain_components(expected, [*itertools.pairwise(known), *(link[:2] for link in found)]) == expected
+
+
+def test_the_few_links_in_a_crowd_just_below_the_threshold_are_all_found(spark):
+    texts = [edited(prose("template", 250), n, 3) for n in range(2_500)]
+    sets = [set(zip(*(text.split()[step:] for step in range(4)))) for text in texts]
+    template = sorted(set().union(*sets[:50]))
+    holds, sizes = np.array([[s in each for s in template] for each in sets], float), np.array(list(map(len, sets)))
+    overlaps = holds @ holds.T
+    links = np.argwhere(np.triu(100 * overlaps >= 90 * (sizes[:, None] + sizes - overlaps), 1))
+    expected = plain_components(range(len(texts)), links.tolist())
+    members = jaccard_join(documents(spark, enumerate(texts)), 4, 0.9).members
+    assert 1 < len(set(expected.values())) < len(texts)
+    assert dict(tuples(members.select("doc_id", "component_id"))) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (8, prose(2)), (1, None), (2, " "), *[(None, text)] * 2]
