@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.tables import free_name
-from crosstally.operators.ordered_groups import OrderedGroups, following, previous
+from crosstally.operators.ordered_groups import SLICE_ROWS, OrderedGroups, following, previous
 from crosstally.workspace import materialize, scratch_tables
 
 # Scheme, user, host (1), port and path (2). A list entry has only the host and perhaps a path.
@@ -22,7 +22,7 @@ _LEVEL_BITS = 4
 _TOP_LEVEL = 10
 
 
-def validity_intervals(entries: DataFrame) -> DataFrame:
+def validity_intervals(entries: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Turn dated list entries into the spans of time in which each rule was on each list.
 
     An entry has ``list_name``, ``pattern``, ``action`` (``add`` or ``remove``) and ``effective_at``. A pattern is a
@@ -30,7 +30,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``domain``, ``path`` (its segments), ``valid_from`` and ``valid_to``, which is exclusive, or null if still valid.
 
     Adding a listed rule or removing an unlisted one changes nothing, and of both at one moment the addition wins.
-    Entries with a null, no domain or another action are ignored.
+    Entries with a null, no domain or another action are ignored. A rule with more than about ``slice_rows`` moments
+    has its history cut into slices for separate tasks.
     """
     rule = ["list_name", "domain", "path"]
     events = entries.where(F.col("action").isin("add", "remove")).select(
@@ -41,7 +42,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         (F.col("action") == "add").alias("listed"),
     )
     moments = materialize(events.dropna().groupBy(*rule, "valid_from").agg(F.bool_or("listed").alias("listed")))
-    history = OrderedGroups.of(moments, rule, ["valid_from"]).annotate(was_listed=previous("listed"))
+    history = OrderedGroups.of(moments, rule, ["valid_from"], slice_rows).annotate(was_listed=previous("listed"))
     changes = history.transform(lambda rows: rows.where("listed != coalesce(was_listed, false)"))
     spans = changes.annotate(valid_to=following("valid_from")).rows
     return spans.where("listed").select(*rule, "valid_from", "valid_to")

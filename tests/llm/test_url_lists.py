@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from crosstally.llm.url_lists import judge_captures, validity_intervals
 from tests.llm.corpora import with_clashing_columns
-from tests.support.tables import bag, frame, tuples
+from tests.support.tables import bag, executed_plan, frame, tuples
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp_ntz"
 CAPTURES = "url string, fetched_at timestamp_ntz"
@@ -30,6 +30,13 @@ def test_entries_become_intervals(spark):
     assert bag(intervals) == bag(("spam", "a.example", ["x"], *span) for span in [(day(1), day(3)), (day(5), None)])
 
 
+def test_the_long_history_of_one_rule_is_sliced_without_changing_its_intervals(spark):
+    entries = [("spam", "hot.example", "add" if n % 10 < 7 else "remove", day(n)) for n in range(2_000)]
+    intervals = validity_intervals(frame(spark, ENTRIES, entries), slice_rows=50).select("valid_from", "valid_to")
+    assert "_slice" in executed_plan(intervals)
+    assert bag(intervals) == bag((day(n), day(n + 7)) for n in range(0, 2_000, 10))
+
+
 def test_the_most_specific_active_rule_decides(spark):
     entries = [
         ("spam", "bad.example", "add", day(1)),
