@@ -32,11 +32,12 @@ def withdraw_files(store: Store, feed: Feed, files: DataFrame, load_order: Seque
     history, master = store.history(feed).recover(), store.master(feed)
     if not store.journal(feed).exists():
         raise ValueError(f"Feed {feed.name!r} has no journal to restore rows from; start its store with keep_journal")
+    files = materialize(files.distinct())
     withdrawn = _record(store, feed, files)
     _bring_master_in_step(store, feed)
     keys, slot = list(feed.keys), [*feed.keys, *MONTH_COLUMNS]
-    displaced = materialize(master.read().join(withdrawn, files.columns, "left_semi"))
-    with staged(history.read().join(withdrawn, files.columns, "left_semi").select(*columns(slot))) as vacated:
+    displaced = materialize(master.read().join(files, files.columns, "left_semi"))
+    with staged(history.read().join(files, files.columns, "left_semi").select(*columns(slot))) as vacated:
         if months := count_by_month(vacated):
             earlier = store.journal(feed).read(history.schema(), months).join(vacated, slot, "left_semi")
             standing = earlier.join(withdrawn, files.columns, "left_anti")

@@ -52,8 +52,15 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def digests(uris: pa.Array) -> pa.Array:
-    """Task body: the SHA-256 of each file, or null for a null path."""
-    return pa.array([uri and hashlib.sha256(read_bytes(uri)).hexdigest() for uri in uris.to_pylist()], pa.string())
+    """Task body: the SHA-256 of each file, or null for a null path or a file that is gone."""
+
+    def digest(uri: str) -> str | None:
+        try:
+            return hashlib.sha256(read_bytes(uri)).hexdigest()
+        except FileNotFoundError:
+            return None
+
+    return pa.array([uri and digest(uri) for uri in uris.to_pylist()], pa.string())
 
 
 @contextmanager
