@@ -15,6 +15,7 @@ from crosstally.llm.packing import pack_documents
 from crosstally.llm.quality import COUNTS, QualityFilter
 from crosstally.llm.segmentations import sample_segmentations
 from crosstally.llm.substrings import remove_repeated_windows
+from crosstally.llm.tables import whole_text
 from crosstally.llm.toxicity import fit_toxicity, flag_toxic
 from crosstally.llm.unigrams import UnigramModel
 from crosstally.sources import paths
@@ -142,7 +143,11 @@ def score_language(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text", held_out)
     training = documents.where("NOT held_out")
     baseline = UnigramModel.fit(training)
-    scored = baseline.score(ContextModel.fit(training).score(documents))
+    # The models score in separate passes, since one would need two Python workers for every task.
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+    mixed = ContextModel.fit(training).score(documents).select(digest, "score", "bits_per_byte")
+    per_text = materialize(mixed.dropDuplicates(["digest"]))
+    scored = baseline.score(documents.select("*", digest)).join(per_text, "digest")
     train_tokens = F.lit(baseline.tokens).cast("long").alias("train_tokens")
     scores = ["base_score", "score", "bits_per_byte"]
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, *scores)
