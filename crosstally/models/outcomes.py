@@ -6,12 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import total
+from crosstally.functions.columns import array_literal, total
 from crosstally.models.pricing import PriceModel, level, log_weight, look_up
 from crosstally.workspace import checkpoint, materialize
 
@@ -22,8 +21,8 @@ _PRIOR_ROWS = 20.0
 _DEVIATION_STEP = 0.07
 _STEPS_PER_WIDENING = 5
 
-# The regression ends on its tolerance alone.
-_ANY_NUMBER = 2**31 - 1
+# The regression ends when no weight moves by more than this.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -57,12 +56,10 @@ class OutcomeModel:
         if not 0 < positive < seen:
             return cls(categories, prices, counts, base_rate, math.log(base_rate / (1 - base_rate)), [])
         found = look_up(examples, [F.col("traits")[term] for term in range(len(traits))], counts, "_counts")
-        features = F.array(*(_lift(term, base_rate, left_out=F.col("label")) for term in range(len(traits))))
-        learner = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_ROWS / seen, standardization=False, maxIter=_ANY_NUMBER, tol=1e-4
-        )
-        fitted = learner.fit(checkpoint(found.select(array_to_vector(features).alias("features"), "label", "count")))
-        return cls(categories, prices, counts, base_rate, fitted.intercept, fitted.coefficients.toArray().tolist())
+        lifts = (_lift(term, base_rate, left_out=F.col("label")) for term in range(len(traits)))
+        features = checkpoint(found.select(F.array(F.lit(1.0), *lifts).alias("x"), "label", "count"))
+        intercept, *weights = _regress(features, len(traits) + 1).tolist()
+        return cls(categories, prices, counts, base_rate, intercept, weights)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance of the outcome as the column ``name``. If only one outcome was seen, it is the base rate."""
@@ -72,6 +69,23 @@ class OutcomeModel:
         return found.withColumn(name, chance).drop("_counts", "expected_cents")
 
 
+def _regress(examples: DataFrame, size: int) -> np.ndarray:
+    """Ridge logistic regression of ``label`` on the array ``x``, by Newton's method. The first weight is not shrunk."""
+    weights, ridge = np.zeros(size), _PRIOR_ROWS * (np.arange(size) > 0)
+    x = [F.col("x")[at] for at in range(size)]
+    while True:
+        current = array_literal(weights.tolist(), "double")
+        chance = 1 / (1 + F.exp(-sum(current[at] * x[at] for at in range(size))))
+        rows = examples.select("*", chance.alias("chance")).select("*", F.posexplode("x").alias("at", "own"))
+        curvatures = (F.sum(F.expr("count * own * chance * (1 - chance)") * other) for other in x)
+        slope = F.expr("sum(count * own * (label - chance))")
+        sums = np.array(sorted(rows.groupBy("at").agg(slope, *curvatures).collect()))
+        step = np.linalg.solve(sums[:, 2:] + np.diag(ridge), sums[:, 1] - ridge * weights)
+        weights += step
+        if np.abs(step).max() < _TOLERANCE:
+            return weights
+
+
 def _traits(categories: Sequence[str]) -> list[Column]:
     amount = F.col("amount_cents")
     steps = F.log(F.abs(amount.cast("double")) / F.col("expected_cents")) / _DEVIATION_STEP
