@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.ragged import as_binary, bounds_of, bytes_of, run_bounds
-from crosstally.llm.tables import Batches
+from crosstally.llm.tables import Batches, release_memory
 from crosstally.llm.words import scramble
 
 PARCEL_SCHEMA = "bucket long, n long, size long, parcel binary"
 
 # The unpacked size of a bucket, which one task holds in memory.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 
 # Crowded buckets are found on one document in so many, and this many of the worst are split.
 # Both change only where records are worked on, never a result.
@@ -93,6 +93,7 @@ class Buckets:
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         """The records of some parcels, if any."""
+        release_memory()
         schema, inflater = self.schema.append(pa.field("target", pa.int32())), zstandard.ZstdDecompressor()
         contents = zip(parcels["n"].to_pylist(), parcels["parcel"].to_pylist())
         batches = [_decode(schema, n, inflater.decompress(parcel)) for n, parcel in contents]

@@ -37,9 +37,15 @@ def free_name(rows: DataFrame, wanted: str) -> str:
     return claim_name(wanted, {name.lower() for name in rows.columns})
 
 
+def release_memory() -> None:
+    """Python workers are reused from job to job, and Arrow would hold on to the most that any of them needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Batches:
     """Cut batches to about ``size`` bytes of ``text``. None is empty."""
     for batch in batches:
+        release_memory()
         filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, stop in itertools.pairwise([*starts, len(batch)]):

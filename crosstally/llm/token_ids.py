@@ -19,7 +19,7 @@ from crosstally.llm.tables import Batches, text_batches, whole_text, with_comput
 ID_BYTES = 4
 
 # A task forgets the chunks it has encoded once they take about this much memory.
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 130
 
 _BLANKS, _MARKS = b" \n", b",."
