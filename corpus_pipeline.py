@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and all but the last return their columns. The two
-classifiers learn from the labelled documents of the corpus folder, whatever the stage is given to judge.
+classifiers learn from the labelled documents of the corpus folder, whatever the stage is given to filter.
+
+The stages share executors, whose heaps and Python workers keep the most memory that any stage needed. So each stage
+lowers the session's size of Arrow batches, and leaves it so, because its result is computed only after it returns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,24 +25,41 @@ from crosstally.llm.toxicity import fit_toxicity, flag_toxic
 from crosstally.sources import paths
 from crosstally.workspace import materialize, scratch_folder, write_table
 
+ARROW_BATCH_BYTES = "2m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules and trees. Null and empty texts do not."""
     quality = QualityFilter.fit(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
     return quality.judge(_boxed(docs)).where("kept").select("row.*")
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier chain does not find toxic, among them null and empty texts."""
     chain = fit_toxicity(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
     return flag_toxic(_boxed(docs), chain).where("NOT toxic").select("row.*")
 
 
+@_in_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without an id or a word have no duplicates."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@_in_small_batches
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has, and drop the documents that consist of nothing else.
 
@@ -47,6 +70,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens: one row per piece, with its token ids and its place."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048)
