@@ -82,6 +82,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Checked are gzip checksums, the version line, header syntax, mandatory headers, the stated length and the block
     digest. A whole record quoted inside a damaged uncompressed one cannot be told from a real one, and is returned.
+    A file that was compressed as a whole is streamed too. If it is damaged it is one gap, but where several of its
+    records still inflate and match their digests, they are returned as well.
     """
     # Spark lists the files and deals them out by size. Their content is not selected, so it does not load them.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(paths.literal(folder))

@@ -5,16 +5,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import itertools
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_FORMAT = 31
+from crosstally.llm.gzip_members import GZIP_FORMAT, GZIP_MAGIC, open_member
+
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = 10
-_RESTART = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_RESTART = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _MANDATORY = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
@@ -41,7 +42,7 @@ def record_bytes(headers: Mapping[str, object], block: bytes, compress: bool = T
     fields = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     record = b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
-    return zlib.compress(record, 1, _GZIP_FORMAT) if compress else record
+    return zlib.compress(record, 1, GZIP_FORMAT) if compress else record
 
 
 def salvage(stream: BinaryIO) -> Iterator[Entry]:
@@ -50,25 +51,44 @@ def salvage(stream: BinaryIO) -> Iterator[Entry]:
     After a failed check the search goes on one byte after where that record began, as its stated length cannot be
     trusted. Every gzip header or version line from there is tried until one passes all checks. A gap has the fault
     that opened it. What a gzip member holds is reported with the member's bounds.
+
+    A damaged member with several records, such as an archive that was compressed as a whole, is a gap too. Those of
+    its records that still inflate and that a block digest vouches for follow the gap, with its bounds.
     """
-    size, at, gap = stream.seek(0, io.SEEK_END), 0, None
+    size, at, gap, damaged = stream.seek(0, io.SEEK_END), 0, None, []
     while at < size:
-        stream.seek(at)
-        compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(at)
         try:
-            found = salvage(_inflate_member(stream)) if compressed else [_read_record(stream, size)]
+            if stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC:
+                member = open_member(stream, at, size)
+                if member.fault:
+                    damaged += [at] if member.size else []
+                    raise _Damage(member.fault)
+                found, end = salvage(member.content), member.end
+            else:
+                record = _read_record(stream, at, size)
+                found, end = [record], record.end
         except _Damage as damage:
             gap = gap or Entry(at, size, fault=str(damage))
             at = _next_restart(stream, at + 1, size)
             continue
-        end = stream.tell()
         if gap:
-            yield gap._replace(end=at)
-        yield from (Entry(at, end, entry.headers, entry.payload, entry.fault) for entry in found)
-        at, gap = end, None
+            yield from _close_gap(stream, gap._replace(end=at), damaged)
+        yield from (entry._replace(start=at, end=end) for entry in found)
+        at, gap, damaged = end, None, []
     if gap:
-        yield gap
+        yield from _close_gap(stream, gap, damaged)
+
+
+def _close_gap(stream: BinaryIO, gap: Entry, member_starts: list[int]) -> Iterator[Entry]:
+    """A gap, and what can be saved from its members. A lone record is left there, as the fault may be its own."""
+    yield gap
+    for start in member_starts:
+        entries = salvage(open_member(stream, start, gap.end).content)
+        vouched = (entry for entry in entries if entry.headers and _block_digest(entry.headers))
+        first_two = list(itertools.islice(vouched, 2))
+        if len(first_two) == 2:
+            yield from (entry._replace(start=gap.start, end=gap.end) for entry in itertools.chain(first_two, vouched))
 
 
 def _next_restart(stream: BinaryIO, start: int, size: int) -> int:
@@ -80,23 +100,8 @@ def _next_restart(stream: BinaryIO, start: int, size: int) -> int:
     return size
 
 
-def _inflate_member(stream: BinaryIO) -> BinaryIO:
-    """The content of a gzip member whose checksum and length are right. The stream is left at its end."""
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
-    while not inflater.eof:
-        compressed = stream.read(_READ_BYTES)
-        if not compressed:
-            raise _Damage("gzip member is cut short")
-        try:
-            content.write(inflater.decompress(compressed))
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content
-
-
-def _read_record(stream: BinaryIO, size: int) -> Entry:
-    start = stream.tell()
+def _read_record(stream: BinaryIO, start: int, size: int) -> Entry:
+    stream.seek(start)
     if not _VERSION_LINE.match(stream.read(_VERSION_BYTES)):
         raise _Damage("no version line")
     headers = _read_headers(stream)
@@ -111,7 +116,7 @@ def _read_record(stream: BinaryIO, size: int) -> Entry:
     payload = block = stream.read(length)
     if headers.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
-    if not _digest_fits(headers.get("warc-block-digest", ""), block):
+    if (stated := _block_digest(headers)) and not _digest_fits(*stated, block):
         raise _Damage("block digest differs")
     return Entry(start, stream.seek(len(_BLANK_LINE), io.SEEK_CUR), headers, payload)
 
@@ -132,10 +137,13 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _digest_fits(stated: str, content: bytes) -> bool:
-    """Check a digest in hexadecimal or base 32. One that is absent or of an unknown kind passes."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+def _block_digest(headers: Mapping[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value of a record's digest, unless it is absent or of an unknown kind."""
+    algorithm, _, value = headers.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, value) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+
+
+def _digest_fits(algorithm: str, value: str, content: bytes) -> bool:
+    """Check a digest in hexadecimal or base 32."""
     digest = hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

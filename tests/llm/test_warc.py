@@ -6,6 +6,7 @@ import hashlib
 import io
 import itertools
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
@@ -76,6 +77,42 @@ def test_damage_inside_a_member_with_many_records_is_reported():
     assert read(data) == ([b"a", b"b"], [(0, len(data))])
 
 
+def test_a_member_with_many_records_keeps_those_before_a_cut():
+    whole, later = gzip.compress(b"".join(record(payload, False) for payload in PAYLOADS)), record(b"later", True)
+    saved = []
+    for length in range(1, len(whole)):
+        (*payloads, last), gaps = read(whole[:length] + later)
+        assert (payloads, last, gaps) == (PAYLOADS[: len(payloads)], b"later", [(0, length)])
+        saved.append(len(payloads))
+    assert set(saved) == {0, 2, 3, 4, 5}
+
+
+def test_only_records_with_a_digest_are_saved_from_a_member_whose_checksum_fails():
+    unsigned = record(b"unsigned", False).replace(b"WARC-Block-Digest", b"Note")
+    whole = gzip.compress(record(b"a", False) + unsigned + record(b"b", False))
+    data = whole[:-8] + bytes(8)
+    assert read(data + data) == ([b"a", b"b", b"a", b"b"], [(0, 2 * len(data))])
+
+
+def test_records_that_a_damaged_member_stores_uncompressed_are_returned_once():
+    whole = gzip.compress(b"".join(record(payload, False) for payload in PAYLOADS), compresslevel=0)
+    assert read(whole[:-4])[0] == PAYLOADS
+
+
+def test_an_archive_compressed_as_a_whole_is_not_held_in_memory():
+    distinct = [random.Random(n).randbytes(4_000).hex().encode() * 25 for n in range(20)]
+    payloads, records = distinct * 100, [record(payload, False) for payload in distinct] * 100
+    records.insert(250, record(b"abc", False).replace(b"Content-Length: 3", b"Content-Length: 30000000"))
+    stream = io.BytesIO(gzip.compress(b"".join(records), compresslevel=1))
+    tracemalloc.start()
+    try:
+        expected = [*payloads[:250], None, *payloads[250:]]
+        assert all(entry.payload == payload for entry, payload in zip(salvage(stream), expected, strict=True))
+        assert tracemalloc.get_traced_memory()[1] < sum(map(len, records)) / 10
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_record_of_another_writer_is_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     data = (
