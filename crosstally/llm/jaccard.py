@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +93,7 @@ def jaccard_join(
         equal_sets = profiles.where("size > 0").groupBy("fingerprint", "size")
         classes = keep(equal_sets.agg(F.min("doc_id").alias("set_id")))
         share = Fraction(threshold).limit_denominator()
-        search = _Search(keep(_shared_shingles(texts, classes, shingle_words, share, bucket_bytes)), share, keep)
+        search = _Search(keep(_shared_shingles(texts, classes, shingle_words, share, bucket_bytes, keep)), share, keep)
         links = materialize(search.links(crowded_list or math.inf, boundary))
         roots = connected_components(links, keep).withColumnRenamed("node", "set_id")
         members = profiles.join(classes, ["fingerprint", "size"], "left")
@@ -220,7 +220,7 @@ def _cheapest_boundary(postings: DataFrame) -> float:
 
 
 def _shared_shingles(
-    texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, bucket_bytes: int
+    texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, bucket_bytes: int, keep: Keep
 ) -> DataFrame:
     """Each distinct set's ``shingles`` that another document has too, rarest first, if they are enough for a link.
 
@@ -236,8 +236,9 @@ def _shared_shingles(
     def gather(parcels: pa.Table, sets: pa.Table) -> pa.Table:
         return _gather_sets(buckets.unpack(parcels), sets, threshold)
 
-    by_shingle = buckets.deal(texts, partial(_send_shingles, width)).groupBy("bucket")
-    by_set = buckets.deliver(by_shingle.applyInArrow(rank, PARCEL_SCHEMA)).groupBy("bucket")
+    waves = buckets.deal(texts, partial(_send_shingles, width))
+    *earlier, last = (wave.groupBy("bucket").applyInArrow(rank, PARCEL_SCHEMA) for wave in waves)
+    by_set = buckets.deliver(reduce(DataFrame.union, map(keep, earlier), last)).groupBy("bucket")
     sets = classes.select((_id_hash(F.col("set_id")) % buckets.count).alias("bucket"), "set_id", "size")
     return by_set.cogroup(sets.groupBy("bucket")).applyInArrow(gather, "set_id long, size long, shingles array<long>")
 

@@ -27,6 +27,8 @@ PARCEL_SCHEMA = "bucket long, n long, size long, parcel binary"
 # The unpacked size of a bucket, which one task holds in memory.
 BUCKET_BYTES = 8 << 20
 
+FAN_OUT = 4096
+
 # Crowded buckets are found on one document in so many, and this many of the worst are split.
 # Both change only where records are worked on, never a result.
 _PROBE_ONE_IN = 16
@@ -43,25 +45,33 @@ class Buckets:
         slices: For each crowded bucket, the further buckets among which its records are spread by ``doc_id``.
         fan_out: The most parcels that a batch is cut into. With more buckets, records reach theirs in several
             hops, so that parcels stay large however large the corpus is.
+        wave: Only records whose bucket leaves this remainder of ``waves`` are packed.
     """
 
     schema: pa.Schema
     count: int
     bucket_bytes: int = BUCKET_BYTES
     slices: Mapping[int, range] = field(default_factory=dict)
-    fan_out: int = 4096
+    fan_out: int = FAN_OUT
+    wave: int = 0
+    waves: int = 1
 
     @classmethod
     def sized(cls, spark: SparkSession, schema: pa.Schema, volume: int, bucket_bytes: int = BUCKET_BYTES) -> Buckets:
         """Enough buckets for ``volume`` bytes of records, and for all cores."""
-        return cls(schema, max(math.ceil(volume / bucket_bytes), spark.sparkContext.defaultParallelism), bucket_bytes)
+        count = max(math.ceil(volume / bucket_bytes), spark.sparkContext.defaultParallelism)
+        return cls(schema, count, bucket_bytes, fan_out=FAN_OUT)
 
     def is_slice(self, bucket: int) -> bool:
         """Whether other records with this bucket's keys may lie elsewhere."""
         return bucket >= self.count
 
-    def deal(self, documents: DataFrame, send: Callable[[Buckets, Batches], Batches]) -> DataFrame:
-        """The parcels that ``send`` packs from the documents, with crowded buckets split."""
+    def deal(self, documents: DataFrame, send: Callable[[Buckets, Batches], Batches]) -> list[DataFrame]:
+        """The parcels that ``send`` packs from the documents, with crowded buckets split, in waves of whole buckets.
+
+        Every hop is another copy on disk, so there is a wave for each. If a wave's result is stored before the next
+        one runs, the disks never hold more than one copy's worth, at the price of reading the documents again.
+        """
 
         def parcels(buckets: Buckets, rows: DataFrame) -> DataFrame:
             return buckets.deliver(rows.mapInArrow(partial(send, buckets), PARCEL_SCHEMA))
@@ -71,7 +81,9 @@ class Buckets:
         crowded = loads.where("load > 2").orderBy(F.desc("load"), "bucket").limit(_MAX_SPLIT_BUCKETS).collect()
         ends = itertools.accumulate((load for _, load in crowded), initial=self.count)
         slices = {row.bucket: range(*span) for row, span in zip(crowded, itertools.pairwise(ends))}
-        return parcels(replace(self, slices=slices), documents)
+        split = replace(self, slices=slices)
+        waves = len(split._strides())
+        return [parcels(replace(split, wave=wave, waves=waves), documents) for wave in range(waves)]
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Take freshly packed parcels through the hops, if any, after which ``bucket`` is their final one."""
@@ -89,7 +101,10 @@ class Buckets:
             buckets, which = np.unique(targets[crowded], return_inverse=True)
             first, count = np.array([(self.slices[at].start, len(self.slices[at])) for at in buckets], np.uint64).T
             targets[crowded] = first[which] + scramble(records["doc_id"].to_numpy()[crowded]) % count[which]
-        return _wrap(records.append_column("target", pa.array(targets)), self._strides()[0])
+        records = records.append_column("target", pa.array(targets))
+        if self.waves > 1:
+            records = records.filter(targets % self.waves == self.wave)
+        return _wrap(records, self._strides()[0])
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         """The records of some parcels, if any."""

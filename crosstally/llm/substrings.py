@@ -12,7 +12,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +65,9 @@ def _repeated_spans(documents: DataFrame, window: int, bucket_bytes: int) -> Dat
         return _judge_bucket(buckets.unpack(parcels), window, buckets.is_slice(parcels["bucket"][0].as_py()))
 
     with scratch_tables(spark) as keep:
-        parcels = buckets.deal(texts, partial(_send_super_kmers, window))
-        found = keep(parcels.groupBy("bucket").applyInArrow(judge, from_arrow_schema(_PHRASE)))
+        waves = buckets.deal(texts, partial(_send_super_kmers, window))
+        judged = [keep(wave.groupBy("bucket").applyInArrow(judge, from_arrow_schema(_PHRASE))) for wave in waves]
+        found = reduce(DataFrame.union, judged)
         repeats, undecided = found.where("words IS NULL"), found.where("words IS NOT NULL")
         if not undecided.isEmpty():
             firsts = keep(undecided.groupBy("words").agg(F.min("doc_id").alias("first_id")))

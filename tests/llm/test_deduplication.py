@@ -66,7 +66,10 @@ def test_records_reach_their_buckets_in_hops_and_a_hot_key_is_split(spark):
 
     schema = pa.schema({"doc_id": pa.int64(), "name": pa.string()})
     buckets = replace(Buckets.sized(spark, schema, 600_000, 20_000), fan_out=4)
-    parcels = buckets.deal(spark.range(30_000).toDF("doc_id"), send).toArrow()
+    waves = [wave.toArrow() for wave in buckets.deal(spark.range(30_000).toDF("doc_id"), send)]
+    parcels = pa.concat_tables(waves)
+    assert len(waves) == 3 and all(sum(wave["n"].to_pylist()) < 15_000 for wave in waves)
+    assert sum(len(wave["bucket"].unique()) for wave in waves) == len(parcels["bucket"].unique())
     records = buckets.unpack(parcels).to_pandas()
     assert sorted(records.doc_id) == list(range(30_000))
     assert list(records.name) == list(map(str, records.doc_id))
@@ -112,6 +115,17 @@ def test_leaders_crowds_and_split_buckets_change_no_component(spark, near_copies
     assert set(tuples(joined.links)) < set(links)
 
 
+def test_hops_and_waves_change_neither_links_nor_cuts(spark, near_copies, monkeypatch):
+    monkeypatch.setattr("crosstally.llm.parcels.FAN_OUT", 6)
+    texts, links = near_copies
+    rows = list(enumerate(texts))
+    joined = jaccard_join(documents(spark, rows), 2, 0.7, crowded_list=None, bucket_bytes=15_000)
+    assert bag(joined.links) == bag(links)
+    cut = remove_repeated_windows(documents(spark, rows), 6, bucket_bytes=15_000)
+    found = [(doc_id, text.split(), n) for doc_id, text, n in tuples(cut.select("doc_id", "text", "n_removed"))]
+    assert bag(found) == bag(plain_kept_words(rows, 6))
+
+
 def test_large_groups_of_copies_are_not_expanded_into_pairs(spark):
     texts = [edited(prose("near", 200), n, 1) for n in range(600)] + [prose("exact")] * 600
     joined = jaccard_join(documents(spark, enumerate(texts)))
