@@ -5,6 +5,7 @@ classifiers learn from the labelled documents of the corpus folder, whatever the
 
 The stages share executors, whose heaps and Python workers keep the most memory that any stage needed. So each stage
 lowers the session's size of Arrow batches, and leaves it so, because its result is computed only after it returns.
+`run` stores every result, and puts the size back when it ends.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from crosstally.llm.quality import QualityFilter
 from crosstally.llm.queries import corpus_table, tokenizer_file
 from crosstally.llm.substrings import remove_repeated_windows
 from crosstally.llm.toxicity import fit_toxicity, flag_toxic
+from crosstally.session import temporary_settings
 from crosstally.sources import paths
 from crosstally.workspace import materialize, scratch_folder, write_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = "2m"
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -33,7 +36,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def _in_small_batches(stage: Stage) -> Stage:
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -89,7 +92,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a corpus folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with scratch_folder(spark) as folder:
+    with scratch_folder(spark) as folder, temporary_settings(spark, {ARROW_BATCH_SETTING: ARROW_BATCH_BYTES}):
         for name, stage in cleaning:
             docs = write_table(stage(spark, docs, sf_dir), paths.join(folder, name))
         return materialize(last(spark, docs, sf_dir))
