@@ -50,3 +50,11 @@ def test_repeated_passages_are_cut(apply, clean):
     passage = " ".join(clean[0].split()[20:80])
     found = apply(corpus_pipeline.cut_repeats, [clean[0], f"Opening {passage} closing.", passage, None])
     assert found == {0: clean[0], 1: "Opening closing.", 3: None}
+
+
+def test_a_whole_run_leaves_the_size_of_batches_as_it_was(spark, corpus_folders, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "48m")
+    assert corpus_pipeline.run(session, corpus_folders["empty"]).isEmpty()
+    assert session.conf.get(setting) == "48m"
