@@ -5,28 +5,45 @@ enumerated. A *rule* says what two records share: a clue from their keys and som
 with equal values under a rule form a *cell*. All pairs between two months of a cell have the same
 likelihood ratio, so counts are enough to add up the evidence for each record, however large the cell.
 Only a pair that is alone in its cell can outweigh all its rivals, so only those are candidates.
+
+A record is in dozens of cells, but these nest in a few *blocks*: the records that share a clue or, where those
+are too many, the clue and one attribute. A record is shuffled once per block, whose cells one task then weighs.
+Only the cells of blocks that are still crowded are counted across tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.functions.columns import all_of, columns, quoted, total
+from crosstally.functions.columns import all_of, array_literal, column, quoted, total
 from crosstally.functions.months import month_number
 from crosstally.functions.text import plain_key
 from crosstally.operators.reconciliation import MATCHED, SETTLEMENT_ONLY, side_by_side
+from crosstally.operators.schemas import union_all
 from crosstally.operators.views import FeedView
 from crosstally.workspace import checkpoint, materialize
 
 # What may be left of a damaged key: all its letters and digits, one half of them, or nothing.
 CLUES = ("whole_key", "first_half", "second_half", "no_key")
 
+# The most records of a block that one task weighs.
+BLOCK_ROWS = 20_000
+
+# About how many records, in whole blocks, a task weighs at a time.
+_BUCKET_ROWS = 60_000
+
+# The summed ratios (``mass``) of a record, or of a candidate pair, under the clue of ``rule``. For a pair, that is its
+# strongest rule with the clue, and ``ratio`` is that rule's.
+_WEIGHTS = "shipment_no string, settled boolean, paired boolean, partner string, rule int, ratio double, mass double"
+
 _MEETING = ["cell", "settled_at", "invoiced_at"]
 _ESTIMATION_TOLERANCE = 1e-3
 
@@ -82,33 +99,47 @@ class PairProfile:
         return [Rule("whole_key", (), 1.0), *(rule for rule in combined if rule.attributes or rule.clue != "no_key")]
 
 
-def link_gaps(gaps: DataFrame, profile: PairProfile) -> DataFrame:
+class _Chance(NamedTuple):
+    """How often a lone invoice is met by chance under each rule, and the share of all invoices in each month."""
+
+    coincidence: list[float]
+    month_shares: dict[int, float]
+
+
+def link_gaps(gaps: DataFrame, profile: PairProfile, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The pairs of gap rows that are more likely one parcel than not, with that ``confidence``.
 
     A link outweighs all rivals of both its records together, so no record is in two. ``evidence`` names
-    what the pair shares under its strongest rule.
+    what the pair shares under its strongest rule. ``block_rows`` changes where the work is done, not the result.
     """
-    records = checkpoint(
-        gaps.withColumns({"settled": F.col("gap") == SETTLEMENT_ONLY, "at": month_number("business_date")})
+    names = dict.fromkeys(name for rule in profile.rules for name in rule.attributes)
+    records = materialize(
+        gaps.select(
+            "shipment_no",
+            (F.col("gap") == SETTLEMENT_ONLY).alias("settled"),
+            month_number("business_date").alias("at"),
+            *(column(name).alias(f"_{name}") for name in names),
+        )
     )
-    entries = _cell_entries(records, profile.rules)
-    attendance = materialize(_attendance(entries, materialize(_meetings(records, entries, profile))))
+    weights = _weigh(records, profile, block_rows)
 
     # The evidence for a record, per clue, is the sum of the ratios of all its possible partners.
-    clue, mass = _per_rule([rule.clue for rule in profile.rules]), F.col("ratio") * F.col("partners")
-    per_clue = (total(F.when(clue == name, mass)).alias(name) for name in CLUES)
-    evidence = checkpoint(attendance.groupBy("shipment_no", "settled").agg(*per_clue))
+    clue = _per_rule([rule.clue for rule in profile.rules])
+    per_clue = (total(F.when(clue == name, F.col("mass"))).alias(name) for name in CLUES)
+    evidence = checkpoint(weights.where("NOT paired").groupBy("shipment_no", "settled").agg(*per_clue))
     prior = _estimate_prior(evidence.where("settled"), records.where("settled").count())
     claims = evidence.select("shipment_no", _mixture(prior))
 
-    weight, alone = F.col("ratio") * _per_rule([prior[rule.clue] for rule in profile.rules]), attendance.where("alone")
+    share = _per_rule([prior[rule.clue] for rule in profile.rules])
+    strongest = F.max_by("rule", F.struct(F.col("ratio") * share, "rule"))
     candidates = (
-        alone.where("settled")
-        .withColumnRenamed("shipment_no", "tracking_no")
-        .join(alone.where("NOT settled").select(*_MEETING, F.col("shipment_no").alias("waybill_no")), _MEETING)
-        .groupBy("tracking_no", "waybill_no")
-        .agg(F.sum(weight).alias("weight"), F.max_by("rule", F.struct(weight, "rule")).alias("rule"))
+        weights.where("paired")
+        .withColumnsRenamed({"shipment_no": "tracking_no", "partner": "waybill_no"})
         .join(claims.toDF("tracking_no", "settlement_claims"), "tracking_no")
+        .groupBy("tracking_no", "waybill_no", "settlement_claims")
+        .agg(F.sum(F.col("mass") * share).alias("weight"), strongest.alias("rule"))
+        # A pair that its settlement's rivals already outweigh need not be shuffled to meet those of its invoice.
+        .where("2 * weight >= settlement_claims")
         .join(claims.toDF("waybill_no", "invoice_claims"), "waybill_no")
     )
     all_outcomes = (1 - sum(prior.values())) + F.col("settlement_claims") + F.col("invoice_claims") - F.col("weight")
@@ -124,65 +155,176 @@ def _per_rule(values: list) -> Column:
     return F.get(F.lit(values), "rule")
 
 
+def _lookup(values: Mapping[int, float], key: Column) -> Column:
+    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(entries.cast("map<int, double>"), key.cast("int"))
+
+
+def _attribute(name: str) -> Column:
+    return column(f"_{name}")
+
+
 def _mixture(prior: Mapping[str, float]) -> Column:
     return sum((F.col(clue) * share for clue, share in prior.items()), F.lit(0.0))
 
 
-def _cell_entries(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each record once per ``rule`` that it has the values for, with its ``cell``."""
+def _weigh(records: DataFrame, profile: PairProfile, block_rows: int) -> DataFrame:
+    """The `_WEIGHTS` of all records and candidate pairs. Each may have several rows for a clue, which add up."""
+    rules, anchors = profile.rules, _most_varied_first(records, profile.rules)
+    blocks = _blocks(records, anchors, block_rows)
+    small, crowds = blocks.where("NOT crowded"), _cell_entries(blocks.where("crowded"), rules, anchors)
+    buckets = max(1, math.ceil(small.count() / _BUCKET_ROWS))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("bucket", F.pmod("block", F.lit(buckets)).cast("int")).drop("block")
+        return _cell_entries(dealt.repartitionById(buckets, "bucket"), rules, anchors)
+
+    counts = materialize(_count_cells(crowds))
+    invoice_cells = [
+        gathered(small.where("NOT settled")).groupBy("bucket", "rule", "cell").agg(F.count("*").alias("invoices")),
+        counts.groupBy("rule", "cell").agg(F.sum("invoices").alias("invoices")),
+    ]
+    chance = _estimate_chance(records, union_all(invoice_cells), len(rules))
+    meetings = materialize(_meetings(counts, profile, chance))
+    local = gathered(small).groupBy("bucket").applyInPandas(lambda rows: _weigh_cells(rows, profile, chance), _WEIGHTS)
+    return materialize(union_all([local, _weigh_meetings(crowds, meetings)]))
+
+
+def _most_varied_first(records: DataFrame, rules: Sequence[Rule]) -> list[str]:
+    names = sorted({name for rule in rules for name in rule.attributes})
+    variety = records.agg(F.array(*(F.approx_count_distinct(_attribute(name)) for name in names))).first()[0]
+    return [name for _, name in sorted(zip(variety, names), reverse=True)]
+
+
+def _blocks(records: DataFrame, anchors: Sequence[str], block_rows: int) -> DataFrame:
+    """Each record once per ``block`` that it is in, with its ``clue``, that clue's value and whether it is ``crowded``.
+
+    A crowded block is split once by each of the ``anchors``, and stays whole for the rule without attributes.
+    ``split`` numbers these from 1, and is 0 in a block that serves all rules of its clue.
+    """
+
+    def with_crowding(rows: DataFrame) -> DataFrame:
+        crowded = materialize(rows.groupBy("block").count().where(F.col("count") > block_rows))
+        return rows.join(crowded, "block", "left").withColumn("crowded", F.col("count").isNotNull()).drop("count")
+
     key = F.col("whole_key")
     half = F.greatest((F.length(key) / 2).cast("int"), F.lit(1))
-    clues = records.withColumn("whole_key", F.nullif(plain_key(F.col("shipment_no")), F.lit(""))).withColumns(
-        {"first_half": F.left(key, half), "second_half": F.right(key, half), "no_key": F.lit("")}
+    clues = F.posexplode(F.array(key, F.left(key, half), F.right(key, half), F.lit(""))).alias("clue", "clue_value")
+    by_clue = with_crowding(
+        records.withColumn("whole_key", F.nullif(plain_key(F.col("shipment_no")), F.lit("")))
+        .select(*map(column, records.columns), clues)
+        .dropna(subset="clue_value")
+        .withColumn("block", F.xxhash64("clue", "clue_value"))
     )
-    cells = [
-        F.when(all_of(value.isNotNull() for value in values), F.xxhash64(F.lit(at), *values))
-        for at, values in enumerate(columns([rule.clue, *rule.attributes]) for rule in rules)
-    ]
-    entries = clues.select("shipment_no", "settled", "at", F.posexplode(F.array(*cells)).alias("rule", "cell"))
-    return entries.where(F.col("cell").isNotNull())
+    values = [*map(_attribute, anchors), F.lit("")]
+    parts = (F.when(value.isNotNull(), F.xxhash64("block", F.lit(at), value)) for at, value in enumerate(values))
+    splits = F.posexplode(F.array(F.lit(None), *parts)).alias("split", "block")
+    split = by_clue.where("crowded").select(*map(column, records.columns), "clue", "clue_value", splits)
+    whole = by_clue.where("NOT crowded").withColumn("split", F.lit(0))
+    return materialize(union_all([whole, with_crowding(split.dropna(subset="block"))]))
 
 
-def _meetings(records: DataFrame, entries: DataFrame, profile: PairProfile) -> DataFrame:
-    """For each cell, settlement month and invoice month: both counts and the likelihood ``ratio`` of a pair.
+def _cell_entries(blocks: DataFrame, rules: Sequence[Rule], anchors: Sequence[str]) -> DataFrame:
+    """Each record once per ``rule`` that its block serves and that it has the values for, with its ``cell``.
 
-    Counting first leaves one row per cell and month, so no cell is hot in the window or the join, and the
-    two broadcasts have one row per rule and per month.
+    Of the splits of a block, a rule is served by that of its most varied attribute.
     """
+    served = [[[] for _ in range(len(anchors) + 2)] for _ in CLUES]
+    for number, rule in enumerate(rules):
+        for split in (0, 1 + min(map(anchors.index, rule.attributes), default=len(anchors))):
+            served[CLUES.index(rule.clue)][split].append(number)
+    own_rules = F.get(F.get(array_literal(served, "array<array<int>>"), "clue"), "split")
+    uses = [(_per_rule([name in rule.attributes for rule in rules]), _attribute(name)) for name in anchors]
+    return (
+        blocks.withColumn("rule", F.explode(own_rules))
+        .where(all_of(~used | value.isNotNull() for used, value in uses))
+        .withColumn("cell", F.xxhash64("rule", "clue_value", *(F.when(used, value) for used, value in uses)))
+        .drop("clue_value", "split", "crowded", *map(_attribute, anchors))
+    )
+
+
+def _estimate_chance(records: DataFrame, invoice_cells: DataFrame, rules: int) -> _Chance:
+    # Good-Turing: the invoices in cells of two, against those alone, tell how often a lone one is met by chance.
+    alone, in_twos = (n * F.count_if(F.col("invoices") == n) + 1 for n in (1, 2))
+    coincidence = dict(invoice_cells.groupBy("rule").agg(in_twos / alone).collect())
+    monthly = Counter(dict(records.where("NOT settled").groupBy("at").count().collect()))
+    shares = {at: n / monthly.total() for at, n in monthly.items() if at is not None}
+    return _Chance([coincidence.get(rule, 1.0) for rule in range(rules)], shares)
+
+
+def _weigh_cells(entries: pd.DataFrame, profile: PairProfile, chance: _Chance) -> pd.DataFrame:
+    """Task body: what `_meetings` and `_weigh_meetings` do, for entries that make up whole cells."""
+    records, numbers = pd.factorize(entries["shipment_no"], use_na_sentinel=False)
+    entries = entries.drop(columns="shipment_no").assign(record=records, invoiced=~entries["settled"])
+    entries["lookalikes"] = entries.groupby("cell", sort=False)["invoiced"].transform("sum") - 1
+    entries = entries[entries["lookalikes"] >= 0].dropna(subset="at")
+    # A party is one side of a cell in one month.
+    entries["party"] = entries.groupby(["cell", "settled", "at"], sort=False).ngroup()
+    entries["n"] = entries.groupby("party")["party"].transform("size")
+    parties = entries.drop_duplicates("party")
+    offered = parties.loc[parties["invoiced"], ["cell", "at", "party", "n", "record"]]
+    met = parties[parties["settled"]].merge(offered, on="cell", suffixes=("", "_offered"))
+    coincidence = met["rule"].map(pd.Series(chance.coincidence))
+    by_chance = (met["lookalikes"] + coincidence) * met["at_offered"].map(chance.month_shares)
+    share = met["rule"].map(pd.Series([rule.share for rule in profile.rules]))
+    met["ratio"] = (met["at_offered"] - met["at"]).map(dict(profile.delays)) * share / by_chance
+    met = met.dropna(subset="ratio")
+
+    sides = (("party", "n_offered"), ("party_offered", "n"))
+    masses = pd.concat([(met["ratio"] * met[partners]).groupby(met[party]).sum() for party, partners in sides])
+    attending = entries.assign(mass=entries["party"].map(masses)).dropna(subset="mass")
+    own = attending.groupby(["record", "settled", "clue"], as_index=False).agg({"rule": "max", "mass": "sum"})
+    alone = met[(met["n"] == 1) & (met["n_offered"] == 1)].sort_values(["ratio", "rule"])
+    pairs = alone.groupby(["record", "settled", "clue", "record_offered"], as_index=False).agg(
+        rule=("rule", "last"), ratio=("ratio", "last"), mass=("ratio", "sum")
+    )
+    partners = numbers.take(pairs.pop("record_offered"))
+    weights = pd.concat([own.assign(paired=False), pairs.assign(paired=True, partner=partners)], ignore_index=True)
+    return weights.assign(shipment_no=numbers.take(weights["record"])).drop(columns=["record", "clue"])
+
+
+def _count_cells(entries: DataFrame) -> DataFrame:
+    """Both counts per cell and month. Counting first leaves no cell hot in the window, or in a later join."""
     settled = F.col("settled")
-    counts = checkpoint(
+    return (
         entries.groupBy("rule", "cell", "at")
         .agg(F.count_if(settled).alias("settlements"), F.count_if(~settled).alias("invoices"))
         .withColumn("lookalikes", F.sum("invoices").over(Window.partitionBy("cell")) - 1)
     )
+
+
+def _meetings(counts: DataFrame, profile: PairProfile, chance: _Chance) -> DataFrame:
+    """For each cell, settlement month and invoice month: both counts and the likelihood ``ratio`` of a pair."""
+    by_chance = (F.col("lookalikes") + _per_rule(chance.coincidence)) * _lookup(chance.month_shares, F.col("at"))
     invoice_cells = counts.where("invoices > 0")
-    # Good-Turing: the invoices in cells of two, against those alone, tell how often a lone one is met by chance.
-    alone, in_twos = (total(F.when(F.col("lookalikes") == n, F.col("invoices"))) + 1 for n in (0, 1))
-    coincidence = invoice_cells.groupBy("rule").agg((in_twos / alone).alias("coincidence"))
-    monthly = records.where(~settled).groupBy("at").count()
-    monthly = monthly.select("at", (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("month_share"))
-    by_chance = (F.col("lookalikes") + F.col("coincidence")) * F.col("month_share")
-    offered = (
-        invoice_cells.join(F.broadcast(coincidence), "rule")
-        .join(F.broadcast(monthly), "at")
-        .select("cell", F.col("at").alias("invoiced_at"), "invoices", by_chance.alias("by_chance"))
-    )
+    offered = invoice_cells.select("cell", F.col("at").alias("invoiced_at"), "invoices", by_chance.alias("by_chance"))
     wanted = counts.where("settlements > 0").select("rule", "cell", F.col("at").alias("settled_at"), "settlements")
-    delays = F.create_map(*(F.lit(part) for entry in profile.delays.items() for part in entry))
-    delay_share = F.try_element_at(delays, F.col("invoiced_at") - F.col("settled_at"))
+    delay_share = _lookup(profile.delays, F.col("invoiced_at") - F.col("settled_at"))
     ratio = delay_share * _per_rule([rule.share for rule in profile.rules]) / F.col("by_chance")
     return wanted.join(offered, "cell").withColumn("ratio", ratio).dropna(subset="ratio")
 
 
 def _attendance(entries: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Each record once per meeting that it is in, with its ``partners`` there and whether they are a pair ``alone``."""
+    """Each record once per meeting that it is in, with its ``partners`` there."""
     sides = [
         F.struct(F.lit(settled).alias("settled"), F.col(at).alias("at"), F.col(partners).alias("partners"))
         for settled, at, partners in ((True, "settled_at", "invoices"), (False, "invoiced_at", "settlements"))
     ]
-    alone = F.expr("settlements = 1 AND invoices = 1").alias("alone")
-    per_side = meetings.select(*_MEETING, "ratio", alone, F.inline(F.array(*sides)))
-    return entries.join(per_side, ["cell", "settled", "at"])
+    return entries.join(meetings.select(*_MEETING, "ratio", F.inline(F.array(*sides))), ["cell", "settled", "at"])
+
+
+def _weigh_meetings(entries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The `_WEIGHTS` of the records in some meetings, and of the pairs that are alone in one."""
+    sums = F.max("rule").alias("rule"), F.sum(F.col("ratio") * F.col("partners")).alias("mass")
+    own = _attendance(entries, meetings).groupBy("shipment_no", "settled", "clue").agg(*sums)
+    number, settled = F.col("shipment_no"), F.col("settled")
+    pairs = (
+        _attendance(entries, meetings.where("settlements = 1 AND invoices = 1"))
+        .groupBy(*_MEETING, "rule", "ratio")
+        .agg(F.max(F.when(settled, number)).alias("shipment_no"), F.max(F.when(~settled, number)).alias("partner"))
+        .withColumns({"settled": F.lit(True), "paired": F.lit(True), "mass": F.col("ratio")})
+    )
+    return union_all([own.drop("clue").withColumn("paired", F.lit(False)), pairs.drop(*_MEETING)])
 
 
 def _estimate_prior(evidence: DataFrame, settlements: int) -> dict[str, float]:

@@ -48,3 +48,16 @@ def cases(queries, *snapshots):
     queries = queries if isinstance(queries, list) else [queries]
     pairs = [pytest.param(query, name, id=f"{query.__name__}-{name}") for name in snapshots for query in queries]
     return pytest.mark.parametrize(("query", "snapshot"), pairs)
+
+
+def shuffled_bytes(spark, job):
+    """The bytes that the session shuffles while ``job`` runs."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before

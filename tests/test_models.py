@@ -1,6 +1,7 @@
 """The learned models, on rows that they did not learn from."""
 
 import hashlib
+import itertools
 import math
 import statistics
 from datetime import datetime
@@ -16,7 +17,7 @@ from crosstally.queries import predictions
 from crosstally.queries.definitions import with_terms
 from crosstally.queries.snapshot import Snapshot
 from tests.support import snapshots
-from tests.support.tables import bag, cases, frame, tuples
+from tests.support.tables import bag, cases, frame, shuffled_bytes, tuples
 
 SNAPSHOTS = ("awkward", "medium", "empty")
 
@@ -134,6 +135,30 @@ def test_lookalikes_are_left_unlinked_however_many_there_are(spark):
     assert sorted(linked) == [(weight, weight) for weight in range(10_000)]
 
 
+def damaged_pairs(spark, count):
+    """Gaps that are pairwise one parcel, whose keys differ at the end, and a profile with every way of agreeing."""
+    kinds = {"service": 3, "zone": 8, "grams": 500, "cents": 5_000}
+    gaps = spark.range(2 * count, numPartitions=2).selectExpr(
+        "if(id % 2 = 0, 'settlement_only', 'invoice_only') AS gap",
+        "concat(left(md5(string(id div 2)), 11), id % 2) AS shipment_no",
+        "make_date(2026, 1 + (id div 2) % 3 + int(id % 10 = 1), 1) AS business_date",
+        *(f"if(hash(id, {n}) % 9 = 0, null, pmod(hash(id div 2, {n}), {n})) AS {name}" for name, n in kinds.items()),
+    )
+    ways = [names for size in range(len(kinds) + 1) for names in itertools.combinations(kinds, size)]
+    return gaps, PairProfile({names: at / 136 for at, names in enumerate(ways, 1)}, {0: 0.8, 1: 0.2})
+
+
+def test_a_gap_is_not_shuffled_once_for_each_rule(spark):
+    gaps, profile = damaged_pairs(spark, 2_000)
+    assert 0 < shuffled_bytes(spark, lambda: link_gaps(gaps, profile).collect()) < 1_500 * gaps.count()
+
+
+def test_links_do_not_depend_on_which_blocks_are_crowded(spark):
+    gaps, profile = damaged_pairs(spark, 300)
+    all_crowded, *others = (bag(link_gaps(gaps, profile, block_rows)) for block_rows in (0, 20, 1_000))
+    assert len(all_crowded) > 250 and others == [all_crowded] * 2
+
+
 def test_rare_ways_of_agreeing_keep_their_own_share(spark, snapshot_folders):
     masters = Snapshot(spark, snapshot_folders["medium"]).masters()
     shares = PairProfile.learn(*masters, ["service", "dest_zone", "weight_g", "amount_cents"]).agreements
