@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ _SMALLEST_FILE = 1 / 200
 # With less than this for each core, starting a task per file would take longer than writing the files.
 _SMALLEST_TASK = 1 / 50
 
+# A month with this share of a batch fills a file of fair size in every task that scans the batch.
+_BULK_SHARE = 1 / 8
+
 Volumes = Mapping[Month, float]
 
 
@@ -32,6 +35,16 @@ def volumes_of(month_rows: Mapping[Month, int]) -> Volumes:
     return {month: rows / FILE_ROWS for month, rows in month_rows.items()}
 
 
+def bulk_months(volumes: Volumes, cores: int) -> list[Month]:
+    """The months that make up so much of a large batch that their rows need not be gathered before they are written."""
+    least = max(_BULK_SHARE * sum(volumes.values()), _SMALLEST_FILE * cores)
+    return [month for month, volume in volumes.items() if volume >= least]
+
+
+def in_months(months: Iterable[Month]) -> Column:
+    return F.expr("year * 100 + month").isin([year * 100 + month for year, month in months])
+
+
 def partition_into_files(rows: DataFrame, volumes: Volumes, spread_by: Column) -> DataFrame:
     """Shuffle rows to the tasks that write their file, numbered in ``_file``. ``volumes`` must cover all their months.
 

@@ -30,7 +30,7 @@ def is_uncleared(status: Column) -> Column:
     return ~status.cast("string").eqNullSafe(NO_DIFFERENCE)
 
 
-def _match_keys(view: FeedView, other: FeedView) -> dict[str, Column]:
+def match_keys(view: FeedView, other: FeedView) -> dict[str, Column]:
     if len(view.feed.keys) != len(other.feed.keys):
         raise ValueError(f"The keys {view.feed.keys} and {other.feed.keys} have different numbers of columns")
     return {f"_key_{at}": part for at, part in enumerate(view.key_parts)}
@@ -38,9 +38,9 @@ def _match_keys(view: FeedView, other: FeedView) -> dict[str, Column]:
 
 def unmatched(view: FeedView, other: FeedView) -> FeedView:
     """The rows of ``view``, with all their columns, whose key ``other`` lacks."""
-    theirs = _match_keys(other, view)
+    theirs = match_keys(other, view)
     keys = other.rows.select(*(part.alias(name) for name, part in theirs.items()))
-    same_key = all_of(part == F.col(name) for name, part in _match_keys(view, other).items())
+    same_key = all_of(part == F.col(name) for name, part in match_keys(view, other).items())
     return replace(view, rows=view.rows.join(keys if other.layer == MASTER else keys.distinct(), same_key, "left_anti"))
 
 
@@ -53,7 +53,7 @@ def side_by_side(settlements: FeedView, invoices: FeedView) -> DataFrame:
     """One row per key of either master: ``_key``, ``_state``, ``settlement.*`` and ``invoice.*``."""
     if not settlements.layer == invoices.layer == MASTER:
         raise ValueError("Only masters can be laid side by side: repeated keys would multiply")
-    ours, theirs = _match_keys(settlements, invoices), _match_keys(invoices, settlements)
+    ours, theirs = match_keys(settlements, invoices), match_keys(invoices, settlements)
     left = settlements.rows.withColumns({**ours, "_settled": F.lit(True)}).alias("settlement")
     right = invoices.rows.withColumns({**theirs, "_invoiced": F.lit(True)}).alias("invoice")
     state = (

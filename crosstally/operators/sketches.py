@@ -111,23 +111,23 @@ class KeyFilter:
     blocks: DataFrame
     block_count: int
 
-    WORDS = ("word_0", "word_1", "word_2", "word_3")
+    WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
     KEYS_PER_BLOCK = 16
 
     @classmethod
-    def of(cls, keys: DataFrame) -> KeyFilter:
+    def of(cls, keys: DataFrame, most_blocks: float = math.inf) -> KeyFilter:
         """Summarise a one-column table. Its row count, which Parquet knows without a scan, sizes the filter."""
-        block_count = keys.count() // cls.KEYS_PER_BLOCK + 1
+        block_count = min(keys.count() // cls.KEYS_PER_BLOCK + 1, most_blocks)
         block, bits = cls._address(F.col("key"), block_count)
         words = (F.bit_or(bit).alias(word) for word, bit in zip(cls.WORDS, bits))
-        return cls(keys.toDF("key").dropna().groupBy(block.alias("block")).agg(*words), block_count)
+        return cls(keys.toDF("key").dropna().groupBy(block.alias("_block")).agg(*words), block_count)
 
     def screen(self, rows: DataFrame, key: Column, verdict: str) -> DataFrame:
         """Add the column ``verdict``, which is false only for keys that are certainly absent."""
         block, bits = self._address(key, self.block_count)
         all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(self.WORDS, bits))
-        probed = rows.join(self.blocks, block == F.col("block"), "left")
-        return probed.withColumn(verdict, F.coalesce(all_set, F.lit(False))).drop("block", *self.WORDS)
+        probed = rows.join(self.blocks, block == F.col("_block"), "left")
+        return probed.withColumn(verdict, F.coalesce(all_set, F.lit(False))).drop("_block", *self.WORDS)
 
     @classmethod
     def _address(cls, key: Column, block_count: int) -> tuple[Column, list[Column]]:

@@ -15,6 +15,7 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import column, quoted
 from crosstally.functions.months import MONTH_COLUMNS
 from crosstally.operators import reconciliation, statuses
+from crosstally.operators.sifting import without_sure_matches
 from crosstally.operators.views import MASTER, FeedView
 from crosstally.session import for_each, together
 from crosstally.sources import paths
@@ -65,8 +66,9 @@ class Analysis:
 
         Returns the gaps ``n`` per direction and month, and ``n_listed``, how many of them the lists show.
         """
-        spark, sides = self.settlements.rows.sparkSession, (self.settlements, self.invoices)
-        ours, theirs = together(spark, partial(_find_gaps, *sides), partial(_find_gaps, *reversed(sides)))
+        spark = self.settlements.rows.sparkSession
+        with without_sure_matches(self.settlements, self.invoices) as sides:
+            ours, theirs = together(spark, partial(_find_gaps, *sides), partial(_find_gaps, *reversed(sides)))
         listed = self._to_follow_up(ours)
         counts = reconciliation.count_gaps(reconciliation.label_gaps(ours, theirs))
         together(

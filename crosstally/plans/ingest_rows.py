@@ -25,6 +25,7 @@ from crosstally.operators.corrections import master_changes
 from crosstally.operators.layout import volumes_of
 from crosstally.operators.schemas import conform, union_all, union_labelled
 from crosstally.operators.sheet_tables import widen
+from crosstally.operators.sifting import split_repeated
 from crosstally.operators.views import HISTORY, MASTER
 from crosstally.session import for_each, together
 from crosstally.sources.month_table import MonthTable, count_by_month
@@ -190,7 +191,7 @@ def _prepare(
     stored_schema = history.schema()
     valid = conform(validation.valid_rows(rows, feed), stored_schema)
     with scratch_folder(store.spark) as folder:
-        stage = partial(write_table, batch_winners(valid, feed, load_order), folder)
+        stage = partial(_stage_winners, valid, feed, load_order, folder)
         tally, winners = together(store.spark, lambda: counted or tally_rows(rows, feed), stage)
         _report(feed, tally)
         _note_foreign_columns(store, feed, rows)
@@ -204,6 +205,12 @@ def _prepare(
             yield _Batch(tally, newer, count_by_month(newer))
 
 
+def _stage_winners(valid: DataFrame, feed: Feed, load_order: Sequence[str], folder: str) -> DataFrame:
+    with split_repeated(valid, [*feed.keys, *MONTH_COLUMNS]) as (rivals, unrivalled):
+        winners = batch_winners(rivals, feed, load_order)
+        return write_table(winners if unrivalled is None else union_all([winners, unrivalled]), folder)
+
+
 def _upsert(store: Store, feed: Feed, batch: _Batch) -> None:
     if batch.months:
         store.history(feed).upsert(batch.winners, batch.months)
@@ -235,8 +242,11 @@ def _refresh_master(store: Store, feed: Feed, batch: _Batch) -> None:
 
 def _derive_master(store: Store, feed: Feed) -> None:
     history = store.history(feed).recover()
-    if history.exists():
-        store.master(feed).replace(latest_per_key(history.read(), feed), history.volumes(history.months()))
+    if not history.exists():
+        return
+    with split_repeated(history.read(), feed.keys) as (rivals, unrivalled):
+        at_most = history.volumes(history.months()) if unrivalled is None else None
+        store.master(feed).replace(latest_per_key(rivals, feed), at_most, laid_out=unrivalled)
 
 
 def _seal_master(store: Store, feed: Feed) -> bool:

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from crosstally.functions.columns import columns, row_hash
 from crosstally.functions.months import MONTH_COLUMNS, Month
 from crosstally.operators.consolidation import apply_changes, stack_changes
-from crosstally.operators.layout import FILE_BYTES, Volumes, partition_into_files, volumes_of
-from crosstally.operators.schemas import extended, union_labelled
+from crosstally.operators.layout import FILE_BYTES, Volumes, bulk_months, in_months, partition_into_files, volumes_of
+from crosstally.operators.schemas import extended, union_all, union_labelled
 from crosstally.sources import paths
 from crosstally.workspace import empty_table, read_table
 
@@ -104,12 +104,19 @@ class MonthTable:
             {"month_folder": F.regexp_extract(uri, pattern, 2), "source_file": F.regexp_extract(uri, pattern, 1)}
         )
 
-    def replace(self, rows: DataFrame, at_most: Volumes | None = None) -> None:
-        """Make ``rows`` the whole table. A bound on their months' volumes spares a new table the count."""
+    def replace(self, rows: DataFrame, at_most: Volumes | None = None, laid_out: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole table. A bound on their months' volumes spares a new table the count.
+
+        ``laid_out`` are further rows that are read from month folders, and so are written without a shuffle.
+        """
         stored = self.months()
         volumes = volumes_of(count_by_month(rows)) if stored or at_most is None else at_most
         files = partition_into_files(rows, volumes, row_hash(rows.schema))
-        self._write(files, rows.schema, replacing=stored, emptied=set(stored) - set(volumes))
+        emptied = set(stored) - set(volumes)
+        if laid_out is not None:
+            files = union_all([files, laid_out])
+            emptied -= set(count_by_month(laid_out.where(in_months(emptied))))
+        self._write(files, rows.schema, replacing=stored, emptied=emptied)
 
     def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Make ``rows``, which all lie in ``months``, the whole of those months. No other is touched."""
@@ -178,14 +185,21 @@ class MonthTable:
         self, rows: DataFrame, removed: DataFrame | None, month_rows: Mapping[Month, int], emptied: Iterable[Month]
     ) -> None:
         schema, stored = extended(self.schema(), rows.schema), self.volumes(month_rows)
-        volumes = {month: volume + stored.get(month, 0) for month, volume in volumes_of(month_rows).items()}
+        incoming, unshuffled = volumes_of(month_rows), []
+        if bulk := bulk_months(incoming, self.spark.sparkContext.defaultParallelism):
+            # These rows are written where they are read. Only their keys travel, to displace what is stored.
+            slots = rows.where(in_months(set(bulk) & set(stored))).select(*columns([*self.keys, *MONTH_COLUMNS]))
+            removed = slots if removed is None else union_all([removed, slots])
+            rows, unshuffled = rows.where(~in_months(bulk)), [rows.where(in_months(bulk))]
+            incoming = {**incoming, **dict.fromkeys(bulk, 0)}
+        volumes = {month: volume + stored.get(month, 0) for month, volume in incoming.items()}
         by_key = F.xxhash64(*columns(self.keys))
         if stored:
             stacked = stack_changes(self.read(stored), rows, removed)
             files = apply_changes(partition_into_files(stacked, volumes, by_key), [*self.keys, "_file"])
         else:
             files = partition_into_files(rows, volumes, by_key)
-        self._write(files, schema, sorted(stored), emptied)
+        self._write(union_all([files, *unshuffled]), schema, sorted(stored), emptied)
 
     def _write(self, files: DataFrame, schema: StructType, replacing: list[Month], emptied: Iterable[Month]) -> None:
         """The manifest is saved on both sides of the write, so that a stop in between can be recognised."""
