@@ -36,6 +36,11 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def open_seekable(uri: str) -> NativeFile:
+    file_system, path = locate(uri)
+    return file_system.open_input_file(path)
+
+
 def facts(entries: Sequence[fs.FileInfo]) -> dict[str, pa.Array]:
     """The ``size_bytes`` and ``modified_at`` (in UTC, to the millisecond) of entries. Only files have a size."""
     return {

@@ -120,7 +120,8 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType, section
             "required": F.array().cast("array<string>"),
         }
     )
-    decoded = _decode(requests, ["workbook", "sheet_name", "section"], xlsx_reader.Options(only=schema.names))
+    options = xlsx_reader.Options(only=schema.names, streamed=True)
+    decoded = _decode(requests, ["workbook", "sheet_name", "section"], options)
     complaint = F.raise_error(F.concat_ws(": ", "workbook", "fault"))
     rows = decoded.where(F.when(F.col("fault").isNull(), F.col("row_no") > 1).otherwise(complaint))
     values = {field.name: cell_value(cell(field.name), field.dataType) for field in schema}

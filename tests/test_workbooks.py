@@ -5,11 +5,13 @@ from datetime import date, datetime
 from decimal import Decimal
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from crosstally import Feed
 from crosstally.operators.sheet_tables import cell_rows
+from crosstally.sources import xlsx_reader
 from crosstally.sources.files import list_landing
 from crosstally.sources.workbooks import read_feed_sheets, read_workbooks, write_workbooks
 from crosstally.sources.xlsx_writer import sheet_name
@@ -77,6 +79,28 @@ def test_a_long_sheet_is_read_whole_unless_it_breaks_at_its_end(spark, tmp_path)
     assert row_no == 1 and fault.startswith("unreadable workbook")
 
 
+@pytest.mark.parametrize("options", [{}, {"streamed": True}])
+def test_a_long_sheet_is_not_held_in_memory(tmp_path, options):
+    count, text = 8_000, "x" * 10_000
+    path = tmp_path / "long.xlsx"
+    path.write_bytes(package(rows_xml([["Key"], *[[text]] * count])))
+    request = {"uri": f"file:{path}", "sheet_index": 0, "sheet_name": None, "required": ["Key"]}
+    before, rows = pa.total_allocated_bytes(), 0
+    for batch in xlsx_reader.decode_files([pa.RecordBatch.from_pylist([request])], [], xlsx_reader.Options(**options)):
+        assert pa.total_allocated_bytes() - before < count * len(text) / 3
+        rows += len(batch)
+    assert rows == count + 1
+
+
+def test_reading_back_fails_on_a_sheet_that_breaks_after_its_first_rows(spark, tmp_path):
+    rows = spark.range(1, numPartitions=1)
+    write_workbooks(rows, str(tmp_path), title="Tab 0")
+    # Made up for the test: a sheet whose last row is never closed.
+    next(tmp_path.glob("*.xlsx")).write_bytes(package(rows_xml([["id"], *zip(range(25_000))]) + "<row>"))
+    with pytest.raises(Exception, match="unreadable workbook"):
+        read_workbooks(spark, str(tmp_path), rows.schema).collect()
+
+
 def test_written_cells_have_their_spreadsheet_types(spark, tmp_path):
     schema = "`a<b` string, n long, x double, d decimal(5,2), b boolean, day date, at timestamp_ntz, none int, c string"
     row = ("=007", -5, 0.25, Decimal("1.50"), True, date(2026, 3, 1), datetime(2026, 3, 1, 23, 59, 59), None)
