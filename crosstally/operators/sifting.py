@@ -38,6 +38,11 @@ def sift(rows: DataFrame, key: Sequence[Column], digests: DataFrame) -> tuple[Da
     return screened.where("_passes").drop("_passes"), screened.where("NOT _passes").drop("_passes")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` less nearly all that a join would not match with ``wanted``, a stored table with the same key types."""
+    return rows if is_small(rows) else sift(rows, columns(on), wanted.select(F.xxhash64(*columns(on))))[0]
+
+
 @contextmanager
 def split_repeated(rows: DataFrame, group: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame | None]]:
     """The rows that may share their ``group`` with another, and those that do not. A small table is not split."""

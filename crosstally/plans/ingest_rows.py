@@ -196,7 +196,7 @@ def _prepare(
         _report(feed, tally)
         _note_foreign_columns(store, feed, rows)
         if tally.months and store.keeps_journal(feed):
-            store.journal(feed).add(valid, in_sequence)
+            store.journal(feed).add(valid, in_sequence, volumes_of(tally.months))
         if in_sequence or not set(load_order) <= set(stored_schema.names):
             yield _Batch(tally, winners, tally.months)
             return

@@ -12,6 +12,7 @@ from crosstally.feeds import Feed
 from crosstally.functions.columns import columns
 from crosstally.functions.months import MONTH_COLUMNS
 from crosstally.operators.consolidation import keep_last
+from crosstally.operators.sifting import likely_matches
 from crosstally.plans.ingest_rows import rebuild_master
 from crosstally.sources.journal import LOAD
 from crosstally.sources.month_table import count_by_month
@@ -39,14 +40,14 @@ def withdraw_files(store: Store, feed: Feed, files: DataFrame, load_order: Seque
     displaced = materialize(master.read().join(files, files.columns, "left_semi"))
     with staged(history.read().join(files, files.columns, "left_semi").select(*columns(slot))) as vacated:
         if months := count_by_month(vacated):
-            earlier = store.journal(feed).read(history.schema(), months).join(vacated, slot, "left_semi")
-            standing = earlier.join(withdrawn, files.columns, "left_anti")
+            earlier = likely_matches(store.journal(feed).read(history.schema(), months), vacated, slot)
+            standing = earlier.join(withdrawn, files.columns, "left_anti").join(vacated, slot, "left_semi")
             with staged(_last_loaded(standing, feed, [LOAD, *load_order]).drop(LOAD)) as restored:
                 history.replace_keys(vacated, restored, within=months, by_month=True)
         log.info("%s: %d rows withdrawn from %d months", feed.name, sum(months.values()), len(months))
     _bring_master_in_step(store, feed)
     old = displaced.select(*columns(keys), F.struct("*").alias("old"))
-    new = master.read().select(*columns(keys), F.struct("*").alias("new"))
+    new = likely_matches(master.read(), displaced, keys).select(*columns(keys), F.struct("*").alias("new"))
     return old.join(new, keys, "left")
 
 

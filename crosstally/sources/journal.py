@@ -6,10 +6,10 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.functions.months import MONTH_COLUMNS, Month
+from crosstally.operators.layout import Volumes, bulk_months, in_months
 from crosstally.sources import paths
 from crosstally.workspace import read_table
 
@@ -26,13 +26,18 @@ class Journal:
     def exists(self) -> bool:
         return paths.exists(self.spark, self.path)
 
-    def add(self, rows: DataFrame, in_sequence: bool = True) -> None:
-        """Record a load. Rows that do not come after everything stored join the latest one instead."""
+    def add(self, rows: DataFrame, in_sequence: bool = True, volumes: Volumes | None = None) -> None:
+        """Record a load. Rows that do not come after everything stored join the latest one instead.
+
+        Given their months' ``volumes``, only the rows of minor months are shuffled to gather them.
+        """
         loads = len(paths.glob(self.spark, self.path, f"{LOAD}=*"))
         folder = paths.join(self.path, f"{LOAD}={loads if in_sequence else max(loads - 1, 0)}")
-        rows.hint("rebalance", *MONTH_COLUMNS).write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(folder)
+        in_bulk = in_months(bulk_months(volumes or {}, self.spark.sparkContext.defaultParallelism))
+        files = rows.where(~in_bulk).hint("rebalance", *MONTH_COLUMNS).union(rows.where(in_bulk))
+        files.write.mode("append").partitionBy(*MONTH_COLUMNS).parquet(folder)
 
     def read(self, schema: StructType, months: Collection[Month]) -> DataFrame:
         """The rows of some months, in the columns of the history."""
         rows = read_table(self.spark, self.path, StructType(list(schema)).add(LOAD, "integer"))
-        return rows.where((F.col("year") * 100 + F.col("month")).isin([year * 100 + month for year, month in months]))
+        return rows.where(in_months(months))

@@ -1,10 +1,11 @@
 """Large tables shuffle their keys, and only those whole rows that have to meet another."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
-from crosstally import Feed, ingest_rows, rebuild_masters
+from crosstally import Feed, ingest_rows, rebuild_masters, withdraw_files
 from crosstally.operators import layout, sifting
 from crosstally.operators.reconciliation import unmatched
 from crosstally.operators.views import FeedView
@@ -53,6 +54,20 @@ def test_a_sifted_close_gives_what_its_sql_states(spark, snapshot_folders, snaps
     assert bag(loading.monthly_close(spark, snapshot_folders[snapshot])) == bag(expected)
 
 
+def test_a_withdrawal_shuffles_neither_the_whole_journal_nor_the_whole_master(spark, store):
+    def load_and_withdraw():
+        ingest_rows(store, SETTLEMENTS, wide_rows(spark), ["position"])
+        changed = withdraw_files(store, SETTLEMENTS, frame(spark, "file long", [(0,)]), ["position"])
+        restored.update((number, new and new["day"]) for number, _, new in tuples(changed))
+
+    restored = {}
+    start_history(replace(store, keep_journal=True), SETTLEMENTS)
+    moved = shuffled_bytes(spark, load_and_withdraw)
+    assert restored == {**dict.fromkeys(map(str, range(0, ROWS, 40))), "120": datetime(2026, 3, 1)}
+    # Rewriting the month that held the file is the one shuffle of whole rows.
+    assert 0 < moved < 1.5 * ROWS * PAYLOAD_BYTES
+
+
 def test_a_rebuild_empties_only_the_months_whose_keys_all_moved_on(spark, store):
     schema = "number string, period int, position long"
     ingest_rows(store, INVOICES, frame(spark, schema, [("stays", 202601, 1), ("moves", 202602, 2)]), ["position"])
